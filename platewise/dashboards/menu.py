@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +11,8 @@ from platewise.operators.joins import join_on_groups
 from platewise.session import materialize
 from platewise.sources.chain import Chain, order_headers
 
-# A dish is popular if it sells at least this share of the mean quantity of its menu.
-POPULAR_SHARE = Decimal("0.7")
+# A dish is popular if it sells at least this percentage of the mean quantity of its menu.
+POPULAR_PERCENT = 70
 
 
 def menu_engineering(chain: Chain) -> DataFrame:
@@ -40,11 +38,11 @@ def menu_engineering(chain: Chain) -> DataFrame:
     )
     menus = dishes.groupBy("restaurant_id").agg(
         F.count("*").cast("decimal(20,0)").alias("menu_size"),
-        F.sum("quantity_sold").alias("menu_quantity"),
+        F.sum("quantity_sold").cast("decimal(20,0)").alias("menu_quantity"),
         F.sum("profit").alias("menu_profit"),
     )
     quantity, menu_quantity = F.col("quantity_sold"), F.col("menu_quantity")
-    is_popular = quantity * F.col("menu_size") >= menu_quantity * F.lit(POPULAR_SHARE)
+    is_popular = quantity * F.col("menu_size") * 100 >= menu_quantity * POPULAR_PERCENT
     lead = F.col("profit") * menu_quantity - F.col("menu_profit") * quantity
     is_profitable = F.when(menu_quantity > 0, lead >= 0).when(menu_quantity < 0, lead <= 0)
     menu_class = (
