@@ -17,6 +17,8 @@ CUSTOMER_SKETCH_BITS = 14
 # A percentile is off by at most one rank in this many.
 PERCENTILE_ACCURACY = 1000
 
+MERGE_GROUPS = 512
+
 
 def customer_sketches(chain: Chain) -> DataFrame:
     """Per site and month, the delivered orders and a HyperLogLog ``sketch`` of their customers."""
@@ -61,15 +63,21 @@ def best_sellers(chain: Chain, share: float = 0.001) -> DataFrame:
     """The dishes that make up at least ``share`` of a month's lines, from one frequent-items sketch.
 
     The sketch is sized so that a count is off by less than a quarter of that share. Every dish that
-    reaches the share is listed, and none that has less than half of it.
+    reaches the share is listed, and none that has less than half of it. Each scan task yields a
+    sketch, so they are merged in two steps rather than all in the month's one task.
     """
-    listed, tracked = math.ceil(2 / share), math.ceil(12 / share)
-    leaders = F.call_function("approx_top_k", F.col("menu_item_id"), F.lit(listed), F.lit(tracked))
+    listed, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(12 / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("menu_item_id"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), listed)
     return (
         chain.order_items.where(~has_status("cancelled") & F.col("created_at").isNotNull())
-        .groupBy(utc_month("created_at").alias("month"))
-        .agg(F.count("*").alias("month_lines"), leaders.alias("leaders"))
-        .select("month", "month_lines", F.inline("leaders").alias("menu_item_id", "approx_lines"))
+        .select("menu_item_id", "created_at", (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
+        .groupBy(utc_month("created_at").alias("month"), "merge_group")
+        .agg(F.count("*").alias("lines"), sketch.alias("sketch"))
+        .groupBy("month")
+        .agg(F.sum("lines").alias("month_lines"), merged.alias("sketch"))
+        .select("month", "month_lines", F.inline(leaders).alias("menu_item_id", "approx_lines"))
         .where(F.col("approx_lines") >= F.col("month_lines") * share * 0.75)
         .select("month", "menu_item_id", "month_lines", "approx_lines")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.dates import instant, utc_week
 from platewise.functions.numbers import WIDE_TOTAL, or_zero, ratio, rounded_quotient
-from platewise.operators.stock import ITEM, historic_use, stock_items, units_used
+from platewise.operators.stock import ITEM, cooked_lines, per_ingredient, stock_items, units_used, with_recipes
 from platewise.sources.chain import Chain
 
 RECENT_DAYS = 28
@@ -18,11 +18,9 @@ RECENT_DAYS = 28
 def ingredient_usage(chain: Chain) -> DataFrame:
     """Units, orders and cost at today's prices per stock item and week of use."""
     return (
-        historic_use(chain, chain.orders)
-        .groupBy("order_id", *ITEM, utc_week("order_time").alias("week_start"))
-        .agg(F.sum("quantity").alias("units"))
-        .groupBy(*ITEM, "week_start")
-        .agg(F.sum("units").alias("units_used"), F.count("*").alias("order_count"))
+        per_ingredient(with_recipes(chain, cooked_lines(chain, chain.orders)))
+        .groupBy(*ITEM, utc_week("order_time").alias("week_start"))
+        .agg(F.sum("quantity").alias("units_used"), F.count_distinct("order_id").alias("order_count"))
         .join(stock_items(chain), ITEM)
         .select(
             "inventory_item_id",

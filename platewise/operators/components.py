@@ -5,13 +5,10 @@ The method follows Bögeholz, Brand and Todor, "In-database connected component
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.operators.joins import join_on_groups
-from platewise.session import materialize
+from platewise.session import materialize, spool
 
 
 def label_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
@@ -23,11 +20,10 @@ def label_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """
     merges = []
     links = _simplified(links)
-    for seed in count():
-        if links.isEmpty():
-            break
-        merges.append(materialize(_choose_hosts(links, seed)))
-        links = _simplified(_follow(_follow(links, "a", merges[-1]), "b", merges[-1]))
+    while not links.isEmpty():
+        hosts = materialize(_choose_hosts(links, seed=len(merges)))
+        links = _simplified(_follow(_follow(links, "a", hosts), "b", hosts))
+        merges.append(hosts)
 
     # Resolve from the last, smallest pass backwards, so that the rows are joined only once.
     labelled = rows.withColumn("component", F.col(node))
@@ -41,12 +37,15 @@ def label_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
 
 def _simplified(links: DataFrame) -> DataFrame:
     proper = links.where(F.col("a") != F.col("b"))
-    return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return spool(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def _choose_hosts(links: DataFrame, seed: int) -> DataFrame:
-    """For each linked ``node``, the ``host`` that it merges into."""
-    ranks = [F.xxhash64(end, F.lit(seed)) for end in "ab"]
+    """For each linked ``node``, the ``host`` that it merges into.
+
+    The first pass goes by the ids themselves, which at once collapses every star around its lowest id.
+    """
+    ranks = [F.xxhash64(end, F.lit(seed)) if seed else F.col(end) for end in "ab"]
     offers = links.select(
         F.explode(F.array("a", "b")).alias("node"),
         F.when(ranks[0] <= ranks[1], F.col("a")).otherwise(F.col("b")).alias("host"),
@@ -58,5 +57,4 @@ def _choose_hosts(links: DataFrame, seed: int) -> DataFrame:
 def _follow(rows: DataFrame, name: str, hosts: DataFrame) -> DataFrame:
     """Replace the nodes in column ``name`` by their hosts. A node without a host stays."""
     lookup = hosts.select(F.col("node").alias(name), F.col("host").alias("_moved_to"))
-    joined = join_on_groups(rows, lookup, [name], "left")
-    return joined.withColumn(name, F.coalesce("_moved_to", name)).drop("_moved_to")
+    return rows.join(lookup, name, "left").withColumn(name, F.coalesce("_moved_to", name)).drop("_moved_to")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions import documents
 from platewise.functions.geo import is_located
-from platewise.operators.matching import REQUESTS_PER_BATCH, match_in_turn
+from platewise.operators.matching import match_in_turn
 from platewise.operators.proximity import nearest
 from platewise.operators.running import Sliced
 from platewise.operators.versions import REQUEST_ORDER, driver_states, is_available_driver, requests_of
@@ -28,9 +28,7 @@ def dispatch_requests(requests: DataFrame) -> DataFrame:
     return requests_of(requests, "dispatch", "order_id", "payload")
 
 
-def assign_drivers(
-    chain: Chain, requests: DataFrame, states: DataFrame, batch_size: int = REQUESTS_PER_BATCH
-) -> DataFrame:
+def assign_drivers(chain: Chain, requests: DataFrame, states: DataFrame) -> DataFrame:
     """Each request with its ``outcome`` and, if assigned, its ``turn``, driver, distance and times.
 
     In the order they were made, requests take the free driver nearest their order's site. The
@@ -42,7 +40,7 @@ def assign_drivers(
     has_site = is_located("location")
     queued = Sliced(routed, [], REQUEST_ORDER).sums({"turn": has_site.cast("long")})
     queued = materialize(queued.withColumn("turn", F.when(has_site, F.col("turn"))))
-    matches = match_in_turn(queued.where(has_site), states.where(is_available_driver()), batch_size)
+    matches = match_in_turn(queued.where(has_site), states.where(is_available_driver()))
 
     has_driver = F.col("driver_id").isNotNull()
     pickup = F.when(has_driver, F.col("requested_at"))

@@ -1,4 +1,4 @@
-"""Joins and unions that stay safe when one key holds much of the data."""
+"""Joins and unions that stay cheap when one key holds much of the data, or one side is far larger."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -31,3 +31,30 @@ def flag_known(rows: DataFrame, key: str, parents: DataFrame, flag: str) -> Data
     """Add the boolean column ``flag``: whether ``key`` is among the unique ids of ``parents``."""
     known = parents.select(F.col("id").alias(key), F.lit(True).alias(flag))
     return rows.join(known, key, "left").withColumn(flag, F.col(flag).isNotNull())
+
+
+def in_range_of(wanted: DataFrame) -> Column:
+    """Whether each column of ``wanted`` lies between the lowest and the highest value that it has there.
+
+    The bounds are literals that reach the Parquet scan. Ids and dates grow as rows arrive, so a
+    lookup of recent keys skips nearly all of a table's history.
+    """
+    ends = wanted.agg(*(F.array(F.min(key), F.max(key)).cast("array<string>") for key in wanted.columns)).first()
+    tests = (
+        F.col(key.name).between(F.lit(low).cast(key.dataType), F.lit(high).cast(key.dataType))
+        for key, (low, high) in zip(wanted.schema, ends)
+    )
+    return reduce(operator.and_, tests)
+
+
+def rows_with(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of a large table that have one of the keys in ``wanted``, all of whose columns are key.
+
+    While ``wanted`` is small enough for Spark to broadcast, the table is filtered as it is scanned.
+    """
+    return join_on_groups(table.where(in_range_of(wanted)), wanted.distinct(), wanted.columns, "left_semi")
+
+
+def parents_of(children: DataFrame, key: str, parents: DataFrame) -> DataFrame:
+    """The rows of ``parents`` whose id is the ``key`` of some child."""
+    return rows_with(parents, children.select(F.col(key).alias("id")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from platewise.functions.business import has_status, preparation_micros
 from platewise.functions.dates import MICROS_PER_MINUTE
 from platewise.functions.numbers import ratio
+from platewise.sources.chain import order_headers
 
 
 def work_per_order(lines: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def work_per_order(lines: DataFrame) -> DataFrame:
 
 def orders_with_work(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The orders that have lines, keyed by ``order_id``, with the columns of ``work_per_order``."""
-    return orders.withColumnRenamed("id", "order_id").join(work_per_order(lines), "order_id")
+    return order_headers(orders, "customer_id", "order_time", "total_amount").join(work_per_order(lines), "order_id")
 
 
 def mean_preparation_minutes() -> Column:

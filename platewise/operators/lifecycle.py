@@ -12,9 +12,10 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.operators.joins import join_on_groups
+from platewise.operators.joins import in_range_of, join_on_groups
 from platewise.operators.running import SLICE, Sliced
 from platewise.operators.versions import REQUEST_ORDER, requests_of
+from platewise.session import spool
 from platewise.sources.chain import order_headers
 
 # The steps of an order, and the steps at which it can still be cancelled.
@@ -94,6 +95,12 @@ def new_cancellations(replayed: DataFrame) -> DataFrame:
     return changed_orders(replayed).where(F.col("new_status") == "cancelled")
 
 
+def lines_of(cancellations: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of the cancelled orders, each with its order's ``restaurant_id`` and ``changed_at``."""
+    cancellations = spool(cancellations.drop("new_status"))
+    return lines.where(in_range_of(cancellations.select("order_id"))).join(cancellations, "order_id")
+
+
 def _contenders(requests: DataFrame) -> DataFrame:
     """Per order, in sequence, the requests that could be accepted: at most 16 from each slice.
 

@@ -15,44 +15,62 @@ time. Two facts let Spark reach exactly that result with many tasks of bounded s
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.geo import distance_m
 from platewise.operators import driver_pool
 from platewise.operators.components import label_components
-from platewise.operators.joins import join_on_groups, union_all
+from platewise.operators.joins import union_all
 from platewise.operators.proximity import neighbourhoods
 from platewise.operators.running import number_rows
-from platewise.session import materialize, ship_with_tasks
+from platewise.session import materialize, rows_per_task, ship_with_tasks
 
-# A task serves at most one batch of requests, from about this many batches of drivers.
-REQUESTS_PER_BATCH = 50_000
+# A task serves one batch of requests from a shard of drivers that is this many times as large.
 BATCHES_PER_SHARD = 8
 
 # The gaps between markets that are tried in turn: towns, regions, and the whole chain as one.
 MARKET_RADII_M = (30_000, 300_000, math.inf)
 
 
-def match_in_turn(queue: DataFrame, drivers: DataFrame, batch_size: int = REQUESTS_PER_BATCH) -> DataFrame:
+@dataclass(frozen=True)
+class _Markets:
+    """Requests and drivers, each with its ``market`` and the number of ``shards`` of that market's pool.
+
+    A request also has its ``place`` in the queue of its market.
+    """
+
+    queue: DataFrame
+    drivers: DataFrame
+    most_shards: int
+    radius: float
+
+
+def match_in_turn(queue: DataFrame, drivers: DataFrame) -> DataFrame:
     """``turn``, ``driver_id`` and ``distance_m`` of each request that gets a driver.
 
     ``queue`` has a ``location`` and a ``turn`` that counts from 0 without gaps; ``drivers`` has
-    ``driver_id`` and ``location``. Ties in distance go to the lowest driver id.
+    ``driver_id`` and ``location``. Both are read several times. Ties go to the lowest driver id.
     """
-    drivers = materialize(drivers.select("driver_id", "location"))
+    batch_size, fleet = rows_per_task(queue.sparkSession), drivers.count()
+    shard_size = batch_size * BATCHES_PER_SHARD
     # No driver is too far away, so exactly the first requests are served until the drivers run out.
-    servable = min(queue.count(), drivers.count())
-    queue = queue.select("turn", "location").where(F.col("turn") < servable)
+    servable = min(queue.count(), fleet)
+    drivers = drivers.select("driver_id", "location")
 
     settled, served = [], 0
     for radius in MARKET_RADII_M:
-        if radius < math.inf and servable - served <= batch_size:
+        waiting = queue.select("turn", "location").where(F.col("turn").between(served, servable - 1))
+        if radius == math.inf:
+            markets = _one_market(waiting, drivers, served, max(math.ceil((fleet - served) / shard_size), 1))
+        elif servable - served > batch_size:
+            markets = _separate_markets(waiting, drivers, radius, shard_size)
+        else:
             continue
-        waiting = queue.where(F.col("turn") >= served)
-        matches, served = _serve_markets(*_into_markets(waiting, drivers, radius, served), radius, servable, batch_size)
+        matches, served = _serve_markets(markets, servable, batch_size)
         settled.append(matches)
         if served == servable:
             break
@@ -60,68 +78,59 @@ def match_in_turn(queue: DataFrame, drivers: DataFrame, batch_size: int = REQUES
     return union_all(settled)
 
 
-def _into_markets(queue: DataFrame, drivers: DataFrame, radius: float, first_turn: int) -> tuple[DataFrame, DataFrame]:
-    """Add the ``market`` to both sides, and to each request its ``place`` in the queue of its market."""
-    if radius == math.inf:
-        placed = queue.withColumns({"market": F.lit(0), "place": F.col("turn") - first_turn})
-        return placed, drivers.withColumn("market", F.lit(0))
+def _one_market(queue: DataFrame, drivers: DataFrame, first_turn: int, shards: int) -> _Markets:
+    market = {"market": F.lit(0), "shards": F.lit(shards)}
+    placed = queue.withColumns({**market, "place": F.col("turn") - first_turn})
+    return _Markets(placed, drivers.withColumns(market), shards, math.inf)
+
+
+def _separate_markets(queue: DataFrame, drivers: DataFrame, radius: float, shard_size: int) -> _Markets:
     # Locations whose hashes collide merely share a market, which is always safe.
     spots = queue.select("location").union(drivers.select("location")).distinct()
     blocks, links = neighbourhoods(spots.withColumn("spot", F.xxhash64("location")), "spot", radius)
-    markets = materialize(label_components(blocks, "block", links).select("location", F.col("component").alias("market")))
-    return (
-        number_rows(queue.join(markets, "location"), ["market"], ["turn"], "place"),
-        materialize(drivers.join(markets, "location")),
-    )
+    markets = materialize(label_components(blocks, "block", links).selectExpr("location", "component AS market"))
+    drivers = drivers.join(markets, "location")
+    pools = materialize(drivers.groupBy("market").agg(F.ceil(F.count("*") / shard_size).alias("shards")))
+    placed = number_rows(queue.join(markets, "location").join(pools, "market", "left"), ["market"], ["turn"], "place")
+    most_shards = pools.agg(F.max("shards")).first()[0]
+    return _Markets(materialize(placed), materialize(drivers.join(pools, "market")), most_shards, radius)
 
 
-def _serve_markets(
-    queue: DataFrame, drivers: DataFrame, radius: float, end: int, batch_size: int
-) -> tuple[DataFrame, int]:
+def _serve_markets(markets: _Markets, end: int, batch_size: int) -> tuple[DataFrame, int]:
     """Serve all markets side by side, a batch each at a time, up to the first request that spills over.
 
     Returns the matches before that request, and its turn, which is ``end`` if there is none.
     """
-    batches = []
+    batches, drivers = [], markets.drivers
     for start in count(0, batch_size):
-        waiting = queue.where((F.col("place") >= start) & (F.col("turn") < end))
+        batch = markets.queue.where(F.col("place").between(start, start + batch_size - 1) & (F.col("turn") < end))
         if batches:
-            if waiting.isEmpty():
+            if batch.isEmpty():
                 break
             drivers = materialize(drivers.join(batches[-1], "driver_id", "left_anti"))
-        batch = waiting.where(F.col("place") < start + batch_size)
-        taken = _taken_drivers(batch, drivers, batch_size * BATCHES_PER_SHARD)
+        taken = _taken_drivers(batch, drivers, markets.most_shards)
         distance = distance_m("location", F.struct("lon", "lat")).alias("distance_m")
         batches.append(materialize(batch.join(taken, "turn", "left").select("turn", "driver_id", distance)))
-        if radius < math.inf:
-            spilled = batches[-1].where(F.col("driver_id").isNull() | (F.col("distance_m") > radius))
+        if markets.radius < math.inf:
+            spilled = batches[-1].where(F.col("driver_id").isNull() | (F.col("distance_m") > markets.radius))
             end = spilled.agg(F.coalesce(F.min("turn"), F.lit(end))).first()[0]
     return union_all(batches).where(F.col("turn") < end), end
 
 
-def _taken_drivers(batch: DataFrame, drivers: DataFrame, shard_size: int) -> DataFrame:
+def _taken_drivers(batch: DataFrame, drivers: DataFrame, most_shards: int) -> DataFrame:
     """``driver_id``, ``lon``, ``lat`` and ``turn`` of the drivers that each market's batch takes."""
-    sizes = materialize(drivers.groupBy("market").agg(F.ceil(F.count("*") / shard_size).alias("shards")))
-    most_shards = sizes.agg(F.max("shards")).first()[0] or 1
-    requests = join_on_groups(batch, sizes, ["market"]).select("market", "shards", "turn", "location.*")
-    pool = join_on_groups(drivers, sizes, ["market"]).select(
-        "market", F.pmod(F.xxhash64("driver_id"), "shards").alias("shard"), "driver_id", "location.*"
-    )
     ship_with_tasks(driver_pool)
+    pool = drivers.select("market", F.pmod(F.xxhash64("driver_id"), "shards").alias("shard"), "driver_id", "location.*")
     merged = 1
     while True:
-        each_shard = F.explode(F.sequence(F.lit(0), _whole_part(F.col("shards") - 1, merged))).alias("shard")
-        asking = requests.select("market", each_shard, "turn", "lon", "lat")
+        each_shard = F.explode(F.sequence(F.lit(0), F.floor((F.col("shards") - 1) / merged))).alias("shard")
         taken = (
-            asking.groupBy("market", "shard")
+            batch.select("market", each_shard, "turn", "location.*")
+            .groupBy("market", "shard")
             .cogroup(pool.groupBy("market", "shard"))
             .applyInArrow(driver_pool.serve_in_turn, pool.schema.toNullable().add("turn", "long"))
         )
         if merged >= most_shards:
             return taken
-        pool = taken.drop("turn").withColumn("shard", _whole_part(F.col("shard"), BATCHES_PER_SHARD))
+        pool = taken.drop("turn").withColumn("shard", F.floor(F.col("shard") / BATCHES_PER_SHARD))
         merged *= BATCHES_PER_SHARD
-
-
-def _whole_part(number: Column, divisor: int) -> Column:
-    return F.floor(number / divisor)

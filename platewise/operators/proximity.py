@@ -20,8 +20,9 @@ from platewise.session import materialize
 # Cells are divided until they hold at most this many distinct spots, which are then compared directly.
 SPOTS_PER_LEAF = 64
 
-# Lengths on the unit sphere: the coarsest cells (1,600 km), and the allowance for floating-point
-# error (6 micrometres), below which cells are not divided any further.
+# Lengths on the unit sphere: the edge of an octant, that of the coarsest cells (1,600 km), and the
+# allowance for floating-point error (6 micrometres), below which cells are not divided any further.
+OCTANT_EDGE = 2.0
 TOP_EDGE = 0.25
 TOLERANCE = 1e-12
 
@@ -38,9 +39,10 @@ def nearest(places: DataFrame, place_key: str, targets: DataFrame, target_key: s
 
     searching = places.where(is_located("location")).select(place_key, F.col("location").alias("origin"))
     searching = searching.withColumns(unit_vector("origin"))
-    frontier = searching.withColumns({"parent": _cell_id(None), "reach": F.lit(math.inf)})
+    octants = (F.xxhash64(*(F.lit(side).cast("long") for side in sides)) for sides in product((-1, 0), repeat=3))
+    frontier = searching.withColumns({"parent": F.explode(F.array(*octants)), "reach": F.lit(math.inf)})
     here = F.struct(*AXES)
-    for parent_edge, edge in zip([None, *edges], edges):
+    for parent_edge, edge in zip([OCTANT_EDGE, *edges], edges):
         within_reach = F.col("gap") <= F.col("reach") + TOLERANCE
         surely = _gap(here, here, F.col("box.sample"), F.col("box.sample"))
         frontier = (
@@ -104,16 +106,16 @@ def _spots(rows: DataFrame, key: str) -> DataFrame:
     return located.groupBy("location").agg(F.min(key).alias(key)).withColumns(unit_vector("location"))
 
 
-def _cell_id(edge: float | None) -> Column:
-    """A join key for the row's cell; ``None`` is the whole globe. A hash collision only adds candidates."""
-    return F.lit(0).cast("long") if edge is None else F.xxhash64(grid_cell(edge))
+def _cell_id(edge: float) -> Column:
+    """A join key for the row's cell. A hash collision only adds candidates."""
+    return F.xxhash64(grid_cell(edge))
 
 
 def _is_crowded(spots: DataFrame, edge: float) -> bool:
     return not spots.groupBy(_cell_id(edge)).count().where(F.col("count") > SPOTS_PER_LEAF).isEmpty()
 
 
-def _boxes(spots: DataFrame, parent_edge: float | None, edge: float) -> DataFrame:
+def _boxes(spots: DataFrame, parent_edge: float, edge: float) -> DataFrame:
     """One row per occupied cell: the ``parent`` cell that it lies in, and its summary, ``box``."""
     summary = F.struct(
         "cell",
@@ -134,7 +136,7 @@ def _gap(low_a: Column, high_a: Column, low_b: Column, high_b: Column) -> Column
 
 def _adjacent_boxes(spots: DataFrame, edge: float) -> DataFrame:
     """Each pair of occupied cells that are at most two cells apart on every axis, once."""
-    boxes = _boxes(spots, None, edge)
+    boxes = _boxes(spots, OCTANT_EDGE, edge)
     forward = [list(step) for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
     shifted = F.struct(*((F.col("grid")[axis] + F.col("step")[n]).alias(axis) for n, axis in enumerate(AXES)))
     return (

@@ -1,115 +1,121 @@
 """Ordered calculations over groups that may be too large for one task.
 
-A window partitioned by key sends all rows of a hot key to one task. Here each group is first cut,
-in order, into slices of about one shuffle partition. Windows run within the slices, and a summary
-row per slice carries the state from one to the next. Results are exact wherever the cuts fall.
+A window partitioned by key sends all rows of a hot key to one task. Here a large group is first cut,
+in order, into slices. Windows run within the slices, and a summary row per slice carries the state
+from one to the next. Results are exact wherever the cuts fall.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from platewise.operators.joins import join_on_groups
-from platewise.session import materialize
+from platewise.session import materialize, rows_per_task
 
 SLICE = "_slice"
 
 # Upper bound on the number of cuts, and so on the size of everything that is broadcast here.
 MAX_CUTS = 65_536
 
+_EARLIER = (Window.unboundedPreceding, -1)
+_EVERYTHING = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 class Sliced:
     """``rows`` grouped by ``keys`` and sorted by ``order``, which must be unique within a group.
 
-    ``self.rows`` has the added column ``_slice``, which never falls along the order of a group.
-    The input is read more than once, so it is materialized first.
+    With no ``keys``, all rows are one group. ``self.rows`` has the added column ``_slice``, which
+    never falls along the order of a group. The input is read more than once, so it is materialized.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        rows = materialize(rows)
-        self._helpers = [SLICE, "_is_cut"]
-        if not keys:
-            rows, keys = rows.withColumn("_whole", F.lit(0)), ["_whole"]
-            self._helpers.append("_whole")
-        self._keys, self._order = list(keys), list(order)
-
-        # The rows with the lowest hashes are the cuts, so a group gets cuts in proportion to its
-        # size, and a task that is run again finds the same ones.
-        count = min(2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_CUTS)
-        place = F.struct(*order)
-        cuts = (
-            rows.select(*keys, *order)
-            .orderBy(F.xxhash64(*keys, *order), *keys, *order)
-            .limit(count)
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_list(place)).alias("_cuts"))
-        )
-        is_cut = F.col("_cuts").isNotNull()
-        position = F.when(is_cut, _entries_up_to(F.col("_cuts"), place, count)).otherwise(0)
-        self.rows = join_on_groups(rows, F.broadcast(cuts), keys, "left").select(
-            *rows.columns, is_cut.alias("_is_cut"), position.alias(SLICE)
-        )
-
-    def sums(
-        self, before: Mapping[str, Column], overall: Mapping[str, Column] | None = None
-    ) -> DataFrame:
+        self._columns, self._order = rows.columns, list(order)
+        self._keys = list(keys) or ["_whole"]
+        rows = materialize(rows if keys else rows.withColumn("_whole", F.lit(0)))
+        cuts = materialize(self._choose_cuts(rows))
+        self._most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
+
+        # A binary search, spelled out step by step so that it is compiled together with the join.
+        found = F.col(SLICE)
+        rows = join_on_groups(rows, F.broadcast(cuts), self._keys, "left").withColumn(SLICE, F.lit(0))
+        for power in reversed(range(max(self._most_cuts.bit_length(), 1))):
+            is_past = F.get("_cuts", found + (2**power - 1)) <= F.struct(*order)
+            rows = rows.withColumn(SLICE, F.when(is_past, found + 2**power).otherwise(found))
+        self.rows = rows.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts")
+
+    def sums(self, before: Mapping[str, Column], overall: Mapping[str, Column] | None = None) -> DataFrame:
         """Add sums of whole numbers: over the group's earlier rows, and over all its rows."""
         overall = overall or {}
         in_slice, slices = self._windows()
-        earlier = (Window.unboundedPreceding, -1)
-        everything = (Window.unboundedPreceding, Window.unboundedFollowing)
-
-        carried = {name: F.sum(name).over(slices.rowsBetween(*earlier)) for name in before}
-        carried |= {name: F.sum(name).over(slices.rowsBetween(*everything)) - F.col(name) for name in overall}
-        local = {name: F.sum(value).over(in_slice.rowsBetween(*earlier)) for name, value in before.items()}
-        local |= {
-            name: F.sum(value).over(in_slice.rowsBetween(*everything)) for name, value in overall.items()
-        }
-        summaries = {name: F.sum(value) for name, value in {**before, **overall}.items()}
-        results = {name: F.zeroifnull(local[name]) + F.zeroifnull(_carry(name)) for name in local}
-        return self._combine(summaries, carried, results)
+        local = {name: F.sum(value).over(in_slice.rowsBetween(*_EARLIER)) for name, value in before.items()}
+        local |= {name: F.sum(value).over(in_slice.rowsBetween(*_EVERYTHING)) for name, value in overall.items()}
+        carried = {name: F.sum(name).over(slices.rowsBetween(*_EARLIER)) for name in before}
+        carried |= {name: F.sum(name).over(slices.rowsBetween(*_EVERYTHING)) - F.col(name) for name in overall}
+        return self._combine(
+            {name: F.sum(value) for name, value in {**before, **overall}.items()},
+            carried,
+            {name: F.zeroifnull(local[name]) + F.zeroifnull(self._inherited(name)) for name in local},
+        )
 
     def latest_before(self, values: Mapping[str, Column]) -> DataFrame:
         """Add, for each value, the last non-null one among the group's earlier rows."""
-        in_slice, slices = (window.rowsBetween(Window.unboundedPreceding, -1) for window in self._windows())
+        in_slice, slices = (window.rowsBetween(*_EARLIER) for window in self._windows())
         place = F.struct(*self._order)
         return self._combine(
             {name: F.max_by(value, F.when(value.isNotNull(), place)) for name, value in values.items()},
             {name: F.last(name, ignorenulls=True).over(slices) for name in values},
             {
-                name: F.coalesce(F.last(value, ignorenulls=True).over(in_slice), _carry(name))
+                name: F.coalesce(F.last(value, ignorenulls=True).over(in_slice), self._inherited(name))
                 for name, value in values.items()
             },
         )
 
-    def _windows(self):
+    def _choose_cuts(self, rows: DataFrame) -> DataFrame:
+        """The sorted ``_cuts`` of each large group.
+
+        Rows become cuts by their hash, so a group gets cuts in proportion to its size. One that gets
+        fewer than two is small, and stays whole.
+        """
+        lot = F.xxhash64(*self._keys, *self._order)
+        return (
+            rows.select(*self._keys, *self._order)
+            .where(F.pmod(lot, rows_per_task(rows.sparkSession)) == 0)
+            .orderBy(lot)
+            .limit(MAX_CUTS)
+            .groupBy(*self._keys)
+            .agg(F.sort_array(F.collect_list(F.struct(*self._order))).alias("_cuts"))
+            .where(F.size("_cuts") > 1)
+        )
+
+    def _windows(self) -> tuple[WindowSpec, WindowSpec]:
         """Over the rows of one slice, and over the summary rows of one group's slices."""
         return (
             Window.partitionBy(*self._keys, SLICE).orderBy(*self._order),
             Window.partitionBy(*self._keys).orderBy(SLICE),
         )
 
+    def _inherited(self, name: str) -> Column:
+        return F.col(f"_inherited_{name}") if self._most_cuts else F.lit(None)
+
     def _combine(self, summaries: Mapping, carried: Mapping, results: Mapping) -> DataFrame:
         """Summarize the slices of the groups that were cut, and hand each slice what it inherits."""
-        slice_key = [*self._keys, SLICE]
-        inherited = (
-            self.rows.where("_is_cut")
-            .groupBy(*slice_key)
-            .agg(*(summary.alias(name) for name, summary in summaries.items()))
-            .select(*slice_key, *(value.alias(_carry(name)) for name, value in carried.items()))
-        )
-        return (
-            join_on_groups(self.rows, F.broadcast(inherited), slice_key, "left")
-            .withColumns(dict(results))
-            .drop(*self._helpers, *map(_carry, carried))
-        )
+        rows, slice_key = self.rows, [*self._keys, SLICE]
+        if self._most_cuts:
+            inherited = (
+                rows.where("_is_cut")
+                .groupBy(*slice_key)
+                .agg(*(summary.alias(name) for name, summary in summaries.items()))
+                .select(*slice_key, *(value.alias(f"_inherited_{name}") for name, value in carried.items()))
+            )
+            rows = join_on_groups(rows, F.broadcast(inherited), slice_key, "left")
+        return rows.select(*self._columns, *(result.alias(name) for name, result in results.items()))
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each group from 0, as a bigint. With no ``keys``, all rows are one group."""
+    """Number the rows of each group from 0, as a bigint."""
     return Sliced(rows, keys, order).sums({name: F.lit(1)})
 
 
@@ -133,17 +139,3 @@ def exact_percentile(value: str, fraction: float) -> Column:
 
     low, high = value_at(F.floor(position)), value_at(F.ceil(position))
     return low + (high - low) * F.max(position - F.floor(position))
-
-
-def _carry(name: str) -> str:
-    return f"_carried_{name}"
-
-
-def _entries_up_to(ordered: Column, value: Column, longest: int) -> Column:
-    """Binary search: how many entries of a sorted array are at most ``value``."""
-    strides = F.lit([2**power for power in reversed(range(longest.bit_length()))])
-
-    def advance(found: Column, stride: Column) -> Column:
-        return F.when(F.get(ordered, found + stride - 1) <= value, found + stride).otherwise(found)
-
-    return F.aggregate(strides, F.lit(0), advance)

@@ -30,8 +30,7 @@ def stock_items(chain: Chain) -> DataFrame:
 
 def with_recipes(chain: Chain, lines: DataFrame) -> DataFrame:
     """The lines of known dishes, each with the distinct entries of its ``recipe``."""
-    recipe = F.array_distinct("ingredient_ids").alias("recipe")
-    return lines.join(chain.menu_items.select(F.col("id").alias("menu_item_id"), recipe), "menu_item_id")
+    return lines.join(chain.menu_items.select(F.col("id").alias("menu_item_id"), _recipe()), "menu_item_id")
 
 
 def per_ingredient(lines: DataFrame) -> DataFrame:
@@ -43,27 +42,20 @@ def per_ingredient(lines: DataFrame) -> DataFrame:
     return lines.withColumn("inventory_item_id", F.explode("recipe")).drop("recipe")
 
 
-def historic_use(chain: Chain, orders: DataFrame) -> DataFrame:
-    """``per_ingredient`` rows for what the given orders cooked, leaving out anything cancelled."""
-    cooked = ~has_status("cancelled")
-    lines = chain.order_items.where(cooked).select("order_id", "menu_item_id", "quantity")
-    headers = order_headers(orders.where(cooked), "order_time")
-    return per_ingredient(with_recipes(chain, lines).join(headers, "order_id"))
+def cooked_lines(chain: Chain, orders: DataFrame) -> DataFrame:
+    """The lines of the given orders with their site and ``order_time``, leaving out anything cancelled."""
+    is_cooked = ~has_status("cancelled")
+    lines = chain.order_items.where(is_cooked).select("order_id", "menu_item_id", "quantity")
+    return lines.join(order_headers(orders.where(is_cooked), "order_time"), "order_id")
 
 
 def units_used(chain: Chain, orders: DataFrame, *periods: Column) -> DataFrame:
-    """The ``units`` of ``historic_use`` per ``ITEM`` and any ``periods`` derived from ``order_time``.
+    """The ``units`` that ``cooked_lines`` took, per ``ITEM`` and any ``periods`` derived from ``order_time``.
 
     Portions are added up per dish first, so recipes are expanded once per dish instead of per line.
     """
-    cooked = ~has_status("cancelled")
-    portions = (
-        chain.order_items.where(cooked)
-        .join(order_headers(orders.where(cooked), "order_time"), "order_id")
-        .groupBy("restaurant_id", "menu_item_id", *periods)
-        .agg(F.sum("quantity").alias("units"))
-    )
-    draws = per_ingredient(with_recipes(chain, portions))
+    per_dish = cooked_lines(chain, orders).groupBy("restaurant_id", "menu_item_id", *periods)
+    draws = per_ingredient(with_recipes(chain, per_dish.agg(F.sum("quantity").alias("units"))))
     return draws.groupBy(*draws.drop("menu_item_id", "units").columns).agg(F.sum("units").alias("units"))
 
 
@@ -89,14 +81,24 @@ def draws_per_request(chain: Chain, basket_lines: DataFrame) -> DataFrame:
     )
 
 
-def returns(chain: Chain, cancellations: DataFrame) -> DataFrame:
+def units_per_basket(chain: Chain, accepted: DataFrame) -> DataFrame:
+    """The ``stock_units`` that each accepted basket takes in all. Recipes are expanded once per dish."""
+    dishes = chain.menu_items.select(F.col("id").alias("menu_item_id"), "restaurant_id", _recipe())
+    portions = per_ingredient(dishes).join(stock_items(chain), ITEM, "left_semi").groupBy("menu_item_id").count()
+    return (
+        join_on_groups(accepted.select("request_id", F.inline_outer("lines")), portions, ["menu_item_id"], "left")
+        .groupBy("request_id")
+        .agg(or_zero(F.sum(F.col("quantity") * F.col("count"))).alias("stock_units"))
+    )
+
+
+def returns(chain: Chain, cancelled_lines: DataFrame) -> DataFrame:
     """Per ``ITEM``: the units ``returned``, by how many ``cancelled_orders``, and ``changed_at``.
 
     Every line comes back, whatever its status, so cancelling exactly undoes placing.
     """
-    lines = chain.order_items.select("order_id", "menu_item_id", "quantity").join(cancellations, "order_id")
     return (
-        per_ingredient(with_recipes(chain, lines))
+        per_ingredient(with_recipes(chain, cancelled_lines))
         .groupBy(*ITEM)
         .agg(
             F.count_distinct("order_id").alias("cancelled_orders"),
@@ -195,3 +197,7 @@ def low_stock_alerts(chain: Chain, draws: DataFrame) -> DataFrame:
             reorder_quantity(after).alias("reorder_quantity"),
         )
     )
+
+
+def _recipe() -> Column:
+    return F.array_distinct("ingredient_ids").alias("recipe")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -13,17 +13,25 @@ from platewise.functions import documents
 from platewise.sources.schema import Field, Table
 
 
-def breach(column_name: str, rule: str) -> Column:
-    return F.struct(F.lit(column_name).alias("column_name"), F.lit(rule).alias("rule"))
-
-
-def rule_breaches(table: Table) -> Column:
-    """The row's breaches as an array of ``(column_name, rule)``, empty for a clean row.
+def column_rules(table: Table) -> dict[tuple[str, str], Column]:
+    """By column name and rule, the condition under which a row breaks it.
 
     The rules are 'required', 'length', 'json' and 'value'. A null breaks only the first.
     """
-    tests = (F.when(broken, breach(field.name, rule)) for field in table.fields for rule, broken in _rules(field))
-    return F.array_compact(F.array(*tests))
+    return {(field.name, rule): is_broken for field in table.fields for rule, is_broken in _rules(field)}
+
+
+def breaches(tests: Mapping[tuple[str, str], Column]) -> Column:
+    """The ``(column_name, rule)`` of each test that holds for the row, as an array; null if none does."""
+    entries = (
+        F.when(test, F.struct(F.lit(name).alias("column_name"), F.lit(rule).alias("rule")))
+        for (name, rule), test in tests.items()
+    )
+    return F.when(breaks_any(tests), F.array_compact(F.array(*entries)))
+
+
+def breaks_any(tests: Mapping[tuple[str, str], Column]) -> Column:
+    return reduce(operator.or_, tests.values())
 
 
 def _rules(field: Field) -> Iterator[tuple[str, Column]]:

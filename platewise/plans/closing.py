@@ -14,10 +14,11 @@ from platewise.operators.joins import union_all
 from platewise.plans.purchasing import PURCHASE_ORDERS, purchase_changes
 from platewise.reports.days import SITE_DAY, revenue_for_days
 from platewise.reports.periods import PERIOD, performance_reports, with_headlines
+from platewise.reports.scope import Scope
 from platewise.session import materialize
 from platewise.sources.chain import Chain, order_headers
 from platewise.sources.schema import ORDER_ARCHIVE
-from platewise.sources.warehouse import Append, Change, Replace, Upsert, Warehouse
+from platewise.sources.warehouse import Append, Change, Mark, Replace, Upsert, Warehouse
 
 PERFORMANCE_REPORTS = "performance_reports"
 DAILY_SUMMARIES = "daily_summaries"
@@ -25,7 +26,7 @@ DAILY_SUMMARIES = "daily_summaries"
 
 def store_reports(warehouse: Warehouse, periods: DataFrame) -> DataFrame:
     """Store the JSON report of each period that has none yet. Returns the reports of all ``periods``."""
-    periods = periods.select(*PERIOD).dropna().distinct()
+    periods = materialize(periods.select(*PERIOD).dropna().distinct())
     warehouse.publish(_new_reports(warehouse, warehouse.chain(), periods))
     return with_headlines(warehouse.read(PERFORMANCE_REPORTS).join(periods, PERIOD, "left_semi"))
 
@@ -75,7 +76,7 @@ def backfill(warehouse: Warehouse, first: date, last: date, days_per_release: in
         warehouse.publish(
             Upsert(DAILY_SUMMARIES, revenue_for_days(chain, due), SITE_DAY),
             *_archiving(warehouse, chain, due),
-            marks={progress: done},
+            Mark(progress, done),
         )
     return _summaries_with_archive(warehouse, sites.withColumn("business_date", each_day(first, last)))
 
@@ -107,7 +108,8 @@ def _archiving(warehouse: Warehouse, chain: Chain, site_days: DataFrame) -> list
 
 def _summaries_with_archive(warehouse: Warehouse, site_days: DataFrame) -> DataFrame:
     archived = (
-        warehouse.read(ORDER_ARCHIVE)
+        Scope(site_days, "business_date")
+        .of_orders(warehouse.read(ORDER_ARCHIVE))
         .groupBy("restaurant_id", utc_date("order_time").alias("business_date"))
         .agg(F.count("*").alias("archived_orders"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from platewise.functions.documents import to_json
 from platewise.operators.joins import union_all
 from platewise.operators.versions import REQUEST_ORDER
-from platewise.sources.warehouse import Append, Warehouse
+from platewise.sources.warehouse import Append, Mark, Warehouse
 
 REJECTED_REQUESTS = "rejected_requests"
 
@@ -31,7 +31,12 @@ def set_aside(kind: str, requests: DataFrame, verdicts: DataFrame, rejected: Col
     return Append(REJECTED_REQUESTS, rows)
 
 
-def highest_ids(*ids: DataFrame) -> dict[str, int]:
-    """Per column name, the highest id in any of the DataFrames, and at least 0. New ids start above."""
-    stacked = union_all(ids)
-    return stacked.agg(*(F.greatest(F.max(name), F.lit(0)).alias(name) for name in stacked.columns)).first().asDict()
+def highest_id(warehouse: Warehouse, kind: str, *ids: DataFrame) -> Mark:
+    """The highest value in any of the one-column DataFrames, and at least 0. New ids start above it.
+
+    Publishing the mark lets the next search skip the files that hold only lower ids.
+    """
+    name = f"highest {kind} id"
+    known = warehouse.marks.get(name, 0)
+    higher = union_all(each.toDF("id") for each in ids).where(F.col("id") > known)
+    return Mark(name, higher.agg(F.max("id")).first()[0] or known)

@@ -1,25 +1,37 @@
-"""Loading file extracts into typed tables. Rows that break a rule go to a quarantine, with the reasons."""
+"""Loading file extracts into typed tables. Rows that break a rule go to a quarantine, with the reasons.
+
+Repeated ids, shared e-mail addresses and dangling references are first found from the key columns
+alone. There are normally few, and then whole rows go from extract to table without a shuffle and
+keep their order of arrival, which later scans rely on to skip old files.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from platewise.functions.numbers import or_zero
-from platewise.operators.joins import flag_known, join_on_groups, union_all
-from platewise.operators.validation import breach, rule_breaches
-from platewise.session import run_together
+from platewise.operators.joins import join_on_groups, union_all
+from platewise.operators.validation import breaches, column_rules
+from platewise.session import materialize, run_together, spool
 from platewise.sources.chain import table_path
 from platewise.sources.extracts import UNREADABLE, read_extract
-from platewise.sources.schema import EXPENSES, TIERS, Table
+from platewise.sources.schema import BUSINESS_TABLES, EXPENSES, TIERS, Field, Table
 from platewise.sources.warehouse import Append, Replace, Staged, Warehouse
 
 LOAD_SUMMARY = "load_summary"
 
+# The outcome of an imported expense, by the first of these rules that it breaks.
+IMPORT_OUTCOMES = {
+    "unreadable": "unreadable",
+    "required": "missing_value",
+    "length": "too_long",
+    "reference": "unknown_site",
+}
+
 
 def quarantine_of(table: Table) -> str:
     return f"{table.name}_quarantine"
@@ -32,15 +44,19 @@ def load_extracts(warehouse: Warehouse, folder: str, file_format: str, as_of: da
     Returns, per table, how many rows were read, superseded, quarantined and loaded.
     """
     spark = warehouse.spark
-    written: dict[Table, tuple[Staged, Staged]] = {}
+
+    def receive(table: Table) -> DataFrame:
+        path = table_path(folder, table.name, file_format)
+        return one_row_per_id(read_extract(spark, path, table, file_format, as_of))
 
     def load(table: Table) -> tuple[Staged, Staged]:
-        parents = {parent.name: warehouse.read_staged(sound) for parent, (_, sound) in written.items()}
-        records = read_extract(spark, table_path(folder, table.name, file_format), table, file_format, as_of)
-        return _stage_judged(warehouse, table, judge_rows(one_row_per_id(records), table, parents))
+        return _stage_judged(warehouse, table, judge_rows(received[table], table, parents))
 
+    received = dict(zip(BUSINESS_TABLES, run_together(spark, receive, BUSINESS_TABLES)))
+    written, parents = {}, {}
     for tier in TIERS:
-        written.update(zip(tier, run_together(spark, load, tier)))
+        written |= dict(zip(tier, run_together(spark, load, tier)))
+        parents |= {table.name: warehouse.read_staged(written[table][1]) for table in tier}
 
     changes = [Replace(LOAD_SUMMARY, _summary(warehouse, written))]
     for table, (faulty, sound) in written.items():
@@ -64,10 +80,9 @@ def import_expenses(warehouse: Warehouse, csv_folder: str, restaurants: DataFram
     faulty, sound = _stage_judged(warehouse, EXPENSES, judged)
     warehouse.publish(Append("expenses", sound.select(EXPENSES.columns)), Append(quarantine, faulty))
 
-    outcomes = {"unreadable": "unreadable", "required": "missing_value", "length": "too_long", "reference": "unknown_site"}
-    first_fault = F.coalesce(*(F.when(F.array_contains("reasons.rule", rule), name) for rule, name in outcomes.items()))
-    loaded = warehouse.read("expenses").withColumn("outcome", F.lit("loaded"))
-    return loaded.unionByName(warehouse.read(quarantine).select(*EXPENSES.columns, first_fault.alias("outcome")))
+    faults = (F.when(F.array_contains("reasons.rule", rule), outcome) for rule, outcome in IMPORT_OUTCOMES.items())
+    set_aside = warehouse.read(quarantine).select(*EXPENSES.columns, F.coalesce(*faults).alias("outcome"))
+    return warehouse.read("expenses").withColumn("outcome", F.lit("loaded")).unionByName(set_aside)
 
 
 def one_row_per_id(records: DataFrame) -> DataFrame:
@@ -76,39 +91,57 @@ def one_row_per_id(records: DataFrame) -> DataFrame:
     Records that are unreadable or have no id collapse only with their exact copies. Versions with the
     same ``updated_at`` are told apart by a hash, so the choice does not depend on the order of reading.
     """
+    repeated = spool(records.groupBy("id").count().where(F.col("count") > 1).select("id"))
+    counted = records.withColumn("rows_received", F.lit(1).cast("long"))
+    if repeated.isEmpty():
+        return counted
     row = F.struct(*records.columns)
     is_nameless = F.col("id").isNull() | F.col(UNREADABLE).isNotNull()
-    return (
-        records.groupBy("id", F.when(is_nameless, F.sha2(F.to_json(row), 256)))
+    latest = (
+        join_on_groups(records, repeated, ["id"], "left_semi")
+        .groupBy("id", F.when(is_nameless, F.sha2(F.to_json(row), 256)))
         .agg(F.max_by(row, F.struct("updated_at", F.xxhash64(row))).alias("row"), F.count("*").alias("rows_received"))
         .select("row.*", "rows_received")
     )
+    return join_on_groups(counted, repeated, ["id"], "left_anti").unionByName(materialize(latest))
 
 
 def judge_rows(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Add ``reasons``: the column rules, unique values and foreign keys that the row breaks.
+    """Add ``reasons``: the column rules, unique values and foreign keys that the row breaks, if any.
 
     Of rows that share a unique value, the lowest id keeps it. Nested columns pass unchecked.
     """
-    columns = rows.columns
-    faults: list[Column] = [F.when(F.col(UNREADABLE).isNotNull(), breach("*", "unreadable"))]
-    for field in table.fields:
-        is_set = F.col(field.name).isNotNull()
-        if field.unique and field.name != "id":
-            owner = f"owner_of_{field.name}"
-            owners = rows.where(is_set).groupBy(field.name).agg(F.min("id").alias(owner))
-            rows = join_on_groups(rows, owners, [field.name], "left")
-            faults.append(F.when(F.col(owner) < F.col("id"), breach(field.name, "unique")))
-        if field.parent and not isinstance(field.dtype, ArrayType):
-            is_known = f"is_known_{field.name}"
-            rows = flag_known(rows, field.name, parents[field.parent], is_known)
-            faults.append(F.when(is_set & ~F.col(is_known), breach(field.name, "reference")))
-    return rows.select(*columns, F.concat(rule_breaches(table), F.array_compact(F.array(*faults))).alias("reasons"))
+
+    def suspect_values(field: Field) -> DataFrame:
+        filled = rows.dropna(subset=field.name)
+        if field.unique:
+            return spool(_shared(filled, field.name))
+        return spool(_dangling(filled, field.name, parents[field.parent]))
+
+    judged = rows
+    tests = {("*", "unreadable"): F.col(UNREADABLE).isNotNull(), **column_rules(table)}
+    for field, values in zip(table.keys, run_together(rows.sparkSession, suspect_values, table.keys)):
+        judged = judged.join(values, field.name, "left")
+        if field.unique:
+            tests[field.name, "unique"] = F.col(f"owner_of_{field.name}") < F.col("id")
+        else:
+            tests[field.name, "reference"] = F.col(f"is_dangling_{field.name}")
+    return judged.select(*rows.columns, breaches(tests).alias("reasons"))
+
+
+def _shared(rows: DataFrame, name: str) -> DataFrame:
+    holders = rows.groupBy(name).agg(F.min("id").alias(f"owner_of_{name}"), F.count("*").alias("holders"))
+    return holders.where(F.col("holders") > 1).drop("holders")
+
+
+def _dangling(rows: DataFrame, name: str, parents: DataFrame) -> DataFrame:
+    unknown = rows.select(name).distinct().join(parents.select(F.col("id").alias(name)), name, "left_anti")
+    return unknown.withColumn(f"is_dangling_{name}", F.lit(True))
 
 
 def _stage_judged(warehouse: Warehouse, table: Table, judged: DataFrame) -> tuple[Staged, Staged]:
     """Write the faulty and the sound rows in one pass."""
-    return warehouse.stage_split(table.name, judged.withColumn("is_faulty", F.size("reasons") > 0), "is_faulty")
+    return warehouse.stage_split(table.name, judged.withColumn("is_faulty", F.col("reasons").isNotNull()), "is_faulty")
 
 
 def _summary(warehouse: Warehouse, written: Mapping[Table, tuple[Staged, Staged]]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.numbers import or_zero
 from platewise.operators import customers, menu
+from platewise.operators.joins import in_range_of, parents_of
 from platewise.operators.versions import current_reviews
 from platewise.plans.ledger import set_aside, unserved
 from platewise.session import materialize
@@ -23,8 +24,8 @@ def update_customers(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
 
     Returns every customer with the number of updates on record for them.
     """
-    stored = warehouse.read("customers")
     fresh = unserved(warehouse, CUSTOMER_OUTCOMES, customers.customer_requests(requests))
+    stored = materialize(parents_of(fresh, "customer_id", warehouse.read("customers")))
     verdicts = materialize(customers.judge_updates(stored, fresh))
     accepted = customers.accepted_updates(verdicts)
     warehouse.publish(
@@ -60,7 +61,8 @@ def merge_reviews(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
 
     Only a version newer than the stored one is written, so batches may come in any order, or twice.
     """
-    warehouse.publish(Upsert(CURRENT_REVIEWS, newer_reviews(warehouse.read_or_empty(CURRENT_REVIEWS, batch), batch), ["id"]))
+    stored = warehouse.read_or_empty(CURRENT_REVIEWS, batch).where(in_range_of(batch.select("id")))
+    warehouse.publish(Upsert(CURRENT_REVIEWS, newer_reviews(stored, batch), ["id"]))
     return warehouse.read(CURRENT_REVIEWS)
 
 

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.numbers import or_zero
 from platewise.operators import baskets, dispatch, lifecycle, stock
-from platewise.operators.joins import join_on_groups
+from platewise.operators.joins import join_on_groups, parents_of
 from platewise.operators.updates import updated_rows
 from platewise.operators.versions import driver_states
-from platewise.plans.ledger import highest_ids, set_aside, unserved
+from platewise.plans.ledger import highest_id, set_aside, unserved
 from platewise.session import materialize
 from platewise.sources.chain import Chain
 from platewise.sources.warehouse import Append, Change, Replace, Upsert, Warehouse
@@ -35,7 +35,7 @@ def place_orders(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     chain = warehouse.chain()
     fresh = unserved(warehouse, ORDER_OUTCOMES, baskets.order_requests(requests))
     verdicts = materialize(baskets.judge_baskets(chain, fresh))
-    warehouse.publish(*order_changes(chain, fresh, verdicts), *_deduction(warehouse, chain, verdicts))
+    warehouse.publish(*order_changes(warehouse, chain, fresh, verdicts), *_deduction(warehouse, chain, verdicts))
     return (
         warehouse.read(ORDER_OUTCOMES)
         .join(warehouse.read(DEDUCTED_REQUESTS), "request_id", "left")
@@ -55,14 +55,12 @@ def consume_stock(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     return _stock_with(warehouse, STOCK_DEDUCTIONS, ["consumed"])
 
 
-def order_changes(chain: Chain, requests: DataFrame, verdicts: DataFrame) -> list[Change]:
+def order_changes(warehouse: Warehouse, chain: Chain, requests: DataFrame, verdicts: DataFrame) -> list[Change]:
     """What judged baskets add to the order tables, the outcomes and the rejected requests."""
     # A dangling line also reserves its order id, or a new order would inherit it.
-    last = highest_ids(
-        chain.orders.select(F.col("id").alias("order_id")),
-        chain.order_items.select("order_id", F.col("id").alias("line_id")),
-    )
-    numbered = materialize(baskets.number_orders(verdicts, last["order_id"], last["line_id"]))
+    last_order = highest_id(warehouse, "order", chain.orders.select("id"), chain.order_items.select("order_id"))
+    last_line = highest_id(warehouse, "line", chain.order_items.select("id"))
+    numbered = baskets.number_orders(verdicts, last_order.value, last_line.value)
     line_count = F.array_size("lines").cast("long").alias("line_count")
     return [
         Append("food_orders", baskets.new_orders(numbered)),
@@ -72,6 +70,8 @@ def order_changes(chain: Chain, requests: DataFrame, verdicts: DataFrame) -> lis
             verdicts.select("request_id", "requested_at", "restaurant_id", "outcome", line_count, "total_amount"),
         ),
         set_aside("order", requests, verdicts),
+        last_order,
+        last_line,
     ]
 
 
@@ -82,10 +82,11 @@ def apply_status_changes(warehouse: Warehouse, requests: DataFrame) -> DataFrame
     """
     chain = warehouse.chain()
     fresh = materialize(unserved(warehouse, STATUS_OUTCOMES, lifecycle.status_requests(requests)))
-    replayed = materialize(lifecycle.replay(chain.food_orders, fresh))
+    orders = materialize(parents_of(fresh, "order_id", chain.food_orders))
+    replayed = materialize(lifecycle.replay(orders, fresh))
     verdicts = lifecycle.status_verdicts(fresh, replayed)
     warehouse.publish(
-        _new_statuses(chain, lifecycle.changed_orders(replayed)),
+        _new_statuses(orders, lifecycle.changed_orders(replayed)),
         *_restocking(warehouse, chain, lifecycle.new_cancellations(replayed)),
         Append(STATUS_OUTCOMES, verdicts.drop("requested_at")),
         set_aside("status", fresh, verdicts),
@@ -111,10 +112,12 @@ def dispatch_orders(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     they report a newer state. Returns the outcome of every dispatch request served so far.
     """
     chain = warehouse.chain()
-    fresh = unserved(warehouse, DISPATCH_OUTCOMES, dispatch.dispatch_requests(requests))
+    fresh = materialize(unserved(warehouse, DISPATCH_OUTCOMES, dispatch.dispatch_requests(requests)))
+    orders = materialize(parents_of(fresh, "order_id", chain.food_orders))
     reports = chain.driver_locations
     states = materialize(driver_states(reports.unionByName(warehouse.read_or_empty(DRIVER_STATES, reports))))
-    assignments = materialize(dispatch.assign_drivers(chain, fresh, states))
+    assignments = dispatch.assign_drivers(chain.with_tables(food_orders=orders), fresh, states)
+    last_delivery = highest_id(warehouse, "delivery", chain.deliveries.select("id"))
     served = (
         assignments.where(dispatch.is_assigned())
         .groupBy("order_id")
@@ -124,49 +127,50 @@ def dispatch_orders(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
         "request_id", "order_id", "outcome", "driver_id", "distance_m", "pickup_time", "estimated_delivery_time"
     )
     warehouse.publish(
-        Append("deliveries", dispatch.new_deliveries(assignments, highest_ids(chain.deliveries.select("id"))["id"])),
+        Append("deliveries", dispatch.new_deliveries(assignments, last_delivery.value)),
         Replace(DRIVER_STATES, dispatch.booked_states(states, assignments)),
-        _new_statuses(chain, served),
+        _new_statuses(orders, served),
         Append(DISPATCH_OUTCOMES, outcomes),
         set_aside("dispatch", fresh, assignments, ~dispatch.is_assigned()),
+        last_delivery,
     )
     return warehouse.read(DISPATCH_OUTCOMES)
 
 
-def _new_statuses(chain: Chain, changes: DataFrame) -> Upsert:
+def _new_statuses(orders: DataFrame, changes: DataFrame) -> Upsert:
     updates = changes.select(F.col("order_id").alias("id"), "new_status", "changed_at")
-    return Upsert("food_orders", updated_rows(chain.food_orders, updates, {"status": F.col("new_status")}), ["id"])
+    return Upsert("food_orders", updated_rows(orders, updates, {"status": F.col("new_status")}), ["id"])
 
 
 def _deduction(warehouse: Warehouse, chain: Chain, verdicts: DataFrame) -> list[Change]:
     """Take from stock the ingredients of the accepted baskets that have not been deducted before."""
     due = unserved(warehouse, DEDUCTED_REQUESTS, verdicts.where(baskets.is_accepted()))
-    lines = baskets.accepted_lines(due)
-    used = stock.consumption(chain, lines)
-    units = stock.draws_per_request(chain, lines).groupBy("request_id").agg(F.sum("units").alias("units"))
-    deducted = due.join(units, "request_id", "left").select("request_id", or_zero("units").alias("stock_units"))
+    consumed = stock.consumption(chain, baskets.accepted_lines(due))
     return [
-        Replace("inventory_items", stock.adjusted_stock(chain.inventory_items, used, -F.col("consumed"))),
-        Append(STOCK_DEDUCTIONS, used.join(stock.stock_items(chain), stock.ITEM, "left_semi")),
-        Append(DEDUCTED_REQUESTS, deducted),
+        *_stock_movement(chain, STOCK_DEDUCTIONS, consumed, -F.col("consumed")),
+        Append(DEDUCTED_REQUESTS, stock.units_per_basket(chain, due)),
     ]
 
 
 def _restocking(warehouse: Warehouse, chain: Chain, cancellations: DataFrame) -> list[Change]:
     """Cancel the lines and return the ingredients of the orders that have not been restocked before."""
     due = warehouse.missing_from(RESTOCKED_ORDERS, cancellations, ["order_id"])
-    returned = stock.returns(chain, due)
-    lines = updated_rows(
-        chain.order_items, due.select("order_id", "changed_at"), {"status": F.lit("cancelled")}, key=["order_id"]
-    )
+    lines = materialize(lifecycle.lines_of(due, chain.order_items))
+    cancelled = lines.withColumns({"status": F.lit("cancelled"), "updated_at": F.col("changed_at")})
     return [
-        Replace("inventory_items", stock.adjusted_stock(chain.inventory_items, returned, F.col("returned"))),
-        Upsert("order_items", lines, ["id"]),
-        Append(STOCK_RETURNS, returned.join(stock.stock_items(chain), stock.ITEM, "left_semi")),
+        *_stock_movement(chain, STOCK_RETURNS, stock.returns(chain, lines), F.col("returned")),
+        Upsert("order_items", cancelled.select(*chain.order_items.columns), ["id"]),
         Append(RESTOCKED_ORDERS, due.select("order_id", "changed_at")),
     ]
 
 
+def _stock_movement(chain: Chain, log: str, movements: DataFrame, change: Column) -> list[Change]:
+    """The stock table after the movements, and the record of those that reached a stock item."""
+    movements = materialize(movements.join(stock.stock_items(chain), stock.ITEM, "left_semi"))
+    adjusted = stock.adjusted_stock(chain.inventory_items, movements, change)
+    return [Replace("inventory_items", adjusted), Append(log, movements)]
+
+
 def _stock_with(warehouse: Warehouse, movements: str, measures: list[str]) -> DataFrame:
     """The published stock beside the totals of its recorded movements."""
     totals = warehouse.read(movements).groupBy(*stock.ITEM).agg(*(F.sum(name).alias(name) for name in measures))

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.dashboards import orders as order_facts
 from platewise.dashboards import sketches
+from platewise.functions.business import has_status
 from platewise.functions.dates import utc_date
 from platewise.functions.numbers import WIDE_TOTAL, or_zero, total
 from platewise.operators.accounts import with_daily_growth
-from platewise.operators.joins import join_on_groups, union_all
+from platewise.operators.joins import union_all
+from platewise.operators.kitchen import orders_with_work
 from platewise.session import materialize
-from platewise.sources.warehouse import Append, Replace, Upsert, Warehouse
+from platewise.sources.warehouse import Append, Mark, Replace, Upsert, Warehouse
 from platewise.views import operations, sales
 
 ORDER_ANALYTICS = "order_analytics"
@@ -47,10 +49,11 @@ def refresh_views(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     the control total of each published view.
     """
     chain = warehouse.chain()
+    worked = materialize(orders_with_work(chain.orders, chain.order_items))
     warehouse.publish(
-        Replace("kitchen_performance", operations.kitchen_performance(chain)),
-        Replace("staff_performance", operations.staff_performance(chain)),
-        Replace("peak_hours_analysis", sales.peak_hours_analysis(chain)),
+        Replace("kitchen_performance", operations.kitchen_performance(chain, worked)),
+        Replace("staff_performance", operations.staff_performance(chain, worked)),
+        Replace("peak_hours_analysis", sales.peak_hours_analysis(chain, worked)),
         Replace("menu_performance", sales.menu_performance(chain)),
         Replace("daily_revenue", sales.daily_revenue(chain)),
         Replace("customer_insights", sales.customer_insights(chain, as_of)),
@@ -92,11 +95,10 @@ def add_revenue_load(warehouse: Warehouse, load_name: str, orders: DataFrame) ->
     if mark in warehouse.marks:
         return warehouse.read(RUNNING_DAILY_REVENUE)
 
-    chain = warehouse.chain()
     order_date = utc_date("order_time")
     visits = materialize(
-        orders.where(F.col("status") == "delivered")
-        .join(chain.site_names, "restaurant_id", "left_semi")
+        orders.where(has_status("delivered"))
+        .join(warehouse.chain().site_names, "restaurant_id", "left_semi")
         .groupBy("restaurant_id", order_date.alias("order_date"), "customer_id")
         .agg(
             F.count("*").alias("total_orders"),
@@ -105,27 +107,31 @@ def add_revenue_load(warehouse: Warehouse, load_name: str, orders: DataFrame) ->
         )
     )
     first_visits = warehouse.missing_from(COUNTED_VISITS, visits.select(*_VISIT), _VISIT)
-    additions = _day_totals([visits, first_visits.withColumn("unique_customers", F.lit(1))])
-
-    stored = warehouse.read_or_empty(RUNNING_DAILY_REVENUE, with_daily_growth(additions))
-    touched = stored.join(visits.select("restaurant_id").distinct(), "restaurant_id", "left_semi")
-    current = with_daily_growth(_day_totals([touched, additions]))
+    parts = [visits.withColumn("is_changed", F.lit(True)), first_visits.withColumn("unique_customers", F.lit(1))]
+    if warehouse.has(RUNNING_DAILY_REVENUE):
+        sites = visits.select("restaurant_id").distinct()
+        parts.append(warehouse.read(RUNNING_DAILY_REVENUE).join(sites, "restaurant_id", "left_semi"))
     warehouse.publish(
-        Upsert(RUNNING_DAILY_REVENUE, join_on_groups(current, touched, current.columns, "left_anti"), _SITE_DAY),
+        Upsert(RUNNING_DAILY_REVENUE, _changed_days(union_all(parts)), _SITE_DAY),
         Append(COUNTED_VISITS, first_visits),
-        marks={mark: warehouse.release + 1},
+        Mark(mark, warehouse.release + 1),
     )
     return warehouse.read(RUNNING_DAILY_REVENUE)
 
 
-def _day_totals(parts: list[DataFrame]) -> DataFrame:
+def _changed_days(contributions: DataFrame) -> DataFrame:
+    """The new totals and growth of each day that ``is_changed``, and of the trading day after it."""
+    days = contributions.groupBy(*_SITE_DAY).agg(
+        F.sum("total_orders").alias("total_orders"),
+        total("total_revenue").alias("total_revenue"),
+        F.sum("unique_customers").alias("unique_customers"),
+        F.sum("late_orders").alias("late_orders"),
+        F.bool_or("is_changed").alias("is_changed"),
+    )
+    follows_change = F.lag("is_changed").over(Window.partitionBy("restaurant_id").orderBy("order_date"))
     return (
-        union_all(parts)
-        .groupBy(*_SITE_DAY)
-        .agg(
-            F.sum("total_orders").alias("total_orders"),
-            total("total_revenue").alias("total_revenue"),
-            or_zero(F.sum("unique_customers")).alias("unique_customers"),
-            F.sum("late_orders").alias("late_orders"),
-        )
+        with_daily_growth(days)
+        .withColumn("is_changed", F.col("is_changed") | follows_change)
+        .where("is_changed")
+        .drop("is_changed")
     )

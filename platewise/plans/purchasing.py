@@ -37,8 +37,6 @@ def trading_day_stock(chain: Chain, requests: DataFrame) -> DataFrame:
     """A dry run of a day's baskets and cancellations: the closing stock, and what to reorder for it."""
     verdicts = baskets.judge_baskets(chain, baskets.order_requests(requests))
     replayed = lifecycle.replay(chain.food_orders, lifecycle.status_requests(requests))
-    return stock.closing_stock(
-        chain,
-        stock.consumption(chain, baskets.accepted_lines(verdicts)),
-        stock.returns(chain, lifecycle.new_cancellations(replayed)),
-    )
+    cancelled_lines = lifecycle.lines_of(lifecycle.new_cancellations(replayed), chain.order_items)
+    consumed = stock.consumption(chain, baskets.accepted_lines(verdicts))
+    return stock.closing_stock(chain, consumed, stock.returns(chain, cancelled_lines))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from platewise.operators.joins import union_all
-from platewise.operators.validation import rule_breaches
+from platewise.operators.validation import breaches, breaks_any, column_rules
 from platewise.session import materialize
 from platewise.sources.chain import Chain
 from platewise.sources.schema import BUSINESS_TABLES, KITCHENS, Field, Table
@@ -22,10 +22,10 @@ _COLUMN = ["table_name", "column_name"]
 def check_rows(chain: Chain) -> DataFrame:
     """Every breach of a 'required', 'length', 'json' or 'value' rule, once per row id and column."""
     return union_all(
-        rows.select(
+        rows.where(breaks_any(column_rules(table))).select(
             F.lit(table.name).alias("table_name"),
             F.col("id").cast("string").alias("row_id"),
-            F.inline(rule_breaches(table)),
+            F.inline(breaches(column_rules(table))),
         )
         for table, rows in _checked_tables(chain)
     ).distinct()

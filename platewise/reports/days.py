@@ -10,6 +10,7 @@ from platewise.functions.dates import MICROS_PER_MINUTE, utc_date
 from platewise.functions.numbers import PRICE, TOTAL, or_zero, rounded_quotient
 from platewise.operators.accounts import daily_sales
 from platewise.operators.joins import join_on_groups
+from platewise.reports.scope import Scope
 from platewise.sources.chain import Chain, order_headers
 
 SITE_DAY = ["restaurant_id", "business_date"]
@@ -33,7 +34,8 @@ def requested_shifts(requests: DataFrame) -> DataFrame:
 
 def revenue_for_days(chain: Chain, site_days: DataFrame) -> DataFrame:
     """Delivered revenue, orders and mean order value in cents for each site and day; 0 without sales."""
-    sales = daily_sales(chain.delivered_orders).withColumnRenamed("order_date", "business_date")
+    orders = Scope(site_days, "business_date").of_orders(chain.delivered_orders)
+    sales = daily_sales(orders).withColumnRenamed("order_date", "business_date")
     return site_days.join(sales, SITE_DAY, "left").select(
         *SITE_DAY,
         or_zero("revenue", TOTAL).alias("total_revenue"),
@@ -48,11 +50,14 @@ def staff_efficiency(chain: Chain, shifts: DataFrame) -> DataFrame:
     It rates the lines begun that day at the employee's site. The score follows the exact mean, so
     15.004 minutes shows as 15.00 and still misses the top score.
     """
+    placed = shifts.join(chain.staff.select(F.col("id").alias("staff_id"), "restaurant_id"), "staff_id", "left")
+    scope = Scope(placed, "work_date")
     micros = preparation_micros().cast("decimal(20,0)")
     site_days = (
-        chain.order_items.groupBy("order_id", utc_date("created_at").alias("work_date"))
+        chain.order_items.where(scope.has_time("created_at"))
+        .groupBy("order_id", utc_date("created_at").alias("work_date"))
         .agg(F.sum(micros).alias("micros"), F.count(micros).alias("timed_lines"))
-        .join(order_headers(chain.orders), "order_id")
+        .join(order_headers(chain.orders).where(scope.has_site), "order_id")
         .groupBy("restaurant_id", "work_date")
         .agg(
             F.count("*").alias("orders_processed"),
@@ -61,7 +66,6 @@ def staff_efficiency(chain: Chain, shifts: DataFrame) -> DataFrame:
         )
         .join(chain.site_names, "restaurant_id", "left_semi")
     )
-    workplaces = chain.staff.select(F.col("id").alias("staff_id"), "restaurant_id")
     score = F.coalesce(
         *(
             F.when(F.col("micros") <= F.col("micros_per_mean_minute") * minutes, points)
@@ -69,7 +73,6 @@ def staff_efficiency(chain: Chain, shifts: DataFrame) -> DataFrame:
         ),
         F.lit(LOWEST_SCORE),
     )
-    placed = shifts.join(workplaces, "staff_id", "left")
     return join_on_groups(placed, site_days, ["restaurant_id", "work_date"], "left").select(
         "staff_id",
         "work_date",

@@ -7,32 +7,32 @@ to those. The full report stacks the figures of all sections and joins once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.business import arrived_on_time, has_status, is_satisfied, needs_reorder
-from platewise.functions.dates import MICROS_PER_MINUTE, utc_date
+from platewise.functions.dates import utc_date
 from platewise.functions.documents import to_json
-from platewise.functions.numbers import TOTAL, or_zero, percent, ratio, total, total_where
-from platewise.operators.joins import union_all
-from platewise.operators.kitchen import orders_with_work
+from platewise.functions.numbers import or_zero, percent, ratio, total, total_where
+from platewise.operators.joins import in_range_of, union_all
+from platewise.operators.kitchen import mean_preparation_minutes, orders_with_work
 from platewise.operators.versions import booked_expenses, counted_reviews
+from platewise.reports.scope import Scope
+from platewise.session import run_together
 from platewise.sources.chain import Chain, order_headers
 
 PERIOD = ["restaurant_id", "start_date", "end_date"]
-_PLACEMENT = ["restaurant_id", "day", "seen_on"]
 
 
 @dataclass(frozen=True)
 class Section:
     """One part of the report.
 
-    ``figures`` has ``restaurant_id`` and columns to be summed over a period. A row with a ``day``
-    counts only in periods that hold that day, and one with ``seen_on`` only in periods that start
-    after it. ``measures`` turn the sums, which are null without rows, into the reported values.
+    ``figures`` has rows per ``restaurant_id`` and ``day``, where a null day belongs to every period.
+    ``measures`` are aggregates over the figures of one period, which are all null if it has none.
     """
 
     figures: DataFrame
@@ -44,141 +44,134 @@ def requested_periods(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("kind") == "report").select(*PERIOD).dropna().distinct()
 
 
-def revenue_section(chain: Chain) -> Section:
+def revenue_section(chain: Chain, scope: Scope) -> Section:
     """Revenue, orders and customers, over orders of every status.
 
     Distinct customers become additive by counting each customer on their first visit within the
     period, which is the one visit whose previous visit (``seen_on``) lies before the period.
     """
     visits = Window.partitionBy("restaurant_id", "customer_id").orderBy("day")
-    customer_days = (
-        chain.orders.groupBy("restaurant_id", "customer_id", utc_date("order_time").alias("day"))
+    is_first_visit = F.col("seen_on").isNull() | (F.col("seen_on") < F.col("start_date"))
+    return Section(
+        scope.of_orders(chain.orders)
+        .groupBy("restaurant_id", "customer_id", utc_date("order_time").alias("day"))
         .agg(total("total_amount").alias("revenue"), F.count("*").alias("orders"))
         .withColumn("seen_on", F.lag("day").over(visits))
-        .groupBy(*_PLACEMENT)
-        .agg(total("revenue").alias("revenue"), F.sum("orders").alias("orders"), F.count("*").alias("visits"))
-    )
-    nothing = F.lit(None)
-    sales = F.struct(nothing.alias("seen_on"), "revenue", "orders", nothing.alias("visits"))
-    visitors = F.struct("seen_on", nothing.alias("revenue"), nothing.alias("orders"), "visits")
-    return Section(
-        customer_days.select("restaurant_id", "day", F.inline(F.array(sales, visitors))),
+        .groupBy("restaurant_id", "day", "seen_on")
+        .agg(total("revenue").alias("revenue"), F.sum("orders").alias("orders"), F.count("*").alias("visits")),
         {
-            "total_revenue": F.col("revenue").cast(TOTAL),
-            "total_orders": or_zero("orders"),
-            "unique_customers": or_zero("visits"),
-            "avg_order_value": ratio("revenue", "orders"),
+            "total_revenue": total("revenue"),
+            "total_orders": or_zero(F.sum("orders")),
+            "unique_customers": total_where(is_first_visit, "visits", "long"),
+            "avg_order_value": ratio(F.sum("revenue"), F.sum("orders")),
         },
     )
 
 
-def satisfaction_section(chain: Chain) -> Section:
-    """Ratings of the site's orders, dated by the review."""
+def satisfaction_section(chain: Chain, scope: Scope) -> Section:
+    """Ratings of the site's orders, dated by the review.
+
+    An edit can move a review out of the period, so versions are narrowed down by id and not by date.
+    """
+    dated = chain.reviews.where(scope.has_time("review_date"))
+    orders = order_headers(chain.orders).where(scope.has_site & in_range_of(dated.select("order_id")))
     return Section(
-        counted_reviews(chain.reviews)
-        .join(order_headers(chain.orders), "order_id")
+        counted_reviews(chain.reviews.where(in_range_of(dated.select("id"))))
+        .join(orders, "order_id")
         .groupBy("restaurant_id", utc_date("review_date").alias("day"))
         .agg(
             F.count("*").alias("reviews"),
             F.sum("rating").alias("stars"),
             F.count_if(is_satisfied()).alias("satisfied"),
         ),
-        {"avg_rating": ratio("stars", "reviews"), "satisfaction_rate": percent("satisfied", "reviews")},
+        {
+            "avg_rating": ratio(F.sum("stars"), F.sum("reviews")),
+            "satisfaction_rate": percent(F.sum("satisfied"), F.sum("reviews")),
+        },
     )
 
 
-def operations_section(chain: Chain) -> Section:
+def operations_section(chain: Chain, scope: Scope) -> Section:
     """Preparation time and punctuality of the orders that have lines.
 
     A line weighs as much as its order has delivery attempts, or 1 without any, and every attempt
     counts against punctuality unless it was delivered by the estimate.
     """
-    trips = chain.deliveries.groupBy("order_id").agg(
-        F.count("*").alias("attempts"),
-        F.count_if(has_status("delivered") & arrived_on_time()).alias("punctual"),
+    orders = scope.of_orders(chain.orders)
+    may_belong = in_range_of(order_headers(orders).select("order_id"))
+    trips = (
+        chain.deliveries.where(may_belong)
+        .groupBy("order_id")
+        .agg(F.count("*").alias("attempts"), F.count_if(has_status("delivered") & arrived_on_time()).alias("punctual"))
     )
-    weight = F.coalesce("attempts", F.lit(1))
+    weight = F.coalesce("attempts", F.lit(1)).cast("double")
     return Section(
-        orders_with_work(chain.orders, chain.order_items)
+        orders_with_work(orders, chain.order_items.where(may_belong))
         .join(trips, "order_id", "left")
         .groupBy("restaurant_id", utc_date("order_time").alias("day"))
         .agg(
-            F.sum(F.col("preparation_micros") * weight).alias("weighted_micros"),
-            F.sum(F.col("timed_lines").cast("double") * weight).alias("weighted_lines"),
-            F.sum("attempts").alias("attempts"),
-            F.sum("punctual").alias("punctual"),
+            *(F.sum(F.col(name) * weight).alias(name) for name in ("preparation_micros", "timed_lines")),
+            *(F.sum(name).alias(name) for name in ("attempts", "punctual")),
         ),
         {
-            "avg_preparation_time": ratio("weighted_micros", "weighted_lines") / MICROS_PER_MINUTE,
-            "on_time_delivery_rate": percent("punctual", "attempts"),
+            "avg_preparation_time": mean_preparation_minutes(),
+            "on_time_delivery_rate": percent(F.sum("punctual"), F.sum("attempts")),
         },
     )
 
 
-def stock_section(chain: Chain) -> Section:
+def stock_section(chain: Chain, scope: Scope) -> Section:
     """The site's stock as it is now, whatever the period."""
     fill = ratio("quantity", "reorder_level")
     return Section(
-        chain.inventory_items.groupBy("restaurant_id").agg(
-            F.count_if(needs_reorder()).alias("low_items"),
-            F.sum(fill).alias("fill"),
-            F.count(fill).alias("measured_items"),
-        ),
-        {"low_stock_items": or_zero("low_items"), "avg_stock_level": percent("fill", "measured_items")},
+        chain.inventory_items.where(scope.has_site)
+        .groupBy("restaurant_id")
+        .agg(F.count_if(needs_reorder()).alias("low_items"), (F.avg(fill) * 100).alias("fill_percent"))
+        .withColumn("day", F.lit(None).cast("date")),
+        {"low_stock_items": or_zero(F.max("low_items")), "avg_stock_level": F.max("fill_percent")},
     )
 
 
-def expense_section(chain: Chain) -> Section:
+def expense_section(chain: Chain, scope: Scope) -> Section:
     """All expenses, and those for staff and inventory. Without any expense all three are null."""
+    amounts = {
+        "total_expenses": total("amount"),
+        "staff_expenses": total_where(F.col("category") == "staff", "amount"),
+        "inventory_expenses": total_where(F.col("category") == "inventory", "amount"),
+    }
     return Section(
-        booked_expenses(chain.expenses)
+        booked_expenses(chain.expenses.where(scope.has_site & scope.has_day("expense_date")))
         .groupBy("restaurant_id", F.col("expense_date").alias("day"))
-        .agg(
-            total("amount").alias("spent"),
-            total_where(F.col("category") == "staff", "amount").alias("spent_on_staff"),
-            total_where(F.col("category") == "inventory", "amount").alias("spent_on_inventory"),
-        ),
-        {
-            "total_expenses": F.col("spent").cast(TOTAL),
-            "staff_expenses": F.col("spent_on_staff").cast(TOTAL),
-            "inventory_expenses": F.col("spent_on_inventory").cast(TOTAL),
-        },
+        .agg(*(amount.alias(name) for name, amount in amounts.items())),
+        {name: total(name) for name in amounts},
     )
 
 
-def measure_periods(periods: DataFrame, sections: Sequence[Section]) -> DataFrame:
-    """The measures of the sections for each distinct period, even an empty or reversed one."""
-    figures = union_all(section.figures for section in sections)
-    undated = {name: F.lit(None).cast("date") for name in _PLACEMENT if name not in figures.columns}
-    applies = (
-        (F.col("site") == F.col("restaurant_id"))
-        & (F.col("day").isNull() | F.col("day").between(F.col("start_date"), F.col("end_date")))
-        & (F.col("seen_on").isNull() | (F.col("seen_on") < F.col("start_date")))
-    )
-    measures = [value.alias(name) for section in sections for name, value in section.measures.items()]
-    sums = (
-        periods.join(figures.withColumns(undated).withColumnRenamed("restaurant_id", "site"), applies, "left")
-        .groupBy(*PERIOD)
-        .agg(*(F.sum(name).alias(name) for name in figures.columns if name not in _PLACEMENT))
-    )
-    return sums.select(*PERIOD, *measures)
+# The objects of the full report, in order.
+SECTIONS = {
+    "revenue": revenue_section,
+    "customer_satisfaction": satisfaction_section,
+    "operations": operations_section,
+    "inventory": stock_section,
+    "expenses": expense_section,
+}
+
+
+def report_section(chain: Chain, periods: DataFrame, section: Callable[[Chain, Scope], Section]) -> DataFrame:
+    """The measures of one section for each of the distinct ``periods``, even an empty or reversed one."""
+    return _measured(periods, [section(chain, Scope(periods, "start_date", "end_date"))])
 
 
 def performance_reports(chain: Chain, periods: DataFrame) -> DataFrame:
     """The full report on each period as JSON text in ``report_data``, with one object per section."""
-    sections = {
-        "revenue": revenue_section(chain),
-        "customer_satisfaction": satisfaction_section(chain),
-        "operations": operations_section(chain),
-        "inventory": stock_section(chain),
-        "expenses": expense_section(chain),
-    }
+    scope = Scope(periods, "start_date", "end_date")
+    sections = run_together(chain.spark, lambda section: section(chain, scope), SECTIONS.values())
     objects = {"period": ["start_date", "end_date"]}
-    objects |= {name: list(section.measures) for name, section in sections.items()}
+    objects |= {name: list(section.measures) for name, section in zip(SECTIONS, sections)}
     margin = percent(F.col("total_revenue") - F.col("total_expenses"), "total_revenue")
     objects["expenses"].append(margin.alias("profit_margin"))
     report = to_json(*(F.struct(*members).alias(name) for name, members in objects.items()))
-    return measure_periods(periods, list(sections.values())).select(*PERIOD, report.alias("report_data"))
+    return _measured(periods, sections).select(*PERIOD, report.alias("report_data"))
 
 
 def with_headlines(reports: DataFrame) -> DataFrame:
@@ -193,3 +186,13 @@ def with_headlines(reports: DataFrame) -> DataFrame:
     parsed = reports.withColumn("report", F.from_json("report_data", headlines))
     members = [f"report.{section}.*" for section in parsed.schema["report"].dataType.names]
     return parsed.select(*PERIOD, *members, "report_data")
+
+
+def _measured(periods: DataFrame, sections: Sequence[Section]) -> DataFrame:
+    figures = union_all(section.figures for section in sections).withColumnRenamed("restaurant_id", "site")
+    is_in_period = F.col("day").isNull() | F.col("day").between(F.col("start_date"), F.col("end_date"))
+    return (
+        periods.join(figures, (F.col("site") == F.col("restaurant_id")) & is_in_period, "left")
+        .groupBy(*PERIOD)
+        .agg(*(measure.alias(name) for section in sections for name, measure in section.measures.items()))
+    )

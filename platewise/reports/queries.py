@@ -47,5 +47,5 @@ def period_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return _answer(Chain.open(spark, data_dir), periods.expense_section)
 
 
-def _answer(chain: Chain, section: Callable[[Chain], periods.Section]) -> DataFrame:
-    return periods.measure_periods(periods.requested_periods(chain.requests), [section(chain)])
+def _answer(chain: Chain, section: Callable[..., periods.Section]) -> DataFrame:
+    return periods.report_section(chain, periods.requested_periods(chain.requests), section)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from types import ModuleType
 from typing import TypeVar
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 R = TypeVar("R")
 
+# Given to any session that the library works in, unless its owner has chosen otherwise.
 DEFAULT_SETTINGS = {
     # Split the hot key of a join even when the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -24,23 +25,33 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-CONCURRENT_ACTIONS = 8
+# Given only to the sessions that the library starts itself.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream checkpoints every micro-batch, and would otherwise fill the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # No job adds jars to its session, so all of them can share one cache of generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+ROWS_PER_TASK = "spark.platewise.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 50_000
+
+CONCURRENT_ACTIONS = 10
 
 
-def start_session(name: str = "platewise", master: str | None = None, settings: dict | None = None):
+def start_session(
+    name: str = "platewise", master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session, or join the running one. Without ``master`` the launcher chooses it."""
-    builder = SparkSession.builder.appName(name).config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.sql.session.timeZone": "UTC",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})})
     return apply_defaults((builder.master(master) if master else builder).getOrCreate())
 
 
-def apply_defaults(spark: SparkSession, settings: dict[str, str] = DEFAULT_SETTINGS) -> SparkSession:
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str] = DEFAULT_SETTINGS) -> SparkSession:
     """Give the session the settings that its owner has not chosen a value for."""
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
@@ -48,6 +59,11 @@ def apply_defaults(spark: SparkSession, settings: dict[str, str] = DEFAULT_SETTI
     return spark
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """The size of the pieces into which work is split that has to be done in order."""
+    return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -73,6 +89,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spool(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, so that Spark plans with its measured size.
+
+    Spark then broadcasts the rows if they are below its threshold, without first shuffling the other
+    side of the join, and shuffles both sides if not. A checkpoint keeps the estimate of the plan it
+    came from, which every join multiplies; in a loop, that number grows until planning stalls.
+    """
+    folder = fresh_folder(rows.sparkSession, "spool")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def run_together(spark: SparkSession, action: Callable[[T], R], inputs: Iterable[T]) -> list[R]:
     """Submit one Spark action per input at the same time, so that no job leaves the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

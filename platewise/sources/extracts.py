@@ -9,11 +9,12 @@ from __future__ import annotations
 import uuid
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from platewise.functions.dates import instant
+from platewise.session import apply_defaults, spool
 from platewise.sources.schema import TEXT, Field, Generated, Table
 
 FORMATS = ("parquet", "csv", "json")
@@ -35,15 +36,23 @@ _CSV_DIALECT = {
 
 
 def read_extract(spark: SparkSession, path: str, table: Table, file_format: str, as_of: datetime) -> DataFrame:
-    """The records under ``path`` with the table's columns and ``unreadable``, null for sound records."""
+    """The records under ``path`` with the table's columns and ``unreadable``, null for sound records.
+
+    Text formats are parsed here and now, so that reading the result several times is cheap.
+    """
     readers = {"parquet": _read_parquet, "csv": _read_csv, "json": _read_json}
-    rows, present = readers[_checked(file_format)](spark, path, table)
+    rows, present = readers[_checked(file_format)](apply_defaults(spark), path, table)
 
     def filled(field: Field) -> Column:
         default = _default(table, field, as_of).cast(field.dtype)
         return F.when(present[field.name], F.col(field.name)).otherwise(default) if field.name in present else default
 
-    return rows.select(*(filled(field).alias(field.name) for field in table.fields), UNREADABLE)
+    rows = rows.withColumns({"_file": F.input_file_name(), "_place": F.monotonically_increasing_id()})
+    if file_format == "csv":
+        # Counted within its own file, a row keeps its place when more spreadsheets join the folder.
+        rows = rows.withColumn("_place", F.row_number().over(Window.partitionBy("_file").orderBy("_place")))
+    records = rows.select(*(filled(field).alias(field.name) for field in table.fields), UNREADABLE)
+    return records if file_format == "parquet" else spool(records)
 
 
 def write_extract(rows: DataFrame, path: str, file_format: str) -> None:
@@ -106,7 +115,7 @@ def _default(table: Table, field: Field, as_of: datetime) -> Column:
     if field.default is not Generated.FRESH_ID:
         return F.lit(field.default)
     # A fresh id follows from where the record stands, so a task that is run again makes the same one.
-    origin = F.concat_ws(":", F.lit(table.name), F.input_file_name(), F.monotonically_increasing_id())
+    origin = F.concat_ws(":", F.lit(table.name), "_file", "_place")
     if field.dtype == TEXT:
         return F.regexp_replace(F.md5(origin), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
     return F.shiftrightunsigned(F.xxhash64(origin), 2)

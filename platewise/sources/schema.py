@@ -48,6 +48,12 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def keys(self) -> list[Field]:
+        """The plain columns, other than the id, that must be unique or name a parent row."""
+        plain = (each for each in self.fields if each.name != "id" and not isinstance(each.dtype, T.ArrayType))
+        return [each for each in plain if each.unique or each.parent]
+
     def field(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
 

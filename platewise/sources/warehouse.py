@@ -10,22 +10,23 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from platewise.operators.joins import join_on_groups, union_all
+from platewise.operators.joins import in_range_of, join_on_groups, union_all
 from platewise.operators.versions import latest_per_key
 from platewise.session import apply_defaults, fresh_folder, run_together
 from platewise.sources.chain import Chain
 from platewise.sources.files import Folder
 from platewise.sources.schema import ORDER_ARCHIVE, TABLES
 
-# Upserts are stored as patches and merged when read. After this many, the table is rewritten.
-PATCHES_BEFORE_REWRITE = 16
+# So many folders of one generation are merged into one of the next. A table that a stream changes
+# every minute thus keeps a few dozen folders, and each row is rewritten only a few times.
+FOLDERS_PER_MERGE = 8
 
 
 @dataclass(frozen=True)
@@ -58,24 +59,33 @@ class Append:
 
 @dataclass(frozen=True)
 class Upsert:
-    """Add or replace rows by key, one row per key. Only these rows are written."""
+    """Add or replace rows by key, one row per key. They are stored as a patch and merged when read."""
 
     table: str
-    rows: DataFrame
+    rows: DataFrame | Staged
     key: Sequence[str]
 
 
-Change = Replace | Append | Upsert
+@dataclass(frozen=True)
+class Mark:
+    """Set a counter, such as the last batch of a stream, in the same step as the tables change."""
+
+    name: str
+    value: int
+
+
+Change = Replace | Append | Upsert | Mark
 
 
 @dataclass(frozen=True)
 class _Layout:
-    """What a release records about one table."""
+    """What a release records about a table. Appends and patches map folders, oldest first, to generations."""
 
     schema: dict
     extends_base: bool = False
-    parts: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
+    folders: list[str] = field(default_factory=list)
+    appends: dict[str, int] = field(default_factory=dict)
+    patches: dict[str, int] = field(default_factory=dict)
     key: list[str] = field(default_factory=list)
 
 
@@ -114,16 +124,18 @@ class Warehouse:
 
     def read_or_empty(self, table: str, like: DataFrame) -> DataFrame:
         """The table, or no rows with the columns of ``like`` if it has not been published yet."""
-        return self.read(table) if self.has(table) else self.read_staged(Staged([], like.schema))
+        return self.read(table) if self.has(table) else self._scan([], like.schema)
 
     def chain(self) -> Chain:
         """The chain as it stands in this release. Later releases do not change it."""
         layouts = self._layouts
-        return Chain(self.spark, lambda table: self._read(table, layouts), ORDER_ARCHIVE in layouts)
+        return Chain(self.spark, lambda table: self._read(table, layouts), self.has(ORDER_ARCHIVE))
 
     def missing_from(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key is not in the table yet. This is what makes a rerun add nothing."""
-        return rows.join(self.read(table).select(*key), list(key), "left_anti") if self.has(table) else rows
+        if not self.has(table):
+            return rows
+        return rows.join(self.read(table).where(in_range_of(rows.select(*key))).select(*key), list(key), "left_anti")
 
     def stage(self, table: str, rows: DataFrame) -> Staged:
         folder = f"{table}/{uuid.uuid4().hex}"
@@ -141,23 +153,16 @@ class Warehouse:
         )
 
     def read_staged(self, staged: Staged) -> DataFrame:
-        paths = [f"{self.folder}/{folder}" for folder in staged.folders]
-        if not paths:
-            return self.spark.createDataFrame([], staged.schema).where(F.lit(False))
-        return self.spark.read.schema(staged.schema).parquet(*paths)
+        return self._scan(staged.folders, staged.schema)
 
-    def publish(self, *changes: Change, marks: dict[str, int] | None = None) -> None:
-        """Write the changes, at most one per table, and then make all of them visible together.
-
-        ``marks`` are counters, such as the last batch of a stream, that advance in the same step.
-        """
-        if len({change.table for change in changes}) < len(changes):
+    def publish(self, *changes: Change) -> None:
+        """Write the changes, at most one per table, and then make all of them visible together."""
+        writes = [change for change in changes if not isinstance(change, Mark)]
+        tables = [change.table for change in writes]
+        if len(set(tables)) < len(tables):
             raise ValueError("a release takes at most one change per table")
-        changes = [self._rewritten_if_due(change) for change in changes]
-        layouts = dict(self._layouts)
-        for change, staged in zip(changes, run_together(self.spark, self._write, changes)):
-            layouts[change.table] = self._layout_after(change, staged)
-        marks = {**self.marks, **(marks or {})}
+        layouts = self._layouts | dict(zip(tables, run_together(self.spark, self._write, writes)))
+        marks = self.marks | {change.name: change.value for change in changes if isinstance(change, Mark)}
         record = {"tables": {name: asdict(layout) for name, layout in layouts.items()}, "marks": marks}
         self._releases.create_text(_file_name(self.release + 1), json.dumps(record))
         self.release, self._layouts, self.marks = self.release + 1, layouts, marks
@@ -166,50 +171,68 @@ class Warehouse:
         """Rewrite each table as a single folder of plain Parquet files."""
         self.publish(*(Replace(table, self.read(table)) for table in tables))
 
+    def paths(self, table: str) -> list[str]:
+        """The folders that this release reads for a table."""
+        layout = self._layouts[table]
+        return [f"{self.folder}/{folder}" for folder in (*layout.folders, *layout.appends, *layout.patches)]
+
     def _in_base(self, table: str) -> bool:
-        return self.base is not None and table in TABLES
+        return self.base is not None and (table in TABLES or table == ORDER_ARCHIVE and self.base.has_archive)
+
+    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        paths = [f"{self.folder}/{folder}" for folder in folders]
+        if not paths:
+            return self.spark.createDataFrame([], schema).where(F.lit(False))
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _read(self, table: str, layouts: dict[str, _Layout]) -> DataFrame:
-        if table not in layouts:
-            if not self._in_base(table):
-                raise KeyError(f"no table {table!r} in {self.folder}")
+        layout = layouts.get(table)
+        if (layout is None or layout.extends_base) and not self._in_base(table):
+            raise KeyError(f"{self.folder} does not hold all of table {table!r}, and has no base that does")
+        if layout is None:
             return self.base.table(table)
-        layout = layouts[table]
         schema = StructType.fromJson(layout.schema)
-        rows = self.read_staged(Staged(layout.parts, schema))
+        rows = self._scan([*layout.folders, *layout.appends], schema)
         if layout.extends_base:
             rows = self.base.table(table).unionByName(rows)
         if not layout.patches:
             return rows
-        patches = [self.read_staged(Staged([patch], schema)) for patch in layout.patches]
-        if len(patches) > 1:
-            numbered = union_all(patch.withColumn("_patch", F.lit(n)) for n, patch in enumerate(patches))
-            patches = [latest_per_key(numbered, layout.key, "_patch").drop("_patch")]
-        return _patched(rows, patches[0], layout.key)
-
-    def _rewritten_if_due(self, change: Change) -> Change:
-        layout = self._layouts.get(change.table)
-        if isinstance(change, Upsert) and layout and len(layout.patches) >= PATCHES_BEFORE_REWRITE:
-            return Replace(change.table, _patched(self.read(change.table), change.rows, change.key))
-        return change
-
-    def _write(self, change: Change) -> Staged:
-        return change.rows if isinstance(change.rows, Staged) else self.stage(change.table, change.rows)
-
-    def _layout_after(self, change: Change, staged: Staged) -> _Layout:
-        schema = staged.schema.jsonValue()
+        patch = _last_wins([self._scan([folder], schema) for folder in layout.patches], layout.key)
+        return join_on_groups(rows, patch.select(*layout.key), layout.key, "left_anti").unionByName(patch)
+
+    def _write(self, change: Replace | Append | Upsert) -> _Layout:
+        """Write a change, and return the table's layout after it."""
         if isinstance(change, Replace) or not self.has(change.table):
-            return _Layout(schema, parts=staged.folders)
-        layout = self._layouts.get(change.table, _Layout(schema, extends_base=True))
-        if _column_types(StructType.fromJson(layout.schema)) != _column_types(staged.schema):
+            return _Layout(change.rows.schema.jsonValue(), folders=self._folders_of(change.table, change.rows))
+        stored = self.read(change.table).schema
+        if _column_types(stored) != _column_types(change.rows.schema):
             raise ValueError(f"rows for {change.table!r} do not have the table's columns and types")
+        layout = self._layouts.get(change.table, _Layout(stored.jsonValue(), extends_base=True))
         if isinstance(change, Append):
-            return replace(layout, parts=layout.parts + staged.folders)
-        return replace(layout, patches=layout.patches + staged.folders, key=list(change.key))
-
-
-def _patched(rows: DataFrame, patch: DataFrame, key: Sequence[str]) -> DataFrame:
-    return join_on_groups(rows, patch.select(*key), key, "left_anti").unionByName(patch)
+            return replace(layout, appends=self._extended(layout.appends, change))
+        return replace(layout, patches=self._extended(layout.patches, change), key=list(change.key))
+
+    def _extended(self, folders: dict[str, int], change: Append | Upsert) -> dict[str, int]:
+        """The folders with the change added, and with each generation that it fills merged into it."""
+        generation, rows = 0, change.rows
+        while list(folders.values()).count(generation) >= FOLDERS_PER_MERGE - 1:
+            generation += 1
+        if generation:
+            frames = [self._scan([folder], rows.schema) for folder, age in folders.items() if age < generation]
+            frames.append(self.read_staged(rows) if isinstance(rows, Staged) else rows)
+            rows = _last_wins(frames, change.key) if isinstance(change, Upsert) else union_all(frames).hint("rebalance")
+        older = {folder: age for folder, age in folders.items() if age >= generation}
+        return older | dict.fromkeys(self._folders_of(change.table, rows), generation)
+
+    def _folders_of(self, table: str, rows: DataFrame | Staged) -> list[str]:
+        return (rows if isinstance(rows, Staged) else self.stage(table, rows)).folders
+
+
+def _last_wins(patches: list[DataFrame], key: Sequence[str]) -> DataFrame:
+    if len(patches) == 1:
+        return patches[0]
+    numbered = union_all(patch.withColumn("_patch", F.lit(number)) for number, patch in enumerate(patches))
+    return latest_per_key(numbered, key, "_patch").drop("_patch")
 
 
 def _column_types(schema: StructType) -> dict[str, str]:

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from platewise.operators.joins import join_on_groups
+from platewise.operators.joins import rows_with
 from platewise.session import apply_defaults, materialize
 from platewise.sources.chain import table_path
 from platewise.sources.schema import TABLES
-from platewise.sources.warehouse import Change, Upsert, Warehouse
+from platewise.sources.warehouse import Change, Mark, Upsert, Warehouse
 
 # State that never expires belongs on the executors' disks rather than on their heaps.
 STATE_SETTINGS = {
@@ -21,6 +21,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -47,7 +48,7 @@ def publish_batches(
     def publish(batch: DataFrame, number: int) -> None:
         rows = _moved_to(spark, materialize(batch))
         if number > warehouse.marks.get(mark, -1):
-            warehouse.publish(*changes_for(rows), marks={mark: number})
+            warehouse.publish(*changes_for(rows), Mark(mark, number))
 
     checkpoint = f"{warehouse.folder}/_streams/{name}"
     return feed.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
@@ -58,21 +59,21 @@ def catch_up(stream: DataStreamWriter) -> None:
     stream.trigger(availableNow=True).start().awaitTermination()
 
 
-def history_of(warehouse: Warehouse, log: str, arrivals: DataFrame, key: str) -> DataFrame:
+def stored_for(warehouse: Warehouse, table: str, like: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of a table that have the keys in ``wanted``. Before its first batch, none like ``like``."""
+    rows = warehouse.read_or_empty(table, like)
+    return rows_with(rows, wanted) if warehouse.has(table) else rows
+
+
+def history_of(warehouse: Warehouse, log: str, arrivals: DataFrame, *key: str) -> DataFrame:
     """The arrivals together with the logged rows of the same keys: all it takes to redo those keys."""
-    logged = warehouse.read_or_empty(log, arrivals)
-    return join_on_groups(logged, arrivals.select(key).distinct(), [key], "left_semi").unionByName(arrivals)
+    return stored_for(warehouse, log, arrivals, arrivals.select(*key)).unionByName(arrivals)
 
 
 def add_to_totals(warehouse: Warehouse, table: str, key: Sequence[str], additions: DataFrame) -> Upsert:
     """Add the other columns of ``additions`` to the table's running totals, writing only those keys."""
-    sums = [F.sum(name).alias(name) for name in additions.columns if name not in key]
-    totals = additions.groupBy(*key).agg(*sums)
-    if warehouse.has(table):
-        totals = materialize(totals)
-        stored = warehouse.read(table).join(totals, list(key), "left_semi")
-        totals = stored.unionByName(totals).groupBy(*key).agg(*sums)
-    return Upsert(table, totals, key)
+    sums = (F.sum(name).alias(name) for name in additions.columns if name not in key)
+    return Upsert(table, history_of(warehouse, table, additions, *key).groupBy(*key).agg(*sums), key)
 
 
 def _moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:

@@ -9,13 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from platewise.functions.business import arrived_on_time, has_status, is_negative, is_satisfied
 from platewise.functions.dates import MICROS_PER_MINUTE, hour_start, utc_date
 from platewise.functions.numbers import WHOLE, percent, ratio, total_where
-from platewise.operators.joins import union_all
+from platewise.operators.joins import parents_of, union_all
 from platewise.operators.versions import driver_states, is_available_driver, is_countable_review
 from platewise.plans.master_data import newer_reviews
 from platewise.session import materialize
 from platewise.sources.chain import order_headers
 from platewise.sources.warehouse import Append, Change, Replace, Upsert, Warehouse
-from platewise.streaming.feeds import add_to_totals, publish_batches
+from platewise.streaming.feeds import add_to_totals, publish_batches, stored_for
 
 HOURLY_SALES = "hourly_sales"
 DRIVER_POSITIONS = "driver_positions"
@@ -81,12 +81,14 @@ def track_punctuality(warehouse: Warehouse, orders: DataFrame, deliveries: DataF
 
     def changes_for(batch: DataFrame) -> list[Change]:
         is_trip = F.col("delivered_count").isNotNull()
-        new_orders, new_trips = batch.where(~is_trip).select(*headers.columns), batch.where(is_trip).select(*trips.columns)
+        new_orders = batch.where(~is_trip).select(*headers.columns)
+        new_trips = batch.where(is_trip).select(*trips.columns)
+        waiting = new_trips.unionByName(warehouse.read_or_empty(WAITING_DELIVERIES, new_trips))
+        earlier_orders = stored_for(warehouse, SEEN_ORDERS, new_orders, waiting.select("order_id"))
         matched = materialize(
-            new_trips.unionByName(warehouse.read_or_empty(WAITING_DELIVERIES, new_trips))
-            .groupBy("order_id")
+            waiting.groupBy("order_id")
             .agg(*(F.sum(name).alias(name) for name in trips.columns if name != "order_id"))
-            .join(new_orders.unionByName(warehouse.read_or_empty(SEEN_ORDERS, new_orders)), "order_id", "left")
+            .join(new_orders.unionByName(earlier_orders), "order_id", "left")
         )
         has_order = F.col("order_time").isNotNull()
         ordered = F.unix_micros("order_time").cast(WHOLE) * F.col("timed_count")
@@ -136,8 +138,8 @@ def track_feedback(warehouse: Warehouse, reviews: DataFrame) -> DataStreamWriter
         return rated.dropna(subset=["rating", "restaurant_id"]).select("restaurant_id", *signed)
 
     def changes_for(batch: DataFrame) -> list[Change]:
-        sites = order_headers(warehouse.chain().orders)
-        stored = warehouse.read_or_empty(REVIEW_RATINGS, batch.join(sites, "order_id", "left"))
+        sites = order_headers(parents_of(batch, "order_id", warehouse.chain().orders))
+        stored = stored_for(warehouse, REVIEW_RATINGS, batch.join(sites, "order_id", "left"), batch.select("id"))
         newer = materialize(newer_reviews(stored, batch).join(sites, "order_id", "left"))
         superseded = stored.join(newer.select("id"), "id", "left_semi")
         additions = contributions(newer, 1).unionByName(contributions(superseded, -1))

@@ -14,13 +14,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from platewise.functions.dates import hour_start
 from platewise.functions.numbers import TOTAL, or_zero
 from platewise.operators import baskets, customers, lifecycle, stock
-from platewise.operators.joins import flag_known
+from platewise.operators.joins import flag_known, parents_of
 from platewise.plans.ledger import set_aside, unserved
 from platewise.plans.master_data import CUSTOMER_AUDIT_LOG, CUSTOMER_OUTCOMES
 from platewise.plans.ordering import ORDER_OUTCOMES, order_changes
 from platewise.session import materialize
+from platewise.sources.chain import Chain
 from platewise.sources.warehouse import Append, Change, Upsert, Warehouse
-from platewise.streaming.feeds import history_of, publish_batches
+from platewise.streaming.feeds import history_of, publish_batches, stored_for
 
 STATUS_REQUEST_LOG = "status_request_log"
 ORDER_STATUSES = "order_statuses"
@@ -34,9 +35,9 @@ def take_orders(warehouse: Warehouse, requests: DataFrame) -> DataStreamWriter:
     """Validate and price baskets, appending pending orders, their lines and the rejected requests."""
 
     def changes_for(batch: DataFrame) -> list[Change]:
-        chain = warehouse.chain()
+        chain = _with_customers_of(batch, warehouse.chain())
         fresh = unserved(warehouse, ORDER_OUTCOMES, baskets.order_requests(batch))
-        return order_changes(chain, fresh, materialize(baskets.judge_baskets(chain, fresh)))
+        return order_changes(warehouse, chain, fresh, materialize(baskets.judge_baskets(chain, fresh)))
 
     return publish_batches(warehouse, "order_intake", _of_kind(requests, "order"), changes_for)
 
@@ -59,7 +60,7 @@ def track_statuses(warehouse: Warehouse, requests: DataFrame) -> DataStreamWrite
     """Keep the current status of every order that has requests. Requests for unknown orders are set aside."""
 
     def changes_for(batch: DataFrame) -> list[Change]:
-        orders = warehouse.read("food_orders")
+        orders = materialize(parents_of(batch, "order_id", warehouse.read("food_orders")))
         arrived = unserved(warehouse, STATUS_REQUEST_LOG, lifecycle.status_requests(batch))
         fresh = materialize(flag_known(arrived, "order_id", orders, "is_known"))
         history = history_of(warehouse, STATUS_REQUEST_LOG, fresh, "order_id").where("is_known")
@@ -87,7 +88,7 @@ def watch_stock(warehouse: Warehouse, requests: DataFrame) -> DataStreamWriter:
     """
 
     def changes_for(batch: DataFrame) -> list[Change]:
-        chain = warehouse.chain()
+        chain = _with_customers_of(batch, warehouse.chain())
         lines = baskets.accepted_lines(baskets.judge_baskets(chain, baskets.order_requests(batch)))
         draws = stock.draws_per_request(chain, lines)
         fresh = materialize(warehouse.missing_from(STOCK_DRAWS, draws, ["request_id", "inventory_item_id"]))
@@ -105,14 +106,15 @@ def merge_customer_updates(warehouse: Warehouse, requests: DataFrame) -> DataStr
     """
 
     def changes_for(batch: DataFrame) -> list[Change]:
-        stored = warehouse.read("customers")
+        stored = materialize(parents_of(batch, "customer_id", warehouse.read("customers")))
         fresh = unserved(warehouse, CUSTOMER_OUTCOMES, customers.customer_requests(batch))
         verdicts = materialize(customers.judge_updates(stored, fresh))
         accepted = customers.accepted_updates(verdicts)
         history = history_of(warehouse, CUSTOMER_UPDATE_LOG, accepted, "customer_id")
         touched = stored.join(accepted.select(F.col("customer_id").alias("id")).distinct(), "id", "left_semi")
-        first_touched = warehouse.missing_from(CUSTOMER_BASELINES, touched, ["id"])
-        baselines = warehouse.read_or_empty(CUSTOMER_BASELINES, stored).unionByName(first_touched)
+        earlier = stored_for(warehouse, CUSTOMER_BASELINES, stored, stored.select("id"))
+        first_touched = touched.join(earlier, "id", "left_anti")
+        baselines = earlier.unionByName(first_touched)
         return [
             Upsert("customers", customers.touched_customers(baselines, history), ["id"]),
             Upsert(CUSTOMER_AUDIT_LOG, customers.audit_trail(baselines, history), ["request_id"]),
@@ -132,5 +134,9 @@ def updated_customers(warehouse: Warehouse) -> DataFrame:
     return current.join(trails, "customer_id")
 
 
+def _with_customers_of(batch: DataFrame, chain: Chain) -> Chain:
+    return chain.with_tables(customers=parents_of(batch, "customer_id", chain.customers))
+
+
 def _of_kind(requests: DataFrame, kind: str) -> DataFrame:
     return requests.where(F.col("kind") == kind)

@@ -19,15 +19,15 @@ from platewise.functions.dates import (
 )
 from platewise.functions.numbers import percent, percent_of_rows, ratio
 from platewise.operators.joins import join_on_groups
-from platewise.operators.kitchen import mean_preparation_minutes, orders_with_work
+from platewise.operators.kitchen import mean_preparation_minutes
 from platewise.operators.versions import counted_reviews
 from platewise.sources.chain import Chain, order_headers
 
 ROLLING_WORKDAYS = 7
 
 
-def kitchen_performance(chain: Chain) -> DataFrame:
-    """Preparation time, completion rate and load per kitchen and day.
+def kitchen_performance(chain: Chain, worked: DataFrame) -> DataFrame:
+    """Preparation time, completion rate and load per kitchen and day, from ``orders_with_work``.
 
     Orders are not tied to a kitchen, so each kitchen is credited with all the work of its site.
     Utilization is the day's lines per unit of capacity and may exceed 1.
@@ -38,7 +38,7 @@ def kitchen_performance(chain: Chain) -> DataFrame:
         .groupBy("restaurant_id", "restaurant_name", F.col("kitchen.id").alias("kitchen_id"))
         .agg(F.max("kitchen.capacity").alias("kitchen_capacity"))
     )
-    return kitchens.join(_site_workload(chain), "restaurant_id").select(
+    return kitchens.join(_site_workload(worked), "restaurant_id").select(
         "restaurant_id",
         "kitchen_id",
         "restaurant_name",
@@ -51,15 +51,15 @@ def kitchen_performance(chain: Chain) -> DataFrame:
     )
 
 
-def staff_performance(chain: Chain) -> DataFrame:
+def staff_performance(chain: Chain, worked: DataFrame) -> DataFrame:
     """Daily workload per employee, with the mean processing time of the last seven working days.
 
-    Each employee is credited with all the work of their site, so the rolling mean is computed once
-    per site and only then handed to its staff.
+    Each employee is credited with all their site's ``orders_with_work``, so the rolling mean is
+    computed once per site and only then handed to its staff.
     """
     recent = Window.partitionBy("restaurant_id").orderBy("day").rowsBetween(1 - ROLLING_WORKDAYS, 0)
     site_days = (
-        _site_workload(chain)
+        _site_workload(worked)
         .withColumn("rolling_minutes", F.avg("minutes").over(recent))
         .join(chain.site_names, "restaurant_id")
     )
@@ -122,11 +122,10 @@ def feedback_analysis(chain: Chain) -> DataFrame:
     )
 
 
-def _site_workload(chain: Chain) -> DataFrame:
+def _site_workload(worked: DataFrame) -> DataFrame:
     """Per site and day, over orders of any status that have lines."""
     return (
-        orders_with_work(chain.orders, chain.order_items)
-        .groupBy("restaurant_id", utc_date("order_time").alias("day"))
+        worked.groupBy("restaurant_id", utc_date("order_time").alias("day"))
         .agg(
             F.count("*").alias("orders"),
             F.sum("line_count").alias("lines"),

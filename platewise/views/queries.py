@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.functions.dates import SNAPSHOT_TIME
+from platewise.operators.kitchen import orders_with_work
 from platewise.sources.chain import Chain
 from platewise.views import operations, sales
 
@@ -23,7 +24,7 @@ def financial_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_hours_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand per site name, day and hour."""
-    return sales.peak_hours_analysis(Chain.open(spark, data_dir))
+    return sales.peak_hours_analysis(*_chain_and_work(spark, data_dir))
 
 
 def menu_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,12 +39,12 @@ def customer_insights(spark: SparkSession, data_dir: str, as_of: datetime = SNAP
 
 def kitchen_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speed and load per kitchen and day."""
-    return operations.kitchen_performance(Chain.open(spark, data_dir))
+    return operations.kitchen_performance(*_chain_and_work(spark, data_dir))
 
 
 def staff_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workload per employee and day."""
-    return operations.staff_performance(Chain.open(spark, data_dir))
+    return operations.staff_performance(*_chain_and_work(spark, data_dir))
 
 
 def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +60,8 @@ def inventory_analysis(spark: SparkSession, data_dir: str, as_of: datetime = SNA
 def feedback_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings and reply times per site name and day."""
     return operations.feedback_analysis(Chain.open(spark, data_dir))
+
+
+def _chain_and_work(spark: SparkSession, data_dir: str) -> tuple[Chain, DataFrame]:
+    chain = Chain.open(spark, data_dir)
+    return chain, orders_with_work(chain.orders, chain.order_items)

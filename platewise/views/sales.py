@@ -11,7 +11,7 @@ from platewise.functions.business import customer_segment, line_revenue
 from platewise.functions.dates import days_between, instant, midnight, utc_date, utc_hour
 from platewise.functions.numbers import WIDE_TOTAL, or_zero, percent, ratio, total
 from platewise.operators.accounts import monthly_profit, purchases_per_customer, with_daily_growth
-from platewise.operators.kitchen import mean_preparation_minutes, orders_with_work
+from platewise.operators.kitchen import mean_preparation_minutes
 from platewise.sources.chain import Chain
 
 
@@ -59,15 +59,14 @@ def financial_performance(chain: Chain) -> DataFrame:
     )
 
 
-def peak_hours_analysis(chain: Chain) -> DataFrame:
-    """Demand and preparation time per site name, day and hour, over all orders that have lines.
+def peak_hours_analysis(chain: Chain, worked: DataFrame) -> DataFrame:
+    """Demand and preparation time per site name, day and hour, from ``orders_with_work``.
 
     ``total_revenue`` counts each order once. ``line_weighted_revenue`` counts it once per line, for
     dashboards that were calibrated on that older figure.
     """
     return (
-        orders_with_work(chain.orders, chain.order_items)
-        .join(chain.site_names, "restaurant_id")
+        worked.join(chain.site_names, "restaurant_id")
         .groupBy(
             "restaurant_name",
             utc_date("order_time").alias("order_date"),

@@ -2,8 +2,6 @@
 
 import math
 from datetime import datetime, timezone
-from importlib import import_module
-from inspect import getmembers, isfunction
 from pathlib import Path
 
 import duckdb
@@ -15,13 +13,6 @@ from platewise.sources.schema import TABLES
 
 STATEMENTS = statements()
 
-QUERIES = {
-    name: function
-    for package in ("views", "reports", "plans", "quality", "dashboards", "streaming", "models")
-    for name, function in getmembers(import_module(f"platewise.{package}.queries"), isfunction)
-    if function.__module__.endswith(".queries") and not name.startswith("_")
-}
-
 
 def run_sql(folder, statement: str) -> pa.Table:
     with duckdb.connect() as database:
