@@ -1,4 +1,4 @@
-"""Every folder-level query of the library by name, as a function of ``(spark, data_dir)``."""
+"""Every folder-level query and every stream of the library, by name."""
 
 from __future__ import annotations
 
@@ -9,12 +9,26 @@ from platewise.models import queries as models
 from platewise.plans import queries as plans
 from platewise.quality import queries as quality
 from platewise.reports import queries as reports
+from platewise.streaming import monitors, requests
 from platewise.streaming import queries as streaming
 from platewise.views import queries as views
 
+# Functions of ``(spark, data_dir)``.
 QUERIES = {
     name: function
     for module in (views, reports, plans, quality, dashboards, streaming, models)
     for name, function in getmembers(module, isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+# The function that sets each stream up, and the tables that it takes as feeds.
+STREAMS = {
+    "order-intake": (requests.take_orders, "requests"),
+    "order-status": (requests.track_statuses, "requests"),
+    "low-stock-alerts": (requests.watch_stock, "requests"),
+    "customer-updates": (requests.merge_customer_updates, "requests"),
+    "hourly-sales": (monitors.track_hourly_sales, "food_orders"),
+    "driver-positions": (monitors.track_driver_positions, "driver_locations"),
+    "delivery-punctuality": (monitors.track_punctuality, "food_orders", "deliveries"),
+    "feedback": (monitors.track_feedback, "reviews"),
+}

@@ -26,7 +26,7 @@ def dish_pairs(chain: Chain, min_baskets: int = 5) -> DataFrame:
         *_SITE, F.col("dishes")[0].alias("dish_a"), F.col("dish").alias("dish_b"), F.col("baskets").alias("pair_orders")
     )
     for end in "ab":
-        alone = singles.select("restaurant_id", F.col("dish").alias(f"dish_{end}"), F.col("baskets").alias(f"orders_{end}"))
+        alone = singles.drop("site_baskets").withColumnsRenamed({"dish": f"dish_{end}", "baskets": f"orders_{end}"})
         pairs = pairs.join(alone, ["restaurant_id", f"dish_{end}"])
     confidence = ratio("pair_orders", "orders_a")
     return pairs.select(

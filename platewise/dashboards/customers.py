@@ -4,22 +4,25 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions import documents
-from platewise.functions.business import customer_segment, tidy_label
-from platewise.functions.dates import utc_date, utc_week
+from platewise.functions.business import customer_segment, has_status, tidy_label
+from platewise.functions.dates import utc_date, utc_month, utc_week
 from platewise.functions.numbers import TOTAL, or_zero, percent, ratio, total
 from platewise.operators.accounts import purchases_per_customer, sales_by
 from platewise.operators.components import label_components
 from platewise.operators.joins import join_on_groups
 from platewise.operators.running import rank_values
 from platewise.session import materialize
-from platewise.sources.chain import Chain
+from platewise.sources.chain import Chain, order_headers
 
 SCORE_BANDS = 5
 
+# The statuses of an order that has not left its site yet.
+STILL_AT_SITE = ("pending", "confirmed", "preparing", "ready")
+
 
 def buying_habits(chain: Chain, today: date) -> DataFrame:
     """``recency_days``, ``order_count`` and ``total_spent`` of each known customer with a delivered order."""
@@ -63,6 +66,57 @@ def cohort_retention(chain: Chain) -> DataFrame:
     )
 
 
+def segment_migration(chain: Chain) -> DataFrame:
+    """Each month's buyers by the spend segment that they began it in and the one they ended it in.
+
+    A first-time buyer comes from 'None'. Customers who did not order cannot move, and are left out.
+    """
+    earlier_months = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("spent_before")
+    return (
+        sales_by(chain.delivered_orders, "customer_id", utc_month("order_time").alias("month"))
+        .withColumn("spent_before", F.sum("revenue").over(earlier_months))
+        .join(chain.customers.select(F.col("id").alias("customer_id")), "customer_id")
+        .groupBy(
+            "month",
+            F.when(before.isNull(), "None").otherwise(customer_segment(before)).alias("from_segment"),
+            customer_segment(F.zeroifnull(before) + F.col("revenue")).alias("to_segment"),
+        )
+        .agg(F.count("*").alias("customer_count"), total("revenue").alias("revenue"))
+    )
+
+
+def allergen_conflicts(chain: Chain) -> DataFrame:
+    """Each line, unless cancelled, whose dish holds ``allergens`` that are among its customer's allergies.
+
+    It ``is_preventable`` for as long as the order has not left the site.
+    """
+    declared = F.try_variant_get(documents.parse("preferences"), "$.allergies", "array<string>")
+    sufferers = chain.customers.select(F.col("id").alias("customer_id"), _allergen_set(declared).alias("allergies"))
+    dishes = chain.menu_items.select(F.col("id").alias("menu_item_id"), _allergen_set("allergens").alias("contents"))
+    is_live = ~has_status("cancelled")
+    orders = order_headers(
+        chain.orders.where(is_live), "customer_id", "order_time", has_status(*STILL_AT_SITE).alias("is_preventable")
+    )
+    shared = F.array_join(F.sort_array(F.array_intersect("allergies", "contents")), ",")
+    return (
+        orders.join(sufferers.where(F.size("allergies") > 0), "customer_id")
+        .join(chain.order_items.where(is_live), "order_id")
+        .join(dishes, "menu_item_id")
+        .where(F.arrays_overlap("allergies", "contents"))
+        .select(
+            F.col("id").alias("order_item_id"),
+            "order_id",
+            "restaurant_id",
+            "customer_id",
+            "menu_item_id",
+            "order_time",
+            shared.alias("allergens"),
+            "is_preventable",
+        )
+    )
+
+
 def sales_by_customer_profile(chain: Chain) -> DataFrame:
     """Customers and their purchases by the city in their address and the diet in their preferences."""
     city, diet = (
@@ -117,3 +171,7 @@ def linked_customer_accounts(chain: Chain) -> DataFrame:
         "person_spent",
         customer_segment("person_spent").alias("person_segment"),
     )
+
+
+def _allergen_set(names: Column | str) -> Column:
+    return F.array_except(F.transform(names, lambda name: F.lower(F.trim(name))), F.lit(["", None]))

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.dashboards import combinations, customers, executive, menu, orders, sales, sketches, stock
+from platewise.dashboards import combinations, customers, executive, fleet, menu, orders, sales, sketches, stock
 from platewise.functions.dates import SNAPSHOT_TIME
 from platewise.sources.chain import Chain
 
@@ -58,6 +58,11 @@ def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.revenue_trend(Chain.open(spark, data_dir))
 
 
+def revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days with unusually high or low revenue per site."""
+    return sales.revenue_anomalies(Chain.open(spark, data_dir))
+
+
 def fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of kitchen and door times per site and month."""
     return orders.fulfilment_times(Chain.open(spark, data_dir))
@@ -78,6 +83,16 @@ def labour_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.labour_productivity(Chain.open(spark, data_dir))
 
 
+def delivery_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries and punctuality per site and distance."""
+    return fleet.delivery_reach(Chain.open(spark, data_dir))
+
+
+def driver_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Waiting time, working time and distance per driver and day."""
+    return fleet.driver_activity(Chain.open(spark, data_dir))
+
+
 def ingredient_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Use and cost per stock item and week."""
     return stock.ingredient_usage(Chain.open(spark, data_dir))
@@ -88,6 +103,16 @@ def stock_cover(spark: SparkSession, data_dir: str, today: date = TODAY) -> Data
     return stock.stock_cover(Chain.open(spark, data_dir), today)
 
 
+def supplier_exposure(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """Stock, waste and reorders due per supplier."""
+    return stock.supplier_exposure(Chain.open(spark, data_dir), today)
+
+
+def dish_availability(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """The portions of each dish that stock allows."""
+    return stock.dish_availability(Chain.open(spark, data_dir), today)
+
+
 def menu_engineering(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of every dish by popularity and profit."""
     return menu.menu_engineering(Chain.open(spark, data_dir))
@@ -118,6 +143,16 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_retention(Chain.open(spark, data_dir))
 
 
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves between spend segments per month."""
+    return customers.segment_migration(Chain.open(spark, data_dir))
+
+
+def allergen_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines that hold something their customer is allergic to."""
+    return customers.allergen_conflicts(Chain.open(spark, data_dir))
+
+
 def sales_by_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and purchases per home city and diet."""
     return customers.sales_by_customer_profile(Chain.open(spark, data_dir))

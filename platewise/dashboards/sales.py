@@ -7,11 +7,18 @@ from pyspark.sql import functions as F
 
 from platewise.functions.business import line_revenue
 from platewise.functions.dates import each_day, utc_hour, utc_month
-from platewise.functions.numbers import TOTAL, WIDE_TOTAL, growth_percent, or_zero, percent, total
+from platewise.functions.numbers import TOTAL, WIDE_TOTAL, growth_percent, or_zero, percent, ratio, total
 from platewise.operators.accounts import daily_sales, monthly_sales, sales_by
 from platewise.session import materialize
 from platewise.sources.chain import Chain, order_headers
 
+# A day is compared with the same weekday of so many earlier weeks, if enough of those had sales.
+BASELINE_WEEKS = 8
+MIN_TRADING_WEEKS = 4
+
+# However steady those weeks were, the usual spread is taken to be at least this share of their mean.
+MIN_SPREAD = 0.1
+
 
 def sales_breakdown(chain: Chain) -> DataFrame:
     """Line revenue by month, site and menu category, with subtotals named in ``grain``.
@@ -126,3 +133,25 @@ def revenue_trend(chain: Chain) -> DataFrame:
         )
         .withColumn("weekly_growth_percent", growth_percent("revenue_7d", "revenue_prev_7d"))
     )
+
+
+def revenue_anomalies(chain: Chain, min_deviations: float = 4) -> DataFrame:
+    """The days on which a site took far more or far less than on that weekday in the weeks before."""
+    same_weekday = Window.partitionBy("restaurant_id", F.weekday("order_date")).orderBy("order_date")
+    earlier = same_weekday.rowsBetween(-BASELINE_WEEKS, -1)
+    revenue = F.col("revenue").cast("double")
+    expected = F.avg(revenue).over(earlier)
+    spread = F.greatest(F.stddev_samp(revenue).over(earlier), F.abs(expected) * MIN_SPREAD)
+    has_baseline = F.count_if(revenue > 0).over(earlier) >= MIN_TRADING_WEEKS
+    return (
+        revenue_trend(chain)
+        .select(
+            "restaurant_id",
+            "order_date",
+            "revenue",
+            expected.alias("expected_revenue"),
+            F.when(has_baseline, ratio(revenue - expected, spread)).alias("deviations"),
+        )
+        .where(F.round(F.abs("deviations"), 6) >= min_deviations)
+        .withColumn("direction", F.when(F.col("deviations") > 0, "spike").otherwise("slump"))
+    )

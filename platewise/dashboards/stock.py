@@ -7,13 +7,25 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewise.functions import documents
+from platewise.functions.business import needs_reorder, reorder_quantity, tidy_label
 from platewise.functions.dates import instant, utc_week
-from platewise.functions.numbers import WIDE_TOTAL, or_zero, ratio, rounded_quotient
-from platewise.operators.stock import ITEM, cooked_lines, per_ingredient, stock_items, units_used, with_recipes
+from platewise.functions.numbers import WIDE_TOTAL, or_zero, ratio, rounded_quotient, total, total_where
+from platewise.operators.stock import (
+    ITEM,
+    cooked_lines,
+    dish_recipes,
+    per_ingredient,
+    stock_items,
+    units_used,
+    with_recipes,
+)
 from platewise.sources.chain import Chain
 
 RECENT_DAYS = 28
 
+_STOCK_VALUE = "decimal(31,4)"
+
 
 def ingredient_usage(chain: Chain) -> DataFrame:
     """Units, orders and cost at today's prices per stock item and week of use."""
@@ -58,3 +70,52 @@ def stock_cover(chain: Chain, today: date) -> DataFrame:
             (F.col("expiring_units") * F.col("unit_cost")).alias("expiring_value"),
         )
     )
+
+
+def supplier_exposure(chain: Chain, today: date) -> DataFrame:
+    """Per supplier, across all sites: the stock held, the part that has expired and the reorders due.
+
+    Sites reorder on their own, so this is where purchasing sees what it could buy in one go.
+    """
+    supplier = tidy_label(documents.as_string(documents.member("supplier_info", "name")))
+    worth = F.greatest("quantity", F.lit(0)) * F.col("unit_cost")
+    return (
+        chain.inventory_items.withColumn("supplier_info", documents.parse("supplier_info"))
+        .groupBy(supplier.alias("supplier"))
+        .agg(
+            F.count_distinct("restaurant_id").alias("site_count"),
+            F.count("*").alias("item_count"),
+            total(worth, _STOCK_VALUE).alias("stock_value"),
+            total_where(F.col("expiry_date") < today, worth, _STOCK_VALUE).alias("expired_value"),
+            F.count_if(needs_reorder()).alias("items_to_reorder"),
+            total_where(needs_reorder(), reorder_quantity() * F.col("unit_cost"), _STOCK_VALUE).alias("reorder_cost"),
+        )
+    )
+
+
+def dish_availability(chain: Chain, today: date) -> DataFrame:
+    """How many portions of each dish its site's unexpired stock allows, and which item sets the limit.
+
+    Placing an order checks neither stock nor availability, so the ``advice`` says where the menu is
+    wrong: 'withdraw' a dish that cannot be made, 'offer' one that can, else 'keep' it as it is.
+    """
+    dishes = chain.menu_items.select(
+        F.col("id").alias("menu_item_id"), "restaurant_id", F.col("name").alias("item_name"), "availability"
+    )
+    usable = F.when(F.col("expiry_date") < today, 0).otherwise(F.floor(F.greatest("quantity", F.lit(0))))
+    limit = F.struct(
+        usable.cast("long").alias("portions_possible"),
+        F.col("inventory_item_id").alias("limiting_item_id"),
+        F.col("name").alias("limiting_item_name"),
+    )
+    limits = (
+        per_ingredient(dish_recipes(chain))
+        .join(stock_items(chain), ITEM)
+        .groupBy("menu_item_id")
+        .agg(F.min(limit).alias("limit"))
+    )
+    is_offered, can_be_made = F.col("availability"), F.col("limit.portions_possible") > 0
+    advice = F.when(is_offered & ~can_be_made, "withdraw").when(~is_offered & can_be_made, "offer").otherwise("keep")
+    return dishes.join(limits, "menu_item_id", "left").select(
+        "menu_item_id", "restaurant_id", "item_name", "limit.*", advice.alias("advice")
+    )

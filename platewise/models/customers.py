@@ -70,7 +70,11 @@ def _habits_at(chain: Chain, day: date, days_ahead: int) -> DataFrame:
     return (
         chain.delivered_orders.where(F.col("order_time") < instant(day + timedelta(days_ahead)))
         .groupBy("customer_id")
-        .agg(F.count(age).alias("past_orders"), F.array(*features).alias("features"), F.bool_or(age.isNull()).alias("label"))
+        .agg(
+            F.count(age).alias("past_orders"),
+            F.array(*features).alias("features"),
+            F.bool_or(age.isNull()).alias("label"),
+        )
         .where(F.col("past_orders") > 0)
         .join(chain.customers.select(F.col("id").alias("customer_id")), "customer_id", "left_semi")
         .withColumn("features", array_to_vector("features"))

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from platewise.functions.business import has_status
 from platewise.functions.dates import instant, minutes_between, utc_hour
-from platewise.functions.geo import distance_m, point_from_text
 from platewise.operators.dispatch import DELIVERY_ESTIMATE_MINUTES
 from platewise.operators.joins import join_on_groups
+from platewise.operators.trips import trips_with_distance
 from platewise.session import materialize
-from platewise.sources.chain import Chain, order_headers
+from platewise.sources.chain import Chain
 
 # An address farther from the site than this is taken for a wrong one, and its distance as unknown.
 LONGEST_TRIP_KM = 100
@@ -50,21 +50,14 @@ def predict_delivery_time(chain: Chain, cutoff: date) -> DataFrame:
 
 
 def _completed_trips(chain: Chain) -> DataFrame:
-    destination = point_from_text(F.get_json_object("delivery_address", "$.location"))
-    return (
-        chain.deliveries.where(has_status("delivered") & (F.col("actual_delivery_time") >= F.col("pickup_time")))
-        .withColumn("destination", destination)
-        .join(order_headers(chain.orders), "order_id", "left")
-        .join(chain.sites.select("restaurant_id", "location"), "restaurant_id", "left")
-        .withColumn("km", distance_m("location", "destination") / 1000)
-        .select(
-            F.col("id").alias("delivery_id"),
-            "driver_id",
-            "pickup_time",
-            utc_hour("pickup_time").alias("hour"),
-            F.when(F.col("km") <= LONGEST_TRIP_KM, F.col("km")).alias("km"),
-            minutes_between("pickup_time", "actual_delivery_time").alias("actual_minutes"),
-        )
+    completed = has_status("delivered") & (F.col("actual_delivery_time") >= F.col("pickup_time"))
+    return trips_with_distance(chain, chain.deliveries.where(completed)).select(
+        F.col("id").alias("delivery_id"),
+        "driver_id",
+        "pickup_time",
+        utc_hour("pickup_time").alias("hour"),
+        F.when(F.col("km") <= LONGEST_TRIP_KM, F.col("km")).alias("km"),
+        minutes_between("pickup_time", "actual_delivery_time").alias("actual_minutes"),
     )
 
 
@@ -75,8 +68,9 @@ def _fit_usual_minutes(trips: DataFrame) -> Column:
     if measured < 2:
         return fallback
     km, hour = F.col("km"), F.col("hour")
+    km_by_hour = (F.when(hour == each, km).otherwise(0.0) for each in range(24))
     examples = trips.dropna(subset="km").select(
-        array_to_vector(F.array(km, *(F.when(hour == each, km).otherwise(0.0) for each in range(24)))).alias("features"),
+        array_to_vector(F.array(km, *km_by_hour)).alias("features"),
         F.least("actual_minutes", fallback * OUTLIER_FACTOR).alias("label"),
     )
     model = LinearRegression(solver="normal", regParam=0.1, standardization=False).fit(examples)

@@ -105,13 +105,14 @@ def _site_forecast(orders: DataFrame, measure: str, cutoff: date, step_seconds:
         _level(F.sum(value * _weight(F.floor(step / slots))), -F.min(step) / slots).alias("level"),
         F.sum("order_count").alias("site_orders"),
     )
+    actuals = series.where(step >= 0).select("restaurant_id", "step", value.alias("actual"))
     prior = PRIOR_ORDERS_PER_SLOT * slots
     share = (or_zero("slot_orders") + prior * F.get(chain_shares, "slot")) / (F.col("site_orders") + prior)
     return (
         sites.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))))
         .withColumn("slot", F.pmod(step, slots))
         .join(site_slots, ["restaurant_id", "slot"], "left")
-        .join(series.where(step >= 0).select("restaurant_id", "step", value.alias("actual")), ["restaurant_id", "step"], "left")
+        .join(actuals, ["restaurant_id", "step"], "left")
         .select(
             "restaurant_id",
             F.timestamp_seconds(F.unix_seconds(instant(cutoff)) + step * step_seconds).alias("starts_at"),

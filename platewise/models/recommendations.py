@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.dates import days_between, instant
-from platewise.functions.numbers import or_zero
+from platewise.functions.numbers import or_zero, ratio
 from platewise.operators.running import Sliced
 from platewise.session import materialize
 from platewise.sources.chain import Chain, order_headers
@@ -27,9 +27,8 @@ def recommend_dishes(chain: Chain, cutoff: date, suggestions: int = 3) -> DataFr
     visit = ["customer_id", "restaurant_id"]
     orders = order_headers(chain.orders.where(F.col("order_time") < instant(cutoff)), "customer_id", "order_time")
     dishes = chain.menu_items.select(F.col("id").alias("menu_item_id"), "restaurant_id")
-    tried = materialize(
-        chain.order_items.join(orders, "order_id").select("customer_id", "menu_item_id").distinct().join(dishes, "menu_item_id")
-    )
+    ordered = chain.order_items.join(orders, "order_id").select("customer_id", "menu_item_id").distinct()
+    tried = materialize(ordered.join(dishes, "menu_item_id"))
     charts = materialize(_site_charts(dishes, tried))
 
     freshness = F.pow(0.5, days_between("order_time", instant(cutoff)) / AFFINITY_HALF_LIFE_DAYS)
@@ -65,5 +64,5 @@ def _site_charts(dishes: DataFrame, tried: DataFrame) -> DataFrame:
     return (
         Sliced(buyers, ["restaurant_id"], ["minus_buyers", "menu_item_id"])
         .sums({"position": F.lit(1)}, {"menu_size": F.lit(1), "minus_site_buyers": F.col("minus_buyers")})
-        .select(*dishes.columns, "position", "menu_size", (F.col("minus_buyers") / F.col("minus_site_buyers")).alias("appeal"))
+        .select(*dishes.columns, "position", "menu_size", ratio("minus_buyers", "minus_site_buyers").alias("appeal"))
     )

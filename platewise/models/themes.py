@@ -39,7 +39,8 @@ def review_themes(chain: Chain, max_themes: int = 12) -> DataFrame:
     """
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
     clauses = F.transform(F.split("comments", CLAUSE_BREAK), lambda clause: F.array_except(words(clause), stop_words))
-    reviews = materialize(written_reviews(chain).select("order_id", "rating", F.array_distinct(clauses).alias("clauses")))
+    clauses = F.array_distinct(clauses).alias("clauses")
+    reviews = materialize(written_reviews(chain).select("order_id", "rating", clauses))
     themes = discover_themes(reviews, max_themes)
 
     raised = (F.when(F.arrays_overlap("words", F.lit(theme)), number) for number, theme in enumerate(themes))
@@ -59,7 +60,8 @@ def review_themes(chain: Chain, max_themes: int = 12) -> DataFrame:
     expected = F.col("review_count") * ratio("site_complaints", "site_reviews")
     labels = F.lit([", ".join(theme[:LABEL_WORDS]) for theme in themes]).cast("array<string>")
     return (
-        counts.withColumns({"site_reviews": F.max("review_count").over(site), "site_complaints": F.max("complaints").over(site)})
+        counts.withColumn("site_reviews", F.max("review_count").over(site))
+        .withColumn("site_complaints", F.max("complaints").over(site))
         .where(F.col("theme_id") != _WHOLE_SITE)
         .select(
             "restaurant_id",

@@ -38,12 +38,13 @@ class Sliced:
         cuts = materialize(self._choose_cuts(rows))
         self._most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
 
-        # A binary search, spelled out step by step so that it is compiled together with the join.
+        # A binary search, spelled out so that it is compiled with the join and never copies the cuts.
+        # Each step goes through a generator, or Spark would inline the steps into one huge expression.
         found = F.col(SLICE)
         rows = join_on_groups(rows, F.broadcast(cuts), self._keys, "left").withColumn(SLICE, F.lit(0))
         for power in reversed(range(max(self._most_cuts.bit_length(), 1))):
             is_past = F.get("_cuts", found + (2**power - 1)) <= F.struct(*order)
-            rows = rows.withColumn(SLICE, F.when(is_past, found + 2**power).otherwise(found))
+            rows = rows.withColumn(SLICE, F.explode(F.array(F.when(is_past, found + 2**power).otherwise(found))))
         self.rows = rows.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts")
 
     def sums(self, before: Mapping[str, Column], overall: Mapping[str, Column] | None = None) -> DataFrame:
@@ -55,7 +56,7 @@ class Sliced:
         carried = {name: F.sum(name).over(slices.rowsBetween(*_EARLIER)) for name in before}
         carried |= {name: F.sum(name).over(slices.rowsBetween(*_EVERYTHING)) - F.col(name) for name in overall}
         return self._combine(
-            {name: F.sum(value) for name, value in {**before, **overall}.items()},
+            {name: F.zeroifnull(F.sum(value)) for name, value in {**before, **overall}.items()},
             carried,
             {name: F.zeroifnull(local[name]) + F.zeroifnull(self._inherited(name)) for name in local},
         )

@@ -28,13 +28,19 @@ def stock_items(chain: Chain) -> DataFrame:
     return chain.inventory_items.withColumnRenamed("id", "inventory_item_id")
 
 
+def dish_recipes(chain: Chain) -> DataFrame:
+    """Each dish with its site and the distinct entries of its ``recipe``."""
+    recipe = F.array_distinct("ingredient_ids").alias("recipe")
+    return chain.menu_items.select(F.col("id").alias("menu_item_id"), "restaurant_id", recipe)
+
+
 def with_recipes(chain: Chain, lines: DataFrame) -> DataFrame:
-    """The lines of known dishes, each with the distinct entries of its ``recipe``."""
-    return lines.join(chain.menu_items.select(F.col("id").alias("menu_item_id"), _recipe()), "menu_item_id")
+    """The lines of known dishes, each with its ``recipe``."""
+    return lines.join(dish_recipes(chain).drop("restaurant_id"), "menu_item_id")
 
 
 def per_ingredient(lines: DataFrame) -> DataFrame:
-    """One row per line of ``with_recipes`` and ``inventory_item_id`` in its recipe.
+    """One row per line and ``inventory_item_id`` in its ``recipe``.
 
     Entries may name unknown stock or that of another site. Callers aggregate first and then drop
     those by joining the stock table on ``ITEM``, which keeps that join small.
@@ -83,8 +89,8 @@ def draws_per_request(chain: Chain, basket_lines: DataFrame) -> DataFrame:
 
 def units_per_basket(chain: Chain, accepted: DataFrame) -> DataFrame:
     """The ``stock_units`` that each accepted basket takes in all. Recipes are expanded once per dish."""
-    dishes = chain.menu_items.select(F.col("id").alias("menu_item_id"), "restaurant_id", _recipe())
-    portions = per_ingredient(dishes).join(stock_items(chain), ITEM, "left_semi").groupBy("menu_item_id").count()
+    stocked = per_ingredient(dish_recipes(chain)).join(stock_items(chain), ITEM, "left_semi")
+    portions = stocked.groupBy("menu_item_id").count()
     return (
         join_on_groups(accepted.select("request_id", F.inline_outer("lines")), portions, ["menu_item_id"], "left")
         .groupBy("request_id")
@@ -197,7 +203,3 @@ def low_stock_alerts(chain: Chain, draws: DataFrame) -> DataFrame:
             reorder_quantity(after).alias("reorder_quantity"),
         )
     )
-
-
-def _recipe() -> Column:
-    return F.array_distinct("ingredient_ids").alias("recipe")

@@ -34,7 +34,10 @@ WITH faulty AS (
            ) AS is_sound
     FROM received
 )
-SELECT table_name, count(*) AS rows_read, count(*) FILTER (NOT is_kept) AS rows_superseded,
+SELECT table_name, count(is_kept) AS rows_read, count(*) FILTER (NOT is_kept) AS rows_superseded,
        count(*) FILTER (is_kept AND NOT is_sound) AS rows_quarantined,
        count(*) FILTER (is_kept AND is_sound) AS rows_loaded
-FROM judged GROUP BY ALL
+FROM unnest(['restaurants', 'customers', 'menu_items', 'food_orders', 'inventory_items', 'expenses', 'deliveries',
+             'reviews', 'order_items', 'staff']) extracts (table_name)
+LEFT JOIN judged USING (table_name)
+GROUP BY ALL

@@ -72,11 +72,12 @@ def import_expenses(warehouse: Warehouse, csv_folder: str, restaurants: DataFram
     quarantine. A corrected row is loaded, and its faulty version stays in quarantine as a record.
     """
     quarantine = quarantine_of(EXPENSES)
-    records = one_row_per_id(read_extract(warehouse.spark, csv_folder, EXPENSES, "csv", as_of))
-    judged = judge_rows(warehouse.missing_from("expenses", records, ["id"]), EXPENSES, {"restaurants": restaurants})
+    records = read_extract(warehouse.spark, csv_folder, EXPENSES, "csv", as_of)
+    records = warehouse.missing_from("expenses", records, ["id"])
     if warehouse.has(quarantine):
-        content = [name for name in judged.columns if name not in ("created_at", "updated_at", "rows_received")]
-        judged = join_on_groups(judged, warehouse.read(quarantine).select(*content), content, "left_anti")
+        content = records.drop("created_at", "updated_at").columns
+        records = spool(join_on_groups(records, warehouse.read(quarantine).select(*content), content, "left_anti"))
+    judged = judge_rows(one_row_per_id(records), EXPENSES, {"restaurants": restaurants})
     faulty, sound = _stage_judged(warehouse, EXPENSES, judged)
     warehouse.publish(Append("expenses", sound.select(EXPENSES.columns)), Append(quarantine, faulty))
 

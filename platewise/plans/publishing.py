@@ -7,8 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.dashboards import orders as order_facts
 from platewise.dashboards import sketches
+from platewise.dashboards.finance import financial_metrics
+from platewise.dashboards.orders import order_analytics
 from platewise.functions.business import has_status
 from platewise.functions.dates import utc_date
 from platewise.functions.numbers import WIDE_TOTAL, or_zero, total
@@ -20,6 +21,7 @@ from platewise.sources.warehouse import Append, Mark, Replace, Upsert, Warehouse
 from platewise.views import operations, sales
 
 ORDER_ANALYTICS = "order_analytics"
+FINANCIAL_METRICS = "financial_metrics"
 CUSTOMER_SKETCHES = "customer_sketches"
 RUNNING_DAILY_REVENUE = "running_daily_revenue"
 COUNTED_VISITS = "counted_visits"
@@ -73,11 +75,17 @@ def refresh_views(warehouse: Warehouse, as_of: datetime) -> DataFrame:
 
 
 def publish_order_analytics(warehouse: Warehouse) -> DataFrame:
-    """Replace the wide table with one row per order, and return it."""
-    warehouse.publish(Replace(ORDER_ANALYTICS, order_facts.order_analytics(warehouse.chain())))
+    """Replace the managers' wide table with one row per order, and return it."""
+    warehouse.publish(Replace(ORDER_ANALYTICS, order_analytics(warehouse.chain())))
     return warehouse.read(ORDER_ANALYTICS)
 
 
+def publish_financial_metrics(warehouse: Warehouse) -> DataFrame:
+    """Replace the analysts' table of monthly figures per site, and return it."""
+    warehouse.publish(Replace(FINANCIAL_METRICS, financial_metrics(warehouse.chain())))
+    return warehouse.read(FINANCIAL_METRICS)
+
+
 def publish_customer_sketches(warehouse: Warehouse) -> DataFrame:
     """Replace the customer sketch of each site and month. Returns the counts that they combine to."""
     warehouse.publish(Replace(CUSTOMER_SKETCHES, sketches.customer_sketches(warehouse.chain())))

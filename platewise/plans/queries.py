@@ -42,6 +42,11 @@ def order_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.publish_order_analytics(Warehouse.scratch(spark, data_dir))
 
 
+def financial_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish takings, costs and profit per site and month."""
+    return publishing.publish_financial_metrics(Warehouse.scratch(spark, data_dir))
+
+
 def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish customer sketches; estimated customers per site and month, with subtotals."""
     return publishing.publish_customer_sketches(Warehouse.scratch(spark, data_dir))

@@ -1,6 +1,7 @@
 -- Every row of every business table as a JSON object.
 -- uses: listed_kitchens
-SELECT 'restaurants' AS table_name, id::VARCHAR AS row_id, updated_at AS version, to_json(t) AS content FROM restaurants t
+SELECT 'restaurants' AS table_name, id::VARCHAR AS row_id, updated_at AS version, to_json(t) AS content
+FROM restaurants t
 UNION ALL SELECT 'kitchens', id, updated_at, to_json(t) FROM listed_kitchens t
 UNION ALL SELECT 'menu_items', id, updated_at, to_json(t) FROM menu_items t
 UNION ALL SELECT 'inventory_items', id, updated_at, to_json(t) FROM inventory_items t

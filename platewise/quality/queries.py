@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.quality import constraints, reconciliation
+from platewise.functions.dates import SNAPSHOT_TIME
+from platewise.quality import constraints, orders, reconciliation
 from platewise.sources.chain import Chain
 
 
@@ -31,3 +34,13 @@ def reconcile_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue against payment states per site, month and method."""
     return reconciliation.reconcile_payments(Chain.open(spark, data_dir))
+
+
+def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that were sent again under a new id."""
+    return orders.duplicate_orders(Chain.open(spark, data_dir))
+
+
+def stale_orders(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Orders that were never finished, by site, status and age."""
+    return orders.stale_orders(Chain.open(spark, data_dir), as_of)
