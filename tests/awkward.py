@@ -17,6 +17,7 @@ JSON_TEXTS = ["{}", "null", "7", '{"a": 1, "a": 2}', "", "{", '{"a": 1} x', "{}{
 AMOUNTS = ["0", "0.01", "10", "10.01", "12", "12.01", "-5.55", "250", "499.99", "1000"]
 PLACES = [(0, 0), (0, 0.04), (0, 0.08), (0.03, -0.01), (179.99, 10), (-179.99, 10), (20, 89.99), (-160, 89.99)]
 QUANTITIES = ['"3"', '"007"', "0", "-1", "2.0", "2e0", '"2.5"', '" 2"', '"+2"', "null", "true", "[1]", "2147483648"]
+ALLERGENS = ["nuts", " Nuts", "milk", "egg", "", None]
 
 SITES, CUSTOMERS, ORDERS, DISHES, ITEMS = 10, 40, 700, 36, 40
 
@@ -57,11 +58,13 @@ class _Maker(random.Random):
         return datetime(*self.day().timetuple()[:3], tzinfo=timezone.utc) + timedelta(microseconds=since_midnight)
 
     def after(self, start: datetime) -> datetime | None:
-        return self.mostly(start + timedelta(minutes=self.choice([-3, 0, 10, 15, 15.005, 20, 30, 40, 1500])), None, start)
+        minutes = self.choice([-3, 0, 10, 15, 15.005, 20, 30, 40, 1500])
+        return self.mostly(start + timedelta(minutes=minutes), None, start)
 
     def place(self) -> dict:
         lon, lat = self.choice(PLACES)
-        return self.mostly(point(lon, lat), point(None, lat), point(lon + self.gauss(0, 0.03), lat / 2), point(lon, -lat))
+        nearby = point(lon + self.gauss(0, 0.03), lat / 2)
+        return self.mostly(point(lon, lat), point(None, lat), nearby, point(lon, -lat))
 
     def resent(self, rows: list[dict]) -> list[dict]:
         rows = rows + self.sample(rows, len(rows) // 10) + [self.choice(rows)] * (len(rows) // 2)
@@ -97,6 +100,7 @@ class _Maker(random.Random):
             cost=self.choice(AMOUNTS),
             availability=self.choice([True, False, None]),
             ingredient_ids=self.mostly(recipe, None, []),
+            allergens=self.mostly(self.choices(ALLERGENS, k=3), None, []),
             created_at=self.mostly(self.moment(), None),
         )
 
@@ -108,17 +112,20 @@ class _Maker(random.Random):
             reorder_level=self.choice([0, 10, 10, -2]),
             unit_cost=self.choice(AMOUNTS),
             expiry_date=self.mostly(NOW.date() + timedelta(self.randint(-3, 9)), None),
-            supplier_info=self.mostly(None, *JSON_TEXTS),
+            supplier_info=self.mostly(json.dumps({"name": self.choice(["Oat Co", "oat co ", 3])}), None, *JSON_TEXTS),
             updated_at=self.mostly(self.moment(), None),
         )
 
     def customer(self) -> dict:
         email, digits = f"p{self.randint(1, 60)}@mail.example", self.randint(10, 50)
+        address = {"city": self.choice(["Åby", " åby ", "", 5, None, "Ely"])}
+        allergies = self.mostly(self.sample(ALLERGENS, 2), "nuts", None)
+        preferences = {"diet": self.choice(["Vegan", "vegan", ["any"]]), "allergies": allergies}
         return dict(
             email=self.mostly(email, email.upper(), f" {email} ", "", " "),
             phone=self.choice([None, "n/a", f"+999 {digits}", f"(999){digits}", f"999{digits}" + " " * 20]),
-            address=self.mostly(json.dumps({"city": self.choice(["Åby", " åby ", "", 5, None, "Ely"])}), None, *JSON_TEXTS),
-            preferences=self.mostly(json.dumps({"diet": self.choice(["Vegan", "vegan", ["any"]])}), None),
+            address=self.mostly(json.dumps(address), None, *JSON_TEXTS),
+            preferences=self.mostly(json.dumps(preferences), None),
             updated_at=self.mostly(self.moment(), None),
         )
 
@@ -235,7 +242,8 @@ class _Maker(random.Random):
             note = json.dumps(self.choice([None, 5, *TEXTS[:8]]))
             return f'{{"menu_item_id": {dish}, "quantity": {quantity}, "special_instructions": {note}}}'
 
-        elements = (element() if self.random() < 0.95 else self.choice(["null", "3", "[]"]) for _ in range(self.randint(0, 3)))
+        size = self.randint(0, 3)
+        elements = (element() if self.random() < 0.95 else self.choice(["null", "3", "[]"]) for _ in range(size))
         return f"[{', '.join(elements)}]"
 
     def customer_update(self, _site: int | None) -> str:

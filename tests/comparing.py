@@ -2,6 +2,7 @@
 
 import math
 from datetime import datetime, timezone
+from itertools import groupby
 from pathlib import Path
 
 import duckdb
@@ -30,6 +31,12 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*values), key=_sort_key)
 
 
+def groups_of(result: DataFrame, label: str, member: str) -> set[frozenset]:
+    """The sets of members that share a label, whatever the labels are."""
+    labelled = groupby(rows_of(result, label, member), key=lambda row: row[0])
+    return {frozenset(each for _, each in rows) for _, rows in labelled}
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     actual, expected = (each.toArrow() if isinstance(each, DataFrame) else each for each in (actual, expected))
     assert _columns(actual) == _columns(expected)

@@ -1,5 +1,6 @@
 import os
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -19,8 +20,13 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            # A join whose condition folds away fails instead of turning into a cross join.
+            "spark.sql.crossJoin.enabled": "false",
             # Far from UTC and not a whole hour off, so any result that leans on the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Chatham",
         },
@@ -58,15 +64,20 @@ def warehouse_of(spark, chain_of, tmp_path_factory):
 
 @pytest.fixture
 def stop_before_release(monkeypatch):
-    """A context in which jobs write all their files and then fail, as if killed just before publishing."""
-
-    def refuse(*_):
-        raise OSError("stopped for the test")
+    """A context in which a job is killed just before it publishes, once ``after`` releases went through."""
+    create_text = Folder.create_text
 
     @contextmanager
-    def stopping():
+    def stopping(after: int = 0):
+        attempts = count()
+
+        def create_or_refuse(*arguments):
+            if next(attempts) >= after:
+                raise OSError("stopped for the test")
+            create_text(*arguments)
+
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-            patch.setattr(Folder, "create_text", refuse)
+            patch.setattr(Folder, "create_text", create_or_refuse)
             yield
 
     return stopping
