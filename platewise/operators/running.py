@@ -7,6 +7,7 @@ from one to the next. Results are exact wherever the cuts fall.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -20,6 +21,9 @@ SLICE = "_slice"
 # Upper bound on the number of cuts, and so on the size of everything that is broadcast here.
 MAX_CUTS = 65_536
 
+# Cuts fall at random, so there are several per task's worth of rows and a slice is rarely larger.
+CUTS_PER_TASK = 5
+
 _EARLIER = (Window.unboundedPreceding, -1)
 _EVERYTHING = (Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -78,17 +82,17 @@ class Sliced:
         """The sorted ``_cuts`` of each large group.
 
         Rows become cuts by their hash, so a group gets cuts in proportion to its size. One that gets
-        fewer than two is small, and stays whole.
+        only a few fits a task, and stays whole.
         """
         lot = F.xxhash64(*self._keys, *self._order)
         return (
             rows.select(*self._keys, *self._order)
-            .where(F.pmod(lot, rows_per_task(rows.sparkSession)) == 0)
+            .where(F.pmod(lot, math.ceil(rows_per_task(rows.sparkSession) / CUTS_PER_TASK)) == 0)
             .orderBy(lot)
             .limit(MAX_CUTS)
             .groupBy(*self._keys)
             .agg(F.sort_array(F.collect_list(F.struct(*self._order))).alias("_cuts"))
-            .where(F.size("_cuts") > 1)
+            .where(F.size("_cuts") >= CUTS_PER_TASK)
         )
 
     def _windows(self) -> tuple[WindowSpec, WindowSpec]:

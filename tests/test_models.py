@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from platewise import Chain
 from platewise.catalog import QUERIES
-from platewise.functions.dates import instant
+from platewise.functions.dates import instant, micros_between
 from platewise.models import customers, deliveries, forecasts, recommendations, reviews, themes
 from platewise.models.queries import MONTH_START
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -120,10 +120,10 @@ def test_what_happens_after_the_cutoff_changes_no_prediction(spark, sample_dir,
         return rows.withColumns({name: F.when(is_later, new).otherwise(F.col(name)) for name, new in values.items()})
 
     chain = Chain.open(spark, sample_dir)
-    trip = F.col("actual_delivery_time") - F.col("pickup_time")
+    thrice_as_late = F.unix_micros("pickup_time") + 3 * micros_between("pickup_time", "actual_delivery_time")
     futures = dict(
         food_orders=altered(chain.food_orders, "order_time", customer_id=1, restaurant_id=1),
-        deliveries=altered(chain.deliveries, "pickup_time", actual_delivery_time=F.col("pickup_time") + trip * 3),
+        deliveries=altered(chain.deliveries, "pickup_time", actual_delivery_time=F.timestamp_micros(thrice_as_late)),
         reviews=altered(chain.reviews, "review_date", rating=6 - F.col("rating"), comments=F.lower("comments")),
     )
     other_future = chain.with_tables(**{table: futures[table]})
