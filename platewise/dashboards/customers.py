@@ -91,7 +91,7 @@ def allergen_conflicts(chain: Chain) -> DataFrame:
 
     It ``is_preventable`` for as long as the order has not left the site.
     """
-    declared = F.try_variant_get(documents.parse("preferences"), "$.allergies", "array<string>")
+    declared = documents.parse("preferences", "struct<allergies: array<string>>").allergies
     sufferers = chain.customers.select(F.col("id").alias("customer_id"), _allergen_set(declared).alias("allergies"))
     dishes = chain.menu_items.select(F.col("id").alias("menu_item_id"), _allergen_set("allergens").alias("contents"))
     is_live = ~has_status("cancelled")
@@ -119,13 +119,10 @@ def allergen_conflicts(chain: Chain) -> DataFrame:
 
 def sales_by_customer_profile(chain: Chain) -> DataFrame:
     """Customers and their purchases by the city in their address and the diet in their preferences."""
-    city, diet = (
-        tidy_label(documents.as_string(documents.member(source, key))).alias(key)
-        for source, key in (("address", "city"), ("preferences", "diet"))
-    )
+    sources = {"city": "address", "diet": "preferences"}
     return (
-        chain.customers.withColumns({name: documents.parse(name) for name in ("address", "preferences")})
-        .select(F.col("id").alias("customer_id"), city, diet)
+        chain.customers.withColumns({key: documents.members(source, key)[key] for key, source in sources.items()})
+        .select(F.col("id").alias("customer_id"), *(tidy_label(documents.as_string(key)).alias(key) for key in sources))
         .join(purchases_per_customer(chain.delivered_orders), "customer_id", "left")
         .groupBy("city", "diet")
         .agg(

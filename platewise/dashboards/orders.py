@@ -145,9 +145,10 @@ def rating_by_delay(chain: Chain) -> DataFrame:
 def labour_productivity(chain: Chain) -> DataFrame:
     """Scheduled staff, hours and wages against the mean revenue of each weekday, for every site."""
     site_weekday = ["restaurant_id", "weekday"]
-    week = [documents.as_number(documents.member("schedule", f"{day}.hours")).alias(day) for day in WEEKDAYS]
+    schedule = documents.parse("schedule", documents.object_of(*WEEKDAYS, dtype=documents.object_of("hours")))
+    week = [documents.as_number(f"schedule.{day}.hours").alias(day) for day in WEEKDAYS]
     shifts = (
-        chain.staff.withColumn("schedule", documents.parse("schedule"))
+        chain.staff.withColumn("schedule", schedule)
         .select("restaurant_id", "hourly_rate", *week)
         .unpivot(["restaurant_id", "hourly_rate"], list(WEEKDAYS), "weekday", "hours")
         .where(F.col("hours") > 0)

@@ -77,10 +77,10 @@ def supplier_exposure(chain: Chain, today: date) -> DataFrame:
 
     Sites reorder on their own, so this is where purchasing sees what it could buy in one go.
     """
-    supplier = tidy_label(documents.as_string(documents.member("supplier_info", "name")))
+    supplier = tidy_label(documents.as_string("supplier_info.name"))
     worth = F.greatest("quantity", F.lit(0)) * F.col("unit_cost")
     return (
-        chain.inventory_items.withColumn("supplier_info", documents.parse("supplier_info"))
+        chain.inventory_items.withColumn("supplier_info", documents.members("supplier_info", "name"))
         .groupBy(supplier.alias("supplier"))
         .agg(
             F.count_distinct("restaurant_id").alias("site_count"),

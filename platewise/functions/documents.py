@@ -12,35 +12,27 @@ from pyspark.sql import functions as F
 from platewise.functions.numbers import ColumnOrName, column
 
 
-def parse(text: ColumnOrName) -> Column:
-    """The text as a variant if it is exactly one valid JSON value, else null.
+def is_valid(text: ColumnOrName) -> Column:
+    """Whether the text is exactly one valid JSON value. Never null."""
+    return _is_intact(_sealed(text), text)
 
-    Spark's parser stops after the first value and ignores what follows. The text is therefore
-    parsed as the first of two array elements, the second being its own hash: anything after the
-    value either breaks the array or pushes the hash out of its place.
-    """
-    seal = F.xxhash64(text).cast("string")
-    pair = F.try_parse_json(F.concat(F.lit("["), column(text), F.lit(',"'), seal, F.lit('"]')))
-    intact = F.filter(F.array(pair), lambda parsed: F.try_variant_get(parsed, "$[1]", "string") == seal)
-    return member_at(F.get(intact, 0), "$[0]")
-
-
-def member_at(value: ColumnOrName, path: str) -> Column:
-    return F.try_variant_get(value, path, "variant")
 
+def parse(text: ColumnOrName, dtype: str = "variant") -> Column:
+    """Valid JSON text as a value of ``dtype``, else null. Any part that does not fit its type is null."""
+    intact = F.filter(F.array(_sealed(text)), lambda pair: _is_intact(pair, text))
+    return F.try_variant_get(F.get(intact, 0), "$[0]", dtype)
 
-def member(value: ColumnOrName, key: str) -> Column:
-    """An object's member. An absent key gives SQL null; a JSON null stays a value."""
-    return member_at(value, f"$.{key}")
 
+def members(text: ColumnOrName, *keys: str) -> Column:
+    """A struct of the given members of a JSON object, or null for any other text.
 
-def elements(value: ColumnOrName) -> Column:
-    """An array's elements, or null for any other kind of value."""
-    return F.try_variant_get(value, "$", "array<variant>")
+    An absent key gives SQL null, while a JSON null stays a value.
+    """
+    return parse(text, object_of(*keys))
 
 
-def is_object(value: ColumnOrName) -> Column:
-    return F.try_variant_get(value, "$", "map<string,variant>").isNotNull()
+def object_of(*keys: str, dtype: str = "variant") -> str:
+    return f"struct<{', '.join(f'{key}: {dtype}' for key in keys)}>"
 
 
 def is_json_null(value: ColumnOrName) -> Column:
@@ -75,3 +67,20 @@ def to_json(*fields: ColumnOrName) -> Column:
 
 def _only(value: ColumnOrName, kind: str, dtype: str) -> Column:
     return F.when(F.schema_of_variant(value) == kind, F.try_variant_get(value, "$", dtype))
+
+
+def _sealed(text: ColumnOrName) -> Column:
+    """The text parsed as the first of two array elements, the second being its own hash.
+
+    Spark's parser stops after the first value and ignores what follows. Here anything after the value
+    either breaks the array or pushes the hash out of its place.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), column(text), F.lit(',"'), _seal(text), F.lit('"]')))
+
+
+def _is_intact(pair: Column, text: ColumnOrName) -> Column:
+    return F.try_variant_get(pair, "$[1]", "string").eqNullSafe(_seal(text))
+
+
+def _seal(text: ColumnOrName) -> Column:
+    return F.xxhash64(text).cast("string")

@@ -92,13 +92,14 @@ def number_orders(verdicts: DataFrame, last_order_id: int, last_line_id: int) ->
 
     Ids count up without gaps in the order of the requests, so a rerun hands out the same ones.
     """
-    accepted = verdicts.where(is_accepted()).drop("payload")
-    earlier = {"order_id": F.lit(1), "line_id_base": F.size("lines")}
-    first_ids = {
-        "order_id": F.col("order_id") + (last_order_id + 1),
-        "line_id_base": F.col("line_id_base") + last_line_id,
-    }
-    return Sliced(accepted, [], REQUEST_ORDER).sums(earlier).withColumns(first_ids)
+    accepted = verdicts.where(is_accepted())
+    queue = Sliced(accepted.select(*REQUEST_ORDER, F.size("lines").alias("size")), [], REQUEST_ORDER)
+    ids = queue.sums({"orders_before": F.lit(1), "lines_before": F.col("size")}).select(
+        "request_id",
+        (F.col("orders_before") + (last_order_id + 1)).alias("order_id"),
+        (F.col("lines_before") + last_line_id).alias("line_id_base"),
+    )
+    return accepted.join(ids, "request_id")
 
 
 def new_orders(numbered: DataFrame) -> DataFrame:
@@ -139,7 +140,8 @@ def _priced_elements(chain: Chain, requests: DataFrame) -> DataFrame:
 
     The whole ``request`` rides on its first row only, so a long payload is not copied per element.
     """
-    exploded = requests.withColumn("items", documents.elements(documents.parse("payload"))).select(
+    element = documents.object_of("menu_item_id", "quantity", "special_instructions")
+    exploded = requests.withColumn("items", documents.parse("payload", f"array<{element}>")).select(
         *requests.columns,
         (F.col("payload").isNull() | F.col("items").isNotNull()).alias("is_basket"),
         F.posexplode_outer("items").alias("position", "item"),
@@ -150,9 +152,9 @@ def _priced_elements(chain: Chain, requests: DataFrame) -> DataFrame:
         "is_basket",
         F.when(F.zeroifnull("position") == 0, F.struct(*requests.columns)).alias("request"),
         (F.col("position") + 1).alias("line_no"),
-        F.lower(documents.as_string(documents.member("item", "menu_item_id"))).alias("menu_item_id"),
-        _quantity(documents.member("item", "quantity")).alias("quantity"),
-        documents.as_string(documents.member("item", "special_instructions")).alias("special_instructions"),
+        F.lower(documents.as_string("item.menu_item_id")).alias("menu_item_id"),
+        _quantity(F.col("item.quantity")).alias("quantity"),
+        documents.as_string("item.special_instructions").alias("special_instructions"),
     )
     prices = chain.menu_items.select(
         F.col("id").alias("menu_item_id"), "restaurant_id", F.col("price").alias("unit_price")

@@ -28,11 +28,11 @@ def judge_updates(customers: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request with its ``outcome`` and its assignments. One fault rejects the whole request."""
     faults = [
         F.when(~F.col("is_known"), "unknown_customer"),
-        F.when(~documents.is_object("document"), "bad_payload"),
+        F.when(F.col("document").isNull(), "bad_payload"),
     ]
     assignments = []
     for field in map(CUSTOMERS.field, EDITABLE):
-        sent = documents.member("document", field.name)
+        sent = F.col("document")[field.name]
         value = documents.as_string(sent)
         is_cleared = documents.is_json_null(sent)
         faults.append(F.when(sent.isNotNull() & value.isNull() & ~is_cleared, f"{field.name}_not_text"))
@@ -43,7 +43,7 @@ def judge_updates(customers: DataFrame, requests: DataFrame) -> DataFrame:
         assignments.append(F.when(sent.isNotNull(), F.struct(value.alias("value"))).alias(f"set_{field.name}"))
     return (
         flag_known(requests, "customer_id", customers, "is_known")
-        .withColumn("document", documents.parse("payload"))
+        .withColumn("document", documents.members("payload", *EDITABLE))
         .select(*requests.columns, F.coalesce(*faults, F.lit("accepted")).alias("outcome"), *assignments)
     )
 

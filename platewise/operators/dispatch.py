@@ -18,10 +18,10 @@ from platewise.sources.schema import DELIVERIES
 DELIVERY_ESTIMATE_MINUTES = 30
 
 
-def nearest_drivers(chain: Chain) -> DataFrame:
-    """The closest available driver to every site. One driver may be the closest to many."""
+def nearest_drivers(chain: Chain, count: int = 1) -> DataFrame:
+    """The ``count`` closest available drivers to every site. One driver may be the closest to many."""
     available = driver_states(chain.driver_locations).where(is_available_driver())
-    return nearest(chain.sites, "restaurant_id", available, "driver_id")
+    return nearest(chain.sites, "restaurant_id", available, "driver_id", count).withColumnRenamed("rank", "driver_rank")
 
 
 def dispatch_requests(requests: DataFrame) -> DataFrame:
@@ -61,18 +61,16 @@ def is_assigned() -> Column:
 
 def new_deliveries(assignments: DataFrame, last_delivery_id: int) -> DataFrame:
     """Rows for ``deliveries``, addressed with the location and instructions of the request's payload."""
-    address = [
-        F.try_variant_get("document", f"$.{key}", "string").alias(key) for key in ("location", "instructions")
-    ]
+    address = documents.parse("payload", documents.object_of("location", "instructions", dtype="string"))
     return DELIVERIES.rows_from(
-        assignments.where(is_assigned()).withColumn("document", documents.parse("payload")),
+        assignments.where(is_assigned()).withColumn("address", address),
         id=F.col("turn") + (last_delivery_id + 1),
         order_id="order_id",
         driver_id="driver_id",
         status=F.lit("assigned"),
         pickup_time="pickup_time",
         estimated_delivery_time="estimated_delivery_time",
-        delivery_address=documents.to_json(*address),
+        delivery_address=documents.to_json("address.location", "address.instructions"),
         created_at="requested_at",
         updated_at="requested_at",
     )

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from itertools import takewhile
+import heapq
+from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
 SPOTS_PER_LEAF = 256
+
+# A site shortlists this many more spots than it has requests, since other sites take some of them.
+SPARE_SPOTS = 16
+
+# The allowance for floating-point error, as a length on the unit sphere.
 TOLERANCE = 1e-9
 
 
@@ -22,8 +28,9 @@ def serve_in_turn(requests: pa.Table, drivers: pa.Table) -> pa.Table:
     drivers = drivers.sort_by([(name, "ascending") for name in ("lon", "lat", "driver_id")])
     taken = []
     if sites:
-        pool, demand = _Pool(drivers), Counter(sites)
-        taken = [pool.take_nearest(site, demand[site]) for site in sites]
+        pool = _Pool(drivers)
+        supplies = {site: pool.nearest_first(site, demand) for site, demand in Counter(sites).items()}
+        taken = [next(supplies[site]) for site in sites]
     return drivers.take(pa.array(taken, pa.int64())).append_column("turn", requests["turn"])
 
 
@@ -33,56 +40,60 @@ class _Pool:
     def __init__(self, drivers: pa.Table):
         lon, lat = drivers["lon"].to_numpy(), drivers["lat"].to_numpy()
         starts = np.flatnonzero(np.r_[True, (lon[1:] != lon[:-1]) | (lat[1:] != lat[:-1])])
-        self.ids = drivers["driver_id"].to_numpy()
+        self.ids = drivers["driver_id"].to_pylist()
         self.lon, self.lat = lon[starts], lat[starts]
-        self.next_row, self.end_row = starts, np.r_[starts[1:], len(lon)]
-        self.shortlists = defaultdict(list)
+        self.next_row, self.end_row = starts.tolist(), [*starts[1:].tolist(), len(lon)]
 
         points = _unit_vectors(self.lon, self.lat)
         self.leaves = list(_halves(points, np.arange(len(points))))
-        self.centres = np.array([points[leaf].mean(axis=0) for leaf in self.leaves])
-        self.radii = np.array(
-            [np.linalg.norm(points[leaf] - centre, axis=1).max() for leaf, centre in zip(self.leaves, self.centres)]
-        )
+        self.leaf_of = {spot: number for number, leaf in enumerate(self.leaves) for spot in leaf.tolist()}
         self.open_spots = np.array([len(leaf) for leaf in self.leaves])
-        self.leaf_of = np.empty(len(points), dtype=int)
-        for number, leaf in enumerate(self.leaves):
-            self.leaf_of[leaf] = number
-
-    def take_nearest(self, site: tuple[float, float], demand: int) -> int:
-        """Take the free driver nearest the site, the lowest id among equals, and return their row."""
-        shortlist = self.shortlists[site]
-        while shortlist and not self._is_open(shortlist[-1][1]):
-            shortlist.pop()
-        if not shortlist:
-            shortlist += self._nearest_spots(site, min(4 * demand, SPOTS_PER_LEAF))
-        tied = takewhile(lambda entry: entry[0] == shortlist[-1][0], reversed(shortlist))
-        spot = min((spot for _, spot in tied if self._is_open(spot)), key=lambda at: self.ids[self.next_row[at]])
+        self.centres = np.array([points[leaf].mean(axis=0) for leaf in self.leaves])
+        offsets = (points[leaf] - centre for leaf, centre in zip(self.leaves, self.centres))
+        self.radii = np.array([np.linalg.norm(offset, axis=1).max() for offset in offsets])
+
+    def nearest_first(self, site: tuple[float, float], demand: int) -> Iterator[int]:
+        """Each step takes the free driver nearest the site, the lowest id among equals, and yields their row."""
+        while True:
+            shortlist = self._nearest_spots(site, min(demand + SPARE_SPOTS, SPOTS_PER_LEAF))
+            while shortlist:
+                distance, first_in_line, spot = shortlist[0]
+                row = self.next_row[spot]
+                if row == self.end_row[spot]:
+                    heapq.heappop(shortlist)
+                elif self.ids[row] != first_in_line:
+                    heapq.heapreplace(shortlist, (distance, self.ids[row], spot))
+                else:
+                    self._advance(spot)
+                    yield row
+
+    def _advance(self, spot: int) -> None:
         self.next_row[spot] += 1
-        if not self._is_open(spot):
-            self.open_spots[self.leaf_of[spot]] -= 1
-        return int(self.next_row[spot]) - 1
-
-    def _is_open(self, spots):
-        return self.next_row[spots] < self.end_row[spots]
-
-    def _nearest_spots(self, site: tuple[float, float], wanted: int) -> list[tuple[float, int]]:
-        """The ``wanted`` nearest open spots and all that tie with them, as (haversine, spot), nearest last."""
-        leaves = np.flatnonzero(self.open_spots)
-        to_centre = np.linalg.norm(self.centres[leaves] - _unit_vectors(*site), axis=1)
-        near_side, far_side = to_centre - self.radii[leaves], to_centre + self.radii[leaves]
-        by_far_side = np.argsort(far_side)
-        enough = np.searchsorted(np.cumsum(self.open_spots[leaves[by_far_side]]), wanted)
-        reach = far_side[by_far_side[min(enough, len(leaves) - 1)]] + TOLERANCE
-        spots = np.concatenate([self.leaves[leaf] for leaf in leaves[near_side <= reach]])
-        spots = spots[self._is_open(spots)]
-
-        lon, lat = site
-        north, east = np.sin(np.radians(self.lat[spots] - lat) / 2), np.sin(np.radians(self.lon[spots] - lon) / 2)
-        haversine = north * north + np.cos(np.radians(lat)) * np.cos(np.radians(self.lat[spots])) * east * east
+        if self.next_row[spot] == self.end_row[spot]:
+            leaf = self.leaf_of[spot]
+            self.leaves[leaf] = self.leaves[leaf][self.leaves[leaf] != spot]
+            self.open_spots[leaf] -= 1
+
+    def _nearest_spots(self, site: tuple[float, float], wanted: int) -> list[tuple]:
+        """The ``wanted`` nearest open spots and all that tie with them, as a heap.
+
+        An entry is the haversine, the id of the first driver in line once that is looked up, and the spot.
+        """
+        to_centre = np.linalg.norm(self.centres - _unit_vectors(*site), axis=1)
+        far_side = to_centre + self.radii
+        by_far_side = far_side.argsort()
+        enough = self.open_spots[by_far_side].cumsum().searchsorted(wanted)
+        reach = far_side[by_far_side[min(enough, len(far_side) - 1)]] + TOLERANCE
+        in_reach = np.flatnonzero((to_centre - self.radii <= reach) & (self.open_spots > 0))
+        spots = np.concatenate([self.leaves[leaf] for leaf in in_reach.tolist()])
+
+        (lon, lat), lats = site, self.lat[spots]
+        north, east = np.sin(np.radians(lats - lat) / 2), np.sin(np.radians(self.lon[spots] - lon) / 2)
+        haversine = north * north + np.cos(np.radians(lat)) * np.cos(np.radians(lats)) * east * east
         last = min(wanted, len(spots)) - 1
-        kept = haversine <= np.partition(haversine, last)[last]
-        return sorted(zip(haversine[kept].tolist(), spots[kept].tolist()), reverse=True)
+        kept = np.flatnonzero(haversine <= np.partition(haversine, last)[last])
+        kept = kept[np.lexsort((spots[kept], haversine[kept]))]
+        return list(zip(haversine[kept].tolist(), [-np.inf] * len(kept), spots[kept].tolist()))
 
 
 def _unit_vectors(lon, lat) -> np.ndarray:
@@ -90,11 +101,13 @@ def _unit_vectors(lon, lat) -> np.ndarray:
     return np.array([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)]).T
 
 
-def _halves(points: np.ndarray, members: np.ndarray):
-    """Halve the members along their widest axis until each part fits a leaf."""
-    if len(members) <= SPOTS_PER_LEAF:
+def _halves(points: np.ndarray, members: np.ndarray) -> Iterator[np.ndarray]:
+    """Cut the members' box in half across its widest side, which parts towns, until each part fits a leaf."""
+    widths = np.ptp(points[members], axis=0)
+    if len(members) <= SPOTS_PER_LEAF or widths.max() < TOLERANCE:
         yield members
         return
-    widest = np.ptp(points[members], axis=0).argmax()
-    for half in np.array_split(members[np.argsort(points[members, widest])], 2):
-        yield from _halves(points, half)
+    along = points[members, widths.argmax()]
+    is_low = along < along.min() + widths.max() / 2
+    yield from _halves(points, members[is_low])
+    yield from _halves(points, members[~is_low])

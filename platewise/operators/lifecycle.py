@@ -1,8 +1,8 @@
 """The order state machine, run over all orders at once.
 
-Whether a request is accepted depends on the ones before it, yet one order may have far too many
-requests for one task. But an order accepts at most five changes in its life, and a short list of
-contenders is sure to contain them. Only that list is replayed in sequence.
+Whether a request is accepted depends on the ones before it, so each order's requests are gathered and
+replayed in sequence. One order may have far too many for that. But it accepts at most five changes in
+its life, and a short list of contenders is sure to contain them.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from platewise.operators.joins import in_range_of, join_on_groups
 from platewise.operators.running import SLICE, Sliced
 from platewise.operators.versions import REQUEST_ORDER, requests_of
-from platewise.session import spool
+from platewise.session import materialize, rows_per_task, spool
 from platewise.sources.chain import order_headers
 
 # The steps of an order, and the steps at which it can still be cancelled.
@@ -102,13 +102,28 @@ def lines_of(cancellations: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _contenders(requests: DataFrame) -> DataFrame:
-    """Per order, in sequence, the requests that could be accepted: at most 16 from each slice.
+    """Per order, its ``request_count`` and, in sequence, the requests that might be accepted."""
+    requests = requests.where(F.col("order_id").isNotNull())
+    busy_orders = requests.groupBy("order_id").count().where(F.col("count") > rows_per_task(requests.sparkSession))
+    flagged = requests.withColumn("is_contender", F.col("new_status").isNotNull())
+    if not busy_orders.isEmpty():
+        busy_orders = materialize(busy_orders)
+        shortlisted = _shortlisted(requests.join(busy_orders, "order_id", "left_semi"))
+        flagged = flagged.join(busy_orders, "order_id", "left_anti").unionByName(shortlisted)
+    contender = F.when(F.col("is_contender"), F.struct(*REQUEST_ORDER, "new_status"))
+    return flagged.groupBy("order_id").agg(
+        F.sort_array(F.collect_list(contender)).alias("contenders"), F.count("*").alias("request_count")
+    )
+
+
+def _shortlisted(requests: DataFrame) -> DataFrame:
+    """Add ``is_contender``, which holds for at most 16 requests in each slice of an order's requests.
 
     Whatever status the order has when a slice begins, the request that takes it to a given step is
     either the slice's first for that step, or the first after a contender for the step before. Of
     cancellations only the first can succeed, since an order never becomes cancellable again.
     """
-    rows = Sliced(requests.where(F.col("order_id").isNotNull()), ["order_id"], REQUEST_ORDER).rows
+    rows = Sliced(requests, ["order_id"], REQUEST_ORDER).rows
     in_slice = Window.partitionBy("order_id", SLICE)
     rows = rows.withColumn("place", F.row_number().over(in_slice.orderBy(*REQUEST_ORDER)))
     place = F.col("place")
@@ -122,11 +137,7 @@ def _contenders(requests: DataFrame) -> DataFrame:
         found = {f"{status}_{n}": first_request(status, after) for n, after in enumerate([F.lit(0), *previous])}
         rows, previous = rows.withColumns(found), [F.col(name) for name in found]
         places += previous
-
-    contender = F.when(place.isin(*places), F.struct(*REQUEST_ORDER, "new_status"))
-    return rows.groupBy("order_id").agg(
-        F.sort_array(F.collect_list(contender)).alias("contenders"), F.count("*").alias("request_count")
-    )
+    return rows.select(*requests.columns, place.isin(*places).alias("is_contender"))
 
 
 def _last(changes: Column) -> Column:

@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 
 from platewise.functions.geo import distance_m
 from platewise.operators import driver_pool
-from platewise.operators.components import label_components
 from platewise.operators.joins import union_all
-from platewise.operators.proximity import neighbourhoods
+from platewise.operators.proximity import label_regions
 from platewise.operators.running import number_rows
 from platewise.session import materialize, rows_per_task, ship_with_tasks
 
@@ -56,7 +55,6 @@ def match_in_turn(queue: DataFrame, drivers: DataFrame) -> DataFrame:
     ``driver_id`` and ``location``. Both are read several times. Ties go to the lowest driver id.
     """
     batch_size, fleet = rows_per_task(queue.sparkSession), drivers.count()
-    shard_size = batch_size * BATCHES_PER_SHARD
     # No driver is too far away, so exactly the first requests are served until the drivers run out.
     servable = min(queue.count(), fleet)
     drivers = drivers.select("driver_id", "location")
@@ -65,35 +63,44 @@ def match_in_turn(queue: DataFrame, drivers: DataFrame) -> DataFrame:
     for radius in MARKET_RADII_M:
         waiting = queue.select("turn", "location").where(F.col("turn").between(served, servable - 1))
         if radius == math.inf:
-            markets = _one_market(waiting, drivers, served, max(math.ceil((fleet - served) / shard_size), 1))
+            markets = _one_market(waiting, drivers, served, fleet - served, batch_size)
         elif servable - served > batch_size:
-            markets = _separate_markets(waiting, drivers, radius, shard_size)
+            markets = _separate_markets(waiting, drivers, served, radius, batch_size)
         else:
-            continue
-        matches, served = _serve_markets(markets, servable, batch_size)
-        settled.append(matches)
-        if served == servable:
-            break
-        drivers = materialize(drivers.join(matches, "driver_id", "left_anti"))
+            markets = None
+        if markets:
+            matches, served = _serve_markets(markets, servable, batch_size)
+            settled.append(matches)
+            if served == servable:
+                break
+            drivers = materialize(drivers.join(matches, "driver_id", "left_anti"))
     return union_all(settled)
 
 
-def _one_market(queue: DataFrame, drivers: DataFrame, first_turn: int, shards: int) -> _Markets:
+def _one_market(queue: DataFrame, drivers: DataFrame, first_turn: int, free: int, batch_size: int) -> _Markets:
+    shards = max(math.ceil(free / (batch_size * BATCHES_PER_SHARD)), 1)
     market = {"market": F.lit(0), "shards": F.lit(shards)}
     placed = queue.withColumns({**market, "place": F.col("turn") - first_turn})
     return _Markets(placed, drivers.withColumns(market), shards, math.inf)
 
 
-def _separate_markets(queue: DataFrame, drivers: DataFrame, radius: float, shard_size: int) -> _Markets:
-    # Locations whose hashes collide merely share a market, which is always safe.
-    spots = queue.select("location").union(drivers.select("location")).distinct()
-    blocks, links = neighbourhoods(spots.withColumn("spot", F.xxhash64("location")), "spot", radius)
-    markets = materialize(label_components(blocks, "block", links).selectExpr("location", "component AS market"))
-    drivers = drivers.join(markets, "location")
-    pools = materialize(drivers.groupBy("market").agg(F.ceil(F.count("*") / shard_size).alias("shards")))
-    placed = number_rows(queue.join(markets, "location").join(pools, "market", "left"), ["market"], ["turn"], "place")
-    most_shards = pools.agg(F.max("shards")).first()[0]
-    return _Markets(materialize(placed), materialize(drivers.join(pools, "market")), most_shards, radius)
+def _separate_markets(
+    queue: DataFrame, drivers: DataFrame, first_turn: int, radius: float, batch_size: int
+) -> _Markets | None:
+    """Markets more than ``radius`` apart, unless one of them runs dry within a batch's worth of turns."""
+    members = materialize(label_regions(union_all([queue, drivers]), radius).withColumnRenamed("region", "market"))
+    pools = materialize(
+        members.groupBy("market").agg(
+            F.ceil(F.count("driver_id") / (batch_size * BATCHES_PER_SHARD)).alias("shards"),
+            (F.count_if(F.col("turn") < first_turn + batch_size) > F.count("driver_id")).alias("runs_dry"),
+        )
+    )
+    most_shards, any_runs_dry = pools.agg(F.max("shards"), F.bool_or("runs_dry")).first()
+    if any_runs_dry:
+        return None
+    members = members.join(pools.select("market", F.greatest("shards", F.lit(1)).alias("shards")), "market")
+    placed = number_rows(members.dropna(subset="turn").drop("driver_id"), ["market"], ["turn"], "place")
+    return _Markets(materialize(placed), members.dropna(subset="driver_id").drop("turn"), most_shards, radius)
 
 
 def _serve_markets(markets: _Markets, end: int, batch_size: int) -> tuple[DataFrame, int]:
@@ -120,14 +127,15 @@ def _serve_markets(markets: _Markets, end: int, batch_size: int) -> tuple[DataFr
 def _taken_drivers(batch: DataFrame, drivers: DataFrame, most_shards: int) -> DataFrame:
     """``driver_id``, ``lon``, ``lat`` and ``turn`` of the drivers that each market's batch takes."""
     ship_with_tasks(driver_pool)
-    pool = drivers.select("market", F.pmod(F.xxhash64("driver_id"), "shards").alias("shard"), "driver_id", "location.*")
+    shard = F.pmod(F.xxhash64("driver_id"), "shards").alias("shard")
+    pool = drivers.select(F.col("market").alias("pool"), shard, "driver_id", "location.*")
     merged = 1
     while True:
         each_shard = F.explode(F.sequence(F.lit(0), F.floor((F.col("shards") - 1) / merged))).alias("shard")
         taken = (
-            batch.select("market", each_shard, "turn", "location.*")
-            .groupBy("market", "shard")
-            .cogroup(pool.groupBy("market", "shard"))
+            batch.select(F.col("market").alias("queue"), each_shard, "turn", "location.*")
+            .groupBy("queue", "shard")
+            .cogroup(pool.groupBy("pool", "shard"))
             .applyInArrow(driver_pool.serve_in_turn, pool.schema.toNullable().add("turn", "long"))
         )
         if merged >= most_shards:

@@ -25,19 +25,16 @@ def judge_dishes(restaurants: DataFrame, requests: DataFrame) -> DataFrame:
 
     An absent availability means true, while an explicit null stays null.
     """
-
-    def sent(key: str) -> Column:
-        return documents.member("document", key)
-
+    sent = F.col("document")
     required = {
-        "id": F.lower(documents.as_string(sent("id"))),
-        "name": _text(sent("name"), MENU_ITEMS.field("name").max_length),
-        "category": _text(sent("category"), MENU_ITEMS.field("category").max_length),
-        "price": _amount(sent("price")),
-        "cost": _amount(sent("cost")),
-        "preparation_time": documents.as_integer(sent("preparation_time")),
+        "id": F.lower(documents.as_string(sent["id"])),
+        "name": _text(sent["name"], MENU_ITEMS.field("name").max_length),
+        "category": _text(sent["category"], MENU_ITEMS.field("category").max_length),
+        "price": _amount(sent["price"]),
+        "cost": _amount(sent["cost"]),
+        "preparation_time": documents.as_integer(sent["preparation_time"]),
     }
-    stated = sent("availability")
+    stated = sent["availability"]
     default = MENU_ITEMS.field("availability").default
     dish = F.struct(
         *(value.alias(name) for name, value in required.items()),
@@ -46,14 +43,14 @@ def judge_dishes(restaurants: DataFrame, requests: DataFrame) -> DataFrame:
     )
     outcome = F.coalesce(
         F.when(~F.col("is_known"), "unknown_site"),
-        F.when(~documents.is_object("document"), "bad_payload"),
+        F.when(sent.isNull(), "bad_payload"),
         *(F.when(F.col("dish")[name].isNull(), f"bad_{name}") for name in required),
         F.when(F.col("dish.availability").isNull() & ~documents.is_json_null(stated), "bad_availability"),
         F.lit("accepted"),
     )
     return (
         flag_known(requests, "restaurant_id", restaurants, "is_known")
-        .withColumn("document", documents.parse("payload"))
+        .withColumn("document", documents.members("payload", *required, "availability"))
         .withColumn("dish", dish)
         .select(*requests.columns, outcome.alias("outcome"), "dish")
     )

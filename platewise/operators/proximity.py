@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.geo import AXES, chord, distance_m, grid_cell, is_located, unit_vector
+from platewise.operators.components import label_components
 from platewise.operators.joins import join_on_groups, union_all
 from platewise.session import materialize
 
@@ -27,39 +28,47 @@ TOP_EDGE = 0.25
 TOLERANCE = 1e-12
 
 
-def nearest(places: DataFrame, place_key: str, targets: DataFrame, target_key: str) -> DataFrame:
-    """For each place, the nearest target however far, and ``distance_m``. Ties go to the lowest key.
+def nearest(places: DataFrame, place_key: str, targets: DataFrame, target_key: str, count: int = 1) -> DataFrame:
+    """For each place, the ``count`` nearest targets however far, with ``rank`` from 1 and ``distance_m``.
 
-    Both inputs have a ``location``. A place without one, or without any located target, gets nulls.
+    Both inputs have a ``location``, and ties go to the lowest key. A place without a location, or
+    without any located target, gets one row of nulls.
     """
-    spots = materialize(_spots(targets, target_key))
+    on_one_spot = Window.partitionBy("location").orderBy(target_key)
+    located = targets.where(is_located("location")).select("location", target_key)
+    first_in_line = located.withColumn("rank", F.row_number().over(on_one_spot)).where(F.col("rank") <= count)
+    spots = materialize(first_in_line.drop("rank").withColumns(unit_vector("location")))
     edges = [TOP_EDGE, TOP_EDGE / 8, TOP_EDGE / 64]
-    while edges[-1] > TOLERANCE and _is_crowded(spots, edges[-1]):
+    while edges[-1] > TOLERANCE and _is_crowded(spots, edges[-1], SPOTS_PER_LEAF * count):
         edges.append(edges[-1] / 8)
 
     searching = places.where(is_located("location")).select(place_key, F.col("location").alias("origin"))
     searching = searching.withColumns(unit_vector("origin"))
     octants = (F.xxhash64(*(F.lit(side).cast("long") for side in sides)) for sides in product((-1, 0), repeat=3))
     frontier = searching.withColumns({"parent": F.explode(F.array(*octants)), "reach": F.lit(math.inf)})
-    here = F.struct(*AXES)
+    here, sample = F.struct(*AXES), F.col("box.sample")
+    samples = Window.partitionBy(place_key).orderBy("to_sample")
+    samples = samples.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    within_reach = F.col("gap") <= F.col("reach") + TOLERANCE
     for parent_edge, edge in zip([OCTANT_EDGE, *edges], edges):
-        within_reach = F.col("gap") <= F.col("reach") + TOLERANCE
-        surely = _gap(here, here, F.col("box.sample"), F.col("box.sample"))
         frontier = (
             frontier.join(_boxes(spots, parent_edge, edge), "parent")
             .withColumn("gap", _gap(here, here, F.col("box.low"), F.col("box.high")))
             .where(within_reach)
-            .select(*searching.columns, "box.cell", "gap", F.least("reach", surely).alias("reach"))
-            .withColumn("reach", F.min("reach").over(Window.partitionBy(place_key)))
+            .select(*searching.columns, "box.cell", "gap", "reach", _gap(here, here, sample, sample).alias("to_sample"))
+            .withColumn("reach", F.least("reach", F.nth_value("to_sample", count).over(samples)))
             .where(within_reach)
             .select(*searching.columns, F.col("cell").alias("parent"), "reach")
         )
 
     leaves = spots.select(_cell_id(edges[-1]).alias("parent"), "location", target_key)
-    candidate = F.struct(distance_m("origin", "location").alias("distance_m"), target_key)
-    best = frontier.join(leaves, "parent").groupBy(place_key).agg(F.min(candidate).alias("best"))
-    found = places.select(place_key).join(best, place_key, "left")
-    return found.select(place_key, f"best.{target_key}", "best.distance_m")
+    best = (
+        frontier.join(leaves, "parent")
+        .select(place_key, target_key, distance_m("origin", "location").alias("distance_m"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy(place_key).orderBy("distance_m", target_key)))
+        .where(F.col("rank") <= count)
+    )
+    return places.select(place_key).join(best, place_key, "left").select(place_key, "rank", target_key, "distance_m")
 
 
 def neighbourhoods(places: DataFrame, key: str, metres: float) -> tuple[DataFrame, DataFrame]:
@@ -79,7 +88,7 @@ def neighbourhoods(places: DataFrame, key: str, metres: float) -> tuple[DataFram
     spots = materialize(_spots(in_blocks, "block"))
 
     links = []
-    pairs = _adjacent_boxes(spots, edge)
+    pairs = _pairs_within(_boxes(spots, OCTANT_EDGE, edge), "box", steps=2)
     ends = [F.col(f"{end}.sample.block").alias(end) for end in "ab"]
     while True:
         gap = _gap(F.col("a.low"), F.col("a.high"), F.col("b.low"), F.col("b.high"))
@@ -100,6 +109,17 @@ def neighbourhoods(places: DataFrame, key: str, metres: float) -> tuple[DataFram
         edge /= 4
 
 
+def label_regions(places: DataFrame, metres: float) -> DataFrame:
+    """Add a ``region`` to each located place, such that different regions lie more than ``metres`` apart.
+
+    Regions are chains of touching grid cells. That is coarser than ``neighbourhoods``, and far cheaper.
+    """
+    gridded = places.withColumns(unit_vector("location")).withColumn("grid", grid_cell(chord(metres) + TOLERANCE))
+    cells = materialize(gridded.select("grid", F.xxhash64("grid").alias("cell")).distinct())
+    regions = label_components(cells, "cell", _pairs_within(cells, "cell", steps=1))
+    return gridded.join(materialize(regions), "grid").select(*places.columns, F.col("component").alias("region"))
+
+
 def _spots(rows: DataFrame, key: str) -> DataFrame:
     """Each distinct location with the lowest key on it, so a crowd on one spot costs one row."""
     located = rows.where(is_located("location"))
@@ -111,8 +131,8 @@ def _cell_id(edge: float) -> Column:
     return F.xxhash64(grid_cell(edge))
 
 
-def _is_crowded(spots: DataFrame, edge: float) -> bool:
-    return not spots.groupBy(_cell_id(edge)).count().where(F.col("count") > SPOTS_PER_LEAF).isEmpty()
+def _is_crowded(spots: DataFrame, edge: float, most_per_cell: int) -> bool:
+    return not spots.groupBy(_cell_id(edge)).count().where(F.col("count") > most_per_cell).isEmpty()
 
 
 def _boxes(spots: DataFrame, parent_edge: float, edge: float) -> DataFrame:
@@ -134,15 +154,14 @@ def _gap(low_a: Column, high_a: Column, low_b: Column, high_b: Column) -> Column
     return F.sqrt(sum(along * along for along in apart))
 
 
-def _adjacent_boxes(spots: DataFrame, edge: float) -> DataFrame:
-    """Each pair of occupied cells that are at most two cells apart on every axis, once."""
-    boxes = _boxes(spots, OCTANT_EDGE, edge)
-    forward = [list(step) for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
+def _pairs_within(cells: DataFrame, name: str, steps: int) -> DataFrame:
+    """Column ``name`` as ``a`` and ``b`` for each two cells at most ``steps`` apart on every axis, once."""
+    forward = [list(step) for step in product(range(-steps, steps + 1), repeat=3) if step > (0, 0, 0)]
     shifted = F.struct(*((F.col("grid")[axis] + F.col("step")[n]).alias(axis) for n, axis in enumerate(AXES)))
     return (
-        boxes.withColumn("step", F.explode(F.from_json(F.lit(str(forward)), "array<array<int>>")))
-        .select(F.col("box").alias("a"), shifted.alias("grid"))
-        .join(boxes.select(F.col("box").alias("b"), "grid"), "grid")
+        cells.withColumn("step", F.explode(F.from_json(F.lit(str(forward)), "array<array<int>>")))
+        .select(F.col(name).alias("a"), shifted.alias("grid"))
+        .join(cells.select(F.col(name).alias("b"), "grid"), "grid")
     )
 
 

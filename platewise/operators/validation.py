@@ -41,7 +41,7 @@ def _rules(field: Field) -> Iterator[tuple[str, Column]]:
     if field.max_length is not None:
         yield "length", F.length(value) > field.max_length
     if field.is_json:
-        yield "json", value.isNotNull() & documents.parse(value).isNull()
+        yield "json", value.isNotNull() & ~documents.is_valid(value)
     outside = [~value.isin(*field.allowed)] if field.allowed else []
     if field.at_least is not None:
         outside.append(value < field.at_least)

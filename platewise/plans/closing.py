@@ -41,11 +41,12 @@ def close_days(warehouse: Warehouse, site_days: DataFrame, as_of: datetime) -> D
     site_days = materialize(site_days.select(*SITE_DAY).dropna().distinct())
     due = warehouse.missing_from(DAILY_SUMMARIES, site_days, SITE_DAY)
     day = F.col("business_date")
+    periods = due.select("restaurant_id", day.alias("start_date"), day.alias("end_date"))
     warehouse.publish(
-        _new_reports(warehouse, chain, due.select("restaurant_id", day.alias("start_date"), day.alias("end_date"))),
-        Append(DAILY_SUMMARIES, revenue_for_days(chain, due)),
+        lambda: [_new_reports(warehouse, chain, periods)],
+        lambda: [Append(DAILY_SUMMARIES, revenue_for_days(chain, due))],
+        lambda: _archiving(warehouse, chain, due),
         *purchase_changes(chain, due.withColumn("ordered_on", utc_date(instant(as_of)))),
-        *_archiving(warehouse, chain, due),
     )
     return _closing_record(warehouse, site_days)
 

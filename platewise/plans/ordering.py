@@ -35,7 +35,9 @@ def place_orders(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     chain = warehouse.chain()
     fresh = unserved(warehouse, ORDER_OUTCOMES, baskets.order_requests(requests))
     verdicts = materialize(baskets.judge_baskets(chain, fresh))
-    warehouse.publish(*order_changes(warehouse, chain, fresh, verdicts), *_deduction(warehouse, chain, verdicts))
+    warehouse.publish(
+        lambda: order_changes(warehouse, chain, fresh, verdicts), lambda: _deduction(warehouse, chain, verdicts)
+    )
     return (
         warehouse.read(ORDER_OUTCOMES)
         .join(warehouse.read(DEDUCTED_REQUESTS), "request_id", "left")
@@ -87,7 +89,7 @@ def apply_status_changes(warehouse: Warehouse, requests: DataFrame) -> DataFrame
     verdicts = lifecycle.status_verdicts(fresh, replayed)
     warehouse.publish(
         _new_statuses(orders, lifecycle.changed_orders(replayed)),
-        *_restocking(warehouse, chain, lifecycle.new_cancellations(replayed)),
+        lambda: _restocking(warehouse, chain, lifecycle.new_cancellations(replayed)),
         Append(STATUS_OUTCOMES, verdicts.drop("requested_at")),
         set_aside("status", fresh, verdicts),
     )

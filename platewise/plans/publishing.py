@@ -17,6 +17,7 @@ from platewise.operators.accounts import with_daily_growth
 from platewise.operators.joins import union_all
 from platewise.operators.kitchen import orders_with_work
 from platewise.session import materialize
+from platewise.sources.chain import Chain
 from platewise.sources.warehouse import Append, Mark, Replace, Upsert, Warehouse
 from platewise.views import operations, sales
 
@@ -51,11 +52,8 @@ def refresh_views(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     the control total of each published view.
     """
     chain = warehouse.chain()
-    worked = materialize(orders_with_work(chain.orders, chain.order_items))
     warehouse.publish(
-        Replace("kitchen_performance", operations.kitchen_performance(chain, worked)),
-        Replace("staff_performance", operations.staff_performance(chain, worked)),
-        Replace("peak_hours_analysis", sales.peak_hours_analysis(chain, worked)),
+        lambda: _views_of_kitchen_work(chain),
         Replace("menu_performance", sales.menu_performance(chain)),
         Replace("daily_revenue", sales.daily_revenue(chain)),
         Replace("customer_insights", sales.customer_insights(chain, as_of)),
@@ -127,6 +125,16 @@ def add_revenue_load(warehouse: Warehouse, load_name: str, orders: DataFrame) ->
     return warehouse.read(RUNNING_DAILY_REVENUE)
 
 
+def _views_of_kitchen_work(chain: Chain) -> list[Replace]:
+    """These three share the join of the two largest tables."""
+    worked = materialize(orders_with_work(chain.orders, chain.order_items))
+    return [
+        Replace("kitchen_performance", operations.kitchen_performance(chain, worked)),
+        Replace("staff_performance", operations.staff_performance(chain, worked)),
+        Replace("peak_hours_analysis", sales.peak_hours_analysis(chain, worked)),
+    ]
+
+
 def _changed_days(contributions: DataFrame) -> DataFrame:
     """The new totals and growth of each day that ``is_changed``, and of the trading day after it."""
     days = contributions.groupBy(*_SITE_DAY).agg(

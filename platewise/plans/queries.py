@@ -90,7 +90,12 @@ def restock_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest available driver to every site, without booking anyone."""
-    return dispatch.nearest_drivers(Chain.open(spark, data_dir))
+    return dispatch.nearest_drivers(Chain.open(spark, data_dir)).drop("driver_rank")
+
+
+def standby_drivers(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
+    """The few closest available drivers to every site, to call in turn if one declines."""
+    return dispatch.nearest_drivers(Chain.open(spark, data_dir), count)
 
 
 def dispatch_orders(spark: SparkSession, data_dir: str) -> DataFrame:

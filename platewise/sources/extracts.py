@@ -33,6 +33,8 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Left to its default, the parser takes NUL for a second escape character and drops it.
+_CSV_INPUT = {**_CSV_DIALECT, **_TIME_INPUT, "multiLine": "true", "charToEscapeQuoteEscaping": '"'}
 
 
 def read_extract(spark: SparkSession, path: str, table: Table, file_format: str, as_of: datetime) -> DataFrame:
@@ -79,7 +81,7 @@ def _read_csv(spark: SparkSession, path: str, table: Table) -> tuple[DataFrame,
     """Columns are matched by the header, which all files must share. Unknown ones are ignored."""
     # Spark reads an empty field as the null marker, and any field equal to the marker as null. With
     # a marker that no file contains, only unquoted empty fields become null.
-    options = {**_CSV_DIALECT, **_TIME_INPUT, "multiLine": "true", "nullValue": uuid.uuid4().hex}
+    options = {**_CSV_INPUT, "nullValue": uuid.uuid4().hex}
     header = spark.read.options(**options).csv(path).columns
     nested = [field for field in table.fields if field.name in header and _is_nested(field.dtype)]
     flat_types = {field.name: field.dtype for field in table.fields if field not in nested}

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,6 +75,7 @@ class Mark:
 
 
 Change = Replace | Append | Upsert | Mark
+Step = Callable[[], Sequence[Change]]
 
 
 @dataclass(frozen=True)
@@ -155,14 +156,17 @@ class Warehouse:
     def read_staged(self, staged: Staged) -> DataFrame:
         return self._scan(staged.folders, staged.schema)
 
-    def publish(self, *changes: Change) -> None:
-        """Write the changes, at most one per table, and then make all of them visible together."""
-        writes = [change for change in changes if not isinstance(change, Mark)]
-        tables = [change.table for change in writes]
-        if len(set(tables)) < len(tables):
+    def publish(self, *changes: Change | Step) -> None:
+        """Write the changes, at most one per table, and then make all of them visible together.
+
+        A function that returns changes may stand in for them, and then runs alongside the others.
+        """
+        written = self._write_all(changes)
+        tables = [each for each in written if not isinstance(each, Mark)]
+        if len(dict(tables)) < len(tables):
             raise ValueError("a release takes at most one change per table")
-        layouts = self._layouts | dict(zip(tables, run_together(self.spark, self._write, writes)))
-        marks = self.marks | {change.name: change.value for change in changes if isinstance(change, Mark)}
+        layouts = self._layouts | dict(tables)
+        marks = self.marks | {each.name: each.value for each in written if isinstance(each, Mark)}
         record = {"tables": {name: asdict(layout) for name, layout in layouts.items()}, "marks": marks}
         self._releases.create_text(_file_name(self.release + 1), json.dumps(record))
         self.release, self._layouts, self.marks = self.release + 1, layouts, marks
@@ -200,6 +204,14 @@ class Warehouse:
         patch = _last_wins([self._scan([folder], schema) for folder in layout.patches], layout.key)
         return join_on_groups(rows, patch.select(*layout.key), layout.key, "left_anti").unionByName(patch)
 
+    def _write_all(self, changes: Sequence[Change | Step]) -> list[tuple[str, _Layout] | Mark]:
+        def write(change: Change | Step) -> list:
+            if callable(change):
+                return self._write_all(change())
+            return [change if isinstance(change, Mark) else (change.table, self._write(change))]
+
+        return [each for written in run_together(self.spark, write, changes) for each in written]
+
     def _write(self, change: Replace | Append | Upsert) -> _Layout:
         """Write a change, and return the table's layout after it."""
         if isinstance(change, Replace) or not self.has(change.table):

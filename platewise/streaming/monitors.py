@@ -84,7 +84,7 @@ def track_punctuality(warehouse: Warehouse, orders: DataFrame, deliveries: DataF
         new_orders = batch.where(~is_trip).select(*headers.columns)
         new_trips = batch.where(is_trip).select(*trips.columns)
         waiting = new_trips.unionByName(warehouse.read_or_empty(WAITING_DELIVERIES, new_trips))
-        earlier_orders = stored_for(warehouse, SEEN_ORDERS, new_orders, waiting.select("order_id"))
+        earlier_orders = stored_for(warehouse, SEEN_ORDERS, new_orders, new_trips.select("order_id"))
         matched = materialize(
             waiting.groupBy("order_id")
             .agg(*(F.sum(name).alias(name) for name in trips.columns if name != "order_id"))

@@ -4,6 +4,7 @@ import json
 import math
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -49,12 +50,17 @@ def one_at_a_time(sites: list[tuple], drivers: list[tuple]) -> list[tuple[int, i
     return taken
 
 
-def test_nearest_is_exact_in_crowds_across_the_date_line_and_from_afar(spark):
+@pytest.mark.parametrize("count", [1, 4])
+def test_nearest_is_exact_in_crowds_across_the_date_line_and_from_afar(spark, count):
     dice = random.Random(1)
-    drivers, sites = scattered(dice, 1500), [*scattered(dice, 200), (-100.0, -70.0), (180.0, 0.0)]
-    found = proximity.nearest(located(spark, "site", [*sites, None]), "site", located(spark, "id", drivers), "id")
-    closest = [min(range(len(drivers)), key=lambda driver: metres(site, drivers[driver])) for site in sites]
-    assert rows_of(found, "site", "id") == list(enumerate([*closest, None]))
+    drivers, sites = [*scattered(dice, 3000), (-90.0, -60.0)], [*scattered(dice, 200), (-100.0, -70.0), (180.0, 0.0)]
+    places, targets = located(spark, "site", [*sites, None]), located(spark, "driver", drivers)
+    expected = []
+    for number, site in enumerate(sites):
+        closest = sorted(range(len(drivers)), key=lambda driver: metres(site, drivers[driver]))[:count]
+        expected += [(number, rank, driver) for rank, driver in enumerate(closest, 1)]
+    found = proximity.nearest(places, "site", targets, "driver", count)
+    assert rows_of(found, "site", "rank", "driver") == [*expected, (len(sites), None, None)]
 
 
 @pytest.mark.parametrize("spots_per_leaf", [2, 64])
@@ -71,18 +77,21 @@ def test_neighbourhoods_connect_exactly_the_places_within_reach(spark, monkeypat
     assert groups_of(label_components(blocks, "block", links), "component", "id") == {*map(frozenset, groups.values())}
 
 
-@examples(max_examples=40, deadline=None, database=None)
-@given(st.integers(), st.integers(0, 80), st.integers(0, 900))
-def test_one_task_serves_its_batch_in_turn(seed, request_count, driver_count):
+@examples(max_examples=100, deadline=None, database=None)
+@given(st.integers(), st.integers(0, 200), st.integers(0, 400), st.sampled_from([1, 4, 256]))
+def test_one_task_serves_its_batch_in_turn(seed, request_count, driver_count, spots_per_leaf):
     dice = random.Random(seed)
-    sites, drivers = scattered(dice, request_count), scattered(dice, driver_count)
+    sites, drivers = (scattered(dice, count, spreads=(0, 1e-5, 0.03, 15)) for count in (request_count, driver_count))
+    # Exactly as far from the first town as each other, on different spots.
+    drivers += [(0.01, 0.0), (-0.01, 0.0), (0.0, 0.01)] * (driver_count // 100)
 
     def table(key: str, points: list[tuple]) -> pa.Table:
         rows = [{key: number, "lon": lon, "lat": lat} for number, (lon, lat) in enumerate(points)]
         dice.shuffle(rows)
         return pa.Table.from_pylist(rows, pa.schema({key: pa.int64(), "lon": pa.float64(), "lat": pa.float64()}))
 
-    taken = driver_pool.serve_in_turn(table("turn", sites), table("driver_id", drivers))
+    with patch.object(driver_pool, "SPOTS_PER_LEAF", spots_per_leaf):
+        taken = driver_pool.serve_in_turn(table("turn", sites), table("driver_id", drivers))
     assert rows_of(taken, "turn", "driver_id") == one_at_a_time(sites, drivers)
 
 

@@ -1,6 +1,7 @@
 """Extracts and spreadsheets. The broken records in them are deliberately corrupted for the tests."""
 
 import json
+import random
 import re
 
 import pytest
@@ -10,7 +11,7 @@ from platewise.plans import loading
 from platewise.session import run_together
 from platewise.sources.chain import table_path
 from platewise.sources.extracts import UNREADABLE, read_extract, write_extract
-from platewise.sources.schema import BUSINESS_TABLES, MENU_ITEMS, RESTAURANTS
+from platewise.sources.schema import BUSINESS_TABLES, EXPENSES, MENU_ITEMS, RESTAURANTS
 from tests.building import NOW, later, write_chain
 from tests.comparing import assert_same_rows, rows_of
 
@@ -102,3 +103,12 @@ def test_rows_without_ids_are_recognized_when_more_sheets_arrive(spark, chain_of
 def test_an_unknown_format_is_refused(spark):
     with pytest.raises(ValueError, match="format must be one of"):
         read_extract(spark, "anywhere", RESTAURANTS, "xlsx", NOW)
+
+
+def test_any_text_survives_a_spreadsheet(spark, chain_of, tmp_path):
+    dice = random.Random(1)
+    pieces = ['"', "\\", ",", "\r", "\n", "\r\n", " ", "\t", "\0", "\ufeff", "\u2028", "\x1a", "#", "NULL", "\\N", "🍜"]
+    texts = [*pieces, *("".join(dice.choices(pieces, k=dice.randint(0, 5))) for _ in range(3000))]
+    expenses = chain_of(expenses=[{"description": text, "receipt_url": text} for text in texts]).expenses
+    write_extract(expenses.repartition(40), str(tmp_path / "sheets"), "csv")
+    assert_same_rows(read_extract(spark, str(tmp_path / "sheets"), EXPENSES, "csv", NOW).drop(UNREADABLE), expenses)

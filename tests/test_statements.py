@@ -4,6 +4,7 @@ The awkward chain runs as it would on a large cluster: nothing is small enough t
 unasked, and ordered work is split into pieces of a few rows.
 """
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -16,6 +17,17 @@ from tests.comparing import STATEMENTS, assert_same_rows, run_sql
 # These have no exact statement. They are held to their error bounds and accuracy in other modules.
 WITHOUT_STATEMENT = sorted(set(QUERIES) - set(STATEMENTS))
 
+# The statement for all the columns of a model but the last, which is its prediction.
+FACTS_BESIDE_PREDICTION = {
+    "forecast_site_sales": "held_out_site_sales",
+    "forecast_hourly_demand": "held_out_hourly_demand",
+    "forecast_ingredient_demand": "held_out_ingredient_use",
+    "predict_customer_return": "held_out_returns",
+    "predict_delivery_time": "held_out_trips",
+    "review_sentiment": "held_out_reviews",
+    "customer_clusters": "customer_rfm",
+}
+
 
 @pytest.fixture(scope="module")
 def folders(sample_dir, awkward_dir, tmp_path_factory) -> dict[str, str]:
@@ -32,16 +44,17 @@ def results(request, spark, folders):
     def compute(name: str, data: str):
         return QUERIES[name](as_on_a_cluster if data == "awkward" else spark, folders[data]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    selected = (item.callspec.params for item in request.session.items if "results" in item.fixturenames)
+    cases = dict.fromkeys((params["name"], params["data"]) for params in selected)
     with ThreadPoolExecutor(5) as pool:
-        yield {(case["name"], case["data"]): pool.submit(compute, **case) for case in cases}
+        yield {case: pool.submit(compute, *case) for case in cases}
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", sorted(set(QUERIES) & set(STATEMENTS)))
 def test_query_returns_what_its_statement_says(results, folders, name, data):
-    result = results.pop((name, data)).result()
+    result = results[name, data].result()
     assert_same_rows(result, run_sql(folders[data], STATEMENTS[name]))
     assert result.num_rows or data != "sample"
 
@@ -49,4 +62,14 @@ def test_query_returns_what_its_statement_says(results, folders, name, data):
 @pytest.mark.parametrize("data", ["awkward", "empty"])
 @pytest.mark.parametrize("name", WITHOUT_STATEMENT)
 def test_query_without_statement_copes_with_odd_data(results, name, data):
-    assert (results.pop((name, data)).result().num_rows == 0) == (data == "empty")
+    assert (results[name, data].result().num_rows == 0) == (data == "empty")
+
+
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+@pytest.mark.parametrize("name", FACTS_BESIDE_PREDICTION)
+def test_model_predicts_for_exactly_the_rows_it_should(results, folders, name, data):
+    result = results[name, data].result()
+    *facts, prediction = result.column_names
+    expected = run_sql(folders[data], STATEMENTS[FACTS_BESIDE_PREDICTION[name]])
+    assert_same_rows(result.select(facts), expected.select(facts))
+    assert all(0 <= value < math.inf for value in result[prediction].to_pylist())
