@@ -24,6 +24,8 @@ REQUEST_JOBS = {
     "place-orders": ordering.place_orders,
     "apply-status-changes": ordering.apply_status_changes,
     "dispatch-orders": ordering.dispatch_orders,
+    "consume-stock": ordering.consume_stock,
+    "restock-cancellations": ordering.restock_cancellations,
     "reorder-inventory": purchasing.reorder_inventory,
     "update-customers": master_data.update_customers,
     "upsert-menu-items": master_data.upsert_menu_items,

@@ -37,9 +37,7 @@ def review_themes(chain: Chain, max_themes: int = 12) -> DataFrame:
     ``complaint_lift`` compares the rate of complaints among the theme's reviews with the site's own,
     and ``complaint_rank`` orders a site's themes by their complaints beyond what that rate predicts.
     """
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    clauses = F.transform(F.split("comments", CLAUSE_BREAK), lambda clause: F.array_except(words(clause), stop_words))
-    clauses = F.array_distinct(clauses).alias("clauses")
+    clauses = F.transform(F.split("comments", CLAUSE_BREAK), words).alias("clauses")
     reviews = materialize(written_reviews(chain).select("order_id", "rating", clauses))
     themes = discover_themes(reviews, max_themes)
 
@@ -84,6 +82,7 @@ def discover_themes(reviews: DataFrame, max_themes: int) -> list[list[str]]:
         .groupBy("word")
         .count()
         .where(F.col("count") >= max(2, MIN_REVIEW_SHARE * reviews.count()))
+        .where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
     )
     vocabulary = [row.word for row in frequent.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
     if not vocabulary:

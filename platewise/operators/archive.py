@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.business import has_status
@@ -12,13 +15,12 @@ from platewise.operators.joins import join_on_groups
 FINISHED = ("delivered", "cancelled")
 
 
-def flag_archivable(orders: DataFrame, closed_days: DataFrame) -> DataFrame:
-    """Add ``to_archive``: whether the order is finished and its site and day are among those closed.
+def flag_archivable(orders: DataFrame, closed: DataFrame, *conditions: Column) -> DataFrame:
+    """Add ``to_archive``: whether the order is finished, among those ``closed``, and meets the conditions.
 
-    ``closed_days`` holds distinct pairs of ``restaurant_id`` and ``business_date``.
+    ``closed`` holds distinct values of ``restaurant_id``, alone or with ``business_date``.
     """
-    site_day = ["restaurant_id", "business_date"]
     dated = orders.withColumn("business_date", utc_date("order_time"))
-    closed = closed_days.select(*site_day, F.lit(True).alias("is_closed"))
-    to_archive = F.coalesce(F.col("is_closed") & has_status(*FINISHED), F.lit(False))
-    return join_on_groups(dated, closed, site_day, "left").select(*orders.columns, to_archive.alias("to_archive"))
+    flagged = join_on_groups(dated, closed.withColumn("is_closed", F.lit(True)), closed.columns, "left")
+    to_archive = reduce(operator.and_, conditions, F.col("is_closed") & has_status(*FINISHED))
+    return flagged.select(*orders.columns, F.coalesce(to_archive, F.lit(False)).alias("to_archive"))

@@ -15,6 +15,7 @@ from platewise.functions.numbers import PRICE, WIDE_TOTAL, or_zero, total
 from platewise.operators.joins import flag_known
 from platewise.operators.running import Sliced
 from platewise.operators.versions import REQUEST_ORDER, requests_of
+from platewise.session import materialize
 from platewise.sources.chain import Chain
 from platewise.sources.schema import FOOD_ORDERS, ORDER_ITEMS
 
@@ -88,24 +89,24 @@ def accepted_lines(verdicts: DataFrame) -> DataFrame:
 
 
 def number_orders(verdicts: DataFrame, last_order_id: int, last_line_id: int) -> DataFrame:
-    """The accepted baskets with their new ``order_id`` and the ``line_id_base`` that their lines follow.
+    """Give the accepted baskets their new ``order_id``, and the ``line_id_base`` that their lines follow.
 
     Ids count up without gaps in the order of the requests, so a rerun hands out the same ones.
     """
-    accepted = verdicts.where(is_accepted())
-    queue = Sliced(accepted.select(*REQUEST_ORDER, F.size("lines").alias("size")), [], REQUEST_ORDER)
-    ids = queue.sums({"orders_before": F.lit(1), "lines_before": F.col("size")}).select(
+    queue = verdicts.where(is_accepted()).select(*REQUEST_ORDER, F.size("lines").alias("size"))
+    counted = Sliced(queue, [], REQUEST_ORDER).sums({"orders_before": F.lit(1), "lines_before": F.col("size")})
+    ids = counted.select(
         "request_id",
         (F.col("orders_before") + (last_order_id + 1)).alias("order_id"),
         (F.col("lines_before") + last_line_id).alias("line_id_base"),
     )
-    return accepted.join(ids, "request_id")
+    return verdicts.join(materialize(ids), "request_id", "left")
 
 
 def new_orders(numbered: DataFrame) -> DataFrame:
     """Rows for ``food_orders``."""
     return FOOD_ORDERS.rows_from(
-        numbered,
+        numbered.where(is_accepted()),
         id="order_id",
         customer_id="customer_id",
         restaurant_id="restaurant_id",

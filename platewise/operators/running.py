@@ -45,11 +45,12 @@ class Sliced:
         # A binary search, spelled out so that it is compiled with the join and never copies the cuts.
         # Each step goes through a generator, or Spark would inline the steps into one huge expression.
         found = F.col(SLICE)
-        rows = join_on_groups(rows, F.broadcast(cuts), self._keys, "left").withColumn(SLICE, F.lit(0))
+        rows = join_on_groups(rows, F.broadcast(cuts), self._keys, "left")
+        rows = rows.withColumns({SLICE: F.lit(0), "_place": F.struct(*order)})
         for power in reversed(range(max(self._most_cuts.bit_length(), 1))):
-            is_past = F.get("_cuts", found + (2**power - 1)) <= F.struct(*order)
+            is_past = F.get("_cuts", found + (2**power - 1)) <= F.col("_place")
             rows = rows.withColumn(SLICE, F.explode(F.array(F.when(is_past, found + 2**power).otherwise(found))))
-        self.rows = rows.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts")
+        self.rows = rows.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts", "_place")
 
     def sums(self, before: Mapping[str, Column], overall: Mapping[str, Column] | None = None) -> DataFrame:
         """Add sums of whole numbers: over the group's earlier rows, and over all its rows."""
@@ -63,6 +64,7 @@ class Sliced:
             {name: F.zeroifnull(F.sum(value)) for name, value in {**before, **overall}.items()},
             carried,
             {name: F.zeroifnull(local[name]) + F.zeroifnull(self._inherited(name)) for name in local},
+            fixed_width=True,
         )
 
     def latest_before(self, values: Mapping[str, Column]) -> DataFrame:
@@ -76,6 +78,7 @@ class Sliced:
                 name: F.coalesce(F.last(value, ignorenulls=True).over(in_slice), self._inherited(name))
                 for name, value in values.items()
             },
+            fixed_width=False,
         )
 
     def _choose_cuts(self, rows: DataFrame) -> DataFrame:
@@ -105,7 +108,7 @@ class Sliced:
     def _inherited(self, name: str) -> Column:
         return F.col(f"_inherited_{name}") if self._most_cuts else F.lit(None)
 
-    def _combine(self, summaries: Mapping, carried: Mapping, results: Mapping) -> DataFrame:
+    def _combine(self, summaries: Mapping, carried: Mapping, results: Mapping, fixed_width: bool) -> DataFrame:
         """Summarize the slices of the groups that were cut, and hand each slice what it inherits."""
         rows, slice_key = self.rows, [*self._keys, SLICE]
         if self._most_cuts:
@@ -115,7 +118,7 @@ class Sliced:
                 .agg(*(summary.alias(name) for name, summary in summaries.items()))
                 .select(*slice_key, *(value.alias(f"_inherited_{name}") for name, value in carried.items()))
             )
-            rows = join_on_groups(rows, F.broadcast(inherited), slice_key, "left")
+            rows = join_on_groups(rows, F.broadcast(inherited) if fixed_width else inherited, slice_key, "left")
         return rows.select(*self._columns, *(result.alias(name) for name, result in results.items()))
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.dates import each_day, in_utc, instant, utc_date
@@ -72,14 +73,16 @@ def backfill(warehouse: Warehouse, first: date, last: date, days_per_release: in
     progress = f"backfill {first} {last}"
     for offset in range(warehouse.marks.get(progress, 0) % days, days, step):
         done = min(offset + step, days)
-        due = sites.withColumn("business_date", each_day(first + timedelta(offset), first + timedelta(done - 1)))
+        since, until = first + timedelta(offset), first + timedelta(done - 1)
         chain = warehouse.chain()
+        summaries = revenue_for_days(chain, sites.withColumn("business_date", each_day(since, until)))
         warehouse.publish(
-            Upsert(DAILY_SUMMARIES, revenue_for_days(chain, due), SITE_DAY),
-            *_archiving(warehouse, chain, due),
+            Upsert(DAILY_SUMMARIES, summaries, SITE_DAY),
+            partial(_archiving, warehouse, chain, sites, F.col("business_date").between(since, until)),
             Mark(progress, done),
         )
-    return _summaries_with_archive(warehouse, sites.withColumn("business_date", each_day(first, last)))
+    in_range = warehouse.read(DAILY_SUMMARIES).where(F.col("business_date").between(first, last))
+    return _with_archived_orders(warehouse, in_range.join(sites, "restaurant_id", "left_semi"))
 
 
 def archive_orders(warehouse: Warehouse, site_days: DataFrame) -> DataFrame:
@@ -101,25 +104,21 @@ def _new_reports(warehouse: Warehouse, chain: Chain, periods: DataFrame) -> Appe
     return Append(PERFORMANCE_REPORTS, performance_reports(chain, due))
 
 
-def _archiving(warehouse: Warehouse, chain: Chain, site_days: DataFrame) -> list[Change]:
+def _archiving(warehouse: Warehouse, chain: Chain, closed: DataFrame, *conditions: Column) -> list[Change]:
     """One pass over the live orders sends each of them to exactly one of the two tables."""
-    leaving, staying = warehouse.stage_split("food_orders", flag_archivable(chain.food_orders, site_days), "to_archive")
+    flagged = flag_archivable(chain.food_orders, closed, *conditions)
+    leaving, staying = warehouse.stage_split("food_orders", flagged, "to_archive")
     return [Append(ORDER_ARCHIVE, leaving), Replace("food_orders", staying)]
 
 
-def _summaries_with_archive(warehouse: Warehouse, site_days: DataFrame) -> DataFrame:
+def _with_archived_orders(warehouse: Warehouse, summaries: DataFrame) -> DataFrame:
     archived = (
-        Scope(site_days, "business_date")
+        Scope(summaries, "business_date")
         .of_orders(warehouse.read(ORDER_ARCHIVE))
         .groupBy("restaurant_id", utc_date("order_time").alias("business_date"))
         .agg(F.count("*").alias("archived_orders"))
     )
-    return (
-        warehouse.read(DAILY_SUMMARIES)
-        .join(site_days, SITE_DAY, "left_semi")
-        .join(archived, SITE_DAY, "left")
-        .withColumn("archived_orders", or_zero("archived_orders"))
-    )
+    return summaries.join(archived, SITE_DAY, "left").withColumn("archived_orders", or_zero("archived_orders"))
 
 
 def _closing_record(warehouse: Warehouse, site_days: DataFrame) -> DataFrame:
@@ -130,7 +129,7 @@ def _closing_record(warehouse: Warehouse, site_days: DataFrame) -> DataFrame:
         "restaurant_id", F.col("start_date").alias("business_date"), F.col("total_revenue").alias("report_revenue")
     )
     return (
-        _summaries_with_archive(warehouse, site_days)
+        _with_archived_orders(warehouse, warehouse.read(DAILY_SUMMARIES).join(site_days, SITE_DAY, "left_semi"))
         .join(purchases, SITE_DAY, "left")
         .join(reported, SITE_DAY, "left")
         .withColumn("purchase_orders", or_zero("purchase_orders"))

@@ -47,7 +47,7 @@ def place_orders(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
 
 
 def consume_stock(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
-    """Only the stock side of ``place_orders``, for baskets that reach the order tables another way.
+    """Take only the ingredients of accepted baskets, such as those that the intake stream has stored.
 
     Returns every stock item with all that has been ``consumed`` from it.
     """
@@ -63,14 +63,13 @@ def order_changes(warehouse: Warehouse, chain: Chain, requests: DataFrame, verdi
     last_order = highest_id(warehouse, "order", chain.orders.select("id"), chain.order_items.select("order_id"))
     last_line = highest_id(warehouse, "line", chain.order_items.select("id"))
     numbered = baskets.number_orders(verdicts, last_order.value, last_line.value)
-    line_count = F.array_size("lines").cast("long").alias("line_count")
+    outcomes = numbered.withColumn("line_count", F.array_size("lines").cast("long")).select(
+        "request_id", "requested_at", "restaurant_id", "outcome", "order_id", "line_count", "total_amount"
+    )
     return [
         Append("food_orders", baskets.new_orders(numbered)),
         Append("order_items", baskets.new_lines(numbered)),
-        Append(
-            ORDER_OUTCOMES,
-            verdicts.select("request_id", "requested_at", "restaurant_id", "outcome", line_count, "total_amount"),
-        ),
+        Append(ORDER_OUTCOMES, outcomes),
         set_aside("order", requests, verdicts),
         last_order,
         last_line,
@@ -97,7 +96,7 @@ def apply_status_changes(warehouse: Warehouse, requests: DataFrame) -> DataFrame
 
 
 def restock_cancellations(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
-    """Only the stock and line side of ``apply_status_changes``.
+    """Undo only the lines and stock of newly cancelled orders, leaving their status to the status stream.
 
     Returns every stock item with all that has been ``returned`` to it, and by how many orders.
     """

@@ -88,7 +88,8 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming gives the columns new identities, so that the result can be joined back to its source.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def spool(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from functools import cache
 
@@ -32,19 +33,21 @@ class Chain:
 
     def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame], has_archive: bool = False):
         self.spark = apply_defaults(spark)
-        self.table = cache(read)
         self.has_archive = has_archive
+        self._read, self._reading = cache(read), threading.Lock()
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Chain:
         """The chain whose Parquet tables lie in ``folder``."""
         return cls(spark, lambda table: read_table(spark, folder, table))
 
+    def table(self, name: str) -> DataFrame:
+        with self._reading:
+            return self._read(name)
+
     def with_tables(self, **tables: DataFrame) -> Chain:
         """The same chain with some tables swapped for the given DataFrames."""
-        return Chain(
-            self.spark, lambda name: tables[name] if name in tables else self.table(name), self.has_archive
-        )
+        return Chain(self.spark, lambda name: tables[name] if name in tables else self.table(name), self.has_archive)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLES:

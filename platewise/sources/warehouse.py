@@ -216,10 +216,10 @@ class Warehouse:
         """Write a change, and return the table's layout after it."""
         if isinstance(change, Replace) or not self.has(change.table):
             return _Layout(change.rows.schema.jsonValue(), folders=self._folders_of(change.table, change.rows))
-        stored = self.read(change.table).schema
-        if _column_types(stored) != _column_types(change.rows.schema):
+        layout = self._layouts.get(change.table)
+        layout = layout or _Layout(self.base.table(change.table).schema.jsonValue(), extends_base=True)
+        if _column_types(StructType.fromJson(layout.schema)) != _column_types(change.rows.schema):
             raise ValueError(f"rows for {change.table!r} do not have the table's columns and types")
-        layout = self._layouts.get(change.table, _Layout(stored.jsonValue(), extends_base=True))
         if isinstance(change, Append):
             return replace(layout, appends=self._extended(layout.appends, change))
         return replace(layout, patches=self._extended(layout.patches, change), key=list(change.key))

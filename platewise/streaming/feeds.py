@@ -60,20 +60,23 @@ def catch_up(stream: DataStreamWriter) -> None:
 
 
 def stored_for(warehouse: Warehouse, table: str, like: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of a table that have the keys in ``wanted``. Before its first batch, none like ``like``."""
+    """The rows of a table that have the keys in ``wanted``. ``like`` stands in for a table not yet published."""
     rows = warehouse.read_or_empty(table, like)
     return rows_with(rows, wanted) if warehouse.has(table) else rows
 
 
 def history_of(warehouse: Warehouse, log: str, arrivals: DataFrame, *key: str) -> DataFrame:
     """The arrivals together with the logged rows of the same keys: all it takes to redo those keys."""
-    return stored_for(warehouse, log, arrivals, arrivals.select(*key)).unionByName(arrivals)
+    return stored_for(warehouse, log, arrivals, arrivals.select(*key)).select(*arrivals.columns).unionByName(arrivals)
 
 
-def add_to_totals(warehouse: Warehouse, table: str, key: Sequence[str], additions: DataFrame) -> Upsert:
-    """Add the other columns of ``additions`` to the table's running totals, writing only those keys."""
+def add_to_totals(
+    warehouse: Warehouse, table: str, key: Sequence[str], additions: DataFrame, ratios: dict[str, Column]
+) -> Upsert:
+    """Add the other columns of ``additions`` to the totals of their keys, and renew the ``ratios`` of those."""
     sums = (F.sum(name).alias(name) for name in additions.columns if name not in key)
-    return Upsert(table, history_of(warehouse, table, additions, *key).groupBy(*key).agg(*sums), key)
+    totals = history_of(warehouse, table, additions, *key).groupBy(*key).agg(*sums)
+    return Upsert(table, totals.withColumns(ratios), key)
 
 
 def _moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:

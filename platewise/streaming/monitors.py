@@ -21,9 +21,9 @@ HOURLY_SALES = "hourly_sales"
 DRIVER_POSITIONS = "driver_positions"
 SEEN_ORDERS = "seen_orders"
 WAITING_DELIVERIES = "waiting_deliveries"
-PUNCTUALITY_TOTALS = "punctuality_totals"
+DELIVERY_PUNCTUALITY = "delivery_punctuality"
 REVIEW_RATINGS = "review_ratings"
-FEEDBACK_TOTALS = "feedback_totals"
+SITE_FEEDBACK = "site_feedback"
 
 _TRIP_COUNTS = ["delivered_count", "failed_count", "on_time_count"]
 
@@ -99,21 +99,19 @@ def track_punctuality(warehouse: Warehouse, orders: DataFrame, deliveries: DataF
             "timed_count",
             (F.col("arrival_micros") - ordered).alias("micros_to_door"),
         )
+        ratios = {"avg_minutes_to_door": ratio("micros_to_door", "timed_count") / MICROS_PER_MINUTE}
         return [
-            add_to_totals(warehouse, PUNCTUALITY_TOTALS, ["restaurant_id", "order_date"], additions),
+            add_to_totals(warehouse, DELIVERY_PUNCTUALITY, ["restaurant_id", "order_date"], additions, ratios),
             Append(SEEN_ORDERS, new_orders),
             Replace(WAITING_DELIVERIES, matched.where(~has_order).select(*trips.columns)),
         ]
 
-    return publish_batches(warehouse, "delivery_punctuality", union_all([headers, trips]), changes_for)
+    return publish_batches(warehouse, DELIVERY_PUNCTUALITY, union_all([headers, trips]), changes_for)
 
 
 def punctuality(warehouse: Warehouse) -> DataFrame:
     """Delivered, failed and punctual deliveries and the mean minutes from order to door."""
-    minutes = ratio("micros_to_door", "timed_count") / MICROS_PER_MINUTE
-    return warehouse.read(PUNCTUALITY_TOTALS).select(
-        "restaurant_id", "order_date", *_TRIP_COUNTS, minutes.alias("avg_minutes_to_door")
-    )
+    return warehouse.read(DELIVERY_PUNCTUALITY).drop("timed_count", "micros_to_door")
 
 
 def track_feedback(warehouse: Warehouse, reviews: DataFrame) -> DataStreamWriter:
@@ -143,25 +141,19 @@ def track_feedback(warehouse: Warehouse, reviews: DataFrame) -> DataStreamWriter
         newer = materialize(newer_reviews(stored, batch).join(sites, "order_id", "left"))
         superseded = stored.join(newer.select("id"), "id", "left_semi")
         additions = contributions(newer, 1).unionByName(contributions(superseded, -1))
+        ratios = {
+            "avg_rating": ratio("stars", "total_reviews"),
+            "satisfaction_rate": percent("satisfied_reviews", "total_reviews"),
+        }
         return [
-            add_to_totals(warehouse, FEEDBACK_TOTALS, ["restaurant_id"], additions),
+            add_to_totals(warehouse, SITE_FEEDBACK, ["restaurant_id"], additions, ratios),
             Upsert(REVIEW_RATINGS, newer, ["id"]),
         ]
 
-    return publish_batches(warehouse, "feedback", versions, changes_for)
+    return publish_batches(warehouse, SITE_FEEDBACK, versions, changes_for)
 
 
 def feedback(warehouse: Warehouse) -> DataFrame:
     """Ratings and unanswered complaints of each site that has a review that counts."""
-    return (
-        warehouse.read(FEEDBACK_TOTALS)
-        .where(F.col("total_reviews") > 0)
-        .select(
-            "restaurant_id",
-            "total_reviews",
-            ratio("stars", "total_reviews").alias("avg_rating"),
-            percent("satisfied_reviews", "total_reviews").alias("satisfaction_rate"),
-            "negative_reviews",
-            "unanswered_negative",
-        )
-    )
+    measures = ["total_reviews", "avg_rating", "satisfaction_rate", "negative_reviews", "unanswered_negative"]
+    return warehouse.read(SITE_FEEDBACK).where(F.col("total_reviews") > 0).select("restaurant_id", *measures)

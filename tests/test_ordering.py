@@ -89,6 +89,7 @@ def test_placing_orders_writes_orders_lines_stock_and_rejections_exactly_once(wa
         (71, 51, "1", 2, 10, "no salt", "pending", NOW, NOW),
         (72, 51, "2", 3, 4, None, "pending", NOW, NOW),
     ]
+    assert rows_of(warehouse.read(ordering.ORDER_OUTCOMES), "request_id", "order_id") == [(1, 51), (3, None), (4, 52)]
     stock = warehouse.read("inventory_items")
     assert rows_of(stock, "id", "quantity", "updated_at") == [("1", -1, NOW), ("2", 97, NOW), ("3", 100, NOON)]
     assert dict(stock.dtypes)["quantity"] == "decimal(20,2)"
@@ -143,9 +144,9 @@ def test_a_rejected_change_leaves_the_order_open_to_later_ones(chain_of):
     ]
 
 
-@pytest.mark.parametrize("rows_per_task", [3, 40, 100_000])
-def test_replay_equals_serving_requests_one_at_a_time(chain_of, settings, rows_per_task):
-    settings({ROWS_PER_TASK: str(rows_per_task)})
+@pytest.mark.parametrize(("rows_per_task", "adaptive"), [(3, "true"), (40, "false"), (300, "true"), (10**5, "true")])
+def test_replay_equals_serving_requests_one_at_a_time(chain_of, settings, rows_per_task, adaptive):
+    settings({ROWS_PER_TASK: str(rows_per_task), "spark.sql.adaptive.enabled": adaptive})
     dice = random.Random(rows_per_task)
     statuses = {order: dice.choice(["pending"] * 6 + [*ORDER_STATUSES]) for order in range(1, 121)}
     targets = [*ORDER_STATUSES[:-1] * 5, "cancelled", None]
