@@ -10,6 +10,9 @@ time. Two facts let Spark reach exactly that result with many tasks of bounded s
   driver whom a batch of requests takes from the whole pool is also taken when the batch is served
   from that driver's shard alone. Shards keep only the drivers taken, and the survivors are merged
   and served again, like the levels of a top-k aggregation.
+
+The batches of one market follow each other. Letting all sites claim drivers at once and repairing the
+conflicts would not help: when drivers are scarce, that takes far more passes than there are batches.
 """
 
 from __future__ import annotations

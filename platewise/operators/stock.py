@@ -203,3 +203,13 @@ def low_stock_alerts(chain: Chain, draws: DataFrame) -> DataFrame:
             reorder_quantity(after).alias("reorder_quantity"),
         )
     )
+
+
+def draws_before_alerts(draws: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The draws that can still raise an item's alert or bring it forward."""
+    raised = F.struct(F.col("alerted_at").alias("requested_at"), "request_id").alias("raised")
+    return (
+        draws.join(alerts.select("inventory_item_id", raised), "inventory_item_id", "left")
+        .where(F.col("raised").isNull() | (F.struct(*REQUEST_ORDER) < F.col("raised")))
+        .drop("raised")
+    )

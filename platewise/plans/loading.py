@@ -7,7 +7,7 @@ keep their order of arrival, which later scans rely on to skip old files.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -58,7 +58,7 @@ def load_extracts(warehouse: Warehouse, folder: str, file_format: str, as_of: da
         written |= dict(zip(tier, run_together(spark, load, tier)))
         parents |= {table.name: warehouse.read_staged(written[table][1]) for table in tier}
 
-    changes = [Replace(LOAD_SUMMARY, _summary(warehouse, written))]
+    changes = [Replace(LOAD_SUMMARY, _summary(warehouse, [half for halves in written.values() for half in halves]))]
     for table, (faulty, sound) in written.items():
         changes += [Replace(table.name, sound.select(table.columns)), Replace(quarantine_of(table), faulty)]
     warehouse.publish(*changes)
@@ -142,28 +142,22 @@ def _dangling(rows: DataFrame, name: str, parents: DataFrame) -> DataFrame:
 
 def _stage_judged(warehouse: Warehouse, table: Table, judged: DataFrame) -> tuple[Staged, Staged]:
     """Write the faulty and the sound rows in one pass."""
-    return warehouse.stage_split(table.name, judged.withColumn("is_faulty", F.col("reasons").isNotNull()), "is_faulty")
+    flagged = judged.withColumns({"table_name": F.lit(table.name), "is_faulty": F.col("reasons").isNotNull()})
+    return warehouse.stage_split(table.name, flagged, "is_faulty")
 
 
-def _summary(warehouse: Warehouse, written: Mapping[Table, tuple[Staged, Staged]]) -> DataFrame:
-    """Counts taken from the written files. Every table has a row, even an empty one."""
-    names = warehouse.spark.range(1, numPartitions=1).select(
-        F.explode(F.lit([table.name for table in written])).alias("table_name")
-    )
-    stored = union_all(
-        warehouse.read_staged(staged).select(
-            F.lit(table.name).alias("table_name"), F.lit(is_faulty).alias("is_faulty"), "rows_received"
-        )
-        for table, halves in written.items()
-        for is_faulty, staged in zip((True, False), halves)
-    )
+def _summary(warehouse: Warehouse, written: Sequence[Staged]) -> DataFrame:
+    """Counts taken from the written files of all tables in one scan. An empty table has its row too."""
+    tally = written[0].select(["table_name", "rows_received", "reasons"]).schema
+    stored = warehouse.read_staged(Staged([folder for staged in written for folder in staged.folders], tally))
+    names = F.explode(F.lit([table.name for table in BUSINESS_TABLES])).alias("table_name")
     return (
-        union_all([stored, names])
+        union_all([stored, warehouse.spark.range(1, numPartitions=1).select(names)])
         .groupBy("table_name")
         .agg(
             or_zero(F.sum("rows_received")).alias("rows_read"),
             or_zero(F.sum(F.col("rows_received") - 1)).alias("rows_superseded"),
-            F.count_if("is_faulty").alias("rows_quarantined"),
-            F.count_if(~F.col("is_faulty")).alias("rows_loaded"),
+            F.count("reasons").alias("rows_quarantined"),
+            (F.count("rows_received") - F.count("reasons")).alias("rows_loaded"),
         )
     )

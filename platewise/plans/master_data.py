@@ -36,7 +36,7 @@ def update_customers(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     accepted = customers.accepted_updates(verdicts)
     warehouse.publish(
         Upsert("customers", customers.touched_customers(stored, accepted), ["id"]),
-        Append(CUSTOMER_AUDIT_LOG, customers.audit_trail(stored, accepted)),
+        lambda: [Append(CUSTOMER_AUDIT_LOG, customers.audit_trail(stored, accepted))],
         Append(CUSTOMER_OUTCOMES, verdicts.select("request_id", "outcome")),
         set_aside("customer", fresh, verdicts),
     )

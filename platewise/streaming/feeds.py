@@ -24,12 +24,14 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A backlog is worked off in micro-batches of about this size, so that a stop loses little.
+BATCH_BYTES = 128 * 2**30
+
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet table in ``folder`` as a stream with its declared schema. New files are new rows."""
-    reader = apply_defaults(spark).readStream.schema(TABLES[table].schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    batch_size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+    reader = apply_defaults(spark).readStream.schema(TABLES[table].schema).options(**batch_size)
     # A plain path would have to be a folder. As a pattern, it may just as well name a single file.
     return reader.parquet(table_path(folder, f"{{{table}}}"))
 

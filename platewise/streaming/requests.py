@@ -84,14 +84,17 @@ def track_statuses(warehouse: Warehouse, requests: DataFrame) -> DataStreamWrite
 def watch_stock(warehouse: Warehouse, requests: DataFrame) -> DataStreamWriter:
     """Keep one alert per stock item that incoming orders take down to its reorder level.
 
-    Stock only falls here, so a late order can bring an alert forward but never withdraws one.
+    Stock only falls here, so a late order can bring an alert forward but never withdraws one. What is
+    drawn after an item's alert therefore need not be logged, and a busy item's history stops growing.
     """
 
     def changes_for(batch: DataFrame) -> list[Change]:
         chain = _with_customers_of(batch, warehouse.chain())
-        lines = baskets.accepted_lines(baskets.judge_baskets(chain, baskets.order_requests(batch)))
-        draws = stock.draws_per_request(chain, lines)
-        fresh = materialize(warehouse.missing_from(STOCK_DRAWS, draws, ["request_id", "inventory_item_id"]))
+        arrived = unserved(warehouse, STOCK_DRAWS, baskets.order_requests(batch))
+        draws = stock.draws_per_request(chain, baskets.accepted_lines(baskets.judge_baskets(chain, arrived)))
+        if warehouse.has(LOW_STOCK_ALERTS):
+            draws = stock.draws_before_alerts(draws, warehouse.read(LOW_STOCK_ALERTS))
+        fresh = materialize(draws)
         alerts = stock.low_stock_alerts(chain, history_of(warehouse, STOCK_DRAWS, fresh, "inventory_item_id"))
         return [Upsert(LOW_STOCK_ALERTS, alerts, ["inventory_item_id"]), Append(STOCK_DRAWS, fresh)]
 
