@@ -6,7 +6,10 @@ null stays null. A record that cannot be parsed is kept, with its text in the co
 
 from __future__ import annotations
 
+import csv
 import uuid
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from platewise.functions.dates import instant
+from platewise.operators.joins import union_all
 from platewise.session import apply_defaults, spool
 from platewise.sources.schema import TEXT, Field, Generated, Table
 
@@ -43,17 +47,7 @@ def read_extract(spark: SparkSession, path: str, table: Table, file_format: str,
     Text formats are parsed here and now, so that reading the result several times is cheap.
     """
     readers = {"parquet": _read_parquet, "csv": _read_csv, "json": _read_json}
-    rows, present = readers[_checked(file_format)](apply_defaults(spark), path, table)
-
-    def filled(field: Field) -> Column:
-        default = _default(table, field, as_of).cast(field.dtype)
-        return F.when(present[field.name], F.col(field.name)).otherwise(default) if field.name in present else default
-
-    rows = rows.withColumns({"_file": F.input_file_name(), "_place": F.monotonically_increasing_id()})
-    if file_format == "csv":
-        # Counted within its own file, a row keeps its place when more spreadsheets join the folder.
-        rows = rows.withColumn("_place", F.row_number().over(Window.partitionBy("_file").orderBy("_place")))
-    records = rows.select(*(filled(field).alias(field.name) for field in table.fields), UNREADABLE)
+    records = readers[_checked(file_format)](apply_defaults(spark), path, table, as_of)
     return records if file_format == "parquet" else spool(records)
 
 
@@ -71,36 +65,73 @@ def write_extract(rows: DataFrame, path: str, file_format: str) -> None:
         rows.withColumns(nested).write.options(**_CSV_DIALECT, **_TIME_OUTPUT).csv(path)
 
 
-def _read_parquet(spark: SparkSession, path: str, table: Table) -> tuple[DataFrame, dict[str, Column]]:
+def _read_parquet(spark: SparkSession, path: str, table: Table, as_of: datetime) -> DataFrame:
     stored = spark.read.option("mergeSchema", "true").parquet(path).columns
-    rows = spark.read.schema(table.schema).parquet(path).withColumn(UNREADABLE, F.lit(None).cast(TEXT))
-    return rows, dict.fromkeys(stored, F.lit(True))
+    rows = _with_origin(spark.read.schema(table.schema).parquet(path)).withColumn(UNREADABLE, F.lit(None).cast(TEXT))
+    return _with_defaults(rows, table, dict.fromkeys(map(str.lower, stored), F.lit(True)), as_of)
 
 
-def _read_csv(spark: SparkSession, path: str, table: Table) -> tuple[DataFrame, dict[str, Column]]:
-    """Columns are matched by the header, which all files must share. Unknown ones are ignored."""
-    # Spark reads an empty field as the null marker, and any field equal to the marker as null. With
-    # a marker that no file contains, only unquoted empty fields become null.
-    options = {**_CSV_INPUT, "nullValue": uuid.uuid4().hex}
-    header = spark.read.options(**options).csv(path).columns
+def _read_json(spark: SparkSession, path: str, table: Table, as_of: datetime) -> DataFrame:
+    """Each record says for itself which columns it has."""
+    lines = _with_origin(spark.read.text(path).where(F.trim("value") != ""))
+    options = {**_TIME_INPUT, "columnNameOfCorruptRecord": UNREADABLE}
+    record = F.from_json("value", table.schema.add(UNREADABLE, TEXT), options)
+    rows = lines.select("_file", "_place", F.inline(F.array(record)), F.json_object_keys("value").alias("keys"))
+    present = {name: F.coalesce(F.array_contains("keys", name), F.lit(True)) for name in table.columns}
+    return _with_defaults(rows, table, present, as_of)
+
+
+def _read_csv(spark: SparkSession, path: str, table: Table, as_of: datetime) -> DataFrame:
+    """Each file's header says which columns it has. Case, padding and unknown columns do not matter."""
+    opening_lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND trim(value) <> ''")
+    headers = _with_origin(opening_lines).groupBy("_file").agg(F.min_by("value", "_place"))
+    files_by_header = defaultdict(list)
+    for file, line in headers.collect():
+        names = next(csv.reader([line.removeprefix("\ufeff")]))
+        files_by_header[tuple(name.strip().lower() for name in names)].append(file)
+
+    layouts = [spark.createDataFrame([], table.schema.add(UNREADABLE, TEXT)).limit(0)]
+    for header, files in files_by_header.items():
+        known = [name for name in header if name in table.columns]
+        if not known or len(set(known)) < len(known):
+            raise ValueError(f"{files[0]} must begin with a header that names columns of {table.name}, each once")
+        layouts.append(_read_sheets(spark, path, files, header, table, as_of))
+    return union_all(layouts)
+
+
+def _read_sheets(
+    spark: SparkSession, path: str, files: list[str], header: Sequence[str], table: Table, as_of: datetime
+) -> DataFrame:
+    """The ``files`` under ``path``, which share one header."""
     nested = [field for field in table.fields if field.name in header and _is_nested(field.dtype)]
     flat_types = {field.name: field.dtype for field in table.fields if field not in nested}
-    schema = T.StructType([T.StructField(name, flat_types.get(name, TEXT)) for name in (*header, UNREADABLE)])
-    rows = spark.read.options(**options).csv(path, schema, enforceSchema=False, columnNameOfCorruptRecord=UNREADABLE)
+    names = [name if name in table.columns else f"_unknown_{place}" for place, name in enumerate(header)]
+    schema = T.StructType([T.StructField(name, flat_types.get(name, TEXT)) for name in (*names, UNREADABLE)])
+    # Spark reads an empty field as the null marker, and any field equal to the marker as null. With
+    # a marker that no file contains, only unquoted empty fields become null.
+    reader = spark.read.options(**_CSV_INPUT, nullValue=uuid.uuid4().hex, columnNameOfCorruptRecord=UNREADABLE)
+    rows = _with_origin(reader.csv(path, schema).where(F.col("_metadata.file_path").isin(files)))
 
     decoded = {field.name: F.from_json(field.name, field.dtype, _TIME_INPUT) for field in nested}
     faults = [F.when(_misfits(F.col(field.name), field.dtype), F.col(field.name)) for field in nested]
-    rows = rows.withColumns({**decoded, UNREADABLE: F.coalesce(UNREADABLE, *faults)})
-    return rows, dict.fromkeys(header, F.lit(True))
+    # Counted within its own file, a row keeps its place when more spreadsheets join the folder.
+    place = F.row_number().over(Window.partitionBy("_file").orderBy("_place"))
+    rows = rows.withColumns({**decoded, UNREADABLE: F.coalesce(UNREADABLE, *faults), "_place": place})
+    return _with_defaults(rows, table, dict.fromkeys(header, F.lit(True)), as_of)
 
 
-def _read_json(spark: SparkSession, path: str, table: Table) -> tuple[DataFrame, dict[str, Column]]:
-    """Each record says for itself which columns it has."""
-    lines = spark.read.text(path).where(F.trim("value") != "")
-    options = {**_TIME_INPUT, "columnNameOfCorruptRecord": UNREADABLE}
-    record = F.from_json("value", table.schema.add(UNREADABLE, TEXT), options)
-    rows = lines.select(F.inline(F.array(record)), F.json_object_keys("value").alias("keys"))
-    return rows, {name: F.coalesce(F.array_contains("keys", name), F.lit(True)) for name in table.columns}
+def _with_origin(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"_file": F.col("_metadata.file_path"), "_place": F.monotonically_increasing_id()})
+
+
+def _with_defaults(rows: DataFrame, table: Table, present: Mapping[str, Column], as_of: datetime) -> DataFrame:
+    """The table's columns, each with its default wherever it is not ``present``."""
+
+    def filled(field: Field) -> Column:
+        default = _default(table, field, as_of).cast(field.dtype)
+        return F.when(present[field.name], F.col(field.name)).otherwise(default) if field.name in present else default
+
+    return rows.select(*(filled(field).alias(field.name) for field in table.fields), UNREADABLE)
 
 
 def _misfits(text: Column, dtype: T.DataType) -> Column:

@@ -100,6 +100,25 @@ def test_rows_without_ids_are_recognized_when_more_sheets_arrive(spark, chain_of
     assert rows_of(expenses, "outcome") == [("loaded",)] * 32
 
 
+def test_each_spreadsheet_may_have_its_own_columns(spark, tmp_path):
+    def read():
+        return rows_of(read_extract(spark, str(tmp_path), EXPENSES, "csv", NOW), "id", "category", "created_at")
+
+    assert read() == []
+    sheets = {
+        "a.csv": "id,category,created_at\n1,rent,\n",
+        "b (2) [50%].csv": ' Category,,"ID",\r\ngas,x,2,y\r\n',
+        "c.csv": "",
+    }
+    for name, text in sheets.items():
+        (tmp_path / name).write_text(text)
+    assert read() == [(1, "rent", None), (2, "gas", NOW)]
+
+    (tmp_path / "d.csv").write_text("3,rent\n")
+    with pytest.raises(ValueError, match="d.csv must begin with a header"):
+        read()
+
+
 def test_an_unknown_format_is_refused(spark):
     with pytest.raises(ValueError, match="format must be one of"):
         read_extract(spark, "anywhere", RESTAURANTS, "xlsx", NOW)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from platewise import Warehouse
-from platewise.session import shared_folder
+from platewise.session import materialize, shared_folder, spool
 from platewise.sources import warehouse as warehouses
 from platewise.sources.warehouse import Append, Mark, Replace, Upsert
 from tests.comparing import rows_of
@@ -72,6 +72,17 @@ def test_rows_that_do_not_fit_the_table_are_refused(spark, warehouse_of):
         warehouse.publish(Append("log", numbers(spark, 1, 1)), Append("log", numbers(spark, 2, 2)))
 
 
+@pytest.mark.parametrize("keep", [materialize, spool])
+def test_intermediate_results_outlive_all_that_executors_hold(spark, keep):
+    never_twice_alike = F.java_method(F.lit("java.util.UUID"), F.lit("randomUUID")).alias("token")
+    kept = keep(spark.range(100).select(never_twice_alike).repartition(4))
+    before = rows_of(kept)
+    spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().removeOutputsOnExecutor("driver")
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert rows_of(kept) == before
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     def cluster_session(settings: dict):
         chosen = [None]
