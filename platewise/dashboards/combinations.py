@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.numbers import ratio
 from platewise.operators.joins import join_on_groups, union_all
-from platewise.session import materialize
+from platewise.session import materialize, spool
 from platewise.sources.chain import Chain, order_headers
 
 _SITE = ["restaurant_id", "site_baskets"]
@@ -53,7 +53,7 @@ def frequent_dish_sets(chain: Chain, min_baskets: int = 10, min_percent: int = 2
         branches = materialize(branches)
         if branches.isEmpty():
             break
-        levels.append(materialize(_extensions(branches, needed)))
+        levels.append(spool(_extensions(branches, needed)))
         viable = levels[-1].groupBy("restaurant_id", "dishes").agg(F.collect_list("dish").alias("viable"))
         surviving = join_on_groups(branches, viable.where(F.size("viable") > 1), ["restaurant_id", "dishes"])
         branches = _branch_out(surviving.withColumn("rest", F.array_intersect("rest", "viable")))

@@ -19,8 +19,6 @@ R = TypeVar("R")
 DEFAULT_SETTINGS = {
     # Split the hot key of a join even when the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Join by hashing rather than sorting where every partition of one side turns out to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A JSON object may repeat a key; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Unlike INT96, microsecond timestamps carry statistics, so readers can skip row groups.
