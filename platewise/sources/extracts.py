@@ -66,6 +66,7 @@ def write_extract(rows: DataFrame, path: str, file_format: str) -> None:
 
 
 def _read_parquet(spark: SparkSession, path: str, table: Table, as_of: datetime) -> DataFrame:
+    """A column is absent only if no file has it."""
     stored = spark.read.option("mergeSchema", "true").parquet(path).columns
     rows = _with_origin(spark.read.schema(table.schema).parquet(path)).withColumn(UNREADABLE, F.lit(None).cast(TEXT))
     return _with_defaults(rows, table, dict.fromkeys(map(str.lower, stored), F.lit(True)), as_of)

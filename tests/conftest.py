@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -50,6 +51,14 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_chain(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="module")
+def ahead():
+    """Start a call in the background. One small query leaves most cores idle, so several run at a time."""
+    with ThreadPoolExecutor(5) as pool:
+        yield pool.submit
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def chain_of(spark, tmp_path_factory):
     """Build a chain from rows given per table."""

@@ -13,14 +13,18 @@ from platewise.models.queries import MONTH_START
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
 
-@pytest.fixture(params=["sf0.01", "sf0.1"])
+@pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
 def folder(request, data_root) -> str:
     return str(data_root / request.param)
 
 
-@pytest.fixture
-def run(spark, folder):
-    return lambda name: QUERIES[name](spark, folder).toArrow().to_pandas()
+@pytest.fixture(scope="module")
+def run(spark, folder, ahead):
+    def compute(name: str) -> pd.DataFrame:
+        return QUERIES[name](spark, folder).toArrow().to_pandas()
+
+    results = {name: ahead(compute, name) for name, query in QUERIES.items() if "models" in query.__module__}
+    return lambda name: results[name].result()
 
 
 def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:

@@ -5,7 +5,6 @@ unasked, and ordered work is split into pieces of a few rows.
 """
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -35,8 +34,8 @@ def folders(sample_dir, awkward_dir, tmp_path_factory) -> dict[str, str]:
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
-    """The selected cases, computed a few at a time because one small query leaves most cores idle."""
+def results(request, spark, folders, ahead):
+    """The future result of each selected query on each selected kind of data."""
     as_on_a_cluster = spark.newSession()
     as_on_a_cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     as_on_a_cluster.conf.set(ROWS_PER_TASK, "12")
@@ -46,9 +45,7 @@ def results(request, spark, folders):
 
     selected = (item.callspec.params for item in request.session.items if "results" in item.fixturenames)
     cases = dict.fromkeys((params["name"], params["data"]) for params in selected)
-    with ThreadPoolExecutor(5) as pool:
-        yield {case: pool.submit(compute, *case) for case in cases}
-        pool.shutdown(cancel_futures=True)
+    return {case: ahead(compute, *case) for case in cases}
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])

@@ -17,38 +17,51 @@ from tests.comparing import STATEMENTS, assert_same_rows, rows_of, run_sql
 PARTS = 3
 
 
-@pytest.fixture
-def streamed(spark, awkward_dir, tmp_path, stop_before_release):
-    """Feed a stream the awkward chain in interleaved parts, killing it while it publishes the second."""
-
-    def run(name: str) -> Warehouse:
-        job, *tables = STREAMS[name]
-
-        def deliver(part: int) -> None:
-            for table in tables:
-                rows = pq.read_table(Path(awkward_dir, f"{table}.parquet"))
-                add_file(tmp_path / "feeds", table, rows.take(list(range(part, len(rows), PARTS))))
-
-        def restart() -> Warehouse:
-            warehouse = Warehouse(spark, tmp_path / "tables", Chain.open(spark, awkward_dir))
-            catch_up(job(warehouse, *(read_feed(spark, tmp_path / "feeds", table, 1) for table in tables)))
-            return warehouse
-
-        deliver(0)
-        deliver(1)
-        with stop_before_release(after=1):
-            restart()
-        deliver(2)
-        restart()
-
-        # As if killed after publishing the last batch, but before Spark noted that it was done.
-        for note in tmp_path.glob(f"tables/_streams/*/commits/*{PARTS - 1}*"):
-            note.unlink()
-        warehouse = restart()
-        assert warehouse.release == PARTS
+class Doomed(Warehouse):
+    """Writes all the files of its second release, and is stopped before it can publish them."""
+
+    def publish(self, *changes) -> None:
+        def stop():
+            raise OSError("stopped for the test")
+
+        super().publish(*changes, *([stop] if self.release == 1 else []))
+
+
+def feed_in_parts(spark, data_dir: str, folder: Path, name: str) -> Warehouse:
+    """Feed a stream its tables in interleaved parts, stopping it before one release and after another."""
+    job, *tables = STREAMS[name]
+
+    def deliver(part: int) -> None:
+        for table in tables:
+            rows = pq.read_table(Path(data_dir, f"{table}.parquet"))
+            add_file(folder / "feeds", table, rows.take(list(range(part, len(rows), PARTS))))
+
+    def start(kind: type[Warehouse]) -> Warehouse:
+        warehouse = kind(spark, folder / "tables", Chain.open(spark, data_dir))
+        catch_up(job(warehouse, *(read_feed(spark, folder / "feeds", table, 1) for table in tables)))
         return warehouse
 
-    return run
+    deliver(0)
+    deliver(1)
+    with pytest.raises(Exception, match="stopped for the test"):
+        start(Doomed)
+    deliver(2)
+    start(Warehouse)
+
+    # As if killed after publishing the last batch, but before Spark noted that it was done.
+    notes = list(folder.glob(f"tables/_streams/*/commits/*{PARTS - 1}*"))
+    assert notes
+    for note in notes:
+        note.unlink()
+    warehouse = start(Warehouse)
+    assert warehouse.release == PARTS
+    return warehouse
+
+
+@pytest.fixture(scope="module")
+def streamed(spark, awkward_dir, tmp_path_factory, ahead):
+    runs = {name: ahead(feed_in_parts, spark, awkward_dir, tmp_path_factory.mktemp(name), name) for name in STREAMS}
+    return lambda name: runs[name].result()
 
 
 @pytest.fixture
