@@ -9,6 +9,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Keys are broadcast only if, by ``key_bytes``, they take up no more than this.
+BROADCAST_BYTES = 32 * 2**20
+BYTES_PER_ENTRY = 32
+
+
+def key_bytes(key: str) -> Column:
+    """Aggregate: the room that the values of ``key`` would take in a hash table, 0 without rows."""
+    return F.zeroifnull(F.sum(F.zeroifnull(F.octet_length(F.col(key).cast("string"))) + BYTES_PER_ENTRY))
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name. A column that some of them lack is null there."""

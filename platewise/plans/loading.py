@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.numbers import or_zero
-from platewise.operators.joins import join_on_groups, union_all
+from platewise.operators.joins import BROADCAST_BYTES, join_on_groups, key_bytes, union_all
 from platewise.operators.validation import breaches, column_rules
 from platewise.session import materialize, run_together, spool
 from platewise.sources.chain import table_path
@@ -92,19 +92,24 @@ def one_row_per_id(records: DataFrame) -> DataFrame:
     Records that are unreadable or have no id collapse only with their exact copies. Versions with the
     same ``updated_at`` are told apart by a hash, so the choice does not depend on the order of reading.
     """
-    repeated = spool(records.groupBy("id").count().where(F.col("count") > 1).select("id"))
-    counted = records.withColumn("rows_received", F.lit(1).cast("long"))
-    if repeated.isEmpty():
-        return counted
     row = F.struct(*records.columns)
     is_nameless = F.col("id").isNull() | F.col(UNREADABLE).isNotNull()
-    latest = (
-        join_on_groups(records, repeated, ["id"], "left_semi")
-        .groupBy("id", F.when(is_nameless, F.sha2(F.to_json(row), 256)))
-        .agg(F.max_by(row, F.struct("updated_at", F.xxhash64(row))).alias("row"), F.count("*").alias("rows_received"))
-        .select("row.*", "rows_received")
-    )
-    return join_on_groups(counted, repeated, ["id"], "left_anti").unionByName(materialize(latest))
+    latest = F.max_by(row, F.struct("updated_at", F.xxhash64(row)))
+
+    def collapsed(rows: DataFrame) -> DataFrame:
+        versions = rows.groupBy("id", F.when(is_nameless, F.sha2(F.to_json(row), 256)))
+        kept = versions.agg(latest.alias("row"), F.count("*").alias("rows_received"))
+        return materialize(kept.select("row.*", "rows_received"))
+
+    repeated = materialize(records.groupBy("id").count().where(F.col("count") > 1).select("id"))
+    size = repeated.agg(key_bytes("id")).first()[0]
+    counted = records.withColumn("rows_received", F.lit(1).cast("long"))
+    if size == 0:
+        return counted
+    if size > BROADCAST_BYTES:
+        return collapsed(records)
+    singles = join_on_groups(counted, F.broadcast(repeated), ["id"], "left_anti")
+    return singles.unionByName(collapsed(join_on_groups(records, F.broadcast(repeated), ["id"], "left_semi")))
 
 
 def judge_rows(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:

@@ -6,16 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from platewise.operators.joins import union_all
+from platewise.operators.joins import BROADCAST_BYTES, key_bytes, union_all
 from platewise.operators.validation import breaches, breaks_any, column_rules
 from platewise.session import materialize
 from platewise.sources.chain import Chain
 from platewise.sources.schema import BUSINESS_TABLES, KITCHENS, Field, Table
 
-# Repeated values that take up to this many bytes are broadcast to look up the rows that hold them.
-BROADCAST_BYTES = 32 * 2**20
-BYTES_PER_ENTRY = 32
-
 _COLUMN = ["table_name", "column_name"]
 
 
@@ -53,7 +49,7 @@ def check_unique(chain: Chain) -> DataFrame:
     repeats = materialize(occurrences.groupBy(*key).agg(F.count("*").alias("row_count")).where("row_count > 1"))
 
     variants = []
-    sizes = repeats.groupBy(*_COLUMN).agg(F.sum(F.octet_length("key_value") + BYTES_PER_ENTRY))
+    sizes = repeats.groupBy(*_COLUMN).agg(key_bytes("key_value"))
     for table_name, column_name, size in sizes.collect():
         in_column = (F.col("table_name") == table_name) & (F.col("column_name") == column_name)
         values = repeats.where(in_column).select("key_value")

@@ -7,13 +7,15 @@ import re
 import pytest
 
 from platewise import Chain, Warehouse
+from platewise.catalog import QUERIES
 from platewise.plans import loading
+from platewise.quality import constraints
 from platewise.session import run_together
 from platewise.sources.chain import table_path
 from platewise.sources.extracts import UNREADABLE, read_extract, write_extract
 from platewise.sources.schema import BUSINESS_TABLES, EXPENSES, MENU_ITEMS, RESTAURANTS
 from tests.building import NOW, later, write_chain
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import STATEMENTS, assert_same_rows, rows_of, run_sql
 
 
 def reasons_by_id(quarantine) -> dict:
@@ -74,6 +76,12 @@ def test_quarantine_passes_from_parents_to_children(spark, tmp_path, stop_before
     }
 
 
+@pytest.mark.parametrize(("module", "query"), [(loading, "load_extracts"), (constraints, "check_unique")])
+def test_repeats_too_many_to_broadcast_give_the_same_result(spark, awkward_dir, monkeypatch, module, query):
+    monkeypatch.setattr(module, "BROADCAST_BYTES", 1)
+    assert_same_rows(QUERIES[query](spark, awkward_dir), run_sql(awkward_dir, STATEMENTS[query]))
+
+
 def test_importing_again_adds_only_corrected_rows(spark, chain_of, tmp_path):
     sheets, warehouse = tmp_path / "sheets", Warehouse(spark, tmp_path / "tables")
     sites = chain_of(restaurants=[{}]).restaurants
