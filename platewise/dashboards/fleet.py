@@ -16,7 +16,7 @@ from platewise.sources.chain import Chain
 # The band of an address that is at most so many kilometres from the site.
 DISTANCE_BANDS = ((2, "up_to_2"), (5, "up_to_5"), (10, "up_to_10"))
 
-# After this long without a report, nothing is known about what the driver did in between.
+# After this long without a report, nothing is known about what a driver did in between.
 SILENCE_MINUTES = 180
 
 # A jump between two reports at more than this speed is a wrong position, not a journey.

@@ -17,7 +17,7 @@ from platewise.session import materialize, run_together
 from platewise.sources.chain import Chain
 
 # K-means can settle in a poor local optimum, so the best of several starts is kept.
-CLUSTERING_SEEDS = (1, 2, 3)
+CLUSTERING_SEEDS = (100, 200, 300, 400, 500, 600)
 
 # K-means goes over its input many times, so customers are first counted on a grid this fine.
 CELLS_PER_DEVIATION = 20

@@ -46,7 +46,7 @@ def review_themes(chain: Chain, max_themes: int = 12) -> DataFrame:
         reviews.select("order_id", "rating", _review_words().alias("words"))
         .select("order_id", "rating", F.array_compact(F.array(F.lit(_WHOLE_SITE), *raised)).alias("themes"))
         .join(order_headers(chain.orders), "order_id")
-        .withColumn("theme_id", F.explode("themes"))
+        .withColumn("theme_id", F.explode_outer("themes"))
         .groupBy("restaurant_id", "theme_id")
         .agg(
             F.count("*").alias("review_count"),

@@ -80,7 +80,7 @@ def booked_states(states: DataFrame, assignments: DataFrame) -> DataFrame:
     """Driver states with the taken drivers 'assigned'.
 
     The booking counts as a report made at pickup, and in any case after the report it replaces, so
-    a position that was reported earlier and arrives late cannot free the driver again.
+    a position that was reported earlier and arrives late cannot undo the booking.
     """
     bookings = assignments.where(is_assigned()).select("driver_id", "pickup_time")
     is_booked = F.col("pickup_time").isNotNull()

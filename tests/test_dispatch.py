@@ -111,6 +111,16 @@ def test_markets_batches_and_shards_give_the_serial_result(
     assert rows_of(matches, "turn", "driver_id") == one_at_a_time(sites, drivers)
 
 
+def test_towns_with_drivers_to_spare_are_all_served_in_one_step(spark, settings):
+    settings({ROWS_PER_TASK: "40"})
+    dice, towns = random.Random(3), [(float(lon), 45.0) for lon in range(-100, 100, 5)]
+    sites, drivers = scattered(dice, 400, towns), scattered(dice, 1600, towns)
+    with patch.object(matching, "_taken_drivers", wraps=matching._taken_drivers) as step:
+        matches = matching.match_in_turn(located(spark, "turn", sites), located(spark, "driver_id", drivers))
+    assert step.call_count == 1
+    assert rows_of(matches, "turn", "driver_id") == one_at_a_time(sites, drivers)
+
+
 def test_dispatch_books_each_driver_once_across_runs(warehouse_of, stop_before_release):
     address = {"location": "POINT(0.5 0.5)", "instructions": None}
     warehouse = warehouse_of(
