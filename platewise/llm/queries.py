@@ -7,8 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise.llm.corpus import text_hash
+from platewise.llm.decontamination import find_leaks
+from platewise.llm.embeddings import link_embeddings
+from platewise.llm.jaccard import jaccard_join
 from platewise.llm.mixing import mix_sources
 from platewise.llm.pseudonyms import pseudonymize
+from platewise.llm.repeats import remove_repeats
+from platewise.llm.resampling import resample_by_importance
+from platewise.llm.scoring import score_documents
 from platewise.llm.token_files import read_tokens, write_tokens
 from platewise.session import fresh_folder
 from platewise.sources.chain import table_path
@@ -46,3 +53,47 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     rewritten = pseudonymize(read_corpus_table(spark, data_dir), spark.conf.get(PSEUDONYM_SECRET, DEMONSTRATION_SECRET))
     kinds = F.array_join(F.array_sort(F.array_distinct("replaced.kind")), ",")
     return rewritten.select("doc_id", "text", F.size("replaced").cast("long").alias("n_replaced"), kinds.alias("kinds"))
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, and its number of links."""
+    return jaccard_join(read_corpus_table(spark, data_dir)).drop("text_hash")
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's group of near copies among the vectors with its label."""
+    return link_embeddings(read_corpus_table(spark, data_dir, "embeddings"), within="label")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model that a tenth of them is held out from."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return score_documents(read_corpus_table(spark, data_dir), held_out)
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's importance weight, and whether it is drawn."""
+    docs, labels = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    return resample_by_importance(docs, labels).drop("text_hash")
+
+
+def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats an earlier one, and a digest of what is left."""
+    return remove_repeats(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds benchmark items, how many, and the one that it matches best."""
+    docs = read_corpus_table(spark, data_dir)
+    leaks = find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    found = leaks.groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
+    found = found.agg(F.count("*").alias("n_items"), F.max(F.struct("overlap", "item_id")).alias("best"))
+    judged = docs.select("doc_id", text_hash()).join(found, F.expr("doc_id <=> id AND text_hash = hash"), "left")
+    contaminated, n_items = F.col("n_items").isNotNull().alias("contaminated"), F.zeroifnull("n_items").alias("n_items")
+    return judged.select("doc_id", contaminated, n_items, "best.item_id", F.zeroifnull("best.overlap").alias("overlap"))
