@@ -89,7 +89,7 @@ def write_tokens(
     write_table(in_order.select("doc_id", "ids").mapInArrow(encode, SHARD_SCHEMA), f"{folder}/shards")
 
     sizes = dict(_read_shards(spark, folder).groupBy("shard").sum("n_tokens").collect())
-    starts = bounds_of([sizes.get(shard, 0) for shard in range(shard_count)])
+    starts = bounds_of([sizes.get(shard, 0) for shard in range(max(sizes, default=0) + 1)])
     header = {"code_lengths": lengths.tolist(), "block_size": block_size, "shard_starts": starts.tolist()}
     Folder(spark, folder).create_text(HEADER, json.dumps(header))
 
