@@ -68,7 +68,7 @@ def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
     valid = F.filter("found", lambda match: match["pseudonym"].isNotNull())
     replaced = F.transform(valid, lambda match: match.dropFields("value"))
     row = F.col("row").withField("text", rewritten.otherwise(text)).withField("replaced", replaced)
-    return searched.select(F.inline(F.array(row)))
+    return searched.select(row.alias("row")).select("row.*")
 
 
 def feistel(digits: Column, radices: Column, key: str) -> Column:
@@ -159,8 +159,8 @@ def _iban(value: Column, permute: Permutation) -> Column:
 
 
 def _phone(value: Column, permute: Permutation) -> Column:
-    """Keeps a country code that stands apart, so a number is linked with and without it."""
-    prefix = F.regexp_extract(value, r"^\+(?:\d{1,3}(?=\D)|\d)", 0)
+    """Keeps the digit after a plus sign, so a North American number is linked with and without its "+1"."""
+    prefix = F.regexp_extract(value, r"^\+\d", 0)
     national = F.substr(value, F.length(prefix) + 1)
     moved = _in_layout_of(national, _permute_characters(_only_digits(national), permute, DIGITS))
     return F.when(F.length(_only_digits(value)).between(8, 15), F.concat(prefix, moved))
@@ -245,7 +245,7 @@ FORMATS = (
     Format("email", r"[A-Za-z0-9][\w.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
     Format("access_key", rf"A[KS]IA[0-9A-Z]{{16}}{_END}", _access_key),
     Format("hex_token", rf"[0-9a-f]{{32,64}}{_END}", _hex_token),
-    Format("iban", rf"[A-Z]{{2}}\d\d(?:[A-Z0-9]{{11,30}}| [A-Z0-9]{{4}}(?: \d{{4}}){{1,6}}(?: \d{{1,3}})?){_END}", _iban),
+    Format("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: \d{4}){1,6}(?: \d{1,3})?)" + _END, _iban),
     Format("card", rf"(?:\d{{13,19}}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}}){_END}", _card),
     Format("ip_address", rf"(?<!\d\.)\d{{1,3}}(?:\.\d{{1,3}}){{3}}(?!\.\d){_END}", _ip_address),
     Format("date", rf"(?:{'|'.join(DATE_FORMATS)})(?!\d)", _date),
