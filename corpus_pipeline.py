@@ -29,7 +29,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds a benchmark item. Null and blank texts hold none, and repeated rows share their fate."""
+    """Drop every row that holds a benchmark item. Null and blank texts hold none; repeated rows share their fate."""
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 

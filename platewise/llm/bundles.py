@@ -80,7 +80,8 @@ class Bundles:
 
         if mail is None:
             return self._rows.mapInArrow(call_each, schema)
-        return self._rows.toDF(*self._rows.columns).groupBy("bundle").cogroup(mail.groupBy("bundle")).applyInArrow(call, schema)
+        bundles = self._rows.toDF(*self._rows.columns).groupBy("bundle")
+        return bundles.cogroup(mail.groupBy("bundle")).applyInArrow(call, schema)
 
     def tally(self, count: Callable[[Bundle], tuple[np.ndarray, ...]], mail: DataFrame | None = None) -> DataFrame:
         """Sum counts by key over all bundles, and return the sums as mail.
@@ -107,7 +108,7 @@ class Bundles:
 
 
 def statistics_of(tally: DataFrame) -> Row:
-    """For the first counts of a tally: their ``total``, and how many keys are ``distinct``, seen ``once``, ``twice``."""
+    """For a tally's first counts: their ``total``, and how many keys are ``distinct``, seen ``once``, ``twice``."""
     return tally.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _STATISTICS)).first()
 
 

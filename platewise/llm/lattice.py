@@ -78,7 +78,8 @@ class LatticeIndex(NamedTuple):
 
         random, shape = np.random.default_rng(index.seed), (_TRIAL_PAIRS, 8 * index.lattices)
         points, factors = random.uniform(0, 2, shape), index._random_factors(random)
-        homes, probed = (index._probe(each, factors) for each in (points, points + random.normal(0, index.spread, shape)))
+        partners = points + random.normal(0, index.spread, shape)
+        homes, probed = index._probe(points, factors), index._probe(partners, factors)
         found = (homes[:, :1] == probed).any(axis=1).mean()
         return index._replace(tables=math.ceil(math.log(1 - recall) / math.log(1 - np.clip(found, 1e-3, recall))))
 

@@ -114,7 +114,8 @@ def _least(holds: Callable[[float], bool]) -> float:
 
 def _visits(tickets: DataFrame, sources: DataFrame, block_tokens: int, seed: int) -> DataFrame:
     """A row per ticket and epoch in which it is drawn. Rows that are alike share a ticket and go together."""
-    alike = tickets.groupBy("source", "ticket").agg(F.max("n_tokens").alias("n_tokens"), F.sum("n_tokens").alias("cost"))
+    alike = tickets.groupBy("source", "ticket")
+    alike = alike.agg(F.max("n_tokens").alias("n_tokens"), F.sum("n_tokens").alias("cost"))
     placed = alike.join(sources.withColumnRenamed("source", "known"), F.expr("source <=> known"))
     placed = placed.withColumn("block", F.pmod("ticket", F.ceil(F.col("tokens") / block_tokens)))
     in_block = Window.partitionBy("source", "block").orderBy("ticket")
@@ -124,7 +125,7 @@ def _visits(tickets: DataFrame, sources: DataFrame, block_tokens: int, seed: int
     blocks = blocks.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.ceil("epochs").cast("int") - 1)))
     blocks = blocks.withColumn("turn", F.xxhash64("source", "block", "epoch", F.lit(seed)))
     blocks = Sliced(blocks, ["source", "epoch"], ["turn", "block"]).sums({"before_block": F.col("cost")})
-    blocks = blocks.select(F.col("source").alias("of_source"), F.col("block").alias("of_block"), "epoch", "before_block")
+    blocks = blocks.selectExpr("source AS of_source", "block AS of_block", "epoch", "before_block")
 
     used = F.col("epoch") * F.col("tokens") + F.col("before_block") + F.col("before_ticket")
     return (

@@ -169,7 +169,8 @@ def _send_segments(bundle: Bundle, min_length: int, crowded: int, buckets: int)
 
     settled, count = segments.take(is_settled), int(is_settled.sum())
     passed_on = parcels(settled, np.full(count, -1 - bundle.number), data[:0], np.zeros(count + 1, np.int64))
-    return pa.concat_tables([parcels(sent, bucket_of(sent.anchors, buckets), *sent.content(data, min_length)), passed_on])
+    addressed = parcels(sent, bucket_of(sent.anchors, buckets), *sent.content(data, min_length))
+    return pa.concat_tables([addressed, passed_on])
 
 
 def _distinct(content: np.ndarray, bounds: np.ndarray, doc_ids: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:

@@ -62,7 +62,7 @@ def resample_by_importance(
     """
     texts, sample = texts_of(docs, text_hash()), _sample_labels(labels, max_labels)
     labelled = texts.join(F.broadcast(sample), "doc_id", "left")
-    log_ratios = _fit_log_ratios(labelled.select("text", F.col("is_target").eqNullSafe(True).alias("is_target")), buckets)
+    log_ratios = _fit_log_ratios(labelled.select("text", "is_target").fillna(False), buckets)
     barred = _barred_words(labelled.where("is_toxic IS NOT NULL").select("text", "is_toxic"))
 
     score = partial(_score, log_ratios=log_ratios, barred=barred)
@@ -73,7 +73,8 @@ def resample_by_importance(
 
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", "text_hash", F.lit(seed)), 12) + 0.5) / 2**52
     lateness = F.coalesce(F.log(-F.log(uniform)) - F.col("log_weight"), F.lit(math.inf))
-    ranked = number_rows(scored.withColumn("lateness", lateness), [], ["lateness", "doc_id", "text_hash", "row"], "rank")
+    order = ["lateness", "doc_id", "text_hash", "row"]
+    ranked = number_rows(scored.withColumn("lateness", lateness), [], order, "rank")
     kept = (F.col("rank") < k) & F.col("log_weight").isNotNull()
     return ranked.select("doc_id", "n_ngrams", "log_weight", "rank", kept.alias("kept"), "text_hash")
 
@@ -121,7 +122,8 @@ def _barred_words(labelled: DataFrame) -> np.ndarray:
         for portion in in_portions(batches, "text", 2 * PORTION_BYTES):
             words = split_words(portion["text"], MARKS_APART, lower=False)
             distinct, kinds = np.unique(words.hashes, return_inverse=True)
-            kinds, rows = np.divmod(count_distinct(kinds * portion.num_rows + owners_of(words.bounds))[0], portion.num_rows)
+            sightings, _ = count_distinct(kinds * portion.num_rows + owners_of(words.bounds))
+            kinds, rows = np.divmod(sightings, portion.num_rows)
             in_toxic = np.bincount(kinds[numbers(portion["is_toxic"])[rows]], minlength=len(distinct))
             yield pa.record_batch({"word": distinct.view(np.int64), "toxic": in_toxic, "every": np.bincount(kinds)})
 

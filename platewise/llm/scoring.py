@@ -94,9 +94,11 @@ def _count_ngrams(bundle: Bundle, n: int) -> tuple[np.ndarray, np.ndarray, np.nd
     tokens = _tokens_of(bundle)
     ngrams = _Ngrams(tokens, n)
     is_training = np.repeat(~numbers(bundle.docs["held_out"]), tokens.counts)
-    histories = ngrams.before[:0] if bundle.mail is None else _Ngrams(tokens, n + 1).pick(ngrams.before)[bundle.firsts()]
-    size = len(ngrams.keys)
-    return ngrams.keys, np.bincount(ngrams.ending_at[is_training], minlength=size), np.bincount(histories, minlength=size)
+    counts = np.bincount(ngrams.ending_at[is_training], minlength=len(ngrams.keys))
+    if bundle.mail is None:
+        return ngrams.keys, counts, np.zeros_like(counts)
+    histories = _Ngrams(tokens, n + 1).pick(ngrams.before)[bundle.firsts()]
+    return ngrams.keys, counts, np.bincount(histories, minlength=len(counts))
 
 
 def _score(bundle: Bundle, model: _Model) -> pa.Table:
