@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from platewise.llm.arrays import in_portions, pack, unpack
@@ -14,8 +13,10 @@ from platewise.llm.arrays import in_portions, pack, unpack
 PORTION_BYTES = 2 << 20
 SLICE_LENGTH = 1 << 15
 
-# The tasks' sums are first added in so many groups, so that no task receives a slice from all of them.
-_GROUPS_PER_CORE = 0.25
+# On a large cluster, sums are first formed within groups of tasks, one group for so many cores.
+CORES_PER_GROUP = 16
+
+_SLICE_SCHEMA = "start long, values binary"
 
 
 def sum_arrays(
@@ -26,7 +27,6 @@ def sum_arrays(
     Each task fills one array. These are added slice by slice on the executors, so only a single array
     of ``shape`` is collected, however many tasks there are.
     """
-    groups = max(int(rows.sparkSession.sparkContext.defaultParallelism * _GROUPS_PER_CORE), 1)
 
     def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         array = np.zeros(shape, dtype)
@@ -34,19 +34,21 @@ def sum_arrays(
             add(portion, array)
         if array.any():
             starts = np.arange(0, array.size, SLICE_LENGTH)
-            group = np.full(len(starts), TaskContext.get().partitionId() % groups)
-            values = pack(array.ravel(), np.append(starts, array.size))
-            yield pa.record_batch({"start": starts, "group": group, "values": values})
-
-    def add_up(slices: pa.Table) -> pa.Table:
-        total = unpack(slices["values"], dtype)[0].reshape(slices.num_rows, -1).sum(axis=0, dtype=dtype)
-        return slices.slice(0, 1).set_column(2, "values", [[total.tobytes()]])
-
-    schema = "start long, group long, values binary"
-    slices = rows.mapInArrow(fill, schema)
-    for keys in (["start", "group"], ["start"])[groups == 1 :]:
-        slices = slices.groupBy(*keys).applyInArrow(add_up, schema)
+            yield pa.record_batch({"start": starts, "values": pack(array.ravel(), np.append(starts, array.size))})
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            for start, values in zip(batch["start"].to_pylist(), batch["values"]):
+                sums[start] = sums.get(start, 0) + np.frombuffer(values.as_buffer(), dtype)
+        if sums:
+            yield pa.record_batch({"start": list(sums), "values": [each.tobytes() for each in sums.values()]})
+
+    slices = rows.mapInArrow(fill, _SLICE_SCHEMA)
+    if (groups := rows.sparkSession.sparkContext.defaultParallelism // CORES_PER_GROUP) > 1:
+        grouped = slices.withColumn("group", F.spark_partition_id() % groups)
+        slices = grouped.repartition("start", "group").mapInArrow(add_up, _SLICE_SCHEMA)
     total = np.zeros(shape, dtype)
-    for start, _, values in slices.collect():
+    for start, values in slices.repartition("start").mapInArrow(add_up, _SLICE_SCHEMA).collect():
         total.ravel()[start : start + SLICE_LENGTH] = np.frombuffer(values, dtype)
     return total

@@ -2,9 +2,11 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from platewise.llm import summing
 from platewise.llm.arrays import count_distinct, in_portions, in_whole_groups, pack_counts, unpack_counts
 from platewise.llm.bundles import Bundles, statistics_of
 from platewise.llm.corpus import matching_rows, text_hash, texts_of
@@ -54,6 +56,17 @@ def test_every_bundle_learns_the_corpus_wide_counts_of_its_words(docs_of, small_
     assert tally.select("bundle").distinct().count() > 3
 
 
+@pytest.mark.parametrize("cores_per_group", [1, 1000])
+def test_arrays_are_summed_over_all_tasks(spark, monkeypatch, cores_per_group):
+    monkeypatch.setattr(summing, "CORES_PER_GROUP", cores_per_group)
+
+    def count(portion, counts):
+        np.add.at(counts.ravel(), portion["id"].to_numpy() % counts.size, 1)
+
+    rows = spark.range(210_000, numPartitions=7).selectExpr("id", "'' AS text")
+    assert (summing.sum_arrays(rows, "text", count, (7, 10_000), np.int64) == 3).all()
+
+
 def test_verdicts_reach_their_rows_despite_null_and_repeated_ids(docs_of):
     docs = docs_of(odd_rows())
     is_chosen = "text IS NULL OR length(text) % 2 = 0"
