@@ -30,6 +30,7 @@ IMPORT_OUTCOMES = {
     "required": "missing_value",
     "length": "too_long",
     "reference": "unknown_site",
+    "unique": "id_taken",
 }
 
 
@@ -68,16 +69,20 @@ def load_extracts(warehouse: Warehouse, folder: str, file_format: str, as_of: da
 def import_expenses(warehouse: Warehouse, csv_folder: str, restaurants: DataFrame, as_of: datetime) -> DataFrame:
     """Add expense spreadsheets to the expenses table. Returns every expense on record with its outcome.
 
-    An expense that is already loaded is skipped, and so is a faulty row that is already in
-    quarantine. A corrected row is loaded, and its faulty version stays in quarantine as a record.
+    A row is skipped only if it is already loaded or in quarantine just as it is. A corrected row is loaded,
+    and its faulty version stays in quarantine as a record. A row that gives other values for an id that
+    is loaded, or is loaded in the same run, goes to quarantine. A sheet without ids is known by its
+    whole content, so import it again only unchanged.
     """
     quarantine = quarantine_of(EXPENSES)
     records = read_extract(warehouse.spark, csv_folder, EXPENSES, "csv", as_of)
-    records = warehouse.missing_from("expenses", records, ["id"])
-    if warehouse.has(quarantine):
-        content = records.drop("created_at", "updated_at").columns
-        records = spool(join_on_groups(records, warehouse.read(quarantine).select(*content), content, "left_anti"))
-    judged = judge_rows(one_row_per_id(records), EXPENSES, {"restaurants": restaurants})
+    content = records.drop("created_at", "updated_at").columns
+    loaded = warehouse.read_or_empty("expenses", records.drop(UNREADABLE))
+    on_record = union_all([loaded, warehouse.read_or_empty(quarantine, records)]).select(*content)
+    stamps = (F.max(name).alias(name) for name in ("created_at", "updated_at"))
+    distinct = records.groupBy(*content).agg(*stamps, F.count("*").alias("rows_received"))
+    fresh = spool(join_on_groups(distinct, on_record, content, "left_anti").select(*records.columns, "rows_received"))
+    judged = _refuse_taken_ids(judge_rows(fresh, EXPENSES, {"restaurants": restaurants}), loaded)
     faulty, sound = _stage_judged(warehouse, EXPENSES, judged)
     warehouse.publish(Append("expenses", sound.select(EXPENSES.columns)), Append(quarantine, faulty))
 
@@ -135,6 +140,15 @@ def judge_rows(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame])
     return judged.select(*rows.columns, breaches(tests).alias("reasons"))
 
 
+def _refuse_taken_ids(judged: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Of the sound rows for one id only the latest may load, and none if the id is ``loaded`` already."""
+    version = F.struct("updated_at", F.xxhash64(*loaded.columns).alias("content"))
+    owners = judged.where(F.col("reasons").isNull()).groupBy("id").agg(F.max(version).alias("owner"))
+    owned = join_on_groups(judged, owners.join(loaded, "id", "left_anti"), ["id"], "left")
+    is_taken = breaches({("id", "unique"): ~F.col("owner").eqNullSafe(version)})
+    return owned.withColumn("reasons", F.coalesce("reasons", is_taken)).drop("owner")
+
+
 def _shared(rows: DataFrame, name: str) -> DataFrame:
     holders = rows.groupBy(name).agg(F.min("id").alias(f"owner_of_{name}"), F.count("*").alias("holders"))
     return holders.where(F.col("holders") > 1).drop("holders")

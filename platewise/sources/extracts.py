@@ -8,17 +8,17 @@ from __future__ import annotations
 
 import csv
 import uuid
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from platewise.functions.dates import instant
+from platewise.functions.dates import in_utc, instant
 from platewise.operators.joins import union_all
 from platewise.session import apply_defaults, spool
+from platewise.sources import sheets
 from platewise.sources.schema import TEXT, Field, Generated, Table
 
 FORMATS = ("parquet", "csv", "json")
@@ -37,8 +37,9 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# Left to its default, the parser takes NUL for a second escape character and drops it.
-_CSV_INPUT = {**_CSV_DIALECT, **_TIME_INPUT, "multiLine": "true", "charToEscapeQuoteEscaping": '"'}
+
+# Every different header becomes a branch of the plan, so a folder with more is taken for a mistake.
+MAX_HEADERS = 500
 
 
 def read_extract(spark: SparkSession, path: str, table: Table, file_format: str, as_of: datetime) -> DataFrame:
@@ -66,63 +67,71 @@ def write_extract(rows: DataFrame, path: str, file_format: str) -> None:
 
 
 def _read_parquet(spark: SparkSession, path: str, table: Table, as_of: datetime) -> DataFrame:
-    """A column is absent only if no file has it."""
-    stored = spark.read.option("mergeSchema", "true").parquet(path).columns
-    rows = _with_origin(spark.read.schema(table.schema).parquet(path)).withColumn(UNREADABLE, F.lit(None).cast(TEXT))
-    return _with_defaults(rows, table, dict.fromkeys(map(str.lower, stored), F.lit(True)), as_of)
+    """Each file says for itself which columns it has. Spark fills in those it lacks from the field's metadata.
+
+    That takes constants only, so an absent id is first read as a marker that no file contains.
+    """
+    no_id = uuid.uuid4().hex if table.field("id").dtype == TEXT else -(uuid.uuid4().int >> 66)
+    generated = {Generated.NOW: f"TIMESTAMP '{in_utc(as_of).isoformat()}'", Generated.FRESH_ID: repr(no_id)}
+
+    def with_default(field: Field) -> T.StructField:
+        constant = f"CAST({generated.get(field.default, repr(field.default))} AS {field.dtype.simpleString()})"
+        return T.StructField(field.name, field.dtype, metadata={"EXISTS_DEFAULT": constant} if field.default else {})
+
+    rows = spark.read.schema(T.StructType([with_default(field) for field in table.fields])).parquet(path)
+    rows = _with_origin(rows, F.col("_metadata.row_index")).withColumn(UNREADABLE, F.lit(None).cast(TEXT))
+    present = dict.fromkeys(table.columns, F.lit(True)) | {"id": ~F.col("id").eqNullSafe(no_id)}
+    return _with_defaults(rows, table, present, as_of)
 
 
 def _read_json(spark: SparkSession, path: str, table: Table, as_of: datetime) -> DataFrame:
     """Each record says for itself which columns it has."""
-    lines = _with_origin(spark.read.text(path).where(F.trim("value") != ""))
+    lines = _with_origin(spark.read.text(path).where(F.trim("value") != ""), F.monotonically_increasing_id())
     options = {**_TIME_INPUT, "columnNameOfCorruptRecord": UNREADABLE}
     record = F.from_json("value", table.schema.add(UNREADABLE, TEXT), options)
-    rows = lines.select("_file", "_place", F.inline(F.array(record)), F.json_object_keys("value").alias("keys"))
+    rows = lines.select("_source", "_place", F.inline(F.array(record)), F.json_object_keys("value").alias("keys"))
     present = {name: F.coalesce(F.array_contains("keys", name), F.lit(True)) for name in table.columns}
     return _with_defaults(rows, table, present, as_of)
 
 
 def _read_csv(spark: SparkSession, path: str, table: Table, as_of: datetime) -> DataFrame:
     """Each file's header says which columns it has. Case, padding and unknown columns do not matter."""
-    opening_lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND trim(value) <> ''")
-    headers = _with_origin(opening_lines).groupBy("_file").agg(F.min_by("value", "_place"))
-    files_by_header = defaultdict(list)
-    for file, line in headers.collect():
-        names = next(csv.reader([line.removeprefix("\ufeff")]))
-        files_by_header[tuple(name.strip().lower() for name in names)].append(file)
+    records = sheets.read_records(spark, path)
+    headers = records.where("line = header_line").groupBy("header").agg(F.min("file")).take(MAX_HEADERS + 1)
+    if len(headers) > MAX_HEADERS:
+        raise ValueError(f"the files under {path} have more than {MAX_HEADERS} different headers")
 
     layouts = [spark.createDataFrame([], table.schema.add(UNREADABLE, TEXT)).limit(0)]
-    for header, files in files_by_header.items():
-        known = [name for name in header if name in table.columns]
+    for header, file in headers:
+        names = [name.strip().lower() for name in next(csv.reader([header]))]
+        known = [name for name in names if name in table.columns]
         if not known or len(set(known)) < len(known):
-            raise ValueError(f"{files[0]} must begin with a header that names columns of {table.name}, each once")
-        layouts.append(_read_sheets(spark, path, files, header, table, as_of))
+            raise ValueError(f"{file} must begin with a header that names columns of {table.name}, each once")
+        own = records.where((F.col("header") == header) & (F.col("line") > F.col("header_line")))
+        layouts.append(_typed_records(own, names, table, as_of))
     return union_all(layouts)
 
 
-def _read_sheets(
-    spark: SparkSession, path: str, files: list[str], header: Sequence[str], table: Table, as_of: datetime
-) -> DataFrame:
-    """The ``files`` under ``path``, which share one header."""
-    nested = [field for field in table.fields if field.name in header and _is_nested(field.dtype)]
-    flat_types = {field.name: field.dtype for field in table.fields if field not in nested}
-    names = [name if name in table.columns else f"_unknown_{place}" for place, name in enumerate(header)]
-    schema = T.StructType([T.StructField(name, flat_types.get(name, TEXT)) for name in (*names, UNREADABLE)])
-    # Spark reads an empty field as the null marker, and any field equal to the marker as null. With
-    # a marker that no file contains, only unquoted empty fields become null.
-    reader = spark.read.options(**_CSV_INPUT, nullValue=uuid.uuid4().hex, columnNameOfCorruptRecord=UNREADABLE)
-    rows = _with_origin(reader.csv(path, schema).where(F.col("_metadata.file_path").isin(files)))
-
-    decoded = {field.name: F.from_json(field.name, field.dtype, _TIME_INPUT) for field in nested}
-    faults = [F.when(_misfits(F.col(field.name), field.dtype), F.col(field.name)) for field in nested]
-    # Counted within its own file, a row keeps its place when more spreadsheets join the folder.
-    place = F.row_number().over(Window.partitionBy("_file").orderBy("_place"))
-    rows = rows.withColumns({**decoded, UNREADABLE: F.coalesce(UNREADABLE, *faults), "_place": place})
-    return _with_defaults(rows, table, dict.fromkeys(header, F.lit(True)), as_of)
+def _typed_records(records: DataFrame, names: Sequence[str], table: Table, as_of: datetime) -> DataFrame:
+    """Records whose cells are ``names``. One is unreadable if it has other cells, or any does not fit its type."""
+    values, is_faulty = {}, ~F.array_size("cells").eqNullSafe(len(names))
+    for field in (field for field in table.fields if field.name in names):
+        cell = F.get("cells", names.index(field.name))
+        if _is_nested(field.dtype):
+            values[field.name], misfits = F.from_json(cell, field.dtype, _TIME_INPUT), _misfits(cell, field.dtype)
+        else:
+            values[field.name] = sheets.typed(cell, field.dtype)
+            misfits = cell.isNotNull() & F.col(field.name).isNull()
+        is_faulty |= misfits
+    # A sheet is known by its content, so it is the same one when moved and another when overwritten.
+    rows = records.withColumnsRenamed({"digest": "_source", "line": "_place"})
+    rows = rows.withColumn("cells", sheets.cells_of(F.col("text")))
+    rows = rows.withColumns(values).withColumn(UNREADABLE, F.when(is_faulty, F.col("text")))
+    return _with_defaults(rows, table, dict.fromkeys(values, F.lit(True)), as_of)
 
 
-def _with_origin(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"_file": F.col("_metadata.file_path"), "_place": F.monotonically_increasing_id()})
+def _with_origin(rows: DataFrame, place: Column) -> DataFrame:
+    return rows.withColumns({"_source": F.col("_metadata.file_path"), "_place": place})
 
 
 def _with_defaults(rows: DataFrame, table: Table, present: Mapping[str, Column], as_of: datetime) -> DataFrame:
@@ -149,7 +158,7 @@ def _default(table: Table, field: Field, as_of: datetime) -> Column:
     if field.default is not Generated.FRESH_ID:
         return F.lit(field.default)
     # A fresh id follows from where the record stands, so a task that is run again makes the same one.
-    origin = F.concat_ws(":", F.lit(table.name), "_file", "_place")
+    origin = F.concat_ws(":", F.lit(table.name), "_source", "_place")
     if field.dtype == TEXT:
         return F.regexp_replace(F.md5(origin), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
     return F.shiftrightunsigned(F.xxhash64(origin), 2)

@@ -4,17 +4,18 @@ import json
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from platewise import Chain, Warehouse
 from platewise.catalog import QUERIES
 from platewise.plans import loading
 from platewise.quality import constraints
-from platewise.session import run_together
+from platewise.session import ROWS_PER_TASK, run_together
 from platewise.sources.chain import table_path
 from platewise.sources.extracts import UNREADABLE, read_extract, write_extract
 from platewise.sources.schema import BUSINESS_TABLES, EXPENSES, MENU_ITEMS, RESTAURANTS
-from tests.building import NOW, later, write_chain
+from tests.building import NOON, NOW, arrow_table, later, write_chain
 from tests.comparing import STATEMENTS, assert_same_rows, rows_of, run_sql
 
 
@@ -108,6 +109,66 @@ def test_rows_without_ids_are_recognized_when_more_sheets_arrive(spark, chain_of
     assert rows_of(expenses, "outcome") == [("loaded",)] * 32
 
 
+def test_a_sheet_is_known_by_its_content_and_not_by_its_path(spark, chain_of, tmp_path):
+    warehouse, sites = Warehouse(spark, tmp_path / "tables"), chain_of(restaurants=[{}]).restaurants
+
+    def imported(folder: str, amount: int) -> list[tuple]:
+        (tmp_path / folder).mkdir(exist_ok=True)
+        sheet = f"restaurant_id,category,amount,expense_date\n1,gas,{amount},2024-04-01"
+        (tmp_path / folder / "e.csv").write_text(sheet)
+        return rows_of(loading.import_expenses(warehouse, str(tmp_path / folder), sites, NOW), "amount", "outcome")
+
+    assert imported("inbox", 5) == imported("moved", 5) == [(5, "loaded")]
+    assert imported("inbox", 77) == [(5, "loaded"), (77, "loaded")]
+
+
+def test_no_row_of_a_hand_written_sheet_is_lost_or_altered(spark, chain_of, tmp_path):
+    chain = chain_of(restaurants=[{}], expenses=[{"id": 9}])
+    lines = [
+        "id,restaurant_id,category,expense_date,amount,description",
+        '1,1,gas,2024-04-01,1,"never closed',
+        "2,1,gas,2024-04-01,2,plain",
+        '3,1,gas,2024-04-01,3,"two\r\n\r\n""lines"", kept"',
+        '4,1,gas,2024-04-01,"12,50",comma',
+        "5,1,gas,2024-04-01,1.005,too fine",
+        '6,1,gas,2024-04-01,6,a 12" pan',
+        "6,1,gas,2024-04-01,6,same id",
+        "7,1,gas,2024-04-01,7,one,cell more",
+        "9,1,gas,2024-04-01,9,id in use",
+        '8,1,gas,2024-04-01,8,"open at the end',
+    ]
+    (tmp_path / "sheet.csv").write_bytes("\r\n".join(lines).encode())
+    warehouse = Warehouse(spark, tmp_path / "tables", chain)
+    result = loading.import_expenses(warehouse, str(tmp_path / "sheet.csv"), chain.restaurants, NOW)
+    assert rows_of(result, "id", "amount", "outcome") == [
+        *[(None, None, "unreadable")] * 2,
+        (2, 2, "loaded"),
+        (3, 3, "loaded"),
+        (4, None, "unreadable"),
+        (5, None, "unreadable"),
+        (6, 6, "id_taken"),
+        (6, 6, "loaded"),
+        (7, 7, "unreadable"),
+        (9, 9, "id_taken"),
+        (9, 10, "loaded"),
+    ]
+    assert rows_of(result.where("id = 3"), "description") == [('two\r\n\r\n"lines", kept',)]
+    assert (lines[1],) in rows_of(warehouse.read("expenses_quarantine"), UNREADABLE)
+
+
+def test_each_parquet_file_has_its_own_absent_columns(spark, tmp_path):
+    named = [{"name": "A", "status": None}, {"name": "B"}, {"name": "C", "status": "inactive"}]
+    sites = arrow_table("restaurants", named)
+    for place, absent in enumerate([[], ["status", "created_at"], ["id"]]):
+        pq.write_table(sites.slice(place, 1).drop_columns(absent), tmp_path / f"{place}.parquet")
+    found = read_extract(spark, str(tmp_path), RESTAURANTS, "parquet", NOW)
+    assert rows_of(found.dropna(subset="id"), "name", "status", "created_at") == [
+        ("A", None, NOON),
+        ("B", "active", NOW),
+        ("C", "inactive", NOON),
+    ]
+
+
 def test_each_spreadsheet_may_have_its_own_columns(spark, tmp_path):
     def read():
         return rows_of(read_extract(spark, str(tmp_path), EXPENSES, "csv", NOW), "id", "category", "created_at")
@@ -132,10 +193,12 @@ def test_an_unknown_format_is_refused(spark):
         read_extract(spark, "anywhere", RESTAURANTS, "xlsx", NOW)
 
 
-def test_any_text_survives_a_spreadsheet(spark, chain_of, tmp_path):
+@pytest.mark.parametrize("files", [1, 40])
+def test_any_text_survives_a_spreadsheet_that_many_tasks_read(spark, chain_of, tmp_path, settings, files):
+    settings({"spark.sql.files.maxPartitionBytes": "20k", ROWS_PER_TASK: "200"})
     dice = random.Random(1)
     pieces = ['"', "\\", ",", "\r", "\n", "\r\n", " ", "\t", "\0", "\ufeff", "\u2028", "\x1a", "#", "NULL", "\\N", "🍜"]
     texts = [*pieces, *("".join(dice.choices(pieces, k=dice.randint(0, 5))) for _ in range(3000))]
     expenses = chain_of(expenses=[{"description": text, "receipt_url": text} for text in texts]).expenses
-    write_extract(expenses.repartition(40), str(tmp_path / "sheets"), "csv")
+    write_extract(expenses.repartition(files), str(tmp_path / "sheets"), "csv")
     assert_same_rows(read_extract(spark, str(tmp_path / "sheets"), EXPENSES, "csv", NOW).drop(UNREADABLE), expenses)
