@@ -37,18 +37,22 @@ def buying_habits(chain: Chain, today: date) -> DataFrame:
 def customer_rfm(chain: Chain, today: date) -> DataFrame:
     """Scores from 1 to 5 for recency, frequency and spend, by the exact share of customers who do worse.
 
-    Equal values get equal scores. Only the distinct values are ranked, not the customers.
+    Equal values get equal scores. Only the distinct values are ranked, to find the least that earns each
+    score, and customers are then compared with those fifteen numbers where they are.
     """
     habits = materialize(buying_habits(chain, today))
     merits = {"r_score": -F.col("recency_days"), "f_score": F.col("order_count"), "m_score": F.col("total_spent")}
     merits = {score: merit.cast("decimal(22,2)") for score, merit in merits.items()}
     values = habits.withColumns(merits).unpivot([], list(merits), "score", "merit")
     points = 1 + F.call_function("div", F.col("rows_below") * SCORE_BANDS, F.col("group_rows")).cast("int")
-    scales = materialize(rank_values(values, ["score"], "merit").select("score", "merit", points.alias("points")))
-    for score, merit in merits.items():
-        scale = scales.where(F.col("score") == score).select("merit", F.col("points").alias(score))
-        habits = habits.withColumn("merit", merit).join(scale, "merit").drop("merit")
-    return habits
+    bands = rank_values(values, ["score"], "merit").groupBy("score", points.alias("points"))
+    floors = bands.agg(F.min("merit")).collect()
+
+    def scored(score: str) -> Column:
+        reached = (F.when(merits[score] >= floor, points) for name, points, floor in floors if name == score)
+        return F.array_max(F.array(F.lit(1), *reached))
+
+    return habits.withColumns({score: scored(score) for score in merits})
 
 
 def cohort_retention(chain: Chain) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.business import arrived_on_time, has_status
-from platewise.functions.dates import MICROS_PER_MINUTE, mean_minutes, micros_between, utc_date
+from platewise.functions.dates import each_day, mean_minutes, micros_between, midnight, minutes_between, utc_date
 from platewise.functions.geo import distance_m, is_located
-from platewise.functions.numbers import percent, total_where
+from platewise.functions.numbers import percent, ratio, total_where
 from platewise.operators.running import Sliced
 from platewise.operators.trips import trips_with_distance
 from platewise.sources.chain import Chain
@@ -48,25 +48,36 @@ def delivery_reach(chain: Chain) -> DataFrame:
 def driver_activity(chain: Chain) -> DataFrame:
     """Minutes waiting and minutes on a job, and kilometres covered, per driver and day.
 
-    A driver keeps the status of one report until the next, and the stretch counts on the day it ends.
+    A driver keeps the status of one report until the next, and a stretch that runs past midnight is shared
+    between its days. Long silences count as ``untracked_minutes``. The distance across them, and that of
+    impossibly fast jumps, counts as ``untracked_km``.
     """
     reports = chain.driver_locations.distinct()
     steps = Sliced(reports, ["driver_id"], ["reported_at"]).latest_before(
         {"before": F.struct("status", "location", "reported_at")}
     )
-    minutes = micros_between("before.reported_at", "reported_at") / MICROS_PER_MINUTE
+    since, until, day = F.coalesce("before.reported_at", "reported_at"), F.col("reported_at"), F.col("activity_date")
+    minutes = minutes_between(since, until)
+    minutes_that_day = minutes_between(F.greatest(since, midnight(day)), F.least(until, midnight(F.date_add(day, 1))))
     start, end = F.col("before.location"), F.col("location")
     km = F.when(is_located(start) & is_located(end), distance_m(start, end) / 1000)
+    km_that_day = km * ratio(minutes_that_day, minutes)
     is_tracked = minutes <= SILENCE_MINUTES
+    is_journey = is_tracked & (km * 60 <= minutes * TOP_SPEED_KMH)
+
+    def minutes_as(status: str) -> Column:
+        return total_where(is_tracked & (F.col("before.status") == status), minutes_that_day, "double")
+
     return (
-        steps.groupBy("driver_id", utc_date("reported_at").alias("activity_date"))
+        steps.withColumn("activity_date", each_day(utc_date(since), utc_date(until)))
+        .groupBy("driver_id", "activity_date")
         .agg(
-            F.count("*").alias("reports"),
-            *(
-                total_where(is_tracked & (F.col("before.status") == state), minutes, "double").alias(f"{state}_minutes")
-                for state in ("available", "assigned")
-            ),
-            total_where(is_tracked & (km * 60 <= minutes * TOP_SPEED_KMH), km, "double").alias("distance_km"),
+            F.count_if(day == utc_date(until)).alias("reports"),
+            minutes_as("available").alias("available_minutes"),
+            minutes_as("assigned").alias("assigned_minutes"),
+            total_where(~is_tracked, minutes_that_day, "double").alias("untracked_minutes"),
+            total_where(is_journey, km_that_day, "double").alias("distance_km"),
+            total_where(~is_journey, km_that_day, "double").alias("untracked_km"),
         )
         .withColumn("busy_percent", percent("assigned_minutes", F.col("available_minutes") + F.col("assigned_minutes")))
     )

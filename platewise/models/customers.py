@@ -19,9 +19,6 @@ from platewise.sources.chain import Chain
 # K-means can settle in a poor local optimum, so the best of several starts is kept.
 CLUSTERING_SEEDS = (100, 200, 300, 400, 500, 600)
 
-# K-means goes over its input many times, so customers are first counted on a grid this fine.
-CELLS_PER_DEVIATION = 20
-
 # Orders are counted with weights that halve over each of these numbers of days.
 HALF_LIVES = (7, 28)
 
@@ -37,11 +34,11 @@ def customer_clusters(chain: Chain, today: date, segments: int = 5) -> DataFrame
     if not any(spread for _, spread in moments):
         return habits.withColumn("segment_id", F.lit(0))
     scaled = [(trait - mean) / spread if spread else F.lit(0.0) for trait, (mean, spread) in zip(traits, moments)]
-    cell = F.array(*(F.rint(trait * CELLS_PER_DEVIATION) / CELLS_PER_DEVIATION for trait in scaled))
-    cells = materialize(habits.groupBy(cell.alias("cell")).count()).withColumn("features", array_to_vector("cell"))
+    distinct = materialize(habits.groupBy(F.array(*scaled).alias("traits")).count())
+    distinct = distinct.withColumn("features", array_to_vector("traits"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, weightCol="count").fit(cells)
+        return KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, weightCol="count").fit(distinct)
 
     model = min(run_together(chain.spark, fit, CLUSTERING_SEEDS), key=lambda fitted: fitted.summary.trainingCost)
     centres = model.clusterCenters()

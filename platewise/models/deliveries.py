@@ -17,11 +17,9 @@ from platewise.operators.trips import trips_with_distance
 from platewise.session import materialize
 from platewise.sources.chain import Chain
 
-# An address farther from the site than this is taken for a wrong one, and its distance as unknown.
-LONGEST_TRIP_KM = 100
-
-# In training, no trip counts as longer than this many times the median, so a forgotten one cannot skew the fit.
-OUTLIER_FACTOR = 6
+# A trip weighs half in the fit if it is off by this many times the median error, and less the more it is off.
+HALF_WEIGHT_ERRORS = 4
+REWEIGHTINGS = 2
 
 # Every driver starts out as if they had made this many trips at exactly the usual pace.
 PRIOR_TRIPS = 3
@@ -30,8 +28,9 @@ PRIOR_TRIPS = 3
 def predict_delivery_time(chain: Chain, cutoff: date) -> DataFrame:
     """Predicted beside actual minutes for the completed trips picked up from ``cutoff`` on.
 
-    A ridge regression gives the usual time, with its own minutes per kilometre for each hour of the
-    day. A factor per driver then corrects for those who are steadily faster or slower.
+    A regression gives the usual time, with its own minutes per kilometre for each hour of the day. Its
+    loss is Cauchy's, so a forgotten trip or a wrong address has next to no pull. A factor per driver
+    then corrects for those who are steadily faster or slower.
     """
     trips = materialize(_completed_trips(chain))
     is_past = F.col("pickup_time") < instant(cutoff)
@@ -56,23 +55,33 @@ def _completed_trips(chain: Chain) -> DataFrame:
         "driver_id",
         "pickup_time",
         utc_hour("pickup_time").alias("hour"),
-        F.when(F.col("km") <= LONGEST_TRIP_KM, F.col("km")).alias("km"),
+        "km",
         minutes_between("pickup_time", "actual_delivery_time").alias("actual_minutes"),
     )
 
 
 def _fit_usual_minutes(trips: DataFrame) -> Column:
-    """The fitted time of a trip as an expression. Without a distance it is the median of all trips."""
-    median, measured = trips.agg(F.percentile_approx("actual_minutes", 0.5), F.count("km")).first()
+    """The fitted time of a trip as an expression, by least squares that are reweighted from a median pace on.
+
+    Without a distance, or with one that would take longer than any trip ever did, it is the median time.
+    """
+    km, hour, minutes = F.col("km"), F.col("hour"), F.col("actual_minutes")
+    medians = (F.percentile_approx(value, 0.5) for value in (minutes, F.try_divide(minutes, km)))
+    median, pace, longest, measured = trips.agg(*medians, F.max(minutes), F.count(km)).first()
     fallback = F.lit(float(DELIVERY_ESTIMATE_MINUTES) if median is None else median)
     if measured < 2:
         return fallback
-    km, hour = F.col("km"), F.col("hour")
+
     km_by_hour = (F.when(hour == each, km).otherwise(0.0) for each in range(24))
-    examples = trips.dropna(subset="km").select(
-        array_to_vector(F.array(km, *km_by_hour)).alias("features"),
-        F.least("actual_minutes", fallback * OUTLIER_FACTOR).alias("label"),
+    examples = trips.dropna(subset="km").withColumn("features", array_to_vector(F.array(km, *km_by_hour)))
+    regression = LinearRegression(
+        labelCol="actual_minutes", weightCol="weight", solver="normal", regParam=0.1, standardization=False
     )
-    model = LinearRegression(solver="normal", regParam=0.1, standardization=False).fit(examples)
-    per_km, *extra_by_hour = model.coefficients.toArray().tolist()
-    return F.coalesce(model.intercept + km * (per_km + F.get(F.lit(extra_by_hour), hour)), fallback)
+    fitted = km * (pace or 0.0)
+    for _ in range(REWEIGHTINGS):
+        error = F.abs(minutes - fitted)
+        scale = HALF_WEIGHT_ERRORS * (examples.agg(F.percentile_approx(error, 0.5)).first()[0] or 1.0)
+        model = regression.fit(examples.withColumn("weight", 1 / (1 + (error / scale) ** 2)))
+        per_km, *extra_by_hour = model.coefficients.toArray().tolist()
+        fitted = model.intercept + km * (per_km + F.get(F.lit(extra_by_hour), hour))
+    return F.when(fitted <= longest, fitted).otherwise(fallback)

@@ -1,123 +1,119 @@
 """What reviews talk about, and which of those themes go with each site's complaints.
 
-A review often covers several subjects, but a clause rarely does. So themes are found as groups of
-words that keep turning up in the same clauses, by spectral clustering of their co-occurrence (Ng,
-Jordan and Weiss, 2001). Spark reduces all the text to one word-by-word matrix of bounded size.
+A review often covers several subjects, but a clause rarely does. So themes are found as communities in
+the graph of words that stand near each other in a clause. Every word starts as a theme of its own, and
+joins a neighbouring theme that takes clearly more of its links than chance would give it, much as in
+Blondel and others, "Fast unfolding of communities in large networks" (2008). That test is relative to the
+word's own links, so one site's peculiar complaint stays a theme however large the chain grows.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.business import is_negative
 from platewise.functions.numbers import percent, ratio
 from platewise.models.reviews import words, written_reviews
-from platewise.session import materialize
+from platewise.operators.joins import join_on_groups
+from platewise.session import spool
 from platewise.sources.chain import Chain, order_headers
 
 CLAUSE_BREAK = r"(?i)[.,;:!?…\n]+|\s-\s|\b(?:and|but)\b"
 
-# The words that can define a theme: the most common ones, each in at least this share of reviews.
-VOCABULARY_SIZE = 1000
-MIN_REVIEW_SHARE = 0.002
-LABEL_WORDS = 5
+# A word is linked to so many of the words that follow it in its clause, so links grow in step with the text.
+LINKED_WORDS = 3
+
+# A theme joins another if the share of its links that go there exceeds that theme's share of all links by this much.
+MIN_AFFINITY = 0.1
 
-_WHOLE_SITE = -1
+LABEL_WORDS = 5
 
 
-def review_themes(chain: Chain, max_themes: int = 12) -> DataFrame:
+def review_themes(chain: Chain) -> DataFrame:
     """One row per site and theme that its reviews raise.
 
     ``complaint_share_percent`` is the share of the site's negative reviews that raise the theme.
     ``complaint_lift`` compares the rate of complaints among the theme's reviews with the site's own,
     and ``complaint_rank`` orders a site's themes by their complaints beyond what that rate predicts.
     """
-    clauses = F.transform(F.split("comments", CLAUSE_BREAK), words).alias("clauses")
-    reviews = materialize(written_reviews(chain).select("order_id", "rating", clauses))
-    themes = discover_themes(reviews, max_themes)
-
-    raised = (F.when(F.arrays_overlap("words", F.lit(theme)), number) for number, theme in enumerate(themes))
-    counts = (
-        reviews.select("order_id", "rating", _review_words().alias("words"))
-        .select("order_id", "rating", F.array_compact(F.array(F.lit(_WHOLE_SITE), *raised)).alias("themes"))
-        .join(order_headers(chain.orders), "order_id")
-        .withColumn("theme_id", F.explode_outer("themes"))
-        .groupBy("restaurant_id", "theme_id")
-        .agg(
-            F.count("*").alias("review_count"),
-            F.avg("rating").alias("avg_rating"),
-            F.count_if(is_negative()).alias("complaints"),
-        )
+    stop_words = F.lit(StopWordsRemover.loadDefaultStopWords("english"))
+    clauses = F.transform(F.split("comments", CLAUSE_BREAK), lambda text: F.array_except(words(text), stop_words))
+    written = written_reviews(chain).join(order_headers(chain.orders), "order_id")
+    reviews = spool(written.select("id", "restaurant_id", "rating", clauses.alias("clauses")))
+    mentions = reviews.withColumn("word", F.explode(F.array_distinct(F.flatten("clauses")))).drop("clauses")
+    themes = discover_themes(reviews.select(F.explode("clauses").alias("clause")))
+
+    measures = [F.count("*").alias("review_count"), F.count_if(is_negative()).alias("complaints")]
+    raised = join_on_groups(mentions, themes, ["word"]).drop("word").distinct()
+    counts = raised.groupBy("restaurant_id", "theme_id").agg(*measures, F.avg("rating").alias("avg_rating"))
+    sites = reviews.groupBy("restaurant_id").agg(F.struct(*measures).alias("site"))
+    counts = join_on_groups(join_on_groups(counts, _labels(mentions, themes), ["theme_id"]), sites, ["restaurant_id"])
+    expected = F.col("review_count") * ratio("site.complaints", "site.review_count")
+    worst_first = Window.partitionBy("restaurant_id").orderBy(
+        expected - F.col("complaints"), F.desc("complaints"), "theme_id"
     )
-    site = Window.partitionBy("restaurant_id")
-    expected = F.col("review_count") * ratio("site_complaints", "site_reviews")
-    labels = F.lit([", ".join(theme[:LABEL_WORDS]) for theme in themes]).cast("array<string>")
-    return (
-        counts.withColumn("site_reviews", F.max("review_count").over(site))
-        .withColumn("site_complaints", F.max("complaints").over(site))
-        .where(F.col("theme_id") != _WHOLE_SITE)
-        .select(
-            "restaurant_id",
-            "theme_id",
-            F.get(labels, "theme_id").alias("theme_words"),
-            "review_count",
-            "avg_rating",
-            "complaints",
-            percent("complaints", "site_complaints").alias("complaint_share_percent"),
-            ratio("complaints", expected).alias("complaint_lift"),
-            F.row_number().over(site.orderBy(expected - F.col("complaints"), "theme_id")).alias("complaint_rank"),
-        )
+    return counts.select(
+        "restaurant_id",
+        "theme_id",
+        "theme_words",
+        "review_count",
+        "avg_rating",
+        "complaints",
+        percent("complaints", "site.complaints").alias("complaint_share_percent"),
+        ratio("complaints", expected).alias("complaint_lift"),
+        F.row_number().over(worst_first).alias("complaint_rank"),
     )
 
 
-def discover_themes(reviews: DataFrame, max_themes: int) -> list[list[str]]:
-    """The words of each theme, the most common first, from the word arrays in ``clauses``."""
-    frequent = (
-        reviews.select(F.explode(_review_words()).alias("word"))
-        .groupBy("word")
-        .count()
-        .where(F.col("count") >= max(2, MIN_REVIEW_SHARE * reviews.count()))
-        .where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
-    )
-    vocabulary = [row.word for row in frequent.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
-    if not vocabulary:
-        return []
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="clause", outputCol="vector", binary=True)
-    vectors = encoder.transform(reviews.select(F.explode("clauses").alias("clause"))).select("vector")
-    together = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors)).computeGramianMatrix().toArray()
-    return [[vocabulary[word] for word in group] for group in _word_groups(together, max_themes)]
-
-
-def _review_words() -> Column:
-    return F.array_distinct(F.flatten("clauses"))
-
-
-def _word_groups(together: np.ndarray, max_groups: int) -> list[np.ndarray]:
-    """Cluster words by their co-occurrence counts. The widest gap in the spectrum sets the number of groups."""
-    links = together - np.diag(np.diag(together))
-    linked = np.flatnonzero(links.any(axis=1))
-    if not len(linked):
-        return []
-    links = links[np.ix_(linked, linked)]
-    # A little added degree keeps a few rare words that only occur together from becoming a theme.
-    degrees = links.sum(axis=1)
-    scale = 1 / np.sqrt(degrees + 0.1 * degrees.mean())
-    strengths, directions = (each[..., ::-1] for each in np.linalg.eigh(links * np.outer(scale, scale)))
-    count = 1 + int(np.argmax(-np.diff(strengths[: max_groups + 1])))
-    points = directions[:, :count] / np.maximum(np.linalg.norm(directions[:, :count], axis=1, keepdims=True), 1e-9)
-
-    # Spherical k-means, started from common words that are as unlike each other as possible.
-    centres = points[[degrees.argmax()]]
-    while len(centres) < count:
-        unlike = 1 - np.abs(points @ centres.T).max(axis=1)
-        centres = np.vstack([centres, points[np.argmax(degrees * unlike**4)]])
-    for _ in range(20):
-        group_of = (points @ centres.T).argmax(axis=1)
-        centres = np.array([degrees[group_of == group] @ points[group_of == group] for group in np.unique(group_of)])
-        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
-    return sorted((linked[group_of == group] for group in np.unique(group_of)), key=min)
+def discover_themes(clauses: DataFrame) -> DataFrame:
+    """The ``theme_id`` of every ``word`` that shares a ``clause``, an array of distinct words, with another."""
+
+    def followers(word: Column, place: Column) -> Column:
+        return F.transform(F.slice("clause", place + 2, LINKED_WORDS), lambda other: F.array(word, other))
+
+    pairs = clauses.select(F.explode(F.flatten(F.transform("clause", followers))).alias("pair"))
+    both_ways = pairs.select(F.explode(F.array("pair", F.reverse("pair"))).alias("pair"))
+    ends = F.col("pair")[0].alias("word"), F.xxhash64(F.col("pair")[1]).alias("b")
+    neighbours = spool(both_ways.groupBy(*ends).count())
+    links, merges = neighbours.select(F.xxhash64("word").alias("a"), "b", "count"), []
+    while not (moves := spool(_moves(links))).isEmpty():
+        merged = _follow(_follow(links, "a", moves), "b", moves)
+        links = spool(merged.groupBy("a", "b").agg(F.sum("count").alias("count")))
+        merges.append(moves)
+
+    themes = neighbours.select("word", F.xxhash64("word").alias("theme_id")).distinct()
+    for moves in merges:
+        themes = _follow(themes, "theme_id", moves)
+    return spool(themes)
+
+
+def _moves(links: DataFrame) -> DataFrame:
+    """The themes ``a`` that join a larger theme ``b`` in this pass.
+
+    Each picks the one that it is most drawn to. If that one moves on as well, the smaller theme waits to
+    see the outcome, so that no chain of weak ties is merged in one go.
+    """
+    sizes = links.groupBy("a").agg(F.sum("count").alias("size"))
+    total = links.agg(F.sum("count")).first()[0] or 1
+    sized = join_on_groups(join_on_groups(links, sizes, ["a"]), sizes.toDF("b", "other_size"), ["b"])
+    affinity = F.col("count") / F.col("size") - F.col("other_size") / total
+    is_smaller = F.array("size", "a") < F.array("other_size", "b")
+    wishes = sized.where(is_smaller & (affinity >= MIN_AFFINITY)).groupBy("a")
+    wishes = wishes.agg(F.max_by("b", F.struct(affinity, "b")).alias("b"))
+    return wishes.join(wishes.select(F.col("a").alias("b")), "b", "left_anti")
+
+
+def _follow(rows: DataFrame, name: str, moves: DataFrame) -> DataFrame:
+    lookup = moves.select(F.col("a").alias(name), F.col("b").alias("joined"))
+    return rows.join(lookup, name, "left").withColumn(name, F.coalesce("joined", name)).drop("joined")
+
+
+def _labels(mentions: DataFrame, themes: DataFrame) -> DataFrame:
+    """Each theme's commonest words."""
+    place = F.row_number().over(Window.partitionBy("theme_id").orderBy(F.desc("count"), "word"))
+    leading = mentions.groupBy("word").count().join(themes, "word").withColumn("place", place)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    by_theme = leading.where(F.col("place") <= LABEL_WORDS).groupBy("theme_id")
+    return by_theme.agg(F.array_join(in_order, ", ").alias("theme_words"))

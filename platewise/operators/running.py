@@ -18,7 +18,7 @@ from platewise.session import materialize, rows_per_task
 
 SLICE = "_slice"
 
-# Upper bound on the number of cuts, and so on the size of everything that is broadcast here.
+# At most so many cuts are broadcast. If more are due, the slices that these make are cut once more.
 MAX_CUTS = 65_536
 
 # Cuts fall at random, so there are several per task's worth of rows and a slice is rarely larger.
@@ -39,18 +39,22 @@ class Sliced:
         self._columns, self._order = rows.columns, list(order)
         self._keys = list(keys) or ["_whole"]
         rows = materialize(rows if keys else rows.withColumn("_whole", F.lit(0)))
-        cuts = materialize(self._choose_cuts(rows))
-        self._most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
 
-        # A binary search, spelled out so that it is compiled with the join and never copies the cuts.
-        # Each step goes through a generator, or Spark would inline the steps into one huge expression.
-        found = F.col(SLICE)
-        rows = join_on_groups(rows, F.broadcast(cuts), self._keys, "left")
-        rows = rows.withColumns({SLICE: F.lit(0), "_place": F.struct(*order)})
-        for power in reversed(range(max(self._most_cuts.bit_length(), 1))):
-            is_past = F.get("_cuts", found + (2**power - 1)) <= F.col("_place")
-            rows = rows.withColumn(SLICE, F.explode(F.array(F.when(is_past, found + 2**power).otherwise(found))))
-        self.rows = rows.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts", "_place")
+        # Rows become cuts by their hash, so a group gets cuts in proportion to its size.
+        lot = F.xxhash64(*self._keys, *order)
+        is_drawn = F.pmod(lot, math.ceil(rows_per_task(rows.sparkSession) / CUTS_PER_TASK)) == 0
+        drawn = rows.select(*self._keys, *order).where(is_drawn)
+        cuts, self._most_cuts, all_cuts = self._listed(drawn.orderBy(lot).limit(MAX_CUTS), self._keys)
+        self.rows = self._located(rows, F.broadcast(cuts), self._keys, self._most_cuts)
+
+        self._has_many_slices = all_cuts == MAX_CUTS
+        if self._has_many_slices:
+            coarse = self.rows.withColumnsRenamed({SLICE: "_coarse", "_is_cut": "_was_cut"})
+            cuts, most, _ = self._listed(coarse.where(is_drawn), [*self._keys, "_coarse"])
+            fine = self._located(coarse, cuts, [*self._keys, "_coarse"], most)
+            number = F.col("_coarse").cast("long") * (most + 1) + F.col(SLICE)
+            self.rows = fine.withColumns({SLICE: number, "_is_cut": F.col("_was_cut") | F.col("_is_cut")})
+            self._most_cuts = max(self._most_cuts, most)
 
     def sums(self, before: Mapping[str, Column], overall: Mapping[str, Column] | None = None) -> DataFrame:
         """Add sums of whole numbers: over the group's earlier rows, and over all its rows."""
@@ -81,22 +85,28 @@ class Sliced:
             fixed_width=False,
         )
 
-    def _choose_cuts(self, rows: DataFrame) -> DataFrame:
-        """The sorted ``_cuts`` of each large group.
+    def _listed(self, drawn: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int, int]:
+        """The sorted ``_cuts`` of each large group, the most that one has, and the number of ``drawn`` rows.
 
-        Rows become cuts by their hash, so a group gets cuts in proportion to its size. One that gets
-        only a few fits a task, and stays whole.
+        A group that drew only a few fits a task, and stays whole.
         """
-        lot = F.xxhash64(*self._keys, *self._order)
-        return (
-            rows.select(*self._keys, *self._order)
-            .where(F.pmod(lot, math.ceil(rows_per_task(rows.sparkSession) / CUTS_PER_TASK)) == 0)
-            .orderBy(lot)
-            .limit(MAX_CUTS)
-            .groupBy(*self._keys)
-            .agg(F.sort_array(F.collect_list(F.struct(*self._order))).alias("_cuts"))
-            .where(F.size("_cuts") >= CUTS_PER_TASK)
-        )
+        in_order = F.sort_array(F.collect_list(F.struct(*self._order)))
+        cuts = materialize(drawn.groupBy(*keys).agg(in_order.alias("_cuts")))
+        size, is_large = F.size("_cuts"), F.size("_cuts") >= CUTS_PER_TASK
+        most, total = cuts.agg(F.max(F.when(is_large, size)), F.sum(size)).first()
+        return cuts.where(is_large), most or 0, total or 0
+
+    def _located(self, rows: DataFrame, cuts: DataFrame, keys: Sequence[str], most_cuts: int) -> DataFrame:
+        """Add each row's slice by a binary search, spelled out so that it is compiled with the join.
+
+        Each step goes through a generator, or Spark would inline the steps into one huge expression.
+        """
+        found = F.col(SLICE)
+        rows = join_on_groups(rows, cuts, keys, "left").withColumns({SLICE: F.lit(0), "_place": F.struct(*self._order)})
+        for power in reversed(range(max(most_cuts.bit_length(), 1))):
+            is_past = F.get("_cuts", found + (2**power - 1)) <= F.col("_place")
+            rows = rows.withColumn(SLICE, F.explode(F.array(F.when(is_past, found + 2**power).otherwise(found))))
+        return rows.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts", "_place")
 
     def _windows(self) -> tuple[WindowSpec, WindowSpec]:
         """Over the rows of one slice, and over the summary rows of one group's slices."""
@@ -118,7 +128,8 @@ class Sliced:
                 .agg(*(summary.alias(name) for name, summary in summaries.items()))
                 .select(*slice_key, *(value.alias(f"_inherited_{name}") for name, value in carried.items()))
             )
-            rows = join_on_groups(rows, F.broadcast(inherited) if fixed_width else inherited, slice_key, "left")
+            is_small = fixed_width and not self._has_many_slices
+            rows = join_on_groups(rows, F.broadcast(inherited) if is_small else inherited, slice_key, "left")
         return rows.select(*self._columns, *(result.alias(name) for name, result in results.items()))
 
 

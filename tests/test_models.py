@@ -1,5 +1,7 @@
 """Models on held-out weeks: they must beat a naive guess, and learn nothing from those weeks."""
 
+import random
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -149,3 +151,17 @@ def test_themes_separate_subjects_and_point_at_each_sites_weakness(chain_of):
         (1, 100.0, set(" ".join(food).split())),
         (2, 100.0, set(" ".join(delivery).split())),
     ]
+
+
+def test_one_sites_own_complaint_is_found_among_many_reviews_and_words(chain_of):
+    # Made up for the test: 300 subjects of five invented words each, and one site's 30 complaints.
+    dice = random.Random(1)
+    subjects = [[f"word{subject}x{number}" for number in range(5)] for subject in range(300)]
+    others = [{"comments": " ".join(dice.sample(dice.choice(subjects), 3))} for _ in range(20_000)]
+    own = [{"order_id": 2, "rating": 1, "comments": "filthy toilets cockroaches"}] * 30
+    praise = [review | {"order_id": 2} for review in others[:10]]
+    chain = chain_of(food_orders=[{}, {"restaurant_id": 2}], reviews=others + own + praise)
+    found = themes.review_themes(chain).toPandas()
+    [worst] = found.query("restaurant_id == 2 and complaint_rank == 1").itertuples()
+    assert (worst.theme_words, worst.complaints) == ("cockroaches, filthy, toilets", 30)
+    assert found.theme_id.nunique() == 301
