@@ -3,9 +3,9 @@
 Each request changes the pool for all later ones, so the result is defined by serving them one at a
 time. Two facts let Spark reach exactly that result with many tasks of bounded size:
 
-* **Markets are independent.** Sites and drivers fall into markets that lie more than some radius
-  apart. Until a request has to look beyond that radius, all markets can be served side by side.
-  What is left from that request on is served again with a larger radius, and finally with none.
+* **Markets are independent.** As long as each request finds a driver in its own market who is nearer
+  than any other market's, markets can be served side by side. One that runs short is merged with its
+  nearest neighbours, and only those are served again, from that request on. All others keep their result.
 * **A pool can be reduced in shards.** Taking drivers away from a pool never frees another one. So a
   driver whom a batch of requests takes from the whole pool is also taken when the batch is served
   from that driver's shard alone. Shards keep only the drivers taken, and the survivors are merged
@@ -18,113 +18,94 @@ conflicts would not help: when drivers are scarce, that takes far more passes th
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
-from itertools import count
 
-from pyspark.sql import DataFrame
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.functions.geo import distance_m
+from platewise.functions.geo import AXES, chord, distance_m, grid_cell, unit_vector
 from platewise.operators import driver_pool
 from platewise.operators.joins import union_all
-from platewise.operators.proximity import label_regions
-from platewise.operators.running import number_rows
-from platewise.session import materialize, rows_per_task, ship_with_tasks
+from platewise.operators.markets import CELL_METRES, Markets
+from platewise.session import fresh_folder, rows_per_task, ship_with_tasks
 
 # A task serves one batch of requests from a shard of drivers that is this many times as large.
 BATCHES_PER_SHARD = 8
 
-# The gaps between markets that are tried in turn: towns, regions, and the whole chain as one.
-MARKET_RADII_M = (30_000, 300_000, math.inf)
-
-
-@dataclass(frozen=True)
-class _Markets:
-    """Requests and drivers, each with its ``market`` and the number of ``shards`` of that market's pool.
-
-    A request also has its ``place`` in the queue of its market.
-    """
-
-    queue: DataFrame
-    drivers: DataFrame
-    most_shards: int
-    radius: float
+_MATCHES = "turn long, cell long, driver_id long, distance_m double"
 
 
 def match_in_turn(queue: DataFrame, drivers: DataFrame) -> DataFrame:
     """``turn``, ``driver_id`` and ``distance_m`` of each request that gets a driver.
 
     ``queue`` has a ``location`` and a ``turn`` that counts from 0 without gaps; ``drivers`` has
-    ``driver_id`` and ``location``. Both are read several times. Ties go to the lowest driver id.
+    ``driver_id`` and ``location``. Both are read in every round, and only matches are written. Ties go
+    to the lowest driver id.
     """
-    batch_size, fleet = rows_per_task(queue.sparkSession), drivers.count()
+    spark, batch_size = queue.sparkSession, rows_per_task(queue.sparkSession)
     # No driver is too far away, so exactly the first requests are served until the drivers run out.
-    servable = min(queue.count(), fleet)
-    drivers = drivers.select("driver_id", "location")
-
-    settled, served = [], 0
-    for radius in MARKET_RADII_M:
-        waiting = queue.select("turn", "location").where(F.col("turn").between(served, servable - 1))
-        if radius == math.inf:
-            markets = _one_market(waiting, drivers, served, fleet - served, batch_size)
-        elif servable - served > batch_size:
-            markets = _separate_markets(waiting, drivers, served, radius, batch_size)
-        else:
-            markets = None
-        if markets:
-            matches, served = _serve_markets(markets, servable, batch_size)
-            settled.append(matches)
-            if served == servable:
-                break
-            drivers = materialize(drivers.join(matches, "driver_id", "left_anti"))
-    return union_all(settled)
-
-
-def _one_market(queue: DataFrame, drivers: DataFrame, first_turn: int, free: int, batch_size: int) -> _Markets:
-    shards = max(math.ceil(free / (batch_size * BATCHES_PER_SHARD)), 1)
-    market = {"market": F.lit(0), "shards": F.lit(shards)}
-    placed = queue.withColumns({**market, "place": F.col("turn") - first_turn})
-    return _Markets(placed, drivers.withColumns(market), shards, math.inf)
-
-
-def _separate_markets(
-    queue: DataFrame, drivers: DataFrame, first_turn: int, radius: float, batch_size: int
-) -> _Markets | None:
-    """Markets more than ``radius`` apart, unless one of them runs dry within a batch's worth of turns."""
-    members = materialize(label_regions(union_all([queue, drivers]), radius).withColumnRenamed("region", "market"))
-    pools = materialize(
-        members.groupBy("market").agg(
-            F.ceil(F.count("driver_id") / (batch_size * BATCHES_PER_SHARD)).alias("shards"),
-            (F.count_if(F.col("turn") < first_turn + batch_size) > F.count("driver_id")).alias("runs_dry"),
-        )
+    queue, drivers = _on_grid(queue.where(F.col("turn") < drivers.count()), "turn"), _on_grid(drivers, "driver_id")
+    markets, folders, has_merged = Markets(_cell_summaries(queue, drivers)), [], False
+    matches = spark.createDataFrame([], _MATCHES).limit(0)
+
+    while (table := markets.table()).is_open.any():
+        cells = F.broadcast(spark.createDataFrame(pa.Table.from_pandas(table)))
+        settled = matches.join(cells, "cell").where(F.col("turn") < F.col("resume")).select(*matches.columns)
+        free = drivers.join(settled.select("driver_id"), "driver_id", "left_anti")
+        served = _serve_round(queue, free, cells.where("is_open"), table[table.is_open].pool.max(), batch_size)
+
+        # Matches that a merge has undone are left behind by carrying the others over.
+        folders = [*([] if has_merged else folders), fresh_folder(spark, "matches")]
+        (served.unionByName(settled) if has_merged else served).write.parquet(folders[-1])
+        matches = spark.read.schema(_MATCHES).parquet(*folders)
+        progress = _progress(spark.read.schema(_MATCHES).parquet(folders[-1]), cells.where("is_open"))
+        markets.advance(progress)
+        has_merged = progress.short_cell.notna().any()
+    return matches.drop("cell")
+
+
+def _on_grid(rows: DataFrame, key: str) -> DataFrame:
+    """The rows with their coordinates on the unit sphere, and the number of their ``cell``."""
+    grid, side = grid_cell(chord(CELL_METRES)), math.ceil(2 / chord(CELL_METRES)) + 2
+    placed = rows.select(key, "location").withColumns(unit_vector("location"))
+    return placed.withColumn("cell", (grid["x"] * side + grid["y"]) * side + grid["z"])
+
+
+def _cell_summaries(queue: DataFrame, drivers: DataFrame) -> pd.DataFrame:
+    summaries = union_all([queue, drivers]).groupBy("cell").agg(
+        *(end(axis).alias(f"{name}_{axis}") for name, end in (("low", F.min), ("high", F.max)) for axis in AXES),
+        F.count("turn").alias("requests"),
+        F.count("driver_id").alias("drivers"),
+        F.coalesce(F.max("turn"), F.lit(-1)).alias("last_turn"),
     )
-    most_shards, any_runs_dry = pools.agg(F.max("shards"), F.bool_or("runs_dry")).first()
-    if any_runs_dry:
-        return None
-    members = members.join(pools.select("market", F.greatest("shards", F.lit(1)).alias("shards")), "market")
-    placed = number_rows(members.dropna(subset="turn").drop("driver_id"), ["market"], ["turn"], "place")
-    return _Markets(materialize(placed), members.dropna(subset="driver_id").drop("turn"), most_shards, radius)
-
-
-def _serve_markets(markets: _Markets, end: int, batch_size: int) -> tuple[DataFrame, int]:
-    """Serve all markets side by side, a batch each at a time, up to the first request that spills over.
-
-    Returns the matches before that request, and its turn, which is ``end`` if there is none.
-    """
-    batches, drivers = [], markets.drivers
-    for start in count(0, batch_size):
-        batch = markets.queue.where(F.col("place").between(start, start + batch_size - 1) & (F.col("turn") < end))
-        if batches:
-            if batch.isEmpty():
-                break
-            drivers = materialize(drivers.join(batches[-1], "driver_id", "left_anti"))
-        taken = _taken_drivers(batch, drivers, markets.most_shards)
-        distance = distance_m("location", F.struct("lon", "lat")).alias("distance_m")
-        batches.append(materialize(batch.join(taken, "turn", "left").select("turn", "driver_id", distance)))
-        if markets.radius < math.inf:
-            spilled = batches[-1].where(F.col("driver_id").isNull() | (F.col("distance_m") > markets.radius))
-            end = spilled.agg(F.coalesce(F.min("turn"), F.lit(end))).first()[0]
-    return union_all(batches).where(F.col("turn") < end), end
+    return summaries.toArrow().to_pandas()
+
+
+def _serve_round(
+    queue: DataFrame, drivers: DataFrame, cells: DataFrame, largest_pool: int, batch_size: int
+) -> DataFrame:
+    """Serve the next requests of each market in ``cells``: whole stretches of turns, until they make a batch."""
+    shard_size = batch_size * BATCHES_PER_SHARD
+    cells = cells.withColumn("shards", F.greatest(F.ceil(F.col("pool") / shard_size), F.lit(1)))
+    waiting = queue.join(cells, "cell").where(F.col("turn") >= F.col("resume"))
+    waiting = waiting.withColumn("stretch", F.floor(F.col("turn") / batch_size))
+    ahead = F.sum("count").over(Window.partitionBy("market").orderBy("stretch")) - F.col("count")
+    stretches = waiting.groupBy("market", "stretch").count().withColumn("fits", ahead < batch_size).where("fits")
+    ends = stretches.groupBy("market").agg(F.max("stretch").alias("last_stretch"))
+    batch = waiting.join(F.broadcast(ends), "market").where(F.col("stretch") <= F.col("last_stretch"))
+
+    taken = _taken_drivers(batch, drivers.join(cells, "cell"), math.ceil(largest_pool / shard_size))
+    distance = distance_m("location", F.struct("lon", "lat")).alias("distance_m")
+    return batch.join(taken, "turn", "left").select("turn", "cell", "driver_id", distance)
+
+
+def _progress(matches: DataFrame, cells: DataFrame) -> pd.DataFrame:
+    """Per market, the turn to ``resume`` at, and the ``short_cell`` if a request there may have a nearer driver."""
+    short = F.when(F.col("driver_id").isNull() | (F.col("distance_m") >= F.col("clearance")), F.col("turn"))
+    resume = F.coalesce(F.min(short), F.max("turn") + 1).alias("resume")
+    progress = matches.join(cells, "cell").groupBy("market").agg(resume, F.min_by("cell", short).alias("short_cell"))
+    return progress.toArrow().to_pandas()
 
 
 def _taken_drivers(batch: DataFrame, drivers: DataFrame, most_shards: int) -> DataFrame:

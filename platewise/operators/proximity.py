@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.geo import AXES, chord, distance_m, grid_cell, is_located, unit_vector
-from platewise.operators.components import label_components
 from platewise.operators.joins import join_on_groups, union_all
 from platewise.session import materialize
 
@@ -109,17 +108,6 @@ def neighbourhoods(places: DataFrame, key: str, metres: float) -> tuple[DataFram
         edge /= 4
 
 
-def label_regions(places: DataFrame, metres: float) -> DataFrame:
-    """Add a ``region`` to each located place, such that different regions lie more than ``metres`` apart.
-
-    Regions are chains of touching grid cells. That is coarser than ``neighbourhoods``, and far cheaper.
-    """
-    gridded = places.withColumns(unit_vector("location")).withColumn("grid", grid_cell(chord(metres) + TOLERANCE))
-    cells = materialize(gridded.select("grid", F.xxhash64("grid").alias("cell")).distinct())
-    regions = label_components(cells, "cell", _pairs_within(cells, "cell", steps=1))
-    return gridded.join(materialize(regions), "grid").select(*places.columns, F.col("component").alias("region"))
-
-
 def _spots(rows: DataFrame, key: str) -> DataFrame:
     """Each distinct location with the lowest key on it, so a crowd on one spot costs one row."""
     located = rows.where(is_located("location"))

@@ -121,6 +121,18 @@ def test_towns_with_drivers_to_spare_are_all_served_in_one_step(spark, settings)
     assert rows_of(matches, "turn", "driver_id") == one_at_a_time(sites, drivers)
 
 
+def test_one_dry_town_sends_only_its_neighbours_back_to_work(spark):
+    dice, towns = random.Random(4), [(float(lon), 45.0) for lon in range(-100, 100, 5)]
+    sites, drivers = scattered(dice, 300, towns) + scattered(dice, 70, towns[:1]), scattered(dice, 1600, towns)
+    dice.shuffle(sites)
+    with patch.object(matching, "_taken_drivers", wraps=matching._taken_drivers) as step:
+        matches = matching.match_in_turn(located(spark, "turn", sites), located(spark, "driver_id", drivers))
+    assert rows_of(matches, "turn", "driver_id") == one_at_a_time(sites, drivers)
+    first, *later = (call.args[0] for call in step.call_args_list)
+    assert first.select("market").distinct().count() == 40
+    assert later and all(batch.where("location.lon > -80").isEmpty() for batch in later)
+
+
 def test_dispatch_books_each_driver_once_across_runs(warehouse_of, stop_before_release):
     address = {"location": "POINT(0.5 0.5)", "instructions": None}
     warehouse = warehouse_of(
