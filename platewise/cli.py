@@ -4,19 +4,29 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.catalog import QUERIES, STREAMS
-from platewise.plans import closing, loading, master_data, ordering, publishing, purchasing
+from platewise.plans import (
+    business_day,
+    closing,
+    editing,
+    loading,
+    master_data,
+    ordering,
+    publishing,
+    purchasing,
+    reporting,
+)
 from platewise.reports.days import requested_days
 from platewise.reports.periods import requested_periods
 from platewise.session import start_session
 from platewise.sources.chain import Chain
 from platewise.sources.extracts import FORMATS, write_extract
-from platewise.sources.schema import BUSINESS_TABLES, TABLES
+from platewise.sources.schema import TABLES
 from platewise.sources.warehouse import Warehouse
 from platewise.streaming.feeds import catch_up, read_feed
 
@@ -29,6 +39,7 @@ REQUEST_JOBS = {
     "reorder-inventory": purchasing.reorder_inventory,
     "update-customers": master_data.update_customers,
     "upsert-menu-items": master_data.upsert_menu_items,
+    "report-history": reporting.answer_report_requests,
 }
 
 PUBLISHING_JOBS = {
@@ -52,6 +63,8 @@ OPTIONS = {
     "--sites": dict(type=int, nargs="+", metavar="ID", help="the sites for the given dates; all active ones if absent"),
     "--day": dict(type=date.fromisoformat, metavar="DATE", help="close this day instead of the requested ones"),
     "--period": dict(type=date.fromisoformat, nargs=2, metavar=("FIRST", "LAST"), help="both days are included"),
+    "--run-id": dict(metavar="NAME", help="give the same name again to restart a run without storing anything twice"),
+    "--keep": dict(type=int, default=2, metavar="RELEASES", help="how many of the latest releases stay readable"),
     "--save": dict(metavar="FOLDER", help="write the whole result to this new folder"),
     "--show": dict(type=int, default=20, metavar="ROWS", help="how many rows of the result to print"),
 }
@@ -105,18 +118,20 @@ def _parser() -> argparse.ArgumentParser:
     job("load-extracts", _load_extracts, "--source", "--format", "--as-of")
     job("import-expenses", _import_expenses, "--source", "--as-of")
     job("merge-reviews", _merge_reviews, "--source")
-    job("update-rows", _update_rows, "--source").add_argument("table", choices=[each.name for each in BUSINESS_TABLES])
+    job("update-rows", _update_rows, "--source")
     for name, serve in REQUEST_JOBS.items():
         job(name, _serve_requests, "--requests", about=serve.__doc__)
-    job("performance-report", _performance_report, "--requests", "--sites", "--period")
+    job("performance-report", _performance_report, "--requests", "--sites", "--period", "--as-of", "--run-id")
     job("close-day", _close_day, "--requests", "--sites", "--day", "--as-of")
     job("nightly-close", _nightly_close, "--as-of")
+    job("business-day", _business_day, "--requests", "--as-of")
     job("close-backfill", _close_backfill).add_argument("--period", required=True, **OPTIONS["--period"])
     job("refresh-views", _refresh_views, "--as-of")
     job("add-revenue-load", _add_revenue_load, "--source")
     for name, publish in PUBLISHING_JOBS.items():
         job(name, _publish, about=publish.__doc__)
     job("compact", _compact).add_argument("tables", nargs="+", metavar="TABLE")
+    job("obsolete", _obsolete, "--keep")
     job("table", _table, "--save", "--format").add_argument("table")
 
     stream = job("stream", _stream, "--source")
@@ -146,8 +161,8 @@ def _merge_reviews(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 
 def _update_rows(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """Update rows of a business table from Parquet files of ids and new values."""
-    return master_data.update_rows(warehouse, TABLES[args.table], warehouse.spark.read.parquet(args.source), args.as_of)
+    """Apply Parquet files of row edits to the business tables. Columns that no edit uses may be left out."""
+    return editing.update_rows(warehouse, _read(warehouse, "row_updates", args.source))
 
 
 def _serve_requests(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
@@ -157,8 +172,10 @@ def _serve_requests(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame
 def _performance_report(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Store the JSON performance report of the given period, or else of all requested ones."""
     if args.period:
-        return closing.store_reports(warehouse, _sites(warehouse, args, ["start_date", "end_date"], args.period))
-    return closing.store_reports(warehouse, requested_periods(_requests(warehouse, args)))
+        periods = _sites(warehouse, args, ["start_date", "end_date"], args.period)
+    else:
+        periods = requested_periods(_requests(warehouse, args))
+    return reporting.store_reports(warehouse, periods, args.as_of, args.run_id)
 
 
 def _close_day(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
@@ -173,6 +190,12 @@ def _nightly_close(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return closing.close_chain(warehouse, args.as_of)
 
 
+def _business_day(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Serve all requests in time order, between the nightly close of a day ago and that of now."""
+    opening = args.as_of - timedelta(days=1)
+    return business_day.run_business_day(warehouse, _requests(warehouse, args), opening, args.as_of)
+
+
 def _close_backfill(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Summarize and archive a range of missed days, a month at a time."""
     return closing.backfill(warehouse, *args.period, days_per_release=31)
@@ -199,6 +222,12 @@ def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
         print(*warehouse.paths(table))
 
 
+def _obsolete(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Print the folders that no recent release reads, for a clean-up job to delete."""
+    for path in warehouse.obsolete_paths(args.keep):
+        print(path)
+
+
 def _table(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Show a table of the warehouse, or export it for a dashboard."""
     return warehouse.read(args.table)

@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from platewise.functions.business import has_status
 from platewise.functions.dates import utc_date
@@ -15,12 +11,7 @@ from platewise.operators.joins import join_on_groups
 FINISHED = ("delivered", "cancelled")
 
 
-def flag_archivable(orders: DataFrame, closed: DataFrame, *conditions: Column) -> DataFrame:
-    """Add ``to_archive``: whether the order is finished, among those ``closed``, and meets the conditions.
-
-    ``closed`` holds distinct values of ``restaurant_id``, alone or with ``business_date``.
-    """
-    dated = orders.withColumn("business_date", utc_date("order_time"))
-    flagged = join_on_groups(dated, closed.withColumn("is_closed", F.lit(True)), closed.columns, "left")
-    to_archive = reduce(operator.and_, conditions, F.col("is_closed") & has_status(*FINISHED))
-    return flagged.select(*orders.columns, F.coalesce(to_archive, F.lit(False)).alias("to_archive"))
+def finished_orders(orders: DataFrame, closed: DataFrame) -> DataFrame:
+    """The finished orders of what is ``closed``: values of ``restaurant_id``, alone or with ``business_date``."""
+    dated = orders.where(has_status(*FINISHED)).withColumn("business_date", utc_date("order_time"))
+    return join_on_groups(dated, closed, closed.columns, "left_semi").drop("business_date")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from platewise.functions import documents
 from platewise.functions.business import line_revenue
 from platewise.functions.numbers import PRICE, WIDE_TOTAL, or_zero, total
-from platewise.operators.joins import flag_known
+from platewise.operators.joins import flag_known, union_all
 from platewise.operators.running import Sliced
 from platewise.operators.versions import REQUEST_ORDER, requests_of
 from platewise.session import materialize
@@ -41,15 +41,16 @@ def price_baskets(chain: Chain, requests: DataFrame) -> DataFrame:
     )
 
 
-def judge_baskets(chain: Chain, requests: DataFrame) -> DataFrame:
+def judge_baskets(chain: Chain, requests: DataFrame, price_changes: DataFrame | None = None) -> DataFrame:
     """Each request with its ``outcome``, and if accepted its ``total_amount`` and priced ``lines``.
 
     One faulty element rejects the whole basket. Availability and stock never block an order. The
-    array of lines is no larger than the single payload that it was read from.
+    array of lines is no larger than the single payload that it was read from. With the menu's
+    ``price_changes``, each basket is priced from the menu as the requests before it left it.
     """
     is_line = F.col("line_no").isNotNull()
     baskets = (
-        _priced_elements(chain, requests)
+        _priced_elements(chain, requests, price_changes)
         .groupBy("request_id", "is_basket")
         .agg(
             F.any_value("request", ignoreNulls=True).alias("request"),
@@ -136,7 +137,7 @@ def new_lines(numbered: DataFrame) -> DataFrame:
     )
 
 
-def _priced_elements(chain: Chain, requests: DataFrame) -> DataFrame:
+def _priced_elements(chain: Chain, requests: DataFrame, price_changes: DataFrame | None = None) -> DataFrame:
     """One row per element, or one without ``line_no`` for a request that has none.
 
     The whole ``request`` rides on its first row only, so a long payload is not copied per element.
@@ -148,7 +149,7 @@ def _priced_elements(chain: Chain, requests: DataFrame) -> DataFrame:
         F.posexplode_outer("items").alias("position", "item"),
     )
     elements = exploded.select(
-        "request_id",
+        *REQUEST_ORDER,
         "restaurant_id",
         "is_basket",
         F.when(F.zeroifnull("position") == 0, F.struct(*requests.columns)).alias("request"),
@@ -160,7 +161,14 @@ def _priced_elements(chain: Chain, requests: DataFrame) -> DataFrame:
     prices = chain.menu_items.select(
         F.col("id").alias("menu_item_id"), "restaurant_id", F.col("price").alias("unit_price")
     )
-    return elements.join(prices, ["menu_item_id", "restaurant_id"], "left")
+    priced = elements.join(prices, ["menu_item_id", "restaurant_id"], "left")
+    if price_changes is None:
+        return priced
+    events = Sliced(union_all([priced, price_changes]), ["menu_item_id"], [*REQUEST_ORDER, "line_no"])
+    price = F.when(F.col("latest").isNull(), F.col("unit_price"))
+    price = price.when(F.col("latest.restaurant_id") == F.col("restaurant_id"), F.col("latest.price"))
+    repriced = events.latest_before({"latest": F.col("offer")}).where(F.col("offer").isNull())
+    return repriced.withColumn("unit_price", price).select(*priced.columns)
 
 
 def _quantity(value: Column) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,10 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 32 * 2**20
 BYTES_PER_ENTRY = 32
 
+# Wanted ids are summed up in so many stretches, which are then joined into so many ranges for a scan.
+ID_STRETCHES = 4096
+MAX_RANGES = 32
+
 
 def key_bytes(key: str) -> Column:
     """Aggregate: the room that the values of ``key`` would take in a hash table, 0 without rows."""
@@ -56,12 +62,31 @@ def in_range_of(wanted: DataFrame) -> Column:
     return reduce(operator.and_, tests)
 
 
+def near_ids_of(wanted: DataFrame, key: str) -> Column:
+    """Whether ``key`` lies in one of a few ranges that together cover its values in ``wanted``.
+
+    The widest gaps between the values are left out, so scattered ids let a scan skip what lies between them.
+    """
+    ids = wanted.select(key).dropna()
+    low, high = ids.agg(F.min(key), F.max(key)).first()
+    if low is None or high - low < ID_STRETCHES:
+        return F.col(key).between(low, high)
+    stretch = F.shiftright(key, ((high - low) // ID_STRETCHES).bit_length())
+    stretches = sorted(row[1:] for row in ids.groupBy(stretch).agg(F.min(key), F.max(key)).collect())
+    gaps = [(before[1], after[0]) for before, after in pairwise(stretches)]
+    widest = nlargest(MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    ends = [low, *(end for gap in sorted(widest) for end in gap), high]
+    return reduce(operator.or_, (F.col(key).between(first, last) for first, last in zip(ends[::2], ends[1::2])))
+
+
 def rows_with(table: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of a large table that have one of the keys in ``wanted``, all of whose columns are key.
 
     While ``wanted`` is small enough for Spark to broadcast, the table is filtered as it is scanned.
     """
-    return join_on_groups(table.where(in_range_of(wanted)), wanted.distinct(), wanted.columns, "left_semi")
+    [(first, dtype), *others] = wanted.dtypes
+    may_match = near_ids_of(wanted, first) if dtype == "bigint" and not others else in_range_of(wanted)
+    return join_on_groups(table.where(may_match), wanted.distinct(), wanted.columns, "left_semi")
 
 
 def parents_of(children: DataFrame, key: str, parents: DataFrame) -> DataFrame:

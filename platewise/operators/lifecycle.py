@@ -12,7 +12,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.operators.joins import in_range_of, join_on_groups
+from platewise.operators.joins import in_range_of, join_on_groups, union_all
 from platewise.operators.running import SLICE, Sliced
 from platewise.operators.versions import REQUEST_ORDER, requests_of
 from platewise.session import materialize, rows_per_task, spool
@@ -83,6 +83,28 @@ def status_verdicts(requests: DataFrame, replayed: DataFrame) -> DataFrame:
     )
 
 
+def verdicts_beside_dispatches(orders: DataFrame, requests: DataFrame, dispatches: DataFrame) -> DataFrame:
+    """``status_verdicts`` when ``dispatches`` put their orders 'in_delivery' in between, whatever the status.
+
+    From an order's first dispatch on, the only step left is to 'delivered', once after each dispatch.
+    """
+    is_dispatch, asks_delivered = F.col("is_dispatch").isNotNull(), F.col("new_status") == "delivered"
+    marked = dispatches.withColumn("is_dispatch", F.lit(True))
+    events = Sliced(union_all([requests, marked]), ["order_id"], REQUEST_ORDER)
+    leaves = F.when(is_dispatch, "in_delivery").when(asks_delivered, "delivered")
+    placed = spool(events.latest_before({"is_late": F.col("is_dispatch"), "status_before": leaves}).where(~is_dispatch))
+
+    early = placed.where(F.col("is_late").isNull()).select(*requests.columns)
+    is_accepted = asks_delivered & (F.col("status_before") == "in_delivery")
+    late = placed.where("is_late").select(
+        *requests.columns,
+        F.when(is_accepted, "accepted").otherwise("invalid_transition").alias("outcome"),
+        "status_before",
+        F.when(is_accepted, "delivered").otherwise(F.col("status_before")).alias("status_after"),
+    )
+    return status_verdicts(early, replay(orders, early)).unionByName(late)
+
+
 def changed_orders(replayed: DataFrame) -> DataFrame:
     """The orders that accepted a change: ``order_id``, site, ``new_status`` and ``changed_at``."""
     return replayed.where(F.size("accepted") > 0).select(

@@ -56,6 +56,13 @@ def judge_dishes(restaurants: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def price_changes(verdicts: DataFrame) -> DataFrame:
+    """The accepted requests as the ``offer``, a site and a price, that each makes of its ``menu_item_id``."""
+    offer = F.struct("dish.restaurant_id", "dish.price").alias("offer")
+    accepted = verdicts.where(F.col("outcome") == "accepted")
+    return accepted.select(*REQUEST_ORDER, F.col("dish.id").alias("menu_item_id"), offer)
+
+
 def merged_menu(menu: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The menu after the accepted requests. The last request for a dish decides all the fields it sets.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.business import has_status, needs_reorder, reorder_quantity, stock_status
 from platewise.functions.numbers import TOTAL, or_zero
-from platewise.operators.joins import flag_known, join_on_groups
+from platewise.operators.joins import flag_known, join_on_groups, union_all
 from platewise.operators.running import Sliced
 from platewise.operators.updates import apply_updates
 from platewise.operators.versions import REQUEST_ORDER
@@ -125,24 +125,27 @@ def adjusted_stock(inventory: DataFrame, movements: DataFrame, change: Column) -
     return apply_updates(stock, updates, {"quantity": quantity}, key=["id", "restaurant_id"])
 
 
-def purchase_orders(chain: Chain, reorders: DataFrame) -> DataFrame:
+def purchase_orders(chain: Chain, reorders: DataFrame, movements: DataFrame | None = None) -> DataFrame:
     """A pending purchase order for each reorder and each item of its site at or below its level.
 
     ``reorders`` has ``restaurant_id``, ``ordered_on`` and what caused it: a ``request_id`` or the
-    ``business_date`` being closed. Open purchase orders are ignored, so every reorder orders anew.
+    ``business_date`` being closed. Open purchase orders are ignored, so every reorder orders anew. A
+    request also sees the signed ``units`` that earlier requests among ``movements`` add to the stock.
     """
     causes = {"request_id": "long", "business_date": "date"}
     absent = {name: F.lit(None).cast(dtype) for name, dtype in causes.items() if name not in reorders.columns}
-    return (
-        reorders.withColumns(absent)
-        .join(stock_items(chain).where(needs_reorder()), "restaurant_id")
-        .select(
-            *causes,
-            *ITEM,
-            reorder_quantity().alias("quantity"),
-            F.lit("pending").alias("status"),
-            F.date_add("ordered_on", SUPPLIER_LEAD_DAYS).alias("expected_delivery_date"),
-        )
+    levels = stock_items(chain).select(*ITEM, "quantity", "reorder_level")
+    items = reorders.withColumns(absent).join(levels, "restaurant_id")
+    if movements is not None:
+        events = union_all([items, movements.join(reorders, "restaurant_id", "left_semi")])
+        ledger = Sliced(events, ["inventory_item_id"], REQUEST_ORDER).sums({"moved": F.col("units")})
+        items = ledger.withColumn("quantity", F.col("quantity") + F.col("moved"))
+    return items.where(needs_reorder()).select(
+        *causes,
+        *ITEM,
+        reorder_quantity().alias("quantity"),
+        F.lit("pending").alias("status"),
+        F.date_add("ordered_on", SUPPLIER_LEAD_DAYS).alias("expected_delivery_date"),
     )
 
 

@@ -1,55 +1,56 @@
-"""Stored reports, the end-of-day close and the order archive."""
+"""The end-of-day close and the order archive."""
 
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.dates import each_day, in_utc, instant, utc_date
 from platewise.functions.numbers import or_zero
-from platewise.operators.archive import flag_archivable
+from platewise.operators.archive import finished_orders
 from platewise.operators.joins import union_all
 from platewise.plans.purchasing import PURCHASE_ORDERS, purchase_changes
+from platewise.plans.reporting import PERFORMANCE_REPORTS, filed_reports
 from platewise.reports.days import SITE_DAY, revenue_for_days
-from platewise.reports.periods import PERIOD, performance_reports, with_headlines
+from platewise.reports.periods import with_headlines
 from platewise.reports.scope import Scope
 from platewise.session import materialize
 from platewise.sources.chain import Chain, order_headers
 from platewise.sources.schema import ORDER_ARCHIVE
-from platewise.sources.warehouse import Append, Change, Mark, Replace, Upsert, Warehouse
+from platewise.sources.warehouse import Append, Change, Delete, Mark, Upsert, Warehouse
 
-PERFORMANCE_REPORTS = "performance_reports"
 DAILY_SUMMARIES = "daily_summaries"
 
+# The days that have been through all steps of a close. A backfill leaves a summary, but no row here.
+CLOSED_DAYS = "closed_days"
 
-def store_reports(warehouse: Warehouse, periods: DataFrame) -> DataFrame:
-    """Store the JSON report of each period that has none yet. Returns the reports of all ``periods``."""
-    periods = materialize(periods.select(*PERIOD).dropna().distinct())
-    warehouse.publish(_new_reports(warehouse, warehouse.chain(), periods))
-    return with_headlines(warehouse.read(PERFORMANCE_REPORTS).join(periods, PERIOD, "left_semi"))
+# The run that the one-day reports of all closes are filed under.
+CLOSING_RUN = "close"
 
 
 def close_days(warehouse: Warehouse, site_days: DataFrame, as_of: datetime) -> DataFrame:
     """Close each ``restaurant_id`` and ``business_date`` that is still open, all or none of them.
 
     Closing a day reorders the site's low stock, stores a one-day report and a summary, and moves the
-    day's finished orders to the archive. Returns what is on record for all of ``site_days``.
+    day's finished orders to the archive, whatever reports or backfills came before. Returns what is on
+    record for all of ``site_days``.
     """
     chain = warehouse.chain()
     site_days = materialize(site_days.select(*SITE_DAY).dropna().distinct())
-    due = warehouse.missing_from(DAILY_SUMMARIES, site_days, SITE_DAY)
+    due, scope = warehouse.missing_from(CLOSED_DAYS, site_days, SITE_DAY), Scope(site_days, "business_date")
     day = F.col("business_date")
     periods = due.select("restaurant_id", day.alias("start_date"), day.alias("end_date"))
     warehouse.publish(
-        lambda: [_new_reports(warehouse, chain, periods)],
-        lambda: [Append(DAILY_SUMMARIES, revenue_for_days(chain, due))],
-        lambda: _archiving(warehouse, chain, due),
+        lambda: [filed_reports(chain, periods, CLOSING_RUN, as_of)],
+        lambda: [Upsert(DAILY_SUMMARIES, revenue_for_days(chain, due), SITE_DAY)],
+        lambda: _archiving(warehouse, chain, due, scope),
         *purchase_changes(chain, due.withColumn("ordered_on", utc_date(instant(as_of)))),
+        Append(CLOSED_DAYS, due),
     )
-    return _closing_record(warehouse, site_days)
+    return _closing_record(warehouse, site_days, scope)
 
 
 def close_chain(warehouse: Warehouse, as_of: datetime) -> DataFrame:
@@ -75,14 +76,15 @@ def backfill(warehouse: Warehouse, first: date, last: date, days_per_release: in
         done = min(offset + step, days)
         since, until = first + timedelta(offset), first + timedelta(done - 1)
         chain = warehouse.chain()
-        summaries = revenue_for_days(chain, sites.withColumn("business_date", each_day(since, until)))
+        site_days = sites.withColumn("business_date", each_day(since, until))
         warehouse.publish(
-            Upsert(DAILY_SUMMARIES, summaries, SITE_DAY),
-            partial(_archiving, warehouse, chain, sites, F.col("business_date").between(since, until)),
+            Upsert(DAILY_SUMMARIES, revenue_for_days(chain, site_days), SITE_DAY),
+            partial(_archiving, warehouse, chain, sites, Scope(site_days, "business_date")),
             Mark(progress, done),
         )
     in_range = warehouse.read(DAILY_SUMMARIES).where(F.col("business_date").between(first, last))
-    return _with_archived_orders(warehouse, in_range.join(sites, "restaurant_id", "left_semi"))
+    summaries = in_range.join(sites, "restaurant_id", "left_semi")
+    return _with_archived_orders(warehouse, summaries, Scope(in_range, "business_date"))
 
 
 def archive_orders(warehouse: Warehouse, site_days: DataFrame) -> DataFrame:
@@ -90,7 +92,8 @@ def archive_orders(warehouse: Warehouse, site_days: DataFrame) -> DataFrame:
 
     Lines, deliveries and reviews stay where they are.
     """
-    warehouse.publish(*_archiving(warehouse, warehouse.chain(), site_days.select(*SITE_DAY).dropna().distinct()))
+    closed = site_days.select(*SITE_DAY)
+    warehouse.publish(*_archiving(warehouse, warehouse.chain(), closed, Scope(closed, "business_date")))
     stored = union_all(
         warehouse.read(table).withColumn("stored_in", F.lit(place))
         for place, table in (("live", "food_orders"), ("archive", ORDER_ARCHIVE))
@@ -99,37 +102,34 @@ def archive_orders(warehouse: Warehouse, site_days: DataFrame) -> DataFrame:
     return order_headers(stored, "stored_in", *details).select("order_id", "stored_in", "restaurant_id", *details)
 
 
-def _new_reports(warehouse: Warehouse, chain: Chain, periods: DataFrame) -> Append:
-    due = warehouse.missing_from(PERFORMANCE_REPORTS, periods, PERIOD)
-    return Append(PERFORMANCE_REPORTS, performance_reports(chain, due))
+def _archiving(warehouse: Warehouse, chain: Chain, closed: DataFrame, scope: Scope) -> list[Change]:
+    """Only the days in ``scope`` are read, and only those that lose an order are rewritten."""
+    leaving = warehouse.stage(ORDER_ARCHIVE, finished_orders(scope.of_orders(chain.food_orders), closed))
+    return [Append(ORDER_ARCHIVE, leaving), Delete("food_orders", leaving, ["id"])]
 
 
-def _archiving(warehouse: Warehouse, chain: Chain, closed: DataFrame, *conditions: Column) -> list[Change]:
-    """One pass over the live orders sends each of them to exactly one of the two tables."""
-    flagged = flag_archivable(chain.food_orders, closed, *conditions)
-    leaving, staying = warehouse.stage_split("food_orders", flagged, "to_archive")
-    return [Append(ORDER_ARCHIVE, leaving), Replace("food_orders", staying)]
-
-
-def _with_archived_orders(warehouse: Warehouse, summaries: DataFrame) -> DataFrame:
+def _with_archived_orders(warehouse: Warehouse, summaries: DataFrame, scope: Scope) -> DataFrame:
     archived = (
-        Scope(summaries, "business_date")
-        .of_orders(warehouse.read(ORDER_ARCHIVE))
+        scope.of_orders(warehouse.read(ORDER_ARCHIVE))
         .groupBy("restaurant_id", utc_date("order_time").alias("business_date"))
         .agg(F.count("*").alias("archived_orders"))
     )
     return summaries.join(archived, SITE_DAY, "left").withColumn("archived_orders", or_zero("archived_orders"))
 
 
-def _closing_record(warehouse: Warehouse, site_days: DataFrame) -> DataFrame:
+def _closing_record(warehouse: Warehouse, site_days: DataFrame, scope: Scope) -> DataFrame:
     """Each day's summary beside what the other published tables hold for it."""
-    purchases = warehouse.read(PURCHASE_ORDERS).groupBy(*SITE_DAY).agg(F.count("*").alias("purchase_orders"))
-    reports = with_headlines(warehouse.read(PERFORMANCE_REPORTS).where(F.col("start_date") == F.col("end_date")))
+
+    def stored(table: str, day: str = "business_date") -> DataFrame:
+        return warehouse.read(table).where(scope.has_site & scope.has_day(day))
+
+    purchases = stored(PURCHASE_ORDERS).groupBy(*SITE_DAY).agg(F.count("*").alias("purchase_orders"))
+    reports = with_headlines(stored(PERFORMANCE_REPORTS, "start_date").where(F.col("run_id") == CLOSING_RUN))
     reported = reports.select(
         "restaurant_id", F.col("start_date").alias("business_date"), F.col("total_revenue").alias("report_revenue")
     )
     return (
-        _with_archived_orders(warehouse, warehouse.read(DAILY_SUMMARIES).join(site_days, SITE_DAY, "left_semi"))
+        _with_archived_orders(warehouse, stored(DAILY_SUMMARIES).join(site_days, SITE_DAY, "left_semi"), scope)
         .join(purchases, SITE_DAY, "left")
         .join(reported, SITE_DAY, "left")
         .withColumn("purchase_orders", or_zero("purchase_orders"))

@@ -1,23 +1,17 @@
-"""Keeping customers, dishes, reviews and other master data current."""
+"""Keeping customers, dishes and reviews current."""
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.dates import instant
 from platewise.functions.numbers import or_zero
 from platewise.operators import customers, menu
 from platewise.operators.joins import in_range_of, parents_of
-from platewise.operators.updates import updated_rows
-from platewise.operators.validation import breaches, column_rules
 from platewise.operators.versions import current_reviews
 from platewise.plans.ledger import set_aside, unserved
 from platewise.session import materialize
-from platewise.sources.schema import CUSTOMERS, Table
-from platewise.sources.warehouse import Append, Replace, Upsert, Warehouse
+from platewise.sources.warehouse import Append, Change, Replace, Upsert, Warehouse
 
 CUSTOMER_OUTCOMES = "customer_outcomes"
 CUSTOMER_AUDIT_LOG = "customer_audit_log"
@@ -30,16 +24,7 @@ def update_customers(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
 
     Returns every customer with the number of updates on record for them.
     """
-    fresh = unserved(warehouse, CUSTOMER_OUTCOMES, customers.customer_requests(requests))
-    stored = materialize(parents_of(fresh, "customer_id", warehouse.read("customers")))
-    verdicts = materialize(customers.judge_updates(stored, fresh))
-    accepted = customers.accepted_updates(verdicts)
-    warehouse.publish(
-        Upsert("customers", customers.touched_customers(stored, accepted), ["id"]),
-        lambda: [Append(CUSTOMER_AUDIT_LOG, customers.audit_trail(stored, accepted))],
-        Append(CUSTOMER_OUTCOMES, verdicts.select("request_id", "outcome")),
-        set_aside("customer", fresh, verdicts),
-    )
+    warehouse.publish(*customer_changes(warehouse, requests))
     return (
         warehouse.read("customers")
         .withColumnRenamed("id", "customer_id")
@@ -49,46 +34,37 @@ def update_customers(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     )
 
 
+def customer_changes(warehouse: Warehouse, requests: DataFrame) -> list[Change]:
+    """What the unserved customer updates write."""
+    fresh = unserved(warehouse, CUSTOMER_OUTCOMES, customers.customer_requests(requests))
+    stored = materialize(parents_of(fresh, "customer_id", warehouse.read("customers")))
+    verdicts = materialize(customers.judge_updates(stored, fresh))
+    accepted = customers.accepted_updates(verdicts)
+    return [
+        Upsert("customers", customers.touched_customers(stored, accepted), ["id"]),
+        Append(CUSTOMER_AUDIT_LOG, customers.audit_trail(stored, accepted)),
+        Append(CUSTOMER_OUTCOMES, verdicts.select("request_id", "outcome")),
+        set_aside("customer", fresh, verdicts),
+    ]
+
+
 def upsert_menu_items(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Add or replace the dishes that valid dish requests describe. Returns the resulting menu table."""
+    _, changes = menu_changes(warehouse, requests)
+    warehouse.publish(*changes)
+    return warehouse.read("menu_items")
+
+
+def menu_changes(warehouse: Warehouse, requests: DataFrame) -> tuple[DataFrame, list[Change]]:
+    """The verdicts on the unserved dish requests, and what they write."""
     chain = warehouse.chain()
     fresh = unserved(warehouse, DISH_OUTCOMES, menu.dish_requests(requests))
     verdicts = materialize(menu.judge_dishes(chain.restaurants, fresh))
-    warehouse.publish(
+    return verdicts, [
         Replace("menu_items", menu.merged_menu(chain.menu_items, verdicts)),
         Append(DISH_OUTCOMES, verdicts.select("request_id", "outcome")),
         set_aside("dish", fresh, verdicts),
-    )
-    return warehouse.read("menu_items")
-
-
-def update_rows(warehouse: Warehouse, table: Table, updates: DataFrame, as_of: datetime) -> DataFrame:
-    """Set columns of existing rows to the values that ``updates`` gives for their ``id``, nulls included.
-
-    Every updated row is stamped. Returns each id's ``outcome``: 'updated', 'conflicting' if it was
-    given different values, 'unknown_row', or 'invalid' with the column rules broken in ``reasons``.
-    """
-    names = updates.drop("id").columns
-    editable = set(table.columns) - {"created_at", "updated_at", *(key.name for key in table.keys)}
-    if table is CUSTOMERS:
-        raise ValueError("customers change through update_customers, which audits every update")
-    if not editable.issuperset(names):
-        raise ValueError(f"cannot update {sorted(set(names) - editable)} in {table.name}")
-
-    stored = warehouse.read(table.name)
-    typed = updates.select(*(F.col(name).cast(stored.schema[name].dataType) for name in updates.columns))
-    wanted = materialize(
-        typed.distinct().groupBy("id").agg(F.min(F.struct(*names)).alias("new"), F.count("*").alias("variants"))
-    )
-    agreed = wanted.where(F.col("variants") == 1).withColumn("changed_at", instant(as_of))
-    changed = updated_rows(stored, agreed, {name: F.col("new")[name] for name in names})
-    changed = materialize(changed.withColumn("reasons", breaches(column_rules(table))))
-    is_valid = F.col("reasons").isNull()
-    warehouse.publish(Upsert(table.name, changed.where(is_valid).drop("reasons"), ["id"]))
-
-    verdicts = changed.select("id", F.when(is_valid, "updated").otherwise("invalid").alias("verdict"), "reasons")
-    outcome = F.coalesce("verdict", F.when(F.col("variants") > 1, "conflicting").otherwise("unknown_row"))
-    return wanted.join(verdicts, "id", "left").select("id", outcome.alias("outcome"), "reasons")
+    ]
 
 
 def merge_reviews(warehouse: Warehouse, batch: DataFrame) -> DataFrame:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.numbers import or_zero
 from platewise.operators import baskets, dispatch, lifecycle, stock
-from platewise.operators.joins import join_on_groups, parents_of
+from platewise.operators.joins import join_on_groups, parents_of, union_all
 from platewise.operators.updates import updated_rows
 from platewise.operators.versions import driver_states
 from platewise.plans.ledger import highest_id, set_aside, unserved
-from platewise.session import materialize
+from platewise.session import materialize, spool
 from platewise.sources.chain import Chain
 from platewise.sources.warehouse import Append, Change, Replace, Upsert, Warehouse
 
@@ -27,6 +29,13 @@ RESTOCKED_ORDERS = "restocked_orders"
 STOCK_RETURNS = "stock_returns"
 
 
+class StockMove(NamedTuple):
+    """The signed ``units`` and the time ``changed_at`` per stock item, and the changes that record them."""
+
+    movements: DataFrame
+    records: list[Change]
+
+
 def place_orders(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Turn the baskets among ``requests`` into pending orders and lines, and take their ingredients.
 
@@ -36,7 +45,8 @@ def place_orders(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     fresh = unserved(warehouse, ORDER_OUTCOMES, baskets.order_requests(requests))
     verdicts = materialize(baskets.judge_baskets(chain, fresh))
     warehouse.publish(
-        lambda: order_changes(warehouse, chain, fresh, verdicts), lambda: _deduction(warehouse, chain, verdicts)
+        lambda: order_changes(warehouse, chain, fresh, verdicts),
+        lambda: stock_changes(chain, deduction(warehouse, chain, verdicts)),
     )
     return (
         warehouse.read(ORDER_OUTCOMES)
@@ -53,7 +63,8 @@ def consume_stock(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """
     chain = warehouse.chain()
     fresh = unserved(warehouse, DEDUCTED_REQUESTS, baskets.order_requests(requests))
-    warehouse.publish(*_deduction(warehouse, chain, materialize(baskets.judge_baskets(chain, fresh))))
+    verdicts = materialize(baskets.judge_baskets(chain, fresh))
+    warehouse.publish(*stock_changes(chain, deduction(warehouse, chain, verdicts)))
     return _stock_with(warehouse, STOCK_DEDUCTIONS, ["consumed"])
 
 
@@ -87,8 +98,8 @@ def apply_status_changes(warehouse: Warehouse, requests: DataFrame) -> DataFrame
     replayed = materialize(lifecycle.replay(orders, fresh))
     verdicts = lifecycle.status_verdicts(fresh, replayed)
     warehouse.publish(
-        _new_statuses(orders, lifecycle.changed_orders(replayed)),
-        lambda: _restocking(warehouse, chain, lifecycle.new_cancellations(replayed)),
+        new_statuses(orders, lifecycle.changed_orders(replayed)),
+        lambda: stock_changes(chain, restocking(warehouse, chain, lifecycle.new_cancellations(replayed))),
         Append(STATUS_OUTCOMES, verdicts.drop("requested_at")),
         set_aside("status", fresh, verdicts),
     )
@@ -102,7 +113,8 @@ def restock_cancellations(warehouse: Warehouse, requests: DataFrame) -> DataFram
     """
     chain = warehouse.chain()
     replayed = lifecycle.replay(chain.food_orders, lifecycle.status_requests(requests))
-    warehouse.publish(*_restocking(warehouse, chain, materialize(lifecycle.new_cancellations(replayed))))
+    cancellations = materialize(lifecycle.new_cancellations(replayed))
+    warehouse.publish(*stock_changes(chain, restocking(warehouse, chain, cancellations)))
     return _stock_with(warehouse, STOCK_RETURNS, ["cancelled_orders", "returned"])
 
 
@@ -113,63 +125,75 @@ def dispatch_orders(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     they report a newer state. Returns the outcome of every dispatch request served so far.
     """
     chain = warehouse.chain()
-    fresh = materialize(unserved(warehouse, DISPATCH_OUTCOMES, dispatch.dispatch_requests(requests)))
-    orders = materialize(parents_of(fresh, "order_id", chain.food_orders))
-    reports = chain.driver_locations
-    states = materialize(driver_states(reports.unionByName(warehouse.read_or_empty(DRIVER_STATES, reports))))
-    assignments = dispatch.assign_drivers(chain.with_tables(food_orders=orders), fresh, states)
-    last_delivery = highest_id(warehouse, "delivery", chain.deliveries.select("id"))
+    orders = spool(parents_of(requests.where(F.col("kind") == "dispatch"), "order_id", chain.food_orders))
+    assignments, bookings = dispatch_changes(warehouse, chain.with_tables(food_orders=orders), requests)
     served = (
         assignments.where(dispatch.is_assigned())
         .groupBy("order_id")
         .agg(F.max("requested_at").alias("changed_at"), F.lit("in_delivery").alias("new_status"))
     )
+    warehouse.publish(*bookings, new_statuses(orders, served))
+    return warehouse.read(DISPATCH_OUTCOMES)
+
+
+def dispatch_changes(warehouse: Warehouse, chain: Chain, requests: DataFrame) -> tuple[DataFrame, list[Change]]:
+    """The assignments for the unserved dispatch requests, and all that they write except the orders' status."""
+    fresh = unserved(warehouse, DISPATCH_OUTCOMES, dispatch.dispatch_requests(requests))
+    reports = chain.driver_locations
+    states = spool(driver_states(reports.unionByName(warehouse.read_or_empty(DRIVER_STATES, reports))))
+    assignments = dispatch.assign_drivers(chain, fresh, states)
+    last_delivery = highest_id(warehouse, "delivery", chain.deliveries.select("id"))
     outcomes = assignments.select(
         "request_id", "order_id", "outcome", "driver_id", "distance_m", "pickup_time", "estimated_delivery_time"
     )
-    warehouse.publish(
+    return assignments, [
         Append("deliveries", dispatch.new_deliveries(assignments, last_delivery.value)),
         Replace(DRIVER_STATES, dispatch.booked_states(states, assignments)),
-        _new_statuses(orders, served),
         Append(DISPATCH_OUTCOMES, outcomes),
         set_aside("dispatch", fresh, assignments, ~dispatch.is_assigned()),
         last_delivery,
-    )
-    return warehouse.read(DISPATCH_OUTCOMES)
+    ]
 
 
-def _new_statuses(orders: DataFrame, changes: DataFrame) -> Upsert:
+def new_statuses(orders: DataFrame, changes: DataFrame) -> Upsert:
+    """Give each ``order_id`` of ``changes`` its ``new_status``, stamped with ``changed_at``."""
     updates = changes.select(F.col("order_id").alias("id"), "new_status", "changed_at")
     return Upsert("food_orders", updated_rows(orders, updates, {"status": F.col("new_status")}), ["id"])
 
 
-def _deduction(warehouse: Warehouse, chain: Chain, verdicts: DataFrame) -> list[Change]:
+def deduction(warehouse: Warehouse, chain: Chain, verdicts: DataFrame) -> StockMove:
     """Take from stock the ingredients of the accepted baskets that have not been deducted before."""
     due = unserved(warehouse, DEDUCTED_REQUESTS, verdicts.where(baskets.is_accepted()))
     consumed = stock.consumption(chain, baskets.accepted_lines(due))
-    return [
-        *_stock_movement(chain, STOCK_DEDUCTIONS, consumed, -F.col("consumed")),
-        Append(DEDUCTED_REQUESTS, stock.units_per_basket(chain, due)),
-    ]
+    record = Append(DEDUCTED_REQUESTS, stock.units_per_basket(chain, due))
+    return _stock_move(chain, STOCK_DEDUCTIONS, consumed, -F.col("consumed"), record)
 
 
-def _restocking(warehouse: Warehouse, chain: Chain, cancellations: DataFrame) -> list[Change]:
+def restocking(warehouse: Warehouse, chain: Chain, cancellations: DataFrame) -> StockMove:
     """Cancel the lines and return the ingredients of the orders that have not been restocked before."""
     due = warehouse.missing_from(RESTOCKED_ORDERS, cancellations, ["order_id"])
     lines = materialize(lifecycle.lines_of(due, chain.order_items))
     cancelled = lines.withColumns({"status": F.lit("cancelled"), "updated_at": F.col("changed_at")})
-    return [
-        *_stock_movement(chain, STOCK_RETURNS, stock.returns(chain, lines), F.col("returned")),
+    records = [
         Upsert("order_items", cancelled.select(*chain.order_items.columns), ["id"]),
         Append(RESTOCKED_ORDERS, due.select("order_id", "changed_at")),
     ]
+    return _stock_move(chain, STOCK_RETURNS, stock.returns(chain, lines), F.col("returned"), *records)
+
+
+def stock_changes(chain: Chain, *moves: StockMove) -> list[Change]:
+    """The stock table after all of the moves, and their records."""
+    net = union_all(move.movements for move in moves).groupBy(*stock.ITEM)
+    net = net.agg(F.sum("units").alias("units"), F.max("changed_at").alias("changed_at"))
+    adjusted = stock.adjusted_stock(chain.inventory_items, net, F.col("units"))
+    return [Replace("inventory_items", adjusted), *(record for move in moves for record in move.records)]
 
 
-def _stock_movement(chain: Chain, log: str, movements: DataFrame, change: Column) -> list[Change]:
-    """The stock table after the movements, and the record of those that reached a stock item."""
+def _stock_move(chain: Chain, log: str, movements: DataFrame, units: Column, *records: Change) -> StockMove:
+    """Only the movements that reach a stock item count, and are logged."""
     movements = materialize(movements.join(stock.stock_items(chain), stock.ITEM, "left_semi"))
-    adjusted = stock.adjusted_stock(chain.inventory_items, movements, change)
-    return [Replace("inventory_items", adjusted), Append(log, movements)]
+    signed = movements.select(*stock.ITEM, units.alias("units"), "changed_at")
+    return StockMove(signed, [Append(log, movements), *records])
 
 
 def _stock_with(warehouse: Warehouse, movements: str, measures: list[str]) -> DataFrame:

@@ -22,14 +22,19 @@ def reorder_inventory(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
 
     Returns all purchase orders that requests have raised so far.
     """
-    fresh = unserved(warehouse, SERVED_REORDERS, requests_of(requests, "reorder", "restaurant_id"))
-    reorders = fresh.select("request_id", "restaurant_id", utc_date("requested_at").alias("ordered_on"))
-    warehouse.publish(*purchase_changes(warehouse.chain(), reorders), Append(SERVED_REORDERS, reorders))
+    warehouse.publish(*reorder_changes(warehouse, requests))
     return warehouse.read(PURCHASE_ORDERS).where(F.col("request_id").isNotNull()).drop("business_date")
 
 
-def purchase_changes(chain: Chain, reorders: DataFrame) -> list[Change]:
-    purchases = stock.purchase_orders(chain, reorders)
+def reorder_changes(warehouse: Warehouse, requests: DataFrame, movements: DataFrame | None = None) -> list[Change]:
+    """What the unserved reorder requests write. For ``movements``, see ``stock.purchase_orders``."""
+    fresh = unserved(warehouse, SERVED_REORDERS, requests_of(requests, "reorder", "restaurant_id"))
+    reorders = fresh.withColumn("ordered_on", utc_date("requested_at"))
+    return [*purchase_changes(warehouse.chain(), reorders, movements), Append(SERVED_REORDERS, reorders)]
+
+
+def purchase_changes(chain: Chain, reorders: DataFrame, movements: DataFrame | None = None) -> list[Change]:
+    purchases = stock.purchase_orders(chain, reorders, movements)
     return [Append(PURCHASE_ORDERS, purchases), Append(INVENTORY_LOGS, stock.reorder_log(purchases))]
 
 

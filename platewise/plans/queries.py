@@ -14,7 +14,17 @@ from pyspark.sql import functions as F
 
 from platewise.functions.dates import SNAPSHOT_TIME, instant
 from platewise.operators import baskets, dispatch
-from platewise.plans import closing, loading, master_data, ordering, publishing, purchasing
+from platewise.plans import (
+    business_day,
+    closing,
+    editing,
+    loading,
+    master_data,
+    ordering,
+    publishing,
+    purchasing,
+    reporting,
+)
 from platewise.reports.days import requested_days
 from platewise.reports.periods import requested_periods
 from platewise.sources.chain import Chain
@@ -114,10 +124,26 @@ def trading_day_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchasing.trading_day_stock(chain, chain.requests)
 
 
-def performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def performance_report(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Store the JSON report of each requested period; the reports with their headline measures."""
     warehouse, requests = _requests_to_serve(spark, data_dir)
-    return closing.store_reports(warehouse, requested_periods(requests))
+    return reporting.store_reports(warehouse, requested_periods(requests), as_of)
+
+
+def report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a fresh report for every report request, counting the baskets before it; the reports by version."""
+    return reporting.answer_report_requests(*_requests_to_serve(spark, data_dir))
+
+
+def run_business_day(spark: SparkSession, data_dir: str, opening: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Serve a day's requests of all kinds in time order between two nightly closes; the totals per site."""
+    return business_day.run_business_day(*_requests_to_serve(spark, data_dir), opening, opening + timedelta(days=1))
+
+
+def update_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the edits in ``row_updates`` to the business tables; the outcome of each edit."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    return editing.update_rows(warehouse, warehouse.base.row_updates)
 
 
 def close_day(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Periods may overlap, so joining them to orders would copy a busy site's orders once per period.
 Instead each section reduces its facts to additive figures per site and day, and periods are joined
-to those. The full report stacks the figures of all sections and joins once.
+to those. The full report stacks the figures of all sections and joins once. The join goes by site and
+stretch of days, so a site with years of history is spread over tasks.
 """
 
 from __future__ import annotations
@@ -14,11 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.business import arrived_on_time, has_status, is_satisfied, needs_reorder
-from platewise.functions.dates import utc_date
+from platewise.functions.dates import MICROS_PER_MINUTE, utc_date
 from platewise.functions.documents import to_json
-from platewise.functions.numbers import or_zero, percent, ratio, total, total_where
-from platewise.operators.joins import in_range_of, union_all
-from platewise.operators.kitchen import mean_preparation_minutes, orders_with_work
+from platewise.functions.numbers import TOTAL, or_zero, percent, ratio, total, total_where
+from platewise.operators.joins import in_range_of, join_on_groups, union_all
+from platewise.operators.kitchen import orders_with_work
 from platewise.operators.versions import booked_expenses, counted_reviews
 from platewise.reports.scope import Scope
 from platewise.session import run_together
@@ -26,13 +27,17 @@ from platewise.sources.chain import Chain, order_headers
 
 PERIOD = ["restaurant_id", "start_date", "end_date"]
 
+# Stretches this many apart share a join key, so that even an endless period has a bounded number of keys.
+DAYS_PER_STRETCH = 16
+STRETCH_KEYS = 128
+
 
 @dataclass(frozen=True)
 class Section:
     """One part of the report.
 
     ``figures`` has rows per ``restaurant_id`` and ``day``, where a null day belongs to every period.
-    ``measures`` are aggregates over the figures of one period, which are all null if it has none.
+    ``measures`` are computed from the sums of one period's figures, which are all null if it has none.
     """
 
     figures: DataFrame
@@ -51,7 +56,6 @@ def revenue_section(chain: Chain, scope: Scope) -> Section:
     period, which is the one visit whose previous visit (``seen_on``) lies before the period.
     """
     visits = Window.partitionBy("restaurant_id", "customer_id").orderBy("day")
-    is_first_visit = F.col("seen_on").isNull() | (F.col("seen_on") < F.col("start_date"))
     return Section(
         scope.of_orders(chain.orders)
         .groupBy("restaurant_id", "customer_id", utc_date("order_time").alias("day"))
@@ -60,10 +64,10 @@ def revenue_section(chain: Chain, scope: Scope) -> Section:
         .groupBy("restaurant_id", "day", "seen_on")
         .agg(total("revenue").alias("revenue"), F.sum("orders").alias("orders"), F.count("*").alias("visits")),
         {
-            "total_revenue": total("revenue"),
-            "total_orders": or_zero(F.sum("orders")),
-            "unique_customers": total_where(is_first_visit, "visits", "long"),
-            "avg_order_value": ratio(F.sum("revenue"), F.sum("orders")),
+            "total_revenue": F.col("revenue").cast(TOTAL),
+            "total_orders": or_zero("orders"),
+            "unique_customers": or_zero("visits"),
+            "avg_order_value": ratio("revenue", "orders"),
         },
     )
 
@@ -84,10 +88,7 @@ def satisfaction_section(chain: Chain, scope: Scope) -> Section:
             F.sum("rating").alias("stars"),
             F.count_if(is_satisfied()).alias("satisfied"),
         ),
-        {
-            "avg_rating": ratio(F.sum("stars"), F.sum("reviews")),
-            "satisfaction_rate": percent(F.sum("satisfied"), F.sum("reviews")),
-        },
+        {"avg_rating": ratio("stars", "reviews"), "satisfaction_rate": percent("satisfied", "reviews")},
     )
 
 
@@ -114,8 +115,8 @@ def operations_section(chain: Chain, scope: Scope) -> Section:
             *(F.sum(name).alias(name) for name in ("attempts", "punctual")),
         ),
         {
-            "avg_preparation_time": mean_preparation_minutes(),
-            "on_time_delivery_rate": percent(F.sum("punctual"), F.sum("attempts")),
+            "avg_preparation_time": ratio("preparation_micros", "timed_lines") / MICROS_PER_MINUTE,
+            "on_time_delivery_rate": percent("punctual", "attempts"),
         },
     )
 
@@ -126,9 +127,9 @@ def stock_section(chain: Chain, scope: Scope) -> Section:
     return Section(
         chain.inventory_items.where(scope.has_site)
         .groupBy("restaurant_id")
-        .agg(F.count_if(needs_reorder()).alias("low_items"), (F.avg(fill) * 100).alias("fill_percent"))
+        .agg(F.count_if(needs_reorder()).alias("low_items"), F.sum(fill).alias("fill"), F.count(fill).alias("fills"))
         .withColumn("day", F.lit(None).cast("date")),
-        {"low_stock_items": or_zero(F.max("low_items")), "avg_stock_level": F.max("fill_percent")},
+        {"low_stock_items": or_zero("low_items"), "avg_stock_level": percent("fill", "fills")},
     )
 
 
@@ -143,7 +144,7 @@ def expense_section(chain: Chain, scope: Scope) -> Section:
         booked_expenses(chain.expenses.where(scope.has_site & scope.has_day("expense_date")))
         .groupBy("restaurant_id", F.col("expense_date").alias("day"))
         .agg(*(amount.alias(name) for name, amount in amounts.items())),
-        {name: total(name) for name in amounts},
+        {name: F.col(name).cast(TOTAL) for name in amounts},
     )
 
 
@@ -159,11 +160,16 @@ SECTIONS = {
 
 def report_section(chain: Chain, periods: DataFrame, section: Callable[[Chain, Scope], Section]) -> DataFrame:
     """The measures of one section for each of the distinct ``periods``, even an empty or reversed one."""
-    return _measured(periods, [section(chain, Scope(periods, "start_date", "end_date"))])
+    part = section(chain, Scope(periods, "start_date", "end_date"))
+    return _measured(_summed(periods, [part]), PERIOD, [part])
+
 
+def performance_reports(chain: Chain, periods: DataFrame, additions: DataFrame | None = None) -> DataFrame:
+    """Each row of ``periods`` with its full report as JSON text in ``report_data``, an object per section.
 
-def performance_reports(chain: Chain, periods: DataFrame) -> DataFrame:
-    """The full report on each period as JSON text in ``report_data``, with one object per section."""
+    With ``additions``, rows have a ``request_id`` and may repeat a period. The figures that ``additions``
+    gives for a request are added to the stored ones.
+    """
     scope = Scope(periods, "start_date", "end_date")
     sections = run_together(chain.spark, lambda section: section(chain, scope), SECTIONS.values())
     objects = {"period": ["start_date", "end_date"]}
@@ -171,13 +177,21 @@ def performance_reports(chain: Chain, periods: DataFrame) -> DataFrame:
     margin = percent(F.col("total_revenue") - F.col("total_expenses"), "total_revenue")
     objects["expenses"].append(margin.alias("profit_margin"))
     report = to_json(*(F.struct(*members).alias(name) for name, members in objects.items()))
-    return _measured(periods, sections).select(*PERIOD, report.alias("report_data"))
+
+    if additions is None:
+        sums = _summed(periods, sections)
+    else:
+        stored = join_on_groups(periods, _summed(periods.select(*PERIOD).distinct(), sections), PERIOD)
+        names = additions.drop("request_id").columns
+        sums = stored.join(additions.select("request_id", F.struct(*names).alias("more")), "request_id", "left")
+        sums = sums.withColumns({n: F.coalesce(F.col(n) + F.col("more")[n], n, F.col("more")[n]) for n in names})
+    return _measured(sums, periods.columns, sections).select(*periods.columns, report.alias("report_data"))
 
 
 def with_headlines(reports: DataFrame) -> DataFrame:
     """Stored reports with their headline measures read back out of the JSON as typed columns."""
     headlines = """
-        revenue struct<total_revenue: decimal(20,2), total_orders: bigint>,
+        revenue struct<total_revenue: decimal(20,2), total_orders: bigint, unique_customers: bigint>,
         customer_satisfaction struct<avg_rating: double>,
         operations struct<avg_preparation_time: double, on_time_delivery_rate: double>,
         inventory struct<low_stock_items: bigint>,
@@ -185,14 +199,39 @@ def with_headlines(reports: DataFrame) -> DataFrame:
     """
     parsed = reports.withColumn("report", F.from_json("report_data", headlines))
     members = [f"report.{section}.*" for section in parsed.schema["report"].dataType.names]
-    return parsed.select(*PERIOD, *members, "report_data")
+    return parsed.select(*reports.drop("report_data").columns, *members, "report_data")
+
 
+def is_in_period() -> Column:
+    return F.col("day").isNull() | F.col("day").between(F.col("start_date"), F.col("end_date"))
+
+
+def is_first_visit() -> Column:
+    return F.col("seen_on").isNull() | (F.col("seen_on") < F.col("start_date"))
+
+
+def _summed(periods: DataFrame, sections: Sequence[Section]) -> DataFrame:
+    """Each row of ``periods`` with the sums of its figures. Figures without a day have the key -1."""
+
+    def stretch(day: str) -> Column:
+        return F.floor(F.unix_date(day) / DAYS_PER_STRETCH)
 
-def _measured(periods: DataFrame, sections: Sequence[Section]) -> DataFrame:
     figures = union_all(section.figures for section in sections).withColumnRenamed("restaurant_id", "site")
-    is_in_period = F.col("day").isNull() | F.col("day").between(F.col("start_date"), F.col("end_date"))
+    values = {name: F.col(name) for name in figures.drop("site", "day", "seen_on").columns}
+    if "visits" in values:
+        values["visits"] = F.when(is_first_visit(), F.col("visits"))
+
+    first = stretch("start_date")
+    spanned = F.sequence(first, F.greatest(first, F.least(stretch("end_date"), first + STRETCH_KEYS - 1)))
+    keys = F.array_append(F.transform(spanned, lambda number: F.pmod(number, STRETCH_KEYS)), -1)
+    same_stretch = F.col("stretch") == F.coalesce(F.pmod(stretch("day"), STRETCH_KEYS), F.lit(-1))
     return (
-        periods.join(figures, (F.col("site") == F.col("restaurant_id")) & is_in_period, "left")
-        .groupBy(*PERIOD)
-        .agg(*(measure.alias(name) for section in sections for name, measure in section.measures.items()))
+        periods.withColumn("stretch", F.explode(keys))
+        .join(figures, (F.col("site") == F.col("restaurant_id")) & same_stretch & is_in_period(), "left")
+        .groupBy(*periods.columns)
+        .agg(*(F.sum(value).alias(name) for name, value in values.items()))
     )
+
+
+def _measured(sums: DataFrame, keys: Sequence[str], sections: Sequence[Section]) -> DataFrame:
+    return sums.select(*keys, *(value.alias(name) for section in sections for name, value in section.measures.items()))

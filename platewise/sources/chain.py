@@ -31,10 +31,17 @@ class Chain:
     the same rows even if more files arrive meanwhile.
     """
 
-    def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame], has_archive: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        read: Callable[[str], DataFrame],
+        has_archive: bool = False,
+        reopen: Callable[[], Chain] | None = None,
+    ):
         self.spark = apply_defaults(spark)
         self.has_archive = has_archive
         self._read, self._reading = cache(read), threading.Lock()
+        self._reopen = reopen or (lambda: Chain(spark, read, has_archive))
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Chain:
@@ -45,9 +52,18 @@ class Chain:
         with self._reading:
             return self._read(name)
 
+    def reopened(self) -> Chain:
+        """A new view of the same tables, with the files and releases that have arrived since."""
+        return self._reopen()
+
     def with_tables(self, **tables: DataFrame) -> Chain:
         """The same chain with some tables swapped for the given DataFrames."""
-        return Chain(self.spark, lambda name: tables[name] if name in tables else self.table(name), self.has_archive)
+        return Chain(
+            self.spark,
+            lambda name: tables[name] if name in tables else self.table(name),
+            self.has_archive,
+            reopen=lambda: self.reopened().with_tables(**tables),
+        )
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLES:

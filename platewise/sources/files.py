@@ -18,6 +18,10 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def subfolders(self) -> list[str]:
+        entries = self._files.listStatus(self._path) if self._files.exists(self._path) else []
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

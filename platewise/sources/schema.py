@@ -54,6 +54,11 @@ class Table:
         plain = (each for each in self.fields if each.name != "id" and not isinstance(each.dtype, T.ArrayType))
         return [each for each in plain if each.unique or each.parent]
 
+    @property
+    def settable(self) -> tuple[Field, ...]:
+        """The columns that an edit may set: all between the id and the audit timestamps."""
+        return self.fields[1 : self.columns.index("created_at")]
+
     def field(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
 
@@ -262,6 +267,37 @@ REQUESTS = Table(
     ),
 )
 
+# A kitchen as a row of its own, which names the site that holds it.
+SITE_KITCHENS = _entity(KITCHENS.name, TEXT, _SITE, *KITCHENS.settable)
+
+# The column of ``row_updates`` that holds the id of the edited row, by its table.
+EDIT_KEYS = {
+    RESTAURANTS: "restaurant_id",
+    SITE_KITCHENS: "kitchen_id",
+    MENU_ITEMS: "menu_item_id",
+    INVENTORY_ITEMS: "inventory_item_id",
+    CUSTOMERS: "customer_id",
+    FOOD_ORDERS: "order_id",
+    ORDER_ITEMS: "order_item_id",
+    DELIVERIES: "delivery_id",
+    STAFF: "staff_id",
+    REVIEWS: "review_id",
+    EXPENSES: "expense_id",
+}
+
+# An edit has one column for each key and each settable column of any table. Quantities are all decimal.
+_EDIT_TYPES = {
+    "update_id": BIGINT,
+    "table_name": TEXT,
+    "requested_at": TIMESTAMP,
+    "received_at": TIMESTAMP,
+    "set_columns": T.ArrayType(TEXT),
+    **{key: table.field("id").dtype for table, key in EDIT_KEYS.items()},
+    **{field.name: field.dtype for table in EDIT_KEYS for field in table.settable},
+    "quantity": AMOUNT,
+}
+ROW_UPDATES = Table("row_updates", tuple(Field(name, dtype) for name, dtype in _EDIT_TYPES.items()))
+
 # Business tables in tiers: a table's parents are all in earlier tiers.
 TIERS = (
     (RESTAURANTS, CUSTOMERS),
@@ -269,7 +305,7 @@ TIERS = (
     (ORDER_ITEMS, DELIVERIES, REVIEWS),
 )
 BUSINESS_TABLES = tuple(table for tier in TIERS for table in tier)
-TABLES = {table.name: table for table in (*BUSINESS_TABLES, DRIVER_LOCATIONS, REQUESTS)}
+TABLES = {table.name: table for table in (*BUSINESS_TABLES, DRIVER_LOCATIONS, REQUESTS, ROW_UPDATES)}
 
 # Finished orders of closed days. It has the columns of ``food_orders``.
 ORDER_ARCHIVE = "order_archive"

@@ -2,8 +2,10 @@
 
 Spark writes the rows of each change into a new folder, ``<table>/<random name>``. When all writes
 have succeeded, one small file under ``_releases`` records which folders make up each table. Readers
-follow the newest release, so a job that stops midway leaves no trace in any table, and no file is
-ever overwritten or deleted.
+follow the newest release, so a job that stops midway leaves no trace in any table.
+
+New rows are written as they come. Changing or removing rows replaces the whole partitions that hold
+them, days or blocks of ids, and leaves all others alone.
 """
 
 from __future__ import annotations
@@ -13,20 +15,26 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from platewise.operators.joins import in_range_of, join_on_groups, union_all
-from platewise.operators.versions import latest_per_key
-from platewise.session import apply_defaults, fresh_folder, run_together
+from platewise.operators.joins import in_range_of, join_on_groups, rows_with
+from platewise.session import apply_defaults, fresh_folder, run_together, spool
 from platewise.sources.chain import Chain
 from platewise.sources.files import Folder
+from platewise.sources.partitioning import (
+    DEFAULT_IDS_PER_PARTITION,
+    IDS_PER_PARTITION,
+    partition_column,
+    partition_number,
+)
 from platewise.sources.schema import ORDER_ARCHIVE, TABLES
 
-# So many folders of one generation are merged into one of the next. A table that a stream changes
-# every minute thus keeps a few dozen folders, and each row is rewritten only a few times.
-FOLDERS_PER_MERGE = 8
+# After so many appends, their rows are sorted into the table's partitions.
+MAX_LOOSE_FOLDERS = 24
+
+_PARTITION = "partition_number"
 
 
 @dataclass(frozen=True)
@@ -59,7 +67,20 @@ class Append:
 
 @dataclass(frozen=True)
 class Upsert:
-    """Add or replace rows by key, one row per key. They are stored as a patch and merged when read."""
+    """Add or replace rows by key, one row per key.
+
+    If that may change the column by which the table is partitioned, ``formerly`` gives the rows as they were.
+    """
+
+    table: str
+    rows: DataFrame | Staged
+    key: Sequence[str]
+    formerly: DataFrame | None = None
+
+
+@dataclass(frozen=True)
+class Delete:
+    """Remove these rows of the table, and any others with their keys."""
 
     table: str
     rows: DataFrame | Staged
@@ -74,20 +95,43 @@ class Mark:
     value: int
 
 
-Change = Replace | Append | Upsert | Mark
+Change = Replace | Append | Upsert | Delete | Mark
 Step = Callable[[], Sequence[Change]]
 
 
 @dataclass(frozen=True)
 class _Layout:
-    """What a release records about a table. Appends and patches map folders, oldest first, to generations."""
+    """What a release records about a table: a folder per partition, and the ``loose`` folders not yet sorted.
+
+    The base cannot be rewritten. Once there is a ``key``, base rows give way to the table's own rows with
+    that key, and to those in the ``deleted`` folders.
+    """
 
     schema: dict
+    ids_per_partition: int
+    partitions: dict[str, str] = field(default_factory=dict)
+    loose: list[str] = field(default_factory=list)
     extends_base: bool = False
-    folders: list[str] = field(default_factory=list)
-    appends: dict[str, int] = field(default_factory=dict)
-    patches: dict[str, int] = field(default_factory=dict)
     key: list[str] = field(default_factory=list)
+    deleted: list[str] = field(default_factory=list)
+
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
+    @property
+    def folders(self) -> list[str]:
+        return [*self.partitions.values(), *self.loose]
+
+    def number(self, table: str) -> Column:
+        return partition_number(partition_column(table, self.columns), self.ids_per_partition)
+
+    def around(self, table: str, rows: DataFrame) -> _Layout:
+        """The layout with only the partitions that ``rows`` belong in."""
+        if not self.partitions:
+            return self
+        wanted = {str(number) for (number,) in rows.select(self.number(table)).distinct().collect()}
+        return replace(self, partitions={name: self.partitions[name] for name in wanted & self.partitions.keys()})
 
 
 class Warehouse:
@@ -103,9 +147,7 @@ class Warehouse:
         self.base = base
         self._releases = Folder(spark, f"{self.folder}/_releases")
         self.release = _newest_release(self._releases)
-        record = json.loads(self._releases.read_text(_file_name(self.release))) if self.release else {}
-        self._layouts = {name: _Layout(**layout) for name, layout in record.get("tables", {}).items()}
-        self.marks: dict[str, int] = record.get("marks", {})
+        self._layouts, self.marks = self._recorded(self.release)
 
     @classmethod
     def scratch(cls, spark: SparkSession, data_dir: str | None = None) -> Warehouse:
@@ -118,25 +160,39 @@ class Warehouse:
         return sorted(self._layouts)
 
     def has(self, table: str) -> bool:
-        return table in self._layouts or self._in_base(table)
+        return table in self._layouts or _holds(self.base, table)
 
     def read(self, table: str) -> DataFrame:
-        return self._read(table, self._layouts)
+        return self._read(table, self._layouts.get(table), self.base)
 
     def read_or_empty(self, table: str, like: DataFrame) -> DataFrame:
         """The table, or no rows with the columns of ``like`` if it has not been published yet."""
         return self.read(table) if self.has(table) else self._scan([], like.schema)
 
-    def chain(self) -> Chain:
-        """The chain as it stands in this release. Later releases do not change it."""
-        layouts = self._layouts
-        return Chain(self.spark, lambda table: self._read(table, layouts), self.has(ORDER_ARCHIVE))
+    def look_up(self, table: str, wanted: DataFrame) -> DataFrame:
+        """The rows that have one of the keys in ``wanted``, read from only the partitions that can hold them."""
+        return rows_with(self._read_around(table, wanted), wanted)
 
     def missing_from(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The rows whose key is not in the table yet. This is what makes a rerun add nothing."""
         if not self.has(table):
             return rows
-        return rows.join(self.read(table).where(in_range_of(rows.select(*key))).select(*key), list(key), "left_anti")
+        wanted = rows.select(*key)
+        return rows.join(self._read_around(table, wanted).where(in_range_of(wanted)).select(*key), [*key], "left_anti")
+
+    def chain(self) -> Chain:
+        """The chain as it stands in this release. Later releases do not change it."""
+        layouts, base = self._layouts, self.base
+        return Chain(
+            self.spark,
+            lambda table: self._read(table, layouts.get(table), base),
+            self.has(ORDER_ARCHIVE),
+            reopen=lambda: Warehouse(self.spark, self.folder, base and base.reopened()).chain(),
+        )
+
+    def refresh_base(self) -> None:
+        """From now on, see the rows that the base has gained since it was opened."""
+        self.base = self.base and self.base.reopened()
 
     def stage(self, table: str, rows: DataFrame) -> Staged:
         folder = f"{table}/{uuid.uuid4().hex}"
@@ -145,13 +201,8 @@ class Warehouse:
 
     def stage_split(self, table: str, rows: DataFrame, flag: str) -> tuple[Staged, Staged]:
         """Write rows in one pass as two sets: where the boolean ``flag`` is true, and where false."""
-        folder = f"{table}/{uuid.uuid4().hex}"
-        rows.write.partitionBy(flag).parquet(f"{self.folder}/{folder}")
-        written, schema = Folder(self.spark, f"{self.folder}/{folder}"), rows.drop(flag).schema
-        return tuple(
-            Staged([f"{folder}/{half}"] if written.contains(half) else [], schema)
-            for half in (f"{flag}=true", f"{flag}=false")
-        )
+        halves, schema = self._write_by(table, rows, flag), rows.drop(flag).schema
+        return tuple(Staged([halves[value]] if value in halves else [], schema) for value in ("true", "false"))
 
     def read_staged(self, staged: Staged) -> DataFrame:
         return self._scan(staged.folders, staged.schema)
@@ -176,33 +227,54 @@ class Warehouse:
         self.publish(*(Replace(table, self.read(table)) for table in tables))
 
     def paths(self, table: str) -> list[str]:
-        """The folders that this release reads for a table."""
-        layout = self._layouts[table]
-        return [f"{self.folder}/{folder}" for folder in (*layout.folders, *layout.appends, *layout.patches)]
+        """The folders that hold a table's own rows in this release."""
+        return [f"{self.folder}/{folder}" for folder in self._layouts[table].folders]
+
+    def obsolete_paths(self, keep: int = 2) -> list[str]:
+        """The folders that none of the last ``keep`` releases reads. They may be deleted while no job is writing."""
+        releases = range(max(self.release - max(keep, 1), 0) + 1, self.release + 1)
+        layouts = [layout for number in releases for layout in self._recorded(number)[0].values()]
+        needed = {folder for layout in layouts for folder in (*layout.folders, *layout.deleted)}
+        partly_needed = {folder.rpartition("/")[0] for folder in needed}
+
+        def unneeded(parent: str) -> list[str]:
+            names = Folder(self.spark, f"{self.folder}/{parent}").subfolders()
+            inside = {f"{parent}/{name}" for name in names} - needed
+            return [each for folder in inside for each in (unneeded(folder) if folder in partly_needed else [folder])]
 
-    def _in_base(self, table: str) -> bool:
-        return self.base is not None and (table in TABLES or table == ORDER_ARCHIVE and self.base.has_archive)
+        return sorted(f"{self.folder}/{folder}" for table in self.tables for folder in unneeded(table))
+
+    def _recorded(self, release: int) -> tuple[dict[str, _Layout], dict[str, int]]:
+        record = json.loads(self._releases.read_text(_file_name(release))) if release else {}
+        return {name: _Layout(**layout) for name, layout in record.get("tables", {}).items()}, record.get("marks", {})
 
     def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         paths = [f"{self.folder}/{folder}" for folder in folders]
         if not paths:
             return self.spark.createDataFrame([], schema).where(F.lit(False))
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
 
-    def _read(self, table: str, layouts: dict[str, _Layout]) -> DataFrame:
-        layout = layouts.get(table)
-        if (layout is None or layout.extends_base) and not self._in_base(table):
+    def _read(self, table: str, layout: _Layout | None, base: Chain | None) -> DataFrame:
+        if (layout is None or layout.extends_base) and not _holds(base, table):
             raise KeyError(f"{self.folder} does not hold all of table {table!r}, and has no base that does")
         if layout is None:
-            return self.base.table(table)
-        schema = StructType.fromJson(layout.schema)
-        rows = self._scan([*layout.folders, *layout.appends], schema)
-        if layout.extends_base:
-            rows = self.base.table(table).unionByName(rows)
-        if not layout.patches:
-            return rows
-        patch = _last_wins([self._scan([folder], schema) for folder in layout.patches], layout.key)
-        return join_on_groups(rows, patch.select(*layout.key), layout.key, "left_anti").unionByName(patch)
+            return base.table(table)
+        own = self._scan(layout.folders, layout.columns)
+        if not layout.extends_base:
+            return own
+        if not layout.key:
+            return base.table(table).unionByName(own)
+        hidden = self._scan([*layout.folders, *layout.deleted], layout.columns).select(*layout.key)
+        return join_on_groups(base.table(table), hidden, layout.key, "left_anti").unionByName(own)
+
+    def _read_around(self, table: str, wanted: DataFrame) -> DataFrame:
+        """At least those rows of a table that agree with some row of ``wanted``."""
+        layout = self._layouts.get(table)
+        column = layout and partition_column(table, layout.columns).name
+        # A row can hide a base row from another partition, unless its partition follows from its key.
+        if column in wanted.columns and (not layout.extends_base or column in layout.key):
+            layout = layout.around(table, wanted)
+        return self._read(table, layout, self.base)
 
     def _write_all(self, changes: Sequence[Change | Step]) -> list[tuple[str, _Layout] | Mark]:
         def write(change: Change | Step) -> list:
@@ -212,39 +284,65 @@ class Warehouse:
 
         return [each for written in run_together(self.spark, write, changes) for each in written]
 
-    def _write(self, change: Replace | Append | Upsert) -> _Layout:
+    def _write(self, change: Replace | Append | Upsert | Delete) -> _Layout:
         """Write a change, and return the table's layout after it."""
+        table, layout = change.table, self._layout_for(change)
+        if isinstance(change, Replace | Append):
+            layout = replace(layout, loose=[*layout.loose, *self._staged(change).folders])
+            return layout if len(layout.loose) <= MAX_LOOSE_FOLDERS else self._rewritten(table, layout)
+
+        layout = replace(layout, key=list(change.key))
+        if isinstance(change, Delete) and layout.extends_base:
+            change = replace(change, rows=self._staged(change))
+            layout = replace(layout, deleted=[*layout.deleted, *change.rows.folders])
+        if not layout.folders:
+            return layout if isinstance(change, Delete) else replace(layout, loose=self._staged(change).folders)
+
+        rows = self.read_staged(change.rows) if isinstance(change.rows, Staged) else spool(change.rows)
+        if isinstance(change, Delete):
+            return self._rewritten(table, layout, going=rows)
+        going = rows if change.formerly is None else rows.unionByName(change.formerly)
+        return self._rewritten(table, layout, going, coming=rows)
+
+    def _staged(self, change: Replace | Append | Upsert | Delete) -> Staged:
+        return change.rows if isinstance(change.rows, Staged) else self.stage(change.table, change.rows)
+
+    def _layout_for(self, change: Replace | Append | Upsert | Delete) -> _Layout:
+        """The layout that a change starts from."""
+        ids_per_partition = int(self.spark.conf.get(IDS_PER_PARTITION, str(DEFAULT_IDS_PER_PARTITION)))
         if isinstance(change, Replace) or not self.has(change.table):
-            return _Layout(change.rows.schema.jsonValue(), folders=self._folders_of(change.table, change.rows))
+            return _Layout(change.rows.schema.jsonValue(), ids_per_partition)
         layout = self._layouts.get(change.table)
-        layout = layout or _Layout(self.base.table(change.table).schema.jsonValue(), extends_base=True)
-        if _column_types(StructType.fromJson(layout.schema)) != _column_types(change.rows.schema):
+        if layout is None:
+            layout = _Layout(self.base.table(change.table).schema.jsonValue(), ids_per_partition, extends_base=True)
+        if _column_types(layout.columns) != _column_types(change.rows.schema):
             raise ValueError(f"rows for {change.table!r} do not have the table's columns and types")
-        if isinstance(change, Append):
-            return replace(layout, appends=self._extended(layout.appends, change))
-        return replace(layout, patches=self._extended(layout.patches, change), key=list(change.key))
-
-    def _extended(self, folders: dict[str, int], change: Append | Upsert) -> dict[str, int]:
-        """The folders with the change added, and with each generation that it fills merged into it."""
-        generation, rows = 0, change.rows
-        while list(folders.values()).count(generation) >= FOLDERS_PER_MERGE - 1:
-            generation += 1
-        if generation:
-            frames = [self._scan([folder], rows.schema) for folder, age in folders.items() if age < generation]
-            frames.append(self.read_staged(rows) if isinstance(rows, Staged) else rows)
-            rows = _last_wins(frames, change.key) if isinstance(change, Upsert) else union_all(frames).hint("rebalance")
-        older = {folder: age for folder, age in folders.items() if age >= generation}
-        return older | dict.fromkeys(self._folders_of(change.table, rows), generation)
-
-    def _folders_of(self, table: str, rows: DataFrame | Staged) -> list[str]:
-        return (rows if isinstance(rows, Staged) else self.stage(table, rows)).folders
-
-
-def _last_wins(patches: list[DataFrame], key: Sequence[str]) -> DataFrame:
-    if len(patches) == 1:
-        return patches[0]
-    numbered = union_all(patch.withColumn("_patch", F.lit(number)) for number, patch in enumerate(patches))
-    return latest_per_key(numbered, key, "_patch").drop("_patch")
+        return layout
+
+    def _rewritten(
+        self, table: str, layout: _Layout, going: DataFrame | None = None, coming: DataFrame | None = None
+    ) -> _Layout:
+        """Write anew the partitions that the loose rows belong in or that ``going`` rows leave."""
+        loose = self._scan(layout.loose, layout.columns)
+        touched = layout.around(table, loose if going is None else loose.unionByName(going))
+        rows = self._scan(touched.folders, layout.columns)
+        if going is not None:
+            rows = join_on_groups(rows, going.select(*layout.key), layout.key, "left_anti")
+        rows = (rows if coming is None else rows.unionByName(coming)).withColumn(_PARTITION, layout.number(table))
+        written = self._write_by(table, rows.hint("rebalance", _PARTITION), _PARTITION)
+        untouched = {name: folder for name, folder in layout.partitions.items() if name not in touched.partitions}
+        return replace(layout, partitions=untouched | written, loose=[])
+
+    def _write_by(self, table: str, rows: DataFrame, column: str) -> dict[str, str]:
+        """Write a folder for each value of a column, and return the folders by value."""
+        folder = f"{table}/{uuid.uuid4().hex}"
+        rows.write.partitionBy(column).parquet(f"{self.folder}/{folder}")
+        names = Folder(self.spark, f"{self.folder}/{folder}").subfolders()
+        return {name.removeprefix(f"{column}="): f"{folder}/{name}" for name in names if name.startswith(f"{column}=")}
+
+
+def _holds(base: Chain | None, table: str) -> bool:
+    return base is not None and (table in TABLES or table == ORDER_ARCHIVE and base.has_archive)
 
 
 def _column_types(schema: StructType) -> dict[str, str]:

@@ -5,11 +5,10 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from platewise.operators.joins import rows_with
 from platewise.session import apply_defaults, materialize
 from platewise.sources.chain import table_path
 from platewise.sources.schema import TABLES
@@ -42,7 +41,8 @@ def publish_batches(
     """A stream, ready to start, that publishes the changes for each micro-batch as one release.
 
     The batch number is recorded in that same release. When Spark replays a batch after a stop, one
-    that was already published only goes through the stream's own state and changes no table.
+    that was already published only goes through the stream's own state and changes no table. Every
+    batch sees the base tables as they are then, with the customers and orders stored since the last one.
     """
     spark = apply_defaults(warehouse.spark, STATE_SETTINGS)
     mark = f"stream {name}"
@@ -50,6 +50,7 @@ def publish_batches(
     def publish(batch: DataFrame, number: int) -> None:
         rows = _moved_to(spark, materialize(batch))
         if number > warehouse.marks.get(mark, -1):
+            warehouse.refresh_base()
             warehouse.publish(*changes_for(rows), Mark(mark, number))
 
     checkpoint = f"{warehouse.folder}/_streams/{name}"
@@ -63,8 +64,7 @@ def catch_up(stream: DataStreamWriter) -> None:
 
 def stored_for(warehouse: Warehouse, table: str, like: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of a table that have the keys in ``wanted``. ``like`` stands in for a table not yet published."""
-    rows = warehouse.read_or_empty(table, like)
-    return rows_with(rows, wanted) if warehouse.has(table) else rows
+    return warehouse.look_up(table, wanted) if warehouse.has(table) else warehouse.read_or_empty(table, like)
 
 
 def history_of(warehouse: Warehouse, log: str, arrivals: DataFrame, *key: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from platewise.functions.dates import hour_start
 from platewise.functions.numbers import TOTAL, or_zero
 from platewise.operators import baskets, customers, lifecycle, stock
-from platewise.operators.joins import flag_known, parents_of
+from platewise.operators.joins import flag_known, join_on_groups, near_ids_of, parents_of
 from platewise.plans.ledger import set_aside, unserved
 from platewise.plans.master_data import CUSTOMER_AUDIT_LOG, CUSTOMER_OUTCOMES
 from platewise.plans.ordering import ORDER_OUTCOMES, order_changes
@@ -35,7 +35,7 @@ def take_orders(warehouse: Warehouse, requests: DataFrame) -> DataStreamWriter:
     """Validate and price baskets, appending pending orders, their lines and the rejected requests."""
 
     def changes_for(batch: DataFrame) -> list[Change]:
-        chain = _with_customers_of(batch, warehouse.chain())
+        chain = _narrowed_to(batch, warehouse.chain())
         fresh = unserved(warehouse, ORDER_OUTCOMES, baskets.order_requests(batch))
         return order_changes(warehouse, chain, fresh, materialize(baskets.judge_baskets(chain, fresh)))
 
@@ -89,13 +89,13 @@ def watch_stock(warehouse: Warehouse, requests: DataFrame) -> DataStreamWriter:
     """
 
     def changes_for(batch: DataFrame) -> list[Change]:
-        chain = _with_customers_of(batch, warehouse.chain())
+        chain = _narrowed_to(batch, warehouse.chain())
         arrived = unserved(warehouse, STOCK_DRAWS, baskets.order_requests(batch))
         draws = stock.draws_per_request(chain, baskets.accepted_lines(baskets.judge_baskets(chain, arrived)))
         if warehouse.has(LOW_STOCK_ALERTS):
-            draws = stock.draws_before_alerts(draws, warehouse.read(LOW_STOCK_ALERTS))
+            draws = stock.draws_before_alerts(draws, warehouse.look_up(LOW_STOCK_ALERTS, batch.select("restaurant_id")))
         fresh = materialize(draws)
-        alerts = stock.low_stock_alerts(chain, history_of(warehouse, STOCK_DRAWS, fresh, "inventory_item_id"))
+        alerts = stock.low_stock_alerts(chain, history_of(warehouse, STOCK_DRAWS, fresh, *stock.ITEM))
         return [Upsert(LOW_STOCK_ALERTS, alerts, ["inventory_item_id"]), Append(STOCK_DRAWS, fresh)]
 
     return publish_batches(warehouse, "low_stock_alerts", _of_kind(requests, "order"), changes_for)
@@ -118,9 +118,10 @@ def merge_customer_updates(warehouse: Warehouse, requests: DataFrame) -> DataStr
         earlier = stored_for(warehouse, CUSTOMER_BASELINES, stored, stored.select("id"))
         first_touched = touched.join(earlier, "id", "left_anti")
         baselines = earlier.unionByName(first_touched)
+        trail = customers.audit_trail(baselines, history)
         return [
             Upsert("customers", customers.touched_customers(baselines, history), ["id"]),
-            Upsert(CUSTOMER_AUDIT_LOG, customers.audit_trail(baselines, history), ["request_id"]),
+            Upsert(CUSTOMER_AUDIT_LOG, _from_first_of(accepted, trail), ["request_id"]),
             Append(CUSTOMER_BASELINES, first_touched),
             Append(CUSTOMER_UPDATE_LOG, accepted),
             Append(CUSTOMER_OUTCOMES, verdicts.select("request_id", "outcome")),
@@ -137,8 +138,20 @@ def updated_customers(warehouse: Warehouse) -> DataFrame:
     return current.join(trails, "customer_id")
 
 
-def _with_customers_of(batch: DataFrame, chain: Chain) -> Chain:
-    return chain.with_tables(customers=parents_of(batch, "customer_id", chain.customers))
+def _narrowed_to(batch: DataFrame, chain: Chain) -> Chain:
+    """The chain without the customers, dishes and stock that no basket of the batch can be about."""
+    near_sites = near_ids_of(batch, "restaurant_id")
+    return chain.with_tables(
+        customers=parents_of(batch, "customer_id", chain.customers),
+        menu_items=chain.menu_items.where(near_sites),
+        inventory_items=chain.inventory_items.where(near_sites),
+    )
+
+
+def _from_first_of(arrivals: DataFrame, trail: DataFrame) -> DataFrame:
+    """The audit rows from each customer's earliest arrival on. No earlier one can have changed."""
+    earliest = arrivals.groupBy("customer_id").agg(F.min("requested_at").alias("since"))
+    return join_on_groups(trail, earliest, ["customer_id"]).where(F.col("changed_at") >= F.col("since")).drop("since")
 
 
 def _of_kind(requests: DataFrame, kind: str) -> DataFrame:

@@ -9,7 +9,15 @@ import random
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
-from platewise.sources.schema import DELIVERY_STATUSES, LINE_STATUSES, ORDER_STATUSES, PAYMENT_STATUSES
+from platewise.sources.schema import (
+    DELIVERY_STATUSES,
+    EDIT_KEYS,
+    LINE_STATUSES,
+    ORDER_STATUSES,
+    PAYMENT_STATUSES,
+    ROW_UPDATES,
+    Field,
+)
 from tests.building import NOW, point
 
 TEXTS = ["", " ", "NULL", 'say "hi", ok', "a\\b\\", "two\nlines", "dos\r\nline", "Crème 🍜", "#hash", "x" * 3000]
@@ -41,6 +49,7 @@ class _Maker(random.Random):
             "expenses": self.resent([self.expense(number) for number in range(150)]),
             "driver_locations": self.resent([self.position(n, k) for n in range(90) for k in range(1 + n % 3)]),
             "requests": self.resent([self.request(number) for number in range(1500)]),
+            "row_updates": self.resent([self.edit(number) for number in range(900)]),
         }
 
     def mostly(self, usual, *others):
@@ -260,3 +269,36 @@ class _Maker(random.Random):
             "preparation_time": self.mostly(12, -1, 12.0, "12", 2**31),
         }
         return json.dumps(dish | self.choice([{}, *({"availability": each} for each in (True, False, None, "yes"))]))
+
+    def edit(self, number: int) -> dict:
+        table = self.choice([each for each in EDIT_KEYS for _ in range(4 if "email" in each.columns else 1)])
+        names = self.sample([field.name for field in table.settable], self.randint(1, 2))
+        names = list(dict.fromkeys([*names, *(self.mostly(["email"], []) if "email" in table.columns else [])]))
+        prefix = {"kitchens": "k", "menu_items": "d", "inventory_items": "i"}.get(table.name)
+        return {field.name: self.new_value(field) for field in table.settable} | {
+            "update_id": number,
+            "table_name": table.name if self.random() < 0.97 else table.name.title(),
+            "requested_at": NOW + timedelta(hours=self.randrange(24)),
+            "set_columns": self.mostly(names, None, [], names * 2, [*names, None], ["id"], ["rating"], names, names),
+            EDIT_KEYS[table]: f"{prefix}{self.key(12)}" if prefix else self.mostly(self.key(30), None, 2, 3),
+        }
+
+    def new_value(self, field: Field):
+        if field.name == "email":
+            return f"{self.choice('ps')}{self.key(40)}@mail.example"
+        if field.name == "menu_item_id":
+            return f"d{self.key(DISHES)}"
+        if field.is_json or field.allowed:
+            return self.mostly(self.choice(field.allowed or ["{}", "[]"]), None, *JSON_TEXTS)
+        makers = {
+            "string": lambda: self.choice(["Ada", "Bo", *TEXTS]),
+            "long": lambda: self.key(SITES),
+            "integer": lambda: self.randint(0, 6),
+            "decimal": lambda: self.choice(AMOUNTS),
+            "boolean": lambda: self.random() < 0.5,
+            "array": lambda: self.choices(ALLERGENS, k=self.randint(0, 2)),
+            "struct": self.place,
+            "date": self.day,
+            "timestamp": self.moment,
+        }
+        return makers[ROW_UPDATES.field(field.name).dtype.typeName()]() if self.random() < 0.9 else None

@@ -44,6 +44,7 @@ DEFAULTS = {
     "expenses": dict(restaurant_id=1, category="rent", amount=10, expense_date=YESTERDAY),
     "driver_locations": dict(location={"lon": 0.0, "lat": 0.0}, status="available", reported_at=NOON),
     "requests": dict(requested_at=NOW, received_at=NOW),
+    "row_updates": dict(requested_at=NOW, received_at=NOW),
 }
 
 
@@ -79,7 +80,8 @@ def add_file(folder, name: str, rows: pa.Table) -> None:
     """Add one Parquet file to a table's folder, as a feed would."""
     path = Path(folder, f"{name}.parquet")
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, path / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(rows, path / "_unfinished")
+    (path / "_unfinished").rename(path / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_chain(folder, **tables: list[dict]) -> str:

@@ -53,8 +53,9 @@ def test_a_stream_carries_on_where_it_stopped(spark, platewise, tmp_path, capsys
 
 
 def test_warehouses_are_laid_over_each_other_in_order(spark, platewise, tmp_path, capsys):
-    spark.createDataFrame([(1, "Cy")], "id bigint, name string").write.parquet(str(tmp_path / "renames"))
-    platewise("update-rows staff --input @data --output @live --source @renames --show 0")
+    rename = {"table_name": "staff", "staff_id": 1, "set_columns": ["name"], "name": "Cy"}
+    add_file(tmp_path, "renames", arrow_table("row_updates", [rename]))
+    platewise("update-rows --input @data --output @live --source @renames.parquet --show 0")
     platewise("table staff --input @data --input @live --output @other")
     assert "Cy" in capsys.readouterr().out
 

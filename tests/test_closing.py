@@ -1,13 +1,16 @@
 """The end-of-day close, the archive and the published views."""
 
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from platewise import Chain, Warehouse
-from platewise.plans import closing, publishing, purchasing
+from platewise.plans import closing, publishing, purchasing, reporting
 from platewise.quality.constraints import check_references
 from platewise.sources.schema import ORDER_ARCHIVE
+from platewise.sources.warehouse import Append
 from platewise.views.sales import daily_revenue
 from tests.building import NOW, YESTERDAY, add_file, arrow_table, later, write_chain
 from tests.comparing import assert_same_rows, rows_of
@@ -45,6 +48,34 @@ def test_the_nightly_close_publishes_everything_once_or_nothing(warehouse_of, st
         assert warehouse.read(table).count() == 1
 
 
+def test_a_close_after_a_backfill_still_reorders_and_reports(warehouse_of):
+    warehouse = warehouse_of(**TWO_SITES)
+    closing.backfill(warehouse, YESTERDAY, YESTERDAY)
+    assert rows_of(closing.close_chain(warehouse, NOW)) == [(1, YESTERDAY, 10, 1, 10, 2, 1, 45)]
+    assert warehouse.read(closing.DAILY_SUMMARIES).count() == 1
+
+
+def test_a_close_after_a_midday_report_computes_its_own(spark, warehouse_of):
+    warehouse = warehouse_of(restaurants=[{}], food_orders=[{}])
+    today = spark.createDataFrame([(1, YESTERDAY, YESTERDAY)], "restaurant_id long, start_date date, end_date date")
+    reporting.store_reports(warehouse, today, later(1))
+    warehouse.publish(Append("food_orders", warehouse.base.food_orders.withColumn("id", F.col("id") + 1)))
+    assert rows_of(closing.close_chain(warehouse, NOW), "total_revenue", "report_revenue") == [(20, 20)]
+    assert warehouse.read(reporting.PERFORMANCE_REPORTS).count() == 2
+
+
+def test_a_second_nightly_close_leaves_the_files_of_other_days_alone(warehouse_of):
+    orders = [{"order_time": later(days=day), "status": each} for day in range(4) for each in ("delivered", "pending")]
+    warehouse = warehouse_of(restaurants=[{}], food_orders=orders)
+    warehouse.compact("food_orders")
+    closing.close_chain(warehouse, NOW)
+    before = set(warehouse.read("food_orders").inputFiles())
+    closing.close_chain(warehouse, NOW + timedelta(days=1))
+    live = warehouse.read("food_orders")
+    assert len(before) == 4 and len(before & set(live.inputFiles())) == 3
+    assert [each for (each,) in rows_of(live, "id")] == [2, 4, 5, 6, 7, 8]
+
+
 def test_archived_orders_stay_in_reports_even_through_another_warehouse(spark, warehouse_of, tmp_path):
     warehouse = warehouse_of(**TWO_SITES)
     closed = spark.createDataFrame([(1, YESTERDAY)] * 2, "restaurant_id bigint, business_date date")
@@ -95,8 +126,9 @@ def test_a_late_order_corrects_its_day_and_the_growth_of_the_next(spark, warehou
     publishing.add_revenue_load(warehouse, "first", on_time)
     with stop_before_release():
         publishing.add_revenue_load(warehouse, "second", late)
-    for _ in range(2):
-        revenue = publishing.add_revenue_load(warehouse, "second", late)
+    with patch.object(warehouse, "publish", wraps=warehouse.publish) as publish:
+        for _ in range(2):
+            revenue = publishing.add_revenue_load(warehouse, "second", late)
 
     assert_same_rows(revenue.drop("late_orders"), daily_revenue(warehouse.base).drop("restaurant_name"))
-    assert spark.read.parquet(warehouse.paths(publishing.RUNNING_DAILY_REVENUE)[-1]).count() == 3
+    assert [call.args[0].rows.count() for call in publish.call_args_list] == [3]

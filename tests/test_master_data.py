@@ -1,15 +1,12 @@
-"""Updates of customers, dishes, reviews and other rows."""
+"""Updates of customers, dishes and reviews."""
 
 import json
 from decimal import Decimal
 
-import pytest
-
 from platewise import Chain, Warehouse
 from platewise.operators.versions import current_reviews
 from platewise.plans import master_data
 from platewise.plans.ledger import REJECTED_REQUESTS
-from platewise.sources.schema import CUSTOMERS, STAFF
 from tests.building import NOON, NOW, later
 from tests.comparing import assert_same_rows, rows_of
 
@@ -67,19 +64,3 @@ def test_reviews_merge_alike_in_any_order_and_when_sent_twice(spark, awkward_dir
     for part in (2, 0, 2, 1):
         merged = master_data.merge_reviews(warehouse, reviews.where(f"pmod(hash(id, updated_at), 3) = {part}"))
     assert_same_rows(merged, current_reviews(reviews))
-
-
-def test_a_bulk_update_changes_only_the_rows_that_stay_valid(spark, warehouse_of):
-    warehouse = warehouse_of(staff=[{"phone": "1"}] * 4)
-    changes = [(1, "chef", None), (2, None, "2"), (3, "cook", "3"), (3, "host", "3"), (9, "cook", "9")]
-    updates = spark.createDataFrame(changes * 2, "id int, role string, phone string")
-    outcomes = rows_of(master_data.update_rows(warehouse, STAFF, updates, NOW), "id", "outcome")
-    assert outcomes == [(1, "updated"), (2, "invalid"), (3, "conflicting"), (9, "unknown_row")]
-    assert rows_of(warehouse.read("staff"), "role", "phone", "updated_at") == [
-        ("chef", None, NOW),
-        *[("chef", "1", NOON)] * 3,
-    ]
-    with pytest.raises(ValueError, match="cannot update"):
-        master_data.update_rows(warehouse, STAFF, updates.withColumnRenamed("phone", "email"), NOW)
-    with pytest.raises(ValueError, match="audits"):
-        master_data.update_rows(warehouse, CUSTOMERS, updates.drop("role"), NOW)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platewise.operators import running
 from platewise.operators.components import label_components
-from platewise.operators.joins import rows_with
+from platewise.operators.joins import near_ids_of, rows_with
 from platewise.operators.updates import apply_updates
 from platewise.session import ROWS_PER_TASK
 from tests.building import NOON, NOW
@@ -53,6 +53,22 @@ def test_no_slice_holds_much_of_a_hot_group(skewed, settings):
     assert sizes.agg(F.max("count")).first()[0] < 1000
 
 
+def test_slices_stay_small_when_more_cuts_are_due_than_can_be_broadcast(skewed, settings, monkeypatch):
+    settings({ROWS_PER_TASK: "100"})
+    monkeypatch.setattr(running, "MAX_CUTS", 16)
+    sliced = running.Sliced(skewed, ["key"], ["moment", "id"])
+    assert sliced.rows.groupBy("key", running.SLICE).count().agg(F.max("count")).first()[0] < 1000
+    place = F.row_number().over(Window.partitionBy("key").orderBy("moment", "id")).cast("long") - 1
+    assert_same_rows(sliced.sums({"place": F.lit(1)}), skewed.withColumn("place", place))
+
+
+def test_scattered_ids_are_looked_up_without_the_rows_between_them(spark):
+    wanted = spark.range(20).select((F.col("id") * 50_000 - 7).alias("id"))
+    assert spark.range(-10, 1_000_000).where(near_ids_of(wanted, "id")).count() == 20
+    many = spark.range(3000).select(F.xxhash64("id").alias("id"))
+    assert many.where(near_ids_of(many, "id")).count() == 3000
+
+
 def test_exact_percentiles_equal_those_of_spark(skewed, settings):
     settings({ROWS_PER_TASK: "30"})
     ranked = running.rank_values(skewed, ["key"], "moment")

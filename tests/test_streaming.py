@@ -11,7 +11,7 @@ from platewise.plans.ledger import REJECTED_REQUESTS
 from platewise.plans.master_data import CUSTOMER_AUDIT_LOG
 from platewise.streaming import monitors, requests
 from platewise.streaming.feeds import catch_up, read_feed
-from tests.building import add_file
+from tests.building import add_file, arrow_table, basket, write_chain
 from tests.comparing import STATEMENTS, assert_same_rows, rows_of, run_sql
 
 PARTS = 3
@@ -114,3 +114,36 @@ def test_delivery_punctuality(streamed, expected):
 
 def test_feedback(streamed, expected):
     assert_same_rows(monitors.feedback(streamed("feedback")), expected("stream_feedback"))
+
+
+# By stream: the parent table, a feed row about its row number 2, and a published table that then gains a row.
+NEW_PARENTS = {
+    "order-intake": ("customers", basket(("1", 1), customer_id=2), "order_items"),
+    "order-status": ("food_orders", {"kind": "status", "order_id": 2}, requests.ORDER_STATUSES),
+    "low-stock-alerts": ("customers", basket(("1", 95), customer_id=2), requests.LOW_STOCK_ALERTS),
+    "customer-updates": ("customers", {"kind": "customer", "customer_id": 2, "payload": "{}"}, CUSTOMER_AUDIT_LOG),
+    "feedback": ("food_orders", {"order_id": 2}, monitors.SITE_FEEDBACK),
+}
+
+
+def counts_around_a_new_parent(spark, folder: Path, name: str) -> list[int]:
+    """Send one running stream the same row before and after its parent is stored, under an empty layer."""
+    (job, feed), (parent, row, published) = STREAMS[name], NEW_PARENTS[name]
+    one_of_each = dict.fromkeys(["restaurants", "customers", "food_orders", "inventory_items"], [{}])
+    data = write_chain(folder / "data", **one_of_each, menu_items=[{"ingredient_ids": ["1"]}], **{feed: [row]})
+    warehouse = Warehouse(spark, folder / "tables", Warehouse(spark, folder / "layer", Chain.open(spark, data)).chain())
+    running = job(warehouse, read_feed(spark, data, feed)).start()
+    try:
+        running.processAllAvailable()
+        before = warehouse.read(published).count()
+        add_file(data, parent, arrow_table(parent, [{}, {}]).slice(1))
+        add_file(data, feed, arrow_table(feed, [row, row]).slice(1))
+        running.processAllAvailable()
+        return [before, warehouse.read(published).count()]
+    finally:
+        running.stop()
+
+
+def test_a_running_stream_sees_parents_that_are_stored_meanwhile(spark, tmp_path, ahead):
+    runs = {name: ahead(counts_around_a_new_parent, spark, tmp_path / name, name) for name in NEW_PARENTS}
+    assert {name: run.result() for name, run in runs.items()} == dict.fromkeys(NEW_PARENTS, [0, 1])

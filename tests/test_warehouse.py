@@ -1,5 +1,6 @@
 """Publishing tables together, and where intermediate results go."""
 
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 from platewise import Warehouse
 from platewise.session import materialize, shared_folder, spool
 from platewise.sources import warehouse as warehouses
-from platewise.sources.warehouse import Append, Mark, Replace, Upsert
+from platewise.sources.partitioning import IDS_PER_PARTITION
+from platewise.sources.warehouse import Append, Delete, Mark, Replace, Upsert
+from tests.building import later
 from tests.comparing import rows_of
 
 
@@ -34,8 +37,9 @@ def test_a_job_that_was_overtaken_cannot_publish(spark, tmp_path):
     assert Warehouse(spark, tmp_path).marks == {"batch": 1}
 
 
-def test_many_small_changes_end_up_in_few_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(warehouses, "FOLDERS_PER_MERGE", 3)
+def test_many_small_changes_end_up_in_few_folders(spark, tmp_path, settings, monkeypatch):
+    monkeypatch.setattr(warehouses, "MAX_LOOSE_FOLDERS", 2)
+    settings({IDS_PER_PARTITION: "3"})
     latest = {}
     for step in range(15):
         warehouse = Warehouse(spark, tmp_path)
@@ -47,12 +51,39 @@ def test_many_small_changes_end_up_in_few_folders(spark, tmp_path, monkeypatch):
         latest |= dict.fromkeys(range(first, first + 3), step)
     assert rows_of(warehouse.read("log"), "id") == [(step,) for step in range(15)]
     assert rows_of(warehouse.read("state")) == sorted(latest.items())
-    assert len(warehouse.paths("log")) == len(warehouse.paths("state")) == 5
+    assert (len(warehouse.paths("log")), len(warehouse.paths("state"))) == (5, 4)
 
     warehouse.compact("state")
     assert rows_of(spark.read.parquet(*warehouse.paths("state"))) == sorted(latest.items())
 
 
+def test_a_change_and_a_lookup_touch_only_their_partitions_and_old_folders_can_go(spark, tmp_path, settings):
+    settings({IDS_PER_PARTITION: "10"})
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.publish(Replace("state", numbers(spark, 0, 49)))
+    warehouse.publish(Delete("state", numbers(spark, 40, 49), ["id"]))
+    before = set(warehouse.paths("state"))
+    warehouse.publish(Upsert("state", numbers(spark, 12, 13, version=1), ["id"]))
+    assert len(before) == 4 and len(before & set(warehouse.paths("state"))) == 3
+
+    found = warehouse.look_up("state", spark.createDataFrame([(12,), (35,)], "id long"))
+    assert rows_of(found) == [(12, 1), (35, 0)] and len(found.inputFiles()) == 2
+
+    assert [len(warehouse.obsolete_paths(keep)) for keep in (3, 2, 1)] == [0, 1, 2]
+    for path in warehouse.obsolete_paths(keep=1):
+        shutil.rmtree(path)
+    assert rows_of(Warehouse(spark, tmp_path).read("state")) == [(n, int(n in (12, 13))) for n in range(40)]
+
+
+def test_a_row_that_moves_to_another_partition_leaves_its_old_one(spark, warehouse_of):
+    warehouse = warehouse_of(food_orders=[{}, {}])
+    for days in (1, 2, 3):
+        stored = warehouse.read("food_orders").where("id = 1")
+        moved = stored.withColumn("order_time", F.lit(later(days=days)))
+        warehouse.publish(Upsert("food_orders", moved, ["id"], formerly=stored))
+    assert rows_of(warehouse.read("food_orders"), "id", "order_time") == [(1, later(days=3)), (2, later())]
+
+
 def test_changes_are_laid_over_a_base_that_stays_untouched(spark, warehouse_of):
     warehouse = warehouse_of(staff=[{}, {}])
     before = warehouse.chain()
