@@ -23,7 +23,7 @@ from platewise.plans import (
 )
 from platewise.reports.days import requested_days
 from platewise.reports.periods import requested_periods
-from platewise.session import start_session
+from platewise.session import clearing_spools, start_session
 from platewise.sources.chain import Chain
 from platewise.sources.extracts import FORMATS, write_extract
 from platewise.sources.schema import TABLES
@@ -80,14 +80,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.as_of = args.as_of or datetime.now(timezone.utc)
 
     spark = SparkSession.getActiveSession() or start_session(f"platewise {args.command}")
-    if args.command == "query":
-        result = QUERIES[args.name](spark, args.folder)
-    else:
-        result = args.run(Warehouse(spark, args.output, open_chain(spark, args.input)), args)
-    if args.save:
-        write_extract(result, args.save, args.format)
-    elif result is not None and args.show:
-        result.show(args.show)
+    with clearing_spools(spark):
+        if args.command == "query":
+            result = QUERIES[args.name](spark, args.folder)
+        else:
+            result = args.run(Warehouse(spark, args.output, open_chain(spark, args.input)), args)
+        if args.save:
+            write_extract(result, args.save, args.format)
+        elif result is not None and args.show:
+            result.show(args.show)
 
 
 def open_chain(spark: SparkSession, folders: Sequence[str]) -> Chain | None:

@@ -58,6 +58,7 @@ def review_themes(chain: Chain) -> DataFrame:
         "restaurant_id",
         "theme_id",
         "theme_words",
+        "complaint_words",
         "review_count",
         "avg_rating",
         "complaints",
@@ -111,9 +112,15 @@ def _follow(rows: DataFrame, name: str, moves: DataFrame) -> DataFrame:
 
 
 def _labels(mentions: DataFrame, themes: DataFrame) -> DataFrame:
-    """Each theme's commonest words."""
-    place = F.row_number().over(Window.partitionBy("theme_id").orderBy(F.desc("count"), "word"))
-    leading = mentions.groupBy("word").count().join(themes, "word").withColumn("place", place)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
-    by_theme = leading.where(F.col("place") <= LABEL_WORDS).groupBy("theme_id")
-    return by_theme.agg(F.array_join(in_order, ", ").alias("theme_words"))
+    """Each theme's commonest words, and those that are both common in its complaints and typical of them."""
+    counts = mentions.groupBy("word").agg(F.count("*").alias("uses"), F.count_if(is_negative()).alias("blames"))
+    themed = spool(counts.join(themes, "word"))
+
+    def leading(merit: Column, name: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("theme_id").orderBy(merit.desc(), "word"))
+        best = themed.where(merit > 0).withColumn("place", place).where(F.col("place") <= LABEL_WORDS)
+        in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+        return best.groupBy("theme_id").agg(F.array_join(in_order, ", ").alias(name))
+
+    blame = F.col("blames") * ratio("blames", "uses")
+    return leading(F.col("uses"), "theme_words").join(leading(blame, "complaint_words"), "theme_id", "left")

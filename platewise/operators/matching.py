@@ -28,7 +28,7 @@ from platewise.functions.geo import AXES, chord, distance_m, grid_cell, unit_vec
 from platewise.operators import driver_pool
 from platewise.operators.joins import union_all
 from platewise.operators.markets import CELL_METRES, Markets
-from platewise.session import fresh_folder, rows_per_task, ship_with_tasks
+from platewise.session import rows_per_task, ship_with_tasks, write_spool
 
 # A task serves one batch of requests from a shard of drivers that is this many times as large.
 BATCHES_PER_SHARD = 8
@@ -56,8 +56,7 @@ def match_in_turn(queue: DataFrame, drivers: DataFrame) -> DataFrame:
         served = _serve_round(queue, free, cells.where("is_open"), table[table.is_open].pool.max(), batch_size)
 
         # Matches that a merge has undone are left behind by carrying the others over.
-        folders = [*([] if has_merged else folders), fresh_folder(spark, "matches")]
-        (served.unionByName(settled) if has_merged else served).write.parquet(folders[-1])
+        folders = [write_spool(served.unionByName(settled))] if has_merged else [*folders, write_spool(served)]
         matches = spark.read.schema(_MATCHES).parquet(*folders)
         progress = _progress(spark.read.schema(_MATCHES).parquet(folders[-1]), cells.where("is_open"))
         markets.advance(progress)

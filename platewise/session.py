@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from types import ModuleType
 from typing import TypeVar
 
@@ -42,6 +44,8 @@ DEFAULT_ROWS_PER_TASK = 50_000
 
 CONCURRENT_ACTIONS = 10
 
+_spools_made: ContextVar[list[str]] = ContextVar("spools made within clearing_spools")
+
 
 def start_session(
     name: str = "platewise", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -97,15 +101,34 @@ def spool(rows: DataFrame) -> DataFrame:
     side of the join, and shuffles both sides if not. A checkpoint keeps the estimate of the plan it
     came from, which every join multiplies; in a loop, that number grows until planning stalls.
     """
+    return rows.sparkSession.read.schema(rows.schema).parquet(write_spool(rows))
+
+
+def write_spool(rows: DataFrame) -> str:
+    """Write intermediate rows to a new folder, and return its path."""
     folder = fresh_folder(rows.sparkSession, "spool")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _spools_made.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def clearing_spools(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the spools that it wrote. Nothing computed from them can be read after."""
+    made: list[str] = []
+    token = _spools_made.set(made)
+    try:
+        yield
+    finally:
+        _spools_made.reset(token)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def run_together(spark: SparkSession, action: Callable[[T], R], inputs: Iterable[T]) -> list[R]:
     """Submit one Spark action per input at the same time, so that no job leaves the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), each) for each in inputs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), each) for each in inputs]
         return [each.result() for each in running]
 
 

@@ -14,7 +14,7 @@ DEFAULT_IDS_PER_PARTITION = 2**20
 # Days or blocks of ids that lie this far apart share a partition, which bounds the number of partitions.
 MAX_PARTITIONS = 4096
 
-# Any other table is divided by its first column.
+# Any other table is divided by its ``id``, or else by its first column.
 PARTITION_COLUMNS = {
     "food_orders": "order_time",
     "order_archive": "order_time",
@@ -41,7 +41,7 @@ PARTITION_COLUMNS = {
 
 
 def partition_column(table: str, schema: T.StructType) -> T.StructField:
-    return schema[PARTITION_COLUMNS.get(table, 0)]
+    return schema[PARTITION_COLUMNS.get(table, "id" if "id" in schema.names else 0)]
 
 
 def partition_number(column: T.StructField, ids_per_partition: int) -> Column:

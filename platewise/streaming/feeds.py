@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from platewise.session import apply_defaults, materialize
+from platewise.session import apply_defaults, clearing_spools, materialize
 from platewise.sources.chain import table_path
 from platewise.sources.schema import TABLES
 from platewise.sources.warehouse import Change, Mark, Upsert, Warehouse
@@ -51,7 +51,8 @@ def publish_batches(
         rows = _moved_to(spark, materialize(batch))
         if number > warehouse.marks.get(mark, -1):
             warehouse.refresh_base()
-            warehouse.publish(*changes_for(rows), Mark(mark, number))
+            with clearing_spools(spark):
+                warehouse.publish(*changes_for(rows), Mark(mark, number))
 
     checkpoint = f"{warehouse.folder}/_streams/{name}"
     return feed.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)

@@ -1,13 +1,15 @@
 """Publishing tables together, and where intermediate results go."""
 
 import shutil
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from platewise import Warehouse
-from platewise.session import materialize, shared_folder, spool
+from platewise.session import clearing_spools, materialize, run_together, shared_folder, spool
 from platewise.sources import warehouse as warehouses
 from platewise.sources.partitioning import IDS_PER_PARTITION
 from platewise.sources.warehouse import Append, Delete, Mark, Replace, Upsert
@@ -114,6 +116,17 @@ def test_intermediate_results_outlive_all_that_executors_hold(spark, keep):
     assert rows_of(kept) == before
 
 
+def test_a_block_clears_its_own_spools_and_no_others(spark):
+    def exists(files: list[str]) -> bool:
+        return all(Path(urlparse(file).path).exists() for file in files)
+
+    earlier = spool(spark.range(1)).inputFiles()
+    with clearing_spools(spark):
+        [own] = run_together(spark, lambda size: spool(spark.range(size)).inputFiles(), [1])
+        assert exists(own)
+    assert exists(earlier) and not exists(own)
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     def cluster_session(settings: dict):
         chosen = [None]
