@@ -7,8 +7,9 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from platewise.llm.arrays import in_portions, pack, unpack
+from platewise.llm.arrays import in_portions, pack
 
 PORTION_BYTES = 2 << 20
 SLICE_LENGTH = 1 << 15
