@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.session import materialize, spool
+from platewise.session import spool
 
 
 def label_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def label_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     merges = []
     links = _simplified(links)
     while not links.isEmpty():
-        hosts = materialize(_choose_hosts(links, seed=len(merges)))
+        hosts = spool(_choose_hosts(links, seed=len(merges)))
         links = _simplified(_follow(_follow(links, "a", hosts), "b", hosts))
         merges.append(hosts)
 

@@ -75,6 +75,15 @@ def audit_trail(customers: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
+def before_updates(customers: DataFrame, trail: DataFrame) -> DataFrame:
+    """The customers with the values that they had before their earliest row in a part of the audit ``trail``."""
+    old = F.struct(*(F.col(f"old_{name}").alias(name) for name in EDITABLE))
+    firsts = trail.groupBy(F.col("customer_id").alias("id"))
+    firsts = firsts.agg(F.min_by(old, F.struct("changed_at", "request_id")).alias("old"))
+    restored = {name: F.when(F.col("old").isNull(), F.col(name)).otherwise(F.col("old")[name]) for name in EDITABLE}
+    return customers.join(firsts, "id", "left").withColumns(restored).drop("old")
+
+
 def _net_changes(accepted: DataFrame) -> DataFrame:
     """Per customer, the last assignment of each column. As an aggregate it needs no sorted history."""
     place = F.struct(*REQUEST_ORDER)

@@ -22,7 +22,7 @@ def stream_order_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current status of each order with status requests."""
-    return _run(spark, data_dir, requests.track_statuses, "requests").read(requests.ORDER_STATUSES)
+    return requests.order_statuses(_run(spark, data_dir, requests.track_statuses, "requests"))
 
 
 def stream_low_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,33 +2,33 @@
 
 Requests take effect in the order in which they were made, so a late one can change the verdict on
 those that overtook it. These jobs therefore keep a log, and redo from it the orders, customers or
-stock items that a batch touches, with the same operators as the bulk jobs.
+stock items that a batch touches, with the same operators as the bulk jobs. Orders and customers are
+redone only from the batch's earliest request on, however long their history is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from platewise.functions.dates import hour_start
 from platewise.functions.numbers import TOTAL, or_zero
 from platewise.operators import baskets, customers, lifecycle, stock
-from platewise.operators.joins import flag_known, join_on_groups, near_ids_of, parents_of
+from platewise.operators.joins import flag_known, near_ids_of, parents_of, union_all
 from platewise.plans.ledger import set_aside, unserved
 from platewise.plans.master_data import CUSTOMER_AUDIT_LOG, CUSTOMER_OUTCOMES
 from platewise.plans.ordering import ORDER_OUTCOMES, order_changes
-from platewise.session import materialize
+from platewise.session import materialize, spool
 from platewise.sources.chain import Chain
 from platewise.sources.warehouse import Append, Change, Upsert, Warehouse
-from platewise.streaming.feeds import history_of, publish_batches, stored_for
+from platewise.streaming.feeds import history_of, publish_batches
 
 STATUS_REQUEST_LOG = "status_request_log"
 ORDER_STATUSES = "order_statuses"
 STOCK_DRAWS = "stock_draws"
 LOW_STOCK_ALERTS = "low_stock_alerts"
 CUSTOMER_UPDATE_LOG = "customer_update_log"
-CUSTOMER_BASELINES = "customer_baselines"
 
 
 def take_orders(warehouse: Warehouse, requests: DataFrame) -> DataStreamWriter:
@@ -63,15 +63,15 @@ def track_statuses(warehouse: Warehouse, requests: DataFrame) -> DataStreamWrite
         orders = materialize(parents_of(batch, "order_id", warehouse.read("food_orders")))
         arrived = unserved(warehouse, STATUS_REQUEST_LOG, lifecycle.status_requests(batch))
         fresh = materialize(flag_known(arrived, "order_id", orders, "is_known"))
-        history = history_of(warehouse, STATUS_REQUEST_LOG, fresh, "order_id").where("is_known")
-        accepted = F.size("accepted").cast("long")
-        statuses = lifecycle.replay(orders, history).select(
-            "order_id",
-            "status",
-            accepted.alias("accepted_changes"),
-            (F.col("request_count") - accepted).alias("rejected_changes"),
-            "updated_at",
-        )
+        since = _earliest(fresh)
+        history = history_of(warehouse, STATUS_REQUEST_LOG, fresh, "order_id").where(F.col("requested_at") >= since)
+        history, counts = history.where("is_known"), fresh.where("is_known").select("order_id", F.lit(1).alias("calls"))
+        if warehouse.has(ORDER_STATUSES):
+            known = spool(warehouse.look_up(ORDER_STATUSES, fresh.select("order_id")))
+            settled = known.select("order_id", F.inline("accepted")).where(F.col("requested_at") < since)
+            history, counts = union_all([history, settled]), counts.union(known.select("order_id", "calls"))
+        statuses = lifecycle.replay(orders, history).select("order_id", "status", "accepted", "updated_at")
+        statuses = statuses.join(counts.groupBy("order_id").agg(F.sum("calls").alias("calls")), "order_id")
         return [
             Upsert(ORDER_STATUSES, statuses, ["order_id"]),
             Append(STATUS_REQUEST_LOG, fresh),
@@ -81,6 +81,13 @@ def track_statuses(warehouse: Warehouse, requests: DataFrame) -> DataStreamWrite
     return publish_batches(warehouse, "order_status", _of_kind(requests, "status"), changes_for)
 
 
+def order_statuses(warehouse: Warehouse) -> DataFrame:
+    """The published status of each order that has requests, and how many of those were accepted and rejected."""
+    accepted = F.size("accepted").cast("long")
+    counts = accepted.alias("accepted_changes"), (F.col("calls") - accepted).alias("rejected_changes")
+    return warehouse.read(ORDER_STATUSES).select("order_id", "status", *counts, "updated_at")
+
+
 def watch_stock(warehouse: Warehouse, requests: DataFrame) -> DataStreamWriter:
     """Keep one alert per stock item that incoming orders take down to its reorder level.
 
@@ -104,8 +111,8 @@ def watch_stock(warehouse: Warehouse, requests: DataFrame) -> DataStreamWriter:
 def merge_customer_updates(warehouse: Warehouse, requests: DataFrame) -> DataStreamWriter:
     """Keep the customer table and its audit log current.
 
-    A customer's row from before their first update is kept as a baseline. Replaying from it lets a
-    late, older request take its place in the audit trail without overwriting a newer value.
+    The audit log says what a customer's row was before the batch's earliest request. Replaying from there
+    lets a late, older request take its place in the audit trail without overwriting a newer value.
     """
 
     def changes_for(batch: DataFrame) -> list[Change]:
@@ -113,16 +120,16 @@ def merge_customer_updates(warehouse: Warehouse, requests: DataFrame) -> DataStr
         fresh = unserved(warehouse, CUSTOMER_OUTCOMES, customers.customer_requests(batch))
         verdicts = materialize(customers.judge_updates(stored, fresh))
         accepted = customers.accepted_updates(verdicts)
+        since, baselines = _earliest(accepted), stored
         history = history_of(warehouse, CUSTOMER_UPDATE_LOG, accepted, "customer_id")
-        touched = stored.join(accepted.select(F.col("customer_id").alias("id")).distinct(), "id", "left_semi")
-        earlier = stored_for(warehouse, CUSTOMER_BASELINES, stored, stored.select("id"))
-        first_touched = touched.join(earlier, "id", "left_anti")
-        baselines = earlier.unionByName(first_touched)
-        trail = customers.audit_trail(baselines, history)
+        history = history.where(F.col("requested_at") >= since)
+        if warehouse.has(CUSTOMER_AUDIT_LOG):
+            audited = warehouse.look_up(CUSTOMER_AUDIT_LOG, accepted.select("customer_id"))
+            redone = audited.where(F.col("changed_at") >= since).join(history, "request_id", "left_semi")
+            baselines = spool(customers.before_updates(stored, redone))
         return [
             Upsert("customers", customers.touched_customers(baselines, history), ["id"]),
-            Upsert(CUSTOMER_AUDIT_LOG, _from_first_of(accepted, trail), ["request_id"]),
-            Append(CUSTOMER_BASELINES, first_touched),
+            Upsert(CUSTOMER_AUDIT_LOG, customers.audit_trail(baselines, history), ["request_id"]),
             Append(CUSTOMER_UPDATE_LOG, accepted),
             Append(CUSTOMER_OUTCOMES, verdicts.select("request_id", "outcome")),
             set_aside("customer", fresh, verdicts),
@@ -148,10 +155,9 @@ def _narrowed_to(batch: DataFrame, chain: Chain) -> Chain:
     )
 
 
-def _from_first_of(arrivals: DataFrame, trail: DataFrame) -> DataFrame:
-    """The audit rows from each customer's earliest arrival on. No earlier one can have changed."""
-    earliest = arrivals.groupBy("customer_id").agg(F.min("requested_at").alias("since"))
-    return join_on_groups(trail, earliest, ["customer_id"]).where(F.col("changed_at") >= F.col("since")).drop("since")
+def _earliest(requests: DataFrame) -> Column:
+    """When the first of the requests was made, as a literal that lets a scan skip the older part of a log."""
+    return F.timestamp_micros(F.lit(requests.agg(F.min(F.unix_micros("requested_at"))).first()[0]).cast("long"))
 
 
 def _of_kind(requests: DataFrame, kind: str) -> DataFrame:

@@ -84,7 +84,7 @@ def test_order_intake(streamed, expected):
 
 def test_order_status(streamed, expected):
     warehouse = streamed("order-status")
-    assert_same_rows(warehouse.read(requests.ORDER_STATUSES), expected("stream_order_status"))
+    assert_same_rows(requests.order_statuses(warehouse), expected("stream_order_status"))
     unknown = expected("apply_status_changes", "WHERE outcome = 'unknown_order'")
     assert rows_of(warehouse.read(REJECTED_REQUESTS), "request_id") == rows_of(unknown, "request_id")
 
