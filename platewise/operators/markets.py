@@ -36,7 +36,7 @@ class Markets:
         self._clearance = np.array([self._gaps_to_foreign_drivers(cell).min() for cell in range(len(cells))])
 
     def table(self) -> pd.DataFrame:
-        """Each ``cell`` with its ``market``, and what the next round needs to know.
+        """Each ``cell`` with its ``market``, and what the next pass needs to know.
 
         ``resume`` is the market's first turn that is not settled, ``is_open`` whether it has any left, and
         ``pool`` its number of drivers. No other market's driver is within ``clearance`` metres of the cell.
@@ -51,7 +51,7 @@ class Markets:
         )
 
     def advance(self, progress: pd.DataFrame) -> None:
-        """Take in a round: each ``market`` was served up to ``resume``, where ``short_cell``, if any, needed more."""
+        """Take in a pass: each ``market`` was served up to ``resume``, where ``short_cell``, if any, needed more."""
         for market, resume in zip(progress.market, progress.resume):
             self._resume[self._market == market] = resume
         self._resume[~self.table().is_open] = np.iinfo(np.int64).max

@@ -40,7 +40,7 @@ def match_in_turn(queue: DataFrame, drivers: DataFrame) -> DataFrame:
     """``turn``, ``driver_id`` and ``distance_m`` of each request that gets a driver.
 
     ``queue`` has a ``location`` and a ``turn`` that counts from 0 without gaps; ``drivers`` has
-    ``driver_id`` and ``location``. Both are read in every round, and only matches are written. Ties go
+    ``driver_id`` and ``location``. Both are read in every pass, and only matches are written. Ties go
     to the lowest driver id.
     """
     spark, batch_size = queue.sparkSession, rows_per_task(queue.sparkSession)
@@ -53,7 +53,7 @@ def match_in_turn(queue: DataFrame, drivers: DataFrame) -> DataFrame:
         cells = F.broadcast(spark.createDataFrame(pa.Table.from_pandas(table)))
         settled = matches.join(cells, "cell").where(F.col("turn") < F.col("resume")).select(*matches.columns)
         free = drivers.join(settled.select("driver_id"), "driver_id", "left_anti")
-        served = _serve_round(queue, free, cells.where("is_open"), table[table.is_open].pool.max(), batch_size)
+        served = _serve_batches(queue, free, cells.where("is_open"), table[table.is_open].pool.max(), batch_size)
 
         # Matches that a merge has undone are left behind by carrying the others over.
         folders = [write_spool(served.unionByName(settled))] if has_merged else [*folders, write_spool(served)]
@@ -81,7 +81,7 @@ def _cell_summaries(queue: DataFrame, drivers: DataFrame) -> pd.DataFrame:
     return summaries.toArrow().to_pandas()
 
 
-def _serve_round(
+def _serve_batches(
     queue: DataFrame, drivers: DataFrame, cells: DataFrame, largest_pool: int, batch_size: int
 ) -> DataFrame:
     """Serve the next requests of each market in ``cells``: whole stretches of turns, until they make a batch."""
