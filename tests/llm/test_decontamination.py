@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from platewise.llm.decontamination import common_subsequences, decontaminate, find_leaks
+from platewise.llm.decontamination import Alignment, decontaminate, find_leaks
 from platewise.llm.latent import Passages, right_singular_vectors
 from platewise.llm.queries import benchmark_leaks
 from tests.comparing import rows_of
@@ -24,9 +24,11 @@ def test_the_bit_vector_subsequence_is_that_of_the_full_table(pattern, context):
         for j, b in enumerate(context):
             table[i + 1, j + 1] = max(table[i, j] + (a == b), table[i, j + 1], table[i + 1, j])
     padded = (np.uint32([words + [0] * (size - len(words))]) for words, size in ((pattern, 32), (context, 64)))
-    lengths, occurring = common_subsequences(*padded)
-    assert lengths[0] == table[-1, -1]
-    assert np.flatnonzero(occurring[0]).tolist() == [place for place, word in enumerate(pattern) if word in context]
+    alignment = Alignment(*padded)
+    assert alignment.subsequence_lengths()[0] == table[-1, -1]
+    assert alignment.occurring()[0, : len(pattern)].tolist() == [word in context for word in pattern]
+    triples = (set(zip(words, words[1:], words[2:])) for words in (pattern, context))
+    assert alignment.have_run(3)[0] == bool(set.intersection(*triples))
 
 
 def test_sparse_products_agree_with_the_dense_matrix():
@@ -66,11 +68,13 @@ def test_copies_and_rewordings_are_found_and_clean_texts_are_not(docs_of, items_
         hidden(202, half),
         hidden(203, " ".join(reversed(question))),
         hidden(204, "forty-two ships"),
+        hidden(205, " ".join(question[3:17])),
         (None, items[5][1]),
         *((number, prose(number, 400)) for number in range(300, 400)),
         *odd_rows(),
     ]
-    expected = [(None, 5), *((number, number % 100) for number in [*range(40), *range(110, 140)]), (200, 20), (201, 40)]
+    expected = [(None, 5), *((number, number % 100) for number in [*range(40), *range(110, 140)])]
+    expected += [(200, 20), (201, 40), (205, 40)]
     assert rows_of(find_leaks(docs_of(rows), items_of(items), block_bytes=6000), "doc_id", "item_id") == expected
 
 
