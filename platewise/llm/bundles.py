@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from platewise.llm.arrays import (
+    eight_bytes_at,
     in_portions,
     numbers,
     owners_of,
@@ -83,28 +84,37 @@ class Bundles:
         bundles = self._rows.toDF(*self._rows.columns).groupBy("bundle")
         return bundles.cogroup(mail.groupBy("bundle")).applyInArrow(call, schema)
 
-    def tally(self, count: Callable[[Bundle], tuple[np.ndarray, ...]], mail: DataFrame | None = None) -> DataFrame:
+    def tally(
+        self, count: Callable[[Bundle], tuple[np.ndarray, ...]], mail: DataFrame | None = None, key_bytes: int = 8
+    ) -> DataFrame:
         """Sum counts by key over all bundles, and return the sums as mail.
 
         ``count`` returns a bundle's distinct keys in order, which must be well-mixed 64-bit hashes,
         followed by one or more arrays of counts.
+
+        A key is sent as its place within its bucket's range, to ``key_bytes`` of precision. Buckets hold
+        about half a million keys at any scale. So with six bytes one key in half a billion is counted
+        together with another, and with four bytes one in ten thousand.
         """
         buckets = task_count(self.spark, self.total_bytes, self.size)
 
         def ask(bundle: Bundle) -> pa.Table:
             keys, *counts = count(bundle)
             owners = bucket_of(keys, buckets)
-            bounds = run_bounds(owners)
+            bounds, places = run_bounds(owners), (keys * np.uint64(buckets)).astype("<u8")
             columns = {
                 "bundle": np.full(len(bounds) - 1, bundle.number),
                 "bucket": owners[bounds[:-1]],
-                "keys": pack(keys, bounds),
+                "keys": pack(places.view(np.uint8).reshape(-1, 8)[:, -key_bytes:], bounds * key_bytes),
                 "counts": pack_counts(np.column_stack(counts).ravel(), bounds * len(counts)),
             }
             return pa.table(columns)
 
+        def answer(questions: pa.Table) -> pa.Table:
+            return _answer(questions, key_bytes)
+
         questions = self.map(ask, "bundle long, bucket long, keys binary, counts binary", mail)
-        return stage(questions.groupBy("bucket").applyInArrow(_answer, _ANSWER_SCHEMA))
+        return stage(questions.groupBy("bucket").applyInArrow(answer, _ANSWER_SCHEMA))
 
 
 def statistics_of(tally: DataFrame) -> Row:
@@ -124,10 +134,11 @@ def _compressed(docs: pa.Table) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _answer(questions: pa.Table) -> pa.Table:
+def _answer(questions: pa.Table, key_bytes: int) -> pa.Table:
     # In a fixed order, so that a task that is run again names the same bundles as first.
     questions = questions.sort_by("bundle")
-    keys, bounds = unpack(questions["keys"], np.uint64)
+    data, bounds = unpack(questions["keys"])
+    keys, bounds = eight_bytes_at(data)[:-1:key_bytes] << np.uint64(64 - 8 * key_bytes), bounds // key_bytes
     counts = unpack_counts(questions["counts"]).reshape(len(keys), -1)
     order = np.argsort(keys, kind="stable")
     runs = run_bounds(keys[order])

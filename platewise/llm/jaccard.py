@@ -56,7 +56,8 @@ def jaccard_join(
     if not 0 < percent <= 100:
         raise ValueError("percent must be above 0 and at most 100")
     bundles = Bundles(texts_of(docs, text_hash()))
-    frequencies = bundles.tally(lambda bundle: count_distinct(_shingle_sets(bundle, words).hashes))
+    # A count that comes out too high, and equally so for every document, only changes the order of the shingles.
+    frequencies = bundles.tally(lambda bundle: count_distinct(_shingle_sets(bundle, words).hashes), key_bytes=4)
     sets = stage(bundles.map(partial(_describe_sets, words=words, percent=percent), _SET_SCHEMA, frequencies))
     nodes = stage(_nodes_in_blocks(sets, percent, block_weight))
     postings = nodes.select(F.explode("prefix").alias("shingle"), "block").distinct()
