@@ -20,7 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.arrays import bounds_of, count_distinct, numbers, ranges, row_sums, unpack
@@ -30,6 +30,7 @@ from platewise.llm.corpus import matching_rows, stage, text_hash, texts_of
 from platewise.llm.tiles import compare_in_tiles, group_nodes
 from platewise.llm.words import Words, split_words
 from platewise.operators.components import label_components
+from platewise.operators.joins import join_on_groups
 
 # A node weighs its shingles plus this much, which limits a block's nodes as well as its bytes.
 NODE_WEIGHT = 512
@@ -50,8 +51,8 @@ def jaccard_join(
     Rows with the same or a null ``doc_id`` are judged by their own texts, and a null id leads no group.
 
     Counting links means comparing all near copies of a text with each other, spread over many tiles.
-    Without ``count_links`` there is no ``n_links``, and blocks already known to be connected are not
-    compared, so the work for a large group of near copies grows only in step with the group.
+    Without ``count_links`` there is no ``n_links``. A crowd of near copies is then first connected through
+    a few hub blocks and not compared with itself any further, so its work grows only in step with it.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be above 0 and at most 100")
@@ -59,20 +60,15 @@ def jaccard_join(
     # A count that comes out too high, and equally so for every document, only changes the order of the shingles.
     frequencies = bundles.tally(lambda bundle: count_distinct(_shingle_sets(bundle, words).hashes), key_bytes=4)
     sets = stage(bundles.map(partial(_describe_sets, words=words, percent=percent), _SET_SCHEMA, frequencies))
-    nodes = stage(_nodes_in_blocks(sets, percent, block_weight))
-    postings = nodes.select(F.explode("prefix").alias("shingle"), "block").distinct()
-
-    def compare(visits: DataFrame, within_blocks: bool) -> DataFrame:
-        tiles = _tiles(nodes, _possible(visits, percent), within_blocks, block_weight)
-        return compare_in_tiles(tiles, partial(_comparison, percent=percent))
-
-    if count_links:
-        links = compare(_meetings(postings.withColumn("party", F.col("block.id"))), within_blocks=True)
+    nodes = stage(_distinct_sets(sets))
+    members = nodes.select("node", "n_shingles", "cell", F.lit(False).alias("is_connected"))
+    tiling = _Tiling(nodes, members, percent, block_weight)
+    if count_links or not tiling.has_crowds():
+        links = tiling.all_links()
     else:
-        hubs = postings.groupBy("shingle").agg(F.max("block").alias("host"))
-        links = compare(postings.withColumnRenamed("block", "guest").join(hubs, "shingle"), within_blocks=True)
-        parties = postings.withColumn("id", F.col("block.id")).join(_connected_blocks(nodes, links), "id")
-        links = links.unionByName(compare(_meetings(parties), within_blocks=False))
+        links = tiling.links_to_hubs()
+        tiling = _Tiling(nodes, _by_group(members, links, block_weight), percent, block_weight)
+        links = links.unionByName(tiling.all_links())
 
     groups = group_nodes(nodes.select("node", "digest", "copies", "first_id"), links)
     joined = sets.where("digest IS NOT NULL").join(groups, "digest")
@@ -134,65 +130,94 @@ def _describe_sets(bundle: Bundle, words: int, percent: int) -> pa.Table:
     return pa.table(columns)
 
 
-def _nodes_in_blocks(sets: DataFrame, percent: int, block_weight: int) -> DataFrame:
-    """A row per distinct set, with its ``block``: a struct that sorts by weight and knows its range of sizes."""
+def _distinct_sets(sets: DataFrame) -> DataFrame:
     carried = (F.first(name, ignorenulls=True).alias(name) for name in ("cell", "prefix", "shingles"))
-    distinct = (
+    return (
         sets.where("digest IS NOT NULL")
         .groupBy("digest", "n_shingles")
         .agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), *carried)
-        .withColumn("band", F.floor(F.log("n_shingles") / math.log(100 / min(percent, 99))))
-    )
-    shelves = distinct.groupBy("cell", "band").agg(
-        F.sum(F.col("n_shingles") + NODE_WEIGHT).alias("weight"),
-        F.min("n_shingles").alias("smallest"),
-        F.max("n_shingles").alias("largest"),
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    parts = F.ceil(F.col("weight") / block_weight)
-    block_id = F.xxhash64("cell", "band", F.pmod(F.xxhash64("digest"), parts))
-    block = F.struct(F.ceil(F.col("weight") / parts).alias("weight"), block_id.alias("id"), "smallest", "largest")
-    placed = distinct.join(shelves, ["cell", "band"]).withColumn("node", F.monotonically_increasing_id())
-    return placed.select("node", "digest", "copies", "first_id", block.alias("block"), "prefix", "shingles")
 
 
-def _connected_blocks(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """A ``party`` for each block ``id``, shared by the blocks that lie wholly within one connected group."""
+def _weight() -> Column:
+    return F.sum(F.col("n_shingles") + NODE_WEIGHT).alias("weight")
+
+
+def _by_group(members: DataFrame, links: DataFrame, block_weight: int) -> DataFrame:
+    """Give each large group that ``links`` connect a cell of its own, which ``is_connected``."""
     edges = links.select(F.col("node").alias("a"), F.col("root").alias("b"))
-    labelled = label_components(nodes.select("node", "block.id"), "node", edges)
-    whole = F.when(F.min("component") == F.max("component"), F.xxhash64(F.min("component")))
-    return stage(labelled.groupBy("id").agg(F.coalesce(whole, F.col("id")).alias("party")))
-
-
-def _meetings(postings: DataFrame) -> DataFrame:
-    """The blocks of different parties that share a prefix shingle. The heavier one is the host."""
-    present = postings.select("shingle", "party").distinct()
-    rivals = present.join(present.withColumnRenamed("party", "rival"), "shingle").where("party < rival")
-    others = postings.select("shingle", F.col("party").alias("rival"), F.col("block").alias("other"))
-    met = rivals.join(postings, ["shingle", "party"]).join(others, ["shingle", "rival"])
-    return met.select(F.greatest("block", "other").alias("host"), F.least("block", "other").alias("guest"))
-
-
-def _possible(visits: DataFrame, percent: int) -> DataFrame:
-    """The distinct visits between different blocks whose sizes are close enough for a link."""
-    overlap, union = F.least("host.largest", "guest.largest"), F.greatest("host.smallest", "guest.smallest")
-    close = visits.where((F.col("host.id") != F.col("guest.id")) & (100 * overlap >= percent * union))
-    return close.select(F.col("host.id").alias("host"), "guest.id", "guest.weight").distinct()
-
-
-def _tiles(nodes: DataFrame, visits: DataFrame, within_blocks: bool, block_weight: int) -> DataFrame:
-    """Nodes by ``tile``. A block receives its guests in sittings of bounded weight, and meets itself in the first."""
-    visits = stage(visits)
-    sittings = visits.groupBy("host").agg(F.ceil(F.sum("weight") / block_weight).alias("sittings"))
-    guests = visits.join(sittings, "host").withColumn("sitting", F.pmod("id", "sittings"))
-    members = nodes.select("block.id", "node", "copies", "shingles")
-
-    hosts = members.join(sittings, F.col("id") == F.col("host"), "left" if within_blocks else "inner")
-    hosts = hosts.withColumn("sitting", F.explode(F.sequence(F.lit(0), F.coalesce("sittings", F.lit(1)) - 1)))
-    meets_itself = (F.col("sitting") == 0) & F.lit(within_blocks)
-    hosts = hosts.withColumns({"host": F.col("id"), "is_host": F.lit(True), "is_probe": meets_itself})
-    guests = members.join(guests, "id").withColumns({"is_host": F.lit(False), "is_probe": F.lit(True)})
-    columns = F.xxhash64("host", "sitting").alias("tile"), "node", "copies", "is_host", "is_probe", "shingles"
-    return hosts.select(*columns).unionByName(guests.select(*columns))
+    labelled = label_components(members, "node", edges)
+    weighed = join_on_groups(labelled, labelled.groupBy("component").agg(_weight()), ["component"])
+    is_large = F.col("weight") > block_weight / 8
+    cell = F.when(is_large, F.xxhash64("component")).otherwise(F.col("cell"))
+    return weighed.withColumns({"cell": cell, "is_connected": is_large}).select(*members.columns)
+
+
+class _Tiling:
+    """The ``members`` of each cell and size band, dealt into blocks of bounded weight.
+
+    A ``block`` is a struct that sorts by weight and knows its range of sizes. Blocks of one ``party``
+    need not meet: those of a connected cell form one, and any other block is a party of its own.
+    """
+
+    def __init__(self, nodes: DataFrame, members: DataFrame, percent: int, block_weight: int):
+        self._nodes, self._percent, self._block_weight = nodes, percent, block_weight
+        banded = members.withColumn("band", F.floor(F.log("n_shingles") / math.log(100 / min(percent, 99))))
+        sizes = F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest")
+        placed = join_on_groups(banded, banded.groupBy("cell", "band").agg(_weight(), *sizes), ["cell", "band"])
+
+        parts = F.ceil(F.col("weight") / block_weight)
+        block_id = F.xxhash64("cell", "band", F.pmod(F.xxhash64("node"), parts))
+        block = F.struct(F.ceil(F.col("weight") / parts).alias("weight"), block_id.alias("id"), "smallest", "largest")
+        party = F.when(F.col("is_connected"), F.col("cell")).otherwise(block_id)
+        columns = {"block": block, "party": party, "is_crowded": parts > 1}
+        self._blocks = stage(placed.withColumns(columns).select("node", "is_connected", *columns))
+
+    def has_crowds(self) -> bool:
+        return not self._blocks.where("is_crowded").isEmpty()
+
+    def links_to_hubs(self) -> DataFrame:
+        """Some links within crowds: each of their blocks meets the heaviest that shares a prefix shingle with it."""
+        crowds = self._blocks.where("is_crowded")
+        postings = self._postings(crowds).withColumnRenamed("block", "guest")
+        hubs = postings.groupBy("shingle").agg(F.max("guest").alias("host"))
+        return self._compare(crowds, join_on_groups(postings, hubs, ["shingle"]))
+
+    def all_links(self) -> DataFrame:
+        """Every link that is not within a connected cell. Of two blocks that meet, the heavier is the host."""
+        postings = self._postings(self._blocks)
+        present = postings.select("shingle", "party").distinct()
+        rivals = present.join(present.withColumnRenamed("party", "rival"), "shingle").where("party < rival")
+        others = postings.select("shingle", F.col("party").alias("rival"), F.col("block").alias("other"))
+        met = rivals.join(postings, ["shingle", "party"]).join(others, ["shingle", "rival"])
+        visits = met.select(F.greatest("block", "other").alias("host"), F.least("block", "other").alias("guest"))
+        return self._compare(self._blocks, visits)
+
+    def _postings(self, blocks: DataFrame) -> DataFrame:
+        """The blocks of each prefix ``shingle`` that several blocks have."""
+        prefixes = blocks.join(self._nodes.select("node", "prefix"), "node")
+        postings = prefixes.select(F.explode("prefix").alias("shingle"), "block", "party").distinct()
+        spread = postings.groupBy("shingle").count().where(F.col("count") > 1)
+        return stage(postings.join(spread, "shingle", "left_semi"))
+
+    def _compare(self, blocks: DataFrame, visits: DataFrame) -> DataFrame:
+        """A block receives guests of a fitting size in sittings of bounded weight, and meets itself in the first."""
+        overlap, union = F.least("host.largest", "guest.largest"), F.greatest("host.smallest", "guest.smallest")
+        visits = visits.where((F.col("host.id") != F.col("guest.id")) & (100 * overlap >= self._percent * union))
+        visits = stage(visits.select(F.col("host.id").alias("host"), "guest.id", "guest.weight").distinct())
+        sittings = visits.groupBy("host").agg(F.ceil(F.sum("weight") / self._block_weight).alias("sittings"))
+        members = blocks.select("block.id", "node", "is_connected")
+
+        guests = members.join(visits.join(sittings, "host"), "id")
+        guests = guests.selectExpr("node", "xxhash64(host, pmod(id, sittings)) AS tile", "false", "true")
+        hosts = members.join(sittings, F.col("id") == F.col("host"), "left")
+        hosts = hosts.withColumn("sitting", F.explode(F.sequence(F.lit(0), F.coalesce("sittings", F.lit(1)) - 1)))
+        hosts = hosts.selectExpr(
+            "node", "xxhash64(id, sitting) AS tile", "true AS is_host", "sitting = 0 AND NOT is_connected AS is_probe"
+        )
+        tiles = hosts.union(guests).join(self._nodes.select("node", "copies", "shingles"), "node")
+        return compare_in_tiles(tiles, partial(_comparison, percent=self._percent))
 
 
 def _comparison(tiles: pa.Table, percent: int) -> Callable[[slice], tuple[np.ndarray, np.ndarray]]:

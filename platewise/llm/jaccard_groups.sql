@@ -1,4 +1,4 @@
--- Each document's shingles, links and group, by counting the shingles that any two documents share.
+-- Each document's shingles and group, by counting the shingles that any two documents share.
 WITH RECURSIVE split AS (
     SELECT doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
@@ -19,6 +19,5 @@ WITH RECURSIVE split AS (
     UNION
     SELECT doc_id, b FROM reached JOIN links ON a = other
 )
-SELECT doc_id, n_shingles, (SELECT min(other) FROM reached r WHERE r.doc_id = sizes.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
+SELECT doc_id, n_shingles, (SELECT min(other) FROM reached r WHERE r.doc_id = sizes.doc_id) AS component_id
 FROM sizes

@@ -56,8 +56,8 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group of near copies, and its number of links."""
-    return jaccard_join(read_corpus_table(spark, data_dir)).drop("text_hash")
+    """Every document's group of near copies."""
+    return jaccard_join(read_corpus_table(spark, data_dir), count_links=False).drop("text_hash")
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:

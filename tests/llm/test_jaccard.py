@@ -1,5 +1,6 @@
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from platewise.llm import jaccard
 from platewise.llm.arrays import mix
 from platewise.llm.bitmaps import overlap_bounds, signatures, similar_pairs
 from platewise.llm.jaccard import drop_near_duplicates, jaccard_join
@@ -71,6 +73,16 @@ def test_groups_stay_the_same_when_connected_blocks_are_not_compared(docs_of, sm
     assert Counter(rows_of(found.drop("text_hash"))) == expected
 
 
+def test_a_crowd_of_near_copies_is_not_compared_block_by_block(docs_of):
+    base = prose("crowd", 200)
+    docs = docs_of([(number, edited(base, number, 2)) for number in range(3000)])
+    with patch.object(jaccard, "compare_in_tiles", wraps=jaccard.compare_in_tiles) as compare:
+        found = jaccard_join(docs, count_links=False, block_weight=20_000)
+    assert rows_of(found.groupBy("component_id").count()) == [(0, 3000)]
+    # All pairs of its hundred blocks would put each document into a hundred tiles.
+    assert sum(call.args[0].count() for call in compare.call_args_list) < 15 * 3000
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(docs_of):
     text = prose(1, 200)
     rows = [(5, text), (3, edited(text, 1, 2)), (3, edited(text, 1, 2)), (None, text), (7, None), (8, None), (9, "")]
