@@ -34,6 +34,7 @@ from platewise.operators.joins import join_on_groups
 
 # A node weighs its shingles plus this much, which limits a block's nodes as well as its bytes.
 NODE_WEIGHT = 512
+BLOCK_WEIGHT = 1 << 19
 
 _SET_SCHEMA = (
     "doc_id long, text_hash long, n_shingles long, digest binary, cell long, prefix array<long>, shingles binary"
@@ -41,7 +42,7 @@ _SET_SCHEMA = (
 
 
 def jaccard_join(
-    docs: DataFrame, words: int = 5, percent: int = 75, count_links: bool = True, block_weight: int = 1 << 19
+    docs: DataFrame, words: int = 5, percent: int = 75, count_links: bool = True, block_weight: int = BLOCK_WEIGHT
 ) -> DataFrame:
     """Link the documents whose sets of ``words``-word shingles have ``percent`` of their union in common.
 
@@ -54,6 +55,24 @@ def jaccard_join(
     Without ``count_links`` there is no ``n_links``. A crowd of near copies is then first connected through
     a few hub blocks and not compared with itself any further, so its work grows only in step with it.
     """
+    return _grouped(docs, words, percent, count_links, block_weight).drop("component")
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
+    """Keep one row of each group of ``jaccard_join``, that with the least id, with all its columns.
+
+    If several rows of a group have that id, one of them stays, and so does one of any repeated row. Rows
+    without an id go if they link to a row with one.
+    """
+    leaders = _grouped(docs, words, percent, False, BLOCK_WEIGHT).where("doc_id <=> component_id")
+    by_group = leaders.groupBy("doc_id", F.coalesce("component", "text_hash"))
+    kept = matching_rows(docs, by_group.agg(F.min("text_hash").alias("text_hash")))
+    keyed = kept.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), text_hash())
+    return keyed.dropDuplicates(["id", "text_hash"]).select("row.*")
+
+
+def _grouped(docs: DataFrame, words: int, percent: int, count_links: bool, block_weight: int) -> DataFrame:
+    """The result of ``jaccard_join``, with a ``component`` that tells groups apart even if ids repeat."""
     if not 0 < percent <= 100:
         raise ValueError("percent must be above 0 and at most 100")
     bundles = Bundles(texts_of(docs, text_hash()))
@@ -72,22 +91,12 @@ def jaccard_join(
 
     groups = group_nodes(nodes.select("node", "digest", "copies", "first_id"), links)
     joined = sets.where("digest IS NOT NULL").join(groups, "digest")
-    alone = sets.where("digest IS NULL").withColumns({"component_id": F.col("doc_id"), "n_links": F.lit(0)})
-    columns = ["doc_id", "n_shingles", "component_id", *["n_links"] * count_links, "text_hash"]
+    unlinked = {"component": F.lit(None), "component_id": F.col("doc_id"), "n_links": F.lit(0)}
+    alone = sets.where("digest IS NULL").withColumns(unlinked)
+    columns = ["doc_id", "n_shingles", "component_id", *(["n_links"] if count_links else []), "text_hash", "component"]
     return joined.select(columns).unionByName(alone.select(columns))
 
 
-def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
-    """Keep one row of each group of ``jaccard_join``, that with the least id, with all its columns.
-
-    Of rows equal in id and text, one stays. Rows without an id go if they link to a row with one.
-    """
-    groups = jaccard_join(docs, words, percent, count_links=False)
-    kept = matching_rows(docs, groups.where("doc_id <=> component_id"))
-    keyed = kept.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), text_hash())
-    return keyed.dropDuplicates(["id", "text_hash"]).select("row.*")
-
-
 def _shingle_sets(bundle: Bundle, words: int) -> Words:
     """Each document's distinct shingles, sorted."""
     tokens = split_words(bundle.docs["text"])

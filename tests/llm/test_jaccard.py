@@ -86,8 +86,10 @@ def test_a_crowd_of_near_copies_is_not_compared_block_by_block(docs_of):
 def test_one_row_of_each_group_stays_with_all_its_columns(docs_of):
     text = prose(1, 200)
     rows = [(5, text), (3, edited(text, 1, 2)), (3, edited(text, 1, 2)), (None, text), (7, None), (8, None), (9, "")]
-    docs = docs_of(rows)
-    assert rows_of(drop_near_duplicates(docs)) == rows_of(docs.where("doc_id IN (3, 7, 8, 9)").distinct())
+    docs = docs_of([*rows, *((20, edited(prose(2, 200), seed, 1)) for seed in range(3))])
+    *kept, one_of_a_tie = rows_of(drop_near_duplicates(docs))
+    assert kept == rows_of(docs.where("doc_id IN (3, 7, 8, 9)").distinct())
+    assert one_of_a_tie in rows_of(docs.where("doc_id = 20"))
 
 
 def test_no_documents_give_no_groups(docs_of):
