@@ -61,7 +61,8 @@ def score_documents(docs: DataFrame, held_out: Column | None = None, order: int
     # Longest first: a history's different followers can be counted only once the longer n-grams are.
     tallies, discounts = {}, {}
     for n in range(order, 0, -1):
-        tallies[n] = bundles.tally(partial(_count_ngrams, n=n), tallies.get(n + 1))
+        longer = tallies[n + 1].select("bundle", "bucket", "firsts") if n < order else None
+        tallies[n] = bundles.tally(partial(_count_ngrams, n=n), longer, key_bytes=8 if n == 1 else 6)
         seen = statistics_of(tallies[n])
         discounts[n] = (seen.once + 1) / (seen.once + 2 * seen.twice + 2)
 
