@@ -57,7 +57,12 @@ def _order_figures(chain: Chain, accepted: DataFrame) -> DataFrame:
         .where(F.col("stored_day").isNull())
         .select(*_TOTAL, "first.*", F.lit(1).alias("visits"))
     )
-    figures = {"revenue": F.col("total_amount"), "orders": F.lit(1), "timed_lines": F.size("lines")}
+    figures = {
+        "revenue": F.col("total_amount"),
+        "orders": F.lit(1),
+        "timed_lines": F.size("lines"),
+        "preparation_micros": F.lit(0.0),
+    }
     return union_all([orders.withColumns(figures).select("restaurant_id", "day", *REQUEST_ORDER, *figures), visits])
 
 

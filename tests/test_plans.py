@@ -1,13 +1,15 @@
 """What Spark is asked to do: filters reach the scans, and rows are reduced before they are shuffled."""
 
 import re
+from datetime import timedelta
 
 import pytest
 
 from platewise import Chain
 from platewise.catalog import QUERIES
 from platewise.reports import periods
-from tests.building import YESTERDAY
+from tests.building import YESTERDAY, later
+from tests.comparing import rows_of
 
 VIEWS_AND_REPORTS = [name for name, query in QUERIES.items() if re.search("views|reports", query.__module__)]
 
@@ -55,3 +57,21 @@ def test_a_report_on_one_day_skips_the_history_of_every_table(spark, sample_dir,
     }
     for table, column in lower_bounds.items():
         assert re.search(rf"/{table}\.parquet.*PushedFilters: .*GreaterThanOrEqual\({column},", plan), table
+
+
+def test_years_of_one_sites_periods_are_joined_by_stretch_and_stay_exact(spark, chain_of, plan_of):
+    visits = [(day, day * 7 % 45) for day in range(2500)]
+    chain = chain_of(food_orders=[{"order_time": later(days=-day), "customer_id": who} for day, who in visits])
+    spans = [(last + length, last) for last in range(0, 2500, 3) for length in (0, 40, 2300)]
+    dated = [(1, YESTERDAY - timedelta(first), YESTERDAY - timedelta(last)) for first, last in spans]
+    asked = spark.createDataFrame(dated, "restaurant_id long, start_date date, end_date date")
+    report = periods.report_section(chain, asked, periods.revenue_section)
+
+    assert re.search(r"hashpartitioning\(restaurant_id#\w+, stretch#", plan_of(report))
+    inside = (visits[last : first + 1] for first, last in spans)
+    expected = [(*period, len(own), len({who for _, who in own})) for period, own in zip(dated, inside)]
+    assert rows_of(report, *periods.PERIOD, "total_orders", "unique_customers") == sorted(expected)
+
+
+def test_customers_are_scored_without_being_shuffled_by_their_values(spark, sample_dir, plan_of):
+    assert not re.findall("Join|Exchange", plan_of(QUERIES["customer_rfm"](spark, sample_dir)))
