@@ -69,6 +69,7 @@ def stage(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Only for the length of a write, whose plan is never run again, and only if the owner has not decided."""
     if spark.conf.get(_RELEASE_SHUFFLES, None) is not None:
         yield
         return

@@ -5,7 +5,8 @@
    whose prefix no other document has is done. Equal sets become one node.
 2. Nodes are put into blocks of bounded weight, by size band and by the least shingle that they share
    with anyone. That keeps near copies together, but no link depends on it.
-3. Two blocks form a tile if they share a prefix shingle and their sizes allow a link.
+3. Two blocks form a tile if they share a prefix shingle, and if their sizes and their numbers of shingles
+   that nobody else has allow a link. So texts that merely share a template are not compared.
 4. In a tile, bitmap signatures bound each overlap from above, and the rest is intersected exactly.
 
 Shingles are compared by their 64-bit hashes.
@@ -37,7 +38,8 @@ NODE_WEIGHT = 512
 BLOCK_WEIGHT = 1 << 19
 
 _SET_SCHEMA = (
-    "doc_id long, text_hash long, n_shingles long, digest binary, cell long, prefix array<long>, shingles binary"
+    "doc_id long, text_hash long, n_shingles long, unshared long, "
+    "digest binary, cell long, prefix array<long>, shingles binary"
 )
 
 
@@ -80,7 +82,7 @@ def _grouped(docs: DataFrame, words: int, percent: int, count_links: bool, block
     frequencies = bundles.tally(lambda bundle: count_distinct(_shingle_sets(bundle, words).hashes), key_bytes=4)
     sets = stage(bundles.map(partial(_describe_sets, words=words, percent=percent), _SET_SCHEMA, frequencies))
     nodes = stage(_distinct_sets(sets))
-    members = nodes.select("node", "n_shingles", "cell", F.lit(False).alias("is_connected"))
+    members = nodes.select("node", "n_shingles", "unshared", "cell", F.lit(False).alias("is_connected"))
     tiling = _Tiling(nodes, members, percent, block_weight)
     if count_links or not tiling.has_crowds():
         links = tiling.all_links()
@@ -131,6 +133,7 @@ def _describe_sets(bundle: Bundle, words: int, percent: int) -> pa.Table:
         "doc_id": bundle.docs["doc_id"],
         "text_hash": bundle.docs["text_hash"],
         "n_shingles": sizes,
+        "unshared": unshared,
         "digest": pa.array(digests, pa.binary()),
         "cell": pa.array(cells, pa.int64()),
         "prefix": pa.array(prefixes, pa.list_(pa.int64())),
@@ -143,7 +146,7 @@ def _distinct_sets(sets: DataFrame) -> DataFrame:
     carried = (F.first(name, ignorenulls=True).alias(name) for name in ("cell", "prefix", "shingles"))
     return (
         sets.where("digest IS NOT NULL")
-        .groupBy("digest", "n_shingles")
+        .groupBy("digest", "n_shingles", "unshared")
         .agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), *carried)
         .withColumn("node", F.monotonically_increasing_id())
     )
@@ -173,12 +176,17 @@ class _Tiling:
     def __init__(self, nodes: DataFrame, members: DataFrame, percent: int, block_weight: int):
         self._nodes, self._percent, self._block_weight = nodes, percent, block_weight
         banded = members.withColumn("band", F.floor(F.log("n_shingles") / math.log(100 / min(percent, 99))))
-        sizes = F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest")
-        placed = join_on_groups(banded, banded.groupBy("cell", "band").agg(_weight(), *sizes), ["cell", "band"])
+        limits = {
+            "smallest": F.min("n_shingles"),
+            "most_shared": F.max(F.col("n_shingles") - F.col("unshared")),
+            "least_own": F.min("unshared"),
+        }
+        shelves = banded.groupBy("cell", "band").agg(_weight(), *(limit.alias(name) for name, limit in limits.items()))
+        placed = join_on_groups(banded, shelves, ["cell", "band"])
 
         parts = F.ceil(F.col("weight") / block_weight)
         block_id = F.xxhash64("cell", "band", F.pmod(F.xxhash64("node"), parts))
-        block = F.struct(F.ceil(F.col("weight") / parts).alias("weight"), block_id.alias("id"), "smallest", "largest")
+        block = F.struct(F.ceil(F.col("weight") / parts).alias("weight"), block_id.alias("id"), *limits)
         party = F.when(F.col("is_connected"), F.col("cell")).otherwise(block_id)
         columns = {"block": block, "party": party, "is_crowded": parts > 1}
         self._blocks = stage(placed.withColumns(columns).select("node", "is_connected", *columns))
@@ -212,7 +220,8 @@ class _Tiling:
 
     def _compare(self, blocks: DataFrame, visits: DataFrame) -> DataFrame:
         """A block receives guests of a fitting size in sittings of bounded weight, and meets itself in the first."""
-        overlap, union = F.least("host.largest", "guest.largest"), F.greatest("host.smallest", "guest.smallest")
+        overlap = F.least("host.most_shared", "guest.most_shared")
+        union = F.greatest("host.smallest", "guest.smallest", overlap + F.expr("host.least_own + guest.least_own"))
         visits = visits.where((F.col("host.id") != F.col("guest.id")) & (100 * overlap >= self._percent * union))
         visits = stage(visits.select(F.col("host.id").alias("host"), "guest.id", "guest.weight").distinct())
         sittings = visits.groupBy("host").agg(F.ceil(F.sum("weight") / self._block_weight).alias("sittings"))

@@ -73,12 +73,15 @@ def test_groups_stay_the_same_when_connected_blocks_are_not_compared(docs_of, sm
     assert Counter(rows_of(found.drop("text_hash"))) == expected
 
 
-def test_a_crowd_of_near_copies_is_not_compared_block_by_block(docs_of):
-    base = prose("crowd", 200)
-    docs = docs_of([(number, edited(base, number, 2)) for number in range(3000)])
+@pytest.mark.parametrize("edits, own_words, groups", [(2, 0, 1), (0, 45, 3000)], ids=["near copies", "one template"])
+def test_a_crowd_is_not_compared_block_by_block(docs_of, edits, own_words, groups):
+    def text(row: int) -> str:
+        return edited(prose("crowd", 200), row, edits) + "".join(f" own{row}x{n}" for n in range(own_words))
+
+    docs = docs_of([(row, text(row)) for row in range(3000)])
     with patch.object(jaccard, "compare_in_tiles", wraps=jaccard.compare_in_tiles) as compare:
         found = jaccard_join(docs, count_links=False, block_weight=20_000)
-    assert rows_of(found.groupBy("component_id").count()) == [(0, 3000)]
+    assert found.select("component_id").distinct().count() == groups
     # All pairs of its hundred blocks would put each document into a hundred tiles.
     assert sum(call.args[0].count() for call in compare.call_args_list) < 15 * 3000
 
