@@ -14,7 +14,8 @@ CELL_METRES = 200_000
 TOWN_GAP_METRES = 30_000
 
 # A market that runs short takes in neighbours until it has enough drivers, or this many times its own.
-GROWTH = 3
+GROWTH = 2
+MOST_OF_THE_FLEET = 0.75
 
 _TOLERANCE_METRES = 0.01
 
@@ -39,13 +40,15 @@ class Markets:
         """Each ``cell`` with its ``market``, and what the next pass needs to know.
 
         ``resume`` is the market's first turn that is not settled, ``is_open`` whether it has any left, and
-        ``pool`` its number of drivers. No other market's driver is within ``clearance`` metres of the cell.
+        ``demand`` and ``pool`` its numbers of requests and drivers. No other market's driver is within
+        ``clearance`` metres of the cell.
         """
         by_market = self._cells.groupby(self._market)
         return self._cells[["cell"]].assign(
             market=self._market,
             resume=self._resume,
             is_open=by_market.last_turn.transform("max") >= self._resume,
+            demand=by_market.requests.transform("sum"),
             pool=by_market.drivers.transform("sum"),
             clearance=self._clearance - _TOLERANCE_METRES,
         )
@@ -68,6 +71,9 @@ class Markets:
             members |= self._market == neighbour
             if self._drivers[members].sum() >= min(enough, self._requests[members].sum()):
                 break
+        # Beside a market that has most of the fleet and is still short, little is left to be served side by side.
+        if self._requests[members].sum() > self._drivers[members].sum() > self._drivers.sum() * MOST_OF_THE_FLEET:
+            members[:] = True
         self._market[members], self._resume[members] = self._market[cell], self._resume[members].min()
         self._clearance[members] = [self._gaps_to_foreign_drivers(each).min() for each in np.flatnonzero(members)]
         return members

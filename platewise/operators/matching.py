@@ -90,9 +90,10 @@ def _serve_batches(
     waiting = queue.join(cells, "cell").where(F.col("turn") >= F.col("resume"))
     waiting = waiting.withColumn("stretch", F.floor(F.col("turn") / batch_size))
     ahead = F.sum("count").over(Window.partitionBy("market").orderBy("stretch")) - F.col("count")
-    stretches = waiting.groupBy("market", "stretch").count().withColumn("fits", ahead < batch_size).where("fits")
-    ends = stretches.groupBy("market").agg(F.max("stretch").alias("last_stretch"))
-    batch = waiting.join(F.broadcast(ends), "market").where(F.col("stretch") <= F.col("last_stretch"))
+    stretches = waiting.where(F.col("demand") > batch_size).groupBy("market", "stretch").count()
+    fitting = stretches.withColumn("fits", ahead < batch_size).where("fits")
+    ends = fitting.groupBy("market").agg(F.max("stretch").alias("end"))
+    batch = waiting.join(F.broadcast(ends), "market", "left").where(F.col("stretch") <= F.coalesce("end", "stretch"))
 
     taken = _taken_drivers(batch, drivers.join(cells, "cell"), math.ceil(largest_pool / shard_size))
     distance = distance_m("location", F.struct("lon", "lat")).alias("distance_m")
