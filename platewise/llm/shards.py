@@ -18,6 +18,7 @@ import json
 import math
 from collections import defaultdict
 from collections.abc import Hashable, Mapping, Sequence
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,6 +32,10 @@ from platewise.sources.files import Folder
 
 BLOCKS_PER_FILE = 64
 MIN_FILES_PER_SHARD = 8
+
+# A task chooses the targets of about so many blocks at most, however large their shard is.
+BLOCKS_PER_LOT = 16_384
+
 BLOCK_SCHEMA = "block long, shard int, file string, rows long, bytes long"
 SCHEMA_FILE = "schema.json"
 
@@ -85,11 +90,11 @@ def reshard(
     for (old, new), amount in sorted(transfers.items(), key=lambda item: item[0][0] != item[0][1]):
         quotas[old][new] = amount
 
-    def assign(blocks: pd.DataFrame) -> pd.DataFrame:
-        return _assign_blocks(blocks, dict(quotas[blocks.shard.iloc[0]]))
+    def assign(lot: pd.DataFrame) -> pd.DataFrame:
+        return _assign_blocks(lot.drop(columns=["lot", "offset"]), _room_for(lot, quotas[lot.shard.iloc[0]]))
 
-    by_shard = _blocks(spark, folder).groupBy("shard")
-    planned = stage(by_shard.applyInPandas(assign, f"{BLOCK_SCHEMA}, target int, rewritten boolean"))
+    lots = _in_lots(_blocks(spark, folder)).groupBy("shard", "lot")
+    planned = stage(lots.applyInPandas(assign, f"{BLOCK_SCHEMA}, target int, rewritten boolean"))
     affected = planned.where("rewritten")
     moves = affected.select("block", F.col("target").alias("shard"), F.xxhash64("file").alias("part"))
     rows = _read_files(spark, folder, affected).select("document", "size", "block").join(moves, "block")
@@ -109,8 +114,25 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("document", "size", "shard", (F.col("first_slot") + F.col("row")).alias("slot"))
 
 
+def _in_lots(blocks: DataFrame) -> DataFrame:
+    """Deal each shard's files into lots. A lot's ``offset`` is the bytes of the shard's lots before it."""
+    most = blocks.groupBy("shard").count().agg(F.max("count")).first()[0] or 1
+    first_block = F.min("block").over(Window.partitionBy("file"))
+    dealt = blocks.withColumn("lot", F.pmod(F.xxhash64(first_block), math.ceil(most / BLOCKS_PER_LOT)))
+    lots = dealt.groupBy("shard", "lot").agg(F.sum("bytes").alias("bytes"))
+    offset = F.sum("bytes").over(Window.partitionBy("shard").orderBy("lot")) - F.col("bytes")
+    return dealt.join(lots.select("shard", "lot", offset.alias("offset")), ["shard", "lot"])
+
+
+def _room_for(lot: pd.DataFrame, quotas: Mapping[int, int]) -> dict[int, int]:
+    """With a shard's transfers laid end to end, the part of each that falls on this lot."""
+    start, size = int(lot.offset.iloc[0]), int(lot["bytes"].sum())
+    ends = [min(max(end - start, 0), size) for end in accumulate(quotas.values(), initial=0)]
+    return {target: high - low for target, low, high in zip(quotas, ends, ends[1:]) if high > low}
+
+
 def _assign_blocks(blocks: pd.DataFrame, room: dict[int, int]) -> pd.DataFrame:
-    """Give each block of one shard the first ``target`` with room for it, or else the one with the most.
+    """Give each block of one lot the first ``target`` with room for it, or else the one with the most.
 
     Going file by file, with the shard itself as the first target, leaves most files whole. Large blocks
     come first, so that small ones are left to even out the remainders.

@@ -4,6 +4,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from platewise.llm import shards
 from platewise.llm.flows import SINK, SOURCE, minimum_cost_flow, plan_transfers
 from platewise.llm.shards import even_capacities, read_shards, reshard, shard_sizes, write_shards
 from tests.comparing import rows_of
@@ -32,7 +33,9 @@ def test_too_little_room_is_refused():
         plan_transfers({0: 10}, [4, 5])
 
 
-def test_growing_evens_out_the_shards_and_leaves_most_files_alone(spark, docs_of, tmp_path):
+@pytest.mark.parametrize("lot_size", [100, shards.BLOCKS_PER_LOT])
+def test_growing_evens_out_the_shards_and_leaves_most_files_alone(spark, docs_of, tmp_path, monkeypatch, lot_size):
+    monkeypatch.setattr(shards, "BLOCKS_PER_LOT", lot_size)
     crowd = prose("crowd", 50)
     docs = docs_of([(number, crowd if number % 3 == 0 else prose(number % 900, 50)) for number in range(1800)])
     old, new = str(tmp_path / "old + 100%"), str(tmp_path / "new")
@@ -52,7 +55,7 @@ def test_growing_evens_out_the_shards_and_leaves_most_files_alone(spark, docs_of
         shards_of_text[text].add(shard)
         moved += size * (shard != home[doc_id])
     assert len(slots) == 5 and all(own == list(range(len(own))) for own in slots.values())
-    assert len(shards_of_text.pop(crowd)) == 5 and all(len(shards) == 1 for shards in shards_of_text.values())
+    assert len(shards_of_text.pop(crowd)) == 5 and all(len(own) == 1 for own in shards_of_text.values())
     assert moved == pytest.approx(sum(max(size - capacities[0], 0) for size in sizes.values()), rel=0.03)
     assert sum("/old" in file for file in after.inputFiles()) >= 16
 
@@ -60,8 +63,8 @@ def test_growing_evens_out_the_shards_and_leaves_most_files_alone(spark, docs_of
 def test_odd_rows_survive_growing_and_shrinking(spark, docs_of, tmp_path):
     folders = [str(tmp_path / name) for name in "abc"]
     write_shards(docs_of(odd_rows()), folders[0], 3)
-    for old, new, shards in zip(folders, folders[1:], (6, 2)):
-        reshard(spark, old, new, even_capacities(spark, old, shards))
+    for old, new, count in zip(folders, folders[1:], (6, 2)):
+        reshard(spark, old, new, even_capacities(spark, old, count))
     stored = rows_of(read_shards(spark, folders[-1]).select("document.doc_id", "document.text", "size", "shard"))
     assert Counter(row[:3] for row in stored) == Counter((*row, len((row[1] or "").encode()) + 1) for row in odd_rows())
     assert {row[3] for row in stored} == {0, 1}
