@@ -62,7 +62,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 50, crowded: int = 1 << 16
     if min_length < 8:
         raise ValueError("repeats must be at least 8 bytes long")
     bundles = Bundles(texts_of(docs))
-    anchors = bundles.tally(partial(_count_anchors, min_length=min_length))
+    # A count that comes out too high only sends a segment to be sorted in vain.
+    anchors = bundles.tally(partial(_count_anchors, min_length=min_length), key_bytes=4)
     seen = statistics_of(anchors)
     buckets = task_count(docs.sparkSession, (seen.total - seen.once) * min_length, bundles.size / 4)
 
