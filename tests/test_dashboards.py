@@ -99,7 +99,8 @@ def test_long_silences_and_impossible_jumps_are_no_activity(chain_of):
         for minute, status, lon in track
     ]
     activity = fleet.driver_activity(chain_of(driver_locations=reports * 2))
-    assert rows_of(activity) == [(1, YESTERDAY, 5, 30.0, 30.0, approx(11.1195, abs=1e-4), 50.0)]
+    covered, set_aside = approx(11.1195, abs=1e-4), approx(1000.7557, abs=1e-4)
+    assert rows_of(activity) == [(1, YESTERDAY, 5, 30.0, 30.0, 340.0, covered, set_aside, 50.0)]
 
 
 def test_a_resent_order_points_at_the_first(chain_of):
