@@ -19,7 +19,10 @@ from platewise.llm.words import hash_slices, locate_words
 
 PORTION_BYTES = 2 << 20
 REMEMBERED_WORDS = 2_000_000
-_WORDS_PER_CALL = 512
+
+# New words go to the tokenizer in lots, each word followed by a divider whose id shows where it ends.
+_WORDS_PER_CALL = 32
+_DIVIDER = " ~ "
 
 
 class Encoder:
@@ -52,7 +55,8 @@ class Encoder:
     @cached_property
     def _drops_blanks(self) -> bool:
         apart = self._ids_of("of") + self._ids_of("the")
-        return all(self._ids_of(f"{blank}of{blank}the{blank}") == apart for blank in string.whitespace)
+        alike = (self._ids_of(f"{blank}of{blank}the{blank}") == apart for blank in string.whitespace)
+        return all(alike) and len(self._ids_of(_DIVIDER)) == 1
 
     def _ids_of(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -73,17 +77,24 @@ class Encoder:
         return self._ids[ranges(firsts, counts)], bounds_of(counts)[bounds]
 
     def _remember(self, hashes: np.ndarray, words: list[str]) -> None:
-        ids, counts = [self._ids], np.zeros(len(words), np.int32)
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            counts[first : first + len(some)] = np.bincount(np.array(encoding.word_ids, int), minlength=len(some))
+        [divider] = self._ids_of(_DIVIDER)
+        lots = (words[first : first + _WORDS_PER_CALL] for first in range(0, len(words), _WORDS_PER_CALL))
+        marked = np.fromiter(chain.from_iterable(self._divided_ids(lot, divider) for lot in lots), np.int64)
+        counts = np.diff(np.flatnonzero(marked == divider), prepend=-1) - 1
+        ids = marked[marked != divider]
         places = np.searchsorted(self._hashes, hashes)
         self._hashes = np.insert(self._hashes, places, hashes)
         self._firsts = np.insert(self._firsts, places, len(self._ids) + bounds_of(counts)[:-1])
         self._counts = np.insert(self._counts, places, counts)
-        self._ids = np.concatenate(ids)
+        self._ids = np.concatenate([self._ids, np.where(ids < 0, divider, ids).astype(np.uint32)])
+
+    def _divided_ids(self, words: list[str], divider: int) -> list[int]:
+        """Each word's ids and then ``divider``. Where a word has that id of its own, it is given as -1."""
+        ids = self._ids_of(_DIVIDER.join([*words, ""]))
+        if ids.count(divider) == len(words):
+            return ids
+        singly = ([-1 if each == divider else each for each in self._ids_of(word)] for word in words)
+        return [each for own in singly for each in (*own, divider)]
 
     def _forget(self) -> None:
         self._hashes, self._ids = np.empty(0, np.uint64), np.empty(0, np.uint32)

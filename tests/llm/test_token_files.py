@@ -6,6 +6,7 @@ from itertools import accumulate, product
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -16,6 +17,7 @@ from platewise.llm.arrays import bounds_of
 from platewise.llm.huffman import Encoded, HuffmanCode, code_lengths
 from platewise.llm.queries import TOKENIZER_FILE, huffman_token_files
 from platewise.llm.token_files import read_tokens, write_tokens
+from platewise.llm.tokenizing import Encoder
 from tests.comparing import rows_of
 from tests.llm.texts import odd_rows, prose
 
@@ -67,6 +69,19 @@ def test_sequences_come_back_whole_and_block_by_block(sequences, block_size):
         assert code.decode(alone, np.array([len(wanted)])).tolist() == wanted
 
 
+@pytest.fixture(scope="module")
+def encoders() -> tuple[Encoder, Tokenizer]:
+    return Encoder(Path(tokenizer_path()).read_text(encoding="utf-8")), Tokenizer.from_file(tokenizer_path())
+
+
+@settings(deadline=None, max_examples=300)
+@given(texts=st.lists(st.text() | st.text("aÉ~'s1. \n\x0b\x1c\xa0\u0301"), max_size=5))
+def test_remembered_words_give_the_ids_of_whole_texts(encoders, texts):
+    ids, bounds = encoders[0].encode(pa.array(texts, pa.string()))
+    found = [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])]
+    assert found == [encoders[1].encode(text, add_special_tokens=False).ids for text in texts]
+
+
 @pytest.mark.parametrize("name, end_id", [(TOKENIZER_FILE, 1), ("byte_bpe_50k.json", 70_000)])
 def test_files_give_back_the_tokenizers_ids_in_id_order(spark, docs_of, tmp_path, name, end_id):
     rows = [*odd_rows(), *((number, prose(number, 10 * number)) for number in range(30))]
