@@ -22,6 +22,9 @@ from platewise.sources.chain import table_path
 
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 1
 
+# Names a new folder for token files that are to be kept. Otherwise they go to the shared scratch folder.
+TOKEN_FOLDER = "spark.platewise.tokenFolder"
+
 # Set this before pseudonymizing real data: the fallback is public, so its pseudonyms protect nothing.
 PSEUDONYM_SECRET, DEMONSTRATION_SECRET = "spark.platewise.pseudonymSecret", "for demonstration only"
 
@@ -31,10 +34,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "document
 
 
 def store_and_reread_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write token files to the shared folder, and return each document's place and checksum as read from them."""
-    folder = fresh_folder(docs.sparkSession, "tokens")
+    """Write token files, and return each document's place and checksum as read from them."""
+    spark = docs.sparkSession
+    folder = spark.conf.get(TOKEN_FOLDER, None) or fresh_folder(spark, "tokens")
     write_tokens(docs, folder, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), END_ID)
-    return read_tokens(docs.sparkSession, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return read_tokens(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def huffman_token_files(spark: SparkSession, data_dir: str) -> DataFrame:

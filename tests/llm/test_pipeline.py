@@ -4,6 +4,8 @@ import pytest
 
 import corpus_pipeline
 from platewise.llm.corpus import stage
+from platewise.llm.queries import TOKEN_FOLDER
+from platewise.llm.token_files import read_tokens
 from tests.comparing import rows_of
 from tests.llm.texts import edited, odd_rows, prose
 
@@ -41,7 +43,9 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, docs_of, folder):
     assert ids["decontamination"].count(9050) == 2 and 9009 in ids["decontamination"] and 9000 not in ids["quality"]
 
 
-def test_no_documents_give_no_tokens(spark, docs_of, folder):
+def test_no_documents_give_empty_token_files_in_the_named_folder(spark, docs_of, folder, settings):
+    settings({TOKEN_FOLDER: f"{folder}/tokens"})
     docs_of([]).write.parquet(f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, folder)
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and result.isEmpty()
+    assert read_tokens(spark, f"{folder}/tokens").isEmpty()
