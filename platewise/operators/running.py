@@ -57,7 +57,7 @@ class Sliced:
             self._most_cuts = max(self._most_cuts, most)
 
     def sums(self, before: Mapping[str, Column], overall: Mapping[str, Column] | None = None) -> DataFrame:
-        """Add sums of whole numbers: over the group's earlier rows, and over all its rows."""
+        """Add sums, in which nulls count as 0: over the group's earlier rows, and over all its rows."""
         overall = overall or {}
         in_slice, slices = self._windows()
         local = {name: F.sum(value).over(in_slice.rowsBetween(*_EARLIER)) for name, value in before.items()}
