@@ -15,6 +15,7 @@ from platewise.llm.arrays import numbers, pack, unpack
 from platewise.llm.corpus import CORPUS_SETTINGS, stage
 from platewise.llm.lattice import LatticeIndex
 from platewise.llm.tiles import compare_in_tiles, group_nodes
+from platewise.operators.joins import join_on_groups
 from platewise.session import apply_defaults
 
 _NODE_SCHEMA = "digest array<long>, copies long, first_id long, unit binary, cells array<long>"
@@ -101,7 +102,7 @@ def _tiles(nodes: DataFrame, probes: int, tile_side: int) -> DataFrame:
     as_probe = along("rows", lambda each: each * F.col("columns") + column)
     as_host = along("columns", lambda each: row * F.col("columns") + each)
     squares = F.when(F.col("is_home"), F.array_union(as_probe, as_host)).otherwise(as_probe)
-    placed = entries.join(meetings.where("has_pair"), "cell").withColumn("square", F.explode(squares))
+    placed = join_on_groups(entries, meetings.where("has_pair"), ["cell"]).withColumn("square", F.explode(squares))
     return placed.select(
         F.xxhash64("cell", "square").alias("tile"),
         "node",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from platewise.llm.arrays import in_whole_groups, numbers, run_bounds
 from platewise.llm.corpus import stage
 from platewise.operators.components import label_components
+from platewise.operators.joins import join_on_groups
 
 # Given some whole tiles, makes a function from the rows of one tile to its linked pairs, numbered within it.
 Comparison = Callable[[pa.Table], Callable[[slice], tuple[np.ndarray, np.ndarray]]]
@@ -54,7 +55,7 @@ def group_nodes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     labelled = label_components(counted, "node", edges)
     leaders = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
     n_links = F.zeroifnull("links") + F.col("copies") - 1
-    return labelled.join(leaders, "component").withColumn("n_links", n_links).drop("links")
+    return join_on_groups(labelled, leaders, ["component"]).withColumn("n_links", n_links).drop("links")
 
 
 def _least_connected(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
