@@ -9,6 +9,7 @@ lookup table and no shuffle.
 from __future__ import annotations
 
 import hashlib
+import re
 import string
 from collections.abc import Callable
 from datetime import date
@@ -22,14 +23,30 @@ FEISTEL_STEPS = 10
 
 # The 17 * 4297 days from here end on 2099-12-31.
 FIRST_DAY, DAY_RADICES = date(1900, 1, 1), (17, 4297)
-DATE_FORMATS = {
-    r"\d{4}-\d\d-\d\d": "yyyy-MM-dd",
-    r"\d{4}/\d\d/\d\d": "yyyy/MM/dd",
-    r"\d\d/\d\d/\d{4}": "MM/dd/yyyy",
-    r"\d\d\.\d\d\.\d{4}": "dd.MM.yyyy",
+MONTHS = "January February March April May June July August September October November December".split()
+SHORT_MONTHS = [month[:3] for month in MONTHS]
+
+# A date is read in the first layout that makes it a real day, so 03/04/2020 is in March and 13/04/2020 in April.
+DATE_LAYOUTS = (
+    *("yyyy-MM-dd", "yyyy/MM/dd", "MM/dd/yyyy", "dd/MM/yyyy", "dd.MM.yyyy", "dd-MM-yyyy", "MM-dd-yyyy"),
+    *("M/d/yyyy", "d/M/yyyy", "d.M.yyyy"),
+    *("MMMM d, yyyy", "d MMMM yyyy", "MMM d, yyyy", "d MMM yyyy"),
+)
+
+# For each field of a layout: its pattern, and how it is printed from year, month, day and the month's name.
+DATE_FIELDS = {
+    "yyyy": (r"\d{4}", "%1$d"),
+    "M": (r"\d\d?", "%2$d"),
+    "MM": (r"\d\d", "%2$02d"),
+    "MMM": (f"(?:{'|'.join(SHORT_MONTHS)})", "%4$.3s"),
+    "MMMM": (f"(?:{'|'.join(MONTHS)})", "%4$s"),
+    "d": (r"\d\d?", "%3$d"),
+    "dd": (r"\d\d", "%3$02d"),
 }
+_DATE_FIELD = re.compile("y+|M+|d+")
 
 DIGITS, SMALL, CAPITALS = string.digits, string.ascii_lowercase, string.ascii_uppercase
+ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 
 # Maps digits and their radices to other digits.
 Permutation = Callable[[Column, Column], Column]
@@ -39,9 +56,11 @@ def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
     """Rewrite ``text``, and add ``replaced``: the ``kind`` and ``pseudonym`` of each value, in text order.
 
     See ``FORMATS`` for what is found. A number or date that fails its validation is left alone, and a
-    pseudonym passes the same validation. Texts keep their length. A null text stays null and an empty one
-    empty, with nothing replaced. Rows are independent, so repeated rows and null ids pass through, as do
-    all other columns but one that is itself named ``replaced``.
+    pseudonym passes the same validation. It is also as long as its value, but for dates that are written
+    with a month's name or without leading zeros.
+
+    A null text stays null and an empty one empty, with nothing replaced. Rows are independent, so repeated
+    rows and null ids pass through, as do all other columns but one that is itself named ``replaced``.
 
     Whoever has ``secret``, or can see the query plan, can undo the pseudonyms.
     """
@@ -187,36 +206,43 @@ def _ip_address(value: Column, permute: Permutation) -> Column:
     return F.when((F.array_max(octets) <= 255) & (F.array_join(octets.cast("array<string>"), ".") == value), written)
 
 
-def _date(value: Column, permute: Permutation) -> Column:
-    """A day from 1900 to 2099 becomes another, the same one in whatever format it is written."""
-    high, low = DAY_RADICES
+def _date_pattern(layout: str) -> str:
+    return _DATE_FIELD.sub(lambda field: DATE_FIELDS[field[0]][0], layout.replace(".", r"\."))
 
-    def by_format(convert: Callable[[str], Column]) -> Column:
-        return F.coalesce(*(F.when(value.rlike(shape), convert(layout)) for shape, layout in DATE_FORMATS.items()))
 
-    def field(name: str) -> Column:
-        return by_format(lambda layout: F.substring(value, layout.index(name) + 1, len(name)))
+def _read_date(value: Column, layout: str) -> Column:
+    """The ``day`` that ``value`` is in this layout and the ``template`` that prints a day in it, or else null."""
+    parts = F.split(value, r"\W+")
+    part = {field[0]: F.get(parts, place) for place, field in enumerate(_DATE_FIELD.findall(layout))}
+    month = F.array_position(F.lit(SHORT_MONTHS), F.left(part["M"], F.lit(3))) if "MMM" in layout else part["M"]
+    day = F.concat_ws("-", part["y"], month, part["d"]).try_cast("date")
+    template = F.lit(_DATE_FIELD.sub(lambda field: DATE_FIELDS[field[0]][1], layout))
+    fits = value.rlike(f"^{_date_pattern(layout)}$") & day.isNotNull()
+    return F.when(fits, F.struct(day.alias("day"), template.alias("template")))
 
-    def written(day: Column) -> Column:
-        def template(layout: str) -> str:
-            return layout.replace("dd", "%3$02d").replace("MM", "%2$02d").replace("yyyy", "%1$d")
 
-        return by_format(lambda layout: F.format_string(template(layout), F.year(day), F.month(day), F.day(day)))
+def _date(value: Column, permute: Permutation) -> Column:
+    """A day from 1900 to 2099 becomes another, the same one in whatever layout it is written."""
+    high, low = DAY_RADICES
 
-    def replaced(number: Column) -> Column:
+    def replaced(reading: Column) -> Column:
+        def written(day: Column) -> Column:
+            name = F.element_at(F.lit(MONTHS), F.month(day))
+            return F.printf(reading["template"], F.year(day), F.month(day), F.day(day), name)
+
+        number = F.date_diff(reading["day"], F.lit(FIRST_DAY))
         moved = permute(F.array(F.floor(number / low), number % low), F.lit([high, low]))
         day = _let(moved, lambda new: F.date_add(F.lit(FIRST_DAY), (new[0] * low + new[1]).cast("int")))
         return F.when(number.between(0, high * low - 1), _let(day, written))
 
-    day = F.concat_ws("-", field("yyyy"), field("MM"), field("dd")).try_cast("date")
-    return _let(F.date_diff(day, F.lit(FIRST_DAY)), replaced)
+    return _let(F.coalesce(*(_read_date(value, layout) for layout in DATE_LAYOUTS)), replaced)
 
 
 def _email(value: Column, permute: Permutation) -> Column:
     """Keeps the punctuation, the case and the top-level domain."""
     ending = F.regexp_extract(value, r"\.[A-Za-z]+$", 0)
     name = F.left(value, F.length(value) - F.length(ending))
-    return F.concat(_permute_characters(name, permute, DIGITS, SMALL, CAPITALS), ending)
+    return F.concat(_permute_characters(name, permute, DIGITS, SMALL, CAPITALS, ACCENTED, ACCENTED.upper()), ending)
 
 
 def _access_key(value: Column, permute: Permutation) -> Column:
@@ -225,7 +251,9 @@ def _access_key(value: Column, permute: Permutation) -> Column:
 
 
 def _hex_token(value: Column, permute: Permutation) -> Column:
-    return _permute_characters(value, permute, "0123456789abcdef")
+    """Keeps the case, and is linked across both."""
+    moved = _permute_characters(F.lower(value), permute, "0123456789abcdef")
+    return _let(moved, lambda new: F.when(value.rlike("[A-F]"), F.upper(new)).otherwise(new))
 
 
 class Format(NamedTuple):
@@ -236,19 +264,23 @@ class Format(NamedTuple):
     replace: Callable[[Column, Permutation], Column]
 
 
-# Values start at the edge of a word, and only where a digit or an "@" is near. Most text fails that test at once.
-_ANY_START = r"(?<![A-Za-z0-9])(?=[A-Za-z._%+(-]{0,64}+[\d@])"
+# The Latin letters, with and without accents.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ž"
+
+# Values start at the edge of a word, and all but keys have a digit or an "@" near. Most text fails that test at once.
+_ANY_START = rf"(?<![A-Za-z0-9])(?=[{_LETTERS}._%+(-]{{0,64}}+(?: ?\d|@)|A[KS]IA)"
 _END = r"(?![A-Za-z0-9])"
+_EMAIL = rf"[{_LETTERS}\d][{_LETTERS}\w.%+-]{{0,63}}+@(?:[{_LETTERS}\d-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}"
 
 # Where two formats match at one place, the earlier one counts.
 FORMATS = (
-    Format("email", r"[A-Za-z0-9][\w.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
+    Format("email", _EMAIL, _email),
     Format("access_key", rf"A[KS]IA[0-9A-Z]{{16}}{_END}", _access_key),
-    Format("hex_token", rf"[0-9a-f]{{32,64}}{_END}", _hex_token),
+    Format("hex_token", rf"(?:[0-9a-f]{{32,64}}|[0-9A-F]{{32,64}}){_END}", _hex_token),
     Format("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: \d{4}){1,6}(?: \d{1,3})?)" + _END, _iban),
     Format("card", rf"(?:\d{{13,19}}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}}){_END}", _card),
     Format("ip_address", rf"(?<!\d\.)\d{{1,3}}(?:\.\d{{1,3}}){{3}}(?!\.\d){_END}", _ip_address),
-    Format("date", rf"(?:{'|'.join(DATE_FORMATS)})(?!\d)", _date),
+    Format("date", rf"(?:{'|'.join(map(_date_pattern, DATE_LAYOUTS))})(?!\d)", _date),
     Format("social_security_number", rf"\d{{3}}-\d\d-\d{{4}}{_END}", _social_security_number),
     Format(
         "phone",

@@ -14,8 +14,8 @@ from tests.llm.texts import odd_rows
 
 VALUES = {
     "email": ["Jo.doe+shop@mail3.example.org", "a@b.io"],
-    "access_key": ["AKIA" + "EXAMPLE2EXAMPLE7"],
-    "hex_token": ["0123456789abcdef" * 2],
+    "access_key": ["AKIA" + "EXAMPLE2EXAMPLE7", "AKIA" + "EXAMPLEXEXAMPLEX"],
+    "hex_token": ["0123456789abcdef" * 2, "0123456789ABCDEF" * 2],
     "iban": ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"],
     "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"],
     "ip_address": ["192.0.2.17", "255.255.10.0"],
@@ -71,6 +71,33 @@ def test_pseudonyms_are_valid_keep_their_format_and_stay_linked(docs_of):
     assert new["4111111111111111"] == digits_of(new["4111 1111 1111 1111"])
     assert digits_of(new["+1 (202) 555-0143"]) == "1" + digits_of(new["202-555-0143"])
     assert digits_of(new["+44 20 7946 0958"]) == digits_of(new["+442079460958"])
+    assert new["0123456789ABCDEF" * 2] == new["0123456789abcdef" * 2].upper()
+
+
+def test_a_day_gets_one_pseudonym_however_it_is_written(rewrite):
+    spellings = {
+        "1985-03-25": "%Y-%m-%d",
+        "25/03/1985": "%d/%m/%Y",
+        "25-03-1985": "%d-%m-%Y",
+        "03-25-1985": "%m-%d-%Y",
+        "3/25/1985": "%m/%d/%Y",
+        "25/3/1985": "%d/%m/%Y",
+        "25.3.1985": "%d.%m.%Y",
+        "March 25, 1985": "%B %d, %Y",
+        "25 March 1985": "%d %B %Y",
+        "Mar 25, 1985": "%b %d, %Y",
+        "25 Mar 1985": "%d %b %Y",
+    }
+    no_days = "February 30, 1985 or 31 Apr 1985 or 13/13/1985 or March 1985 or 25 Marches 1985"
+    *texts, untouched = rewrite([*(f"born {day}." for day in spellings), no_days])
+    [day] = {datetime.strptime(text, f"born {layout}.") for text, layout in zip(texts, spellings.values())}
+    assert day != datetime(1985, 3, 25) and untouched == no_days
+
+
+def test_an_address_with_accents_is_replaced_whole(rewrite):
+    small, capitals = rewrite(["à josé.garcía@münchen.example.org", "À JOSÉ.GARCÍA@MÜNCHEN.EXAMPLE.ORG"])
+    assert re.fullmatch(r"à \w{4}\.\w{6}@\w{7}\.\w{7}\.org", small) and not re.search("jos|garc|nchen", small)
+    assert capitals == small.upper()
 
 
 def test_different_values_never_collide_and_the_secret_matters(rewrite):
