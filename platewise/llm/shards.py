@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from platewise.llm.corpus import stage, text_hash, write_table
 from platewise.llm.flows import plan_transfers
+from platewise.operators.running import Sliced
 from platewise.session import apply_defaults
 from platewise.sources.files import Folder
 
@@ -106,10 +107,10 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored row as the struct ``document``, with its ``size``, ``shard`` and gapless ``slot`` in the shard."""
     blocks = _blocks(spark, folder)
     files = blocks.groupBy("shard", "file").agg(F.sum("rows").alias("rows"), F.min("block").alias("first_block"))
-    first_slot = F.sum("rows").over(Window.partitionBy("shard").orderBy("first_block")) - F.col("rows")
+    files = Sliced(files, ["shard"], ["first_block"]).sums({"first_slot": F.col("rows")})
 
-    # One short row per file, which is less than Spark's own listing of them.
-    places = F.broadcast(files.select("file", "shard", first_slot.alias("first_slot")))
+    # Staged, so that Spark broadcasts the list only if its measured size allows.
+    places = stage(files.select("file", "shard", "first_slot"))
     rows = _read_files(spark, folder, blocks).join(places, "file")
     return rows.select("document", "size", "shard", (F.col("first_slot") + F.col("row")).alias("slot"))
 

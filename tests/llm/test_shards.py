@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from platewise.llm import shards
 from platewise.llm.flows import SINK, SOURCE, minimum_cost_flow, plan_transfers
 from platewise.llm.shards import even_capacities, read_shards, reshard, shard_sizes, write_shards
+from platewise.session import ROWS_PER_TASK
 from tests.comparing import rows_of
 from tests.llm.texts import odd_rows, prose
 
@@ -70,6 +71,16 @@ def test_odd_rows_survive_growing_and_shrinking(spark, docs_of, tmp_path):
     assert {row[3] for row in stored} == {0, 1}
 
 
+def test_slots_are_the_same_when_the_list_of_files_is_too_large_to_broadcast(spark, docs_of, tmp_path, settings):
+    folder, columns = str(tmp_path / "shards"), ("document.doc_id", "shard", "slot")
+    write_shards(docs_of([(number, prose(number, 20)) for number in range(300)]), folder, 2)
+    expected = rows_of(read_shards(spark, folder).select(*columns))
+    settings({"spark.sql.autoBroadcastJoinThreshold": "100", ROWS_PER_TASK: "2"})
+    shuffled = read_shards(spark, folder).select(*columns)
+    assert "Broadcast" not in shuffled._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(shuffled) == expected
+
+
 def test_no_documents_give_empty_shards(spark, docs_of, tmp_path):
     old, new = str(tmp_path / "old"), str(tmp_path / "new")
     write_shards(docs_of([]), old, 3)
