@@ -17,10 +17,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.llm.arrays import ArrowColumn, count_distinct, in_portions, numbers, owners_of, row_sums
+from platewise.llm.arrays import (
+    ArrowColumn,
+    bounds_of,
+    count_distinct,
+    eight_bytes_at,
+    in_portions,
+    numbers,
+    owners_of,
+    row_sums,
+)
 from platewise.llm.corpus import stage, text_hash, texts_of
 from platewise.llm.summing import PORTION_BYTES, sum_arrays
-from platewise.llm.words import MARKS_APART, Words, split_words
+from platewise.llm.words import MARKS_APART, Words, locate_words, split_words
 from platewise.operators.running import number_rows
 
 # Weights are those of a text with so many n-grams, or long texts would outweigh all others.
@@ -29,9 +38,13 @@ STANDARD_NGRAMS = 256
 # A shorter text counts as if it were filled up to so many n-grams with neutral ones.
 FEWEST_NGRAMS = 64
 
-# A word is barred if its tie to the toxic label is less likely than this by chance.
+# A word or stem is barred if its tie to the toxic label is less likely than this by chance.
 BARRING_CHANCE = 1e-8
 
+# A stem is so many first bytes of a longer word. It recurs in a text if it starts two words, and one in so many.
+STEM_BYTES = range(4, 9)
+WORDS_PER_RECURRENCE = 400
+
 # Stands for a word that repeats the one before it, so that stuttering is one feature whatever the word.
 DITTO = np.uint64(3)
 
@@ -50,7 +63,8 @@ def resample_by_importance(
     ``labels`` has ``doc_id``, ``quality`` and ``toxic``. The target is the documents that are only ever labelled
     with quality 1 and never as toxic. At most ``max_labels`` labelled ids, chosen by hash, are learned from.
     The raw model counts all of ``docs``. The target model gives no probability to words that occur
-    almost only in toxic documents, so a document with such a word has weight zero.
+    almost only in toxic documents, so a document with such a word has weight zero. The same goes for
+    stems that recur almost only there, which catches inflected forms that are each too rare to be learned.
 
     By default ``k`` is the number of documents whose mean log ratio per n-gram is at least
     ``min_log_ratio``: those that the target explains about as well as the corpus does.
@@ -63,7 +77,7 @@ def resample_by_importance(
     texts, sample = texts_of(docs, text_hash()), _sample_labels(labels, max_labels)
     labelled = texts.join(F.broadcast(sample), "doc_id", "left")
     log_ratios = _fit_log_ratios(labelled.select("text", "is_target").fillna(False), buckets)
-    barred = _barred_words(labelled.where("is_toxic IS NOT NULL").select("text", "is_toxic"))
+    barred = _barred_cues(labelled.where("is_toxic IS NOT NULL").select("text", "is_toxic"))
 
     score = partial(_score, log_ratios=log_ratios, barred=barred)
     scored = texts.mapInArrow(score, "doc_id long, text_hash long, n_ngrams long, log_weight double")
@@ -109,10 +123,31 @@ def _fit_log_ratios(texts: DataFrame, buckets: int) -> np.ndarray:
     return np.log(target / raw)
 
 
-def _barred_words(labelled: DataFrame) -> np.ndarray:
-    """Words that are in one in a hundred toxic documents or more, and twenty times as often there as elsewhere.
+def _sightings(cues: np.ndarray, rows: np.ndarray, row_count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct pair of a cue and a row, sorted by cue, and how often it occurs."""
+    distinct, kinds = np.unique(cues, return_inverse=True)
+    pairs, counts = count_distinct(kinds * row_count + rows)
+    return distinct[pairs // row_count], pairs % row_count, counts
+
+
+def _recurring_stems(texts: ArrowColumn, among: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the stems that recur in a text and the rows of those texts. Case is ignored in A-Z."""
+    data, starts, ends, bounds = locate_words(texts, MARKS_APART)
+    heads, owners = eight_bytes_at(np.frombuffer(data.lower(), np.uint8))[starts], owners_of(bounds)
+    lengths, needed = ends - starts, np.maximum(np.diff(bounds) / WORDS_PER_RECURRENCE, 2)
+    for size in STEM_BYTES:
+        longer = np.flatnonzero(lengths > size)
+        stems, rows = heads[longer] << np.uint64(64 - 8 * size), owners[longer]
+        wanted = slice(None) if among is None else np.isin(stems, among)
+        stems, rows, counts = _sightings(stems[wanted], rows[wanted], len(texts))
+        recurs = counts >= needed[rows]
+        yield stems[recurs], rows[recurs]
+
+
+def _barred_cues(labelled: DataFrame) -> np.ndarray:
+    """Words and recurring stems that are in one in a hundred toxic documents, and twenty times as many as others.
 
-    The first condition bounds their number by a hundred times the words of an average toxic document.
+    The first condition bounds their number by a hundred times the cues of an average toxic document.
     """
     toxic, every = labelled.agg(F.count_if("is_toxic"), F.count("*")).first()
     if not 0 < toxic < every:
@@ -121,17 +156,17 @@ def _barred_words(labelled: DataFrame) -> np.ndarray:
     def count_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in in_portions(batches, "text", 2 * PORTION_BYTES):
             words = split_words(portion["text"], MARKS_APART, lower=False)
-            distinct, kinds = np.unique(words.hashes, return_inverse=True)
-            sightings, _ = count_distinct(kinds * portion.num_rows + owners_of(words.bounds))
-            kinds, rows = np.divmod(sightings, portion.num_rows)
-            in_toxic = np.bincount(kinds[numbers(portion["is_toxic"])[rows]], minlength=len(distinct))
-            yield pa.record_batch({"word": distinct.view(np.int64), "toxic": in_toxic, "every": np.bincount(kinds)})
-
-    counts = labelled.mapInArrow(count_documents, "word long, toxic long, every long")
-    counts = counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("every").alias("every"))
+            whole_words = _sightings(words.hashes, owners_of(words.bounds), portion.num_rows)[:2]
+            for cues, rows in (whole_words, *_recurring_stems(portion["text"])):
+                distinct, in_all = count_distinct(cues)
+                in_toxic = row_sums(numbers(portion["is_toxic"])[rows], bounds_of(in_all))
+                yield pa.record_batch({"cue": distinct.view(np.int64), "toxic": in_toxic, "every": in_all})
+
+    counts = labelled.mapInArrow(count_documents, "cue long, toxic long, every long")
+    counts = counts.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("every").alias("every"))
     enough = max(toxic / 100, math.log(BARRING_CHANCE) / math.log(toxic / every))
     barred = counts.where((F.col("toxic") >= enough) & (F.col("toxic") >= 20 * (F.col("every") - F.col("toxic"))))
-    return np.array([row.word for row in barred.collect()], np.int64).view(np.uint64)
+    return np.array([row.cue for row in barred.collect()], np.int64).view(np.uint64)
 
 
 def _score(batches: Iterable[pa.RecordBatch], log_ratios: np.ndarray, barred: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -140,6 +175,8 @@ def _score(batches: Iterable[pa.RecordBatch], log_ratios: np.ndarray, barred: np
         n_ngrams = len(features) * words.counts
         means = row_sums(log_ratios[features].sum(axis=0), words.bounds) / np.maximum(n_ngrams, FEWEST_NGRAMS)
         is_zero = (n_ngrams == 0) | (row_sums(np.isin(words.hashes, barred), words.bounds) > 0)
+        for _, rows in _recurring_stems(portion["text"], among=barred):
+            is_zero[rows] = True
         columns = {name: portion[name] for name in ("doc_id", "text_hash")}
         columns |= {"n_ngrams": n_ngrams, "log_weight": pa.array(means * STANDARD_NGRAMS, mask=is_zero)}
         yield from pa.table(columns).to_batches()

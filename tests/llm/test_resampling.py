@@ -34,6 +34,18 @@ def test_unlabelled_junk_and_toxic_texts_go_and_clean_ones_stay(docs_of, labels_
     assert rows_of(result, "rank", "kept") == [(rank, rank < len(kept)) for rank in range(600 + len(odd_rows()))]
 
 
+def test_an_insult_is_caught_in_forms_that_no_labelled_text_has(docs_of, labels_of):
+    def text(number: int) -> str:
+        # An invented insult in forms that never repeat. One stray word that begins like it is harmless.
+        forms = {0: [f"Blorp{number}en", f"blorp{number}ig"], 1: [f"blorp{number}"]}
+        return " ".join([prose(number, 200), *forms.get(number % 10, [])])
+
+    rows = [(number, text(number)) for number in range(600)] + [(601, f"{prose(601, 5000)} blorpa blorpo")]
+    labels = labels_of([(number, 1, int(number % 10 == 0)) for number in range(300)])
+    rejected = resample_by_importance(docs_of(rows), labels, buckets=1024).where("NOT kept")
+    assert rows_of(rejected, "doc_id") == [(number,) for number in range(0, 600, 10)]
+
+
 def test_a_small_sample_favours_texts_in_proportion_to_their_weights(docs_of, labels_of):
     common, rare = "a b " * 200, "a b " * 200 + "a c"
     docs = docs_of([(number, (common, rare)[number % 2]) for number in range(6000)])
