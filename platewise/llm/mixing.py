@@ -57,8 +57,8 @@ def mix_sources(
     before all others of its source were, and a large source is spread over many tasks.
 
     A null source is a source like any other. A row counts ``tokens``, by default ``word_count``, and at
-    least one, so null and empty texts take part. Repeated rows and null ids are drawn like other rows.
-    No rows give no draws.
+    least one, so null and empty texts take part, as do null ids. Rows that agree in source, id and text
+    are drawn together, as if they were one large document. No rows give no draws.
     """
     apply_defaults(docs.sparkSession)
     size = F.greatest((word_count() if tokens is None else tokens).cast("long"), F.lit(1)).alias("n_tokens")
