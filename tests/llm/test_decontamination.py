@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from platewise.llm.decontamination import Alignment, decontaminate, find_leaks
 from platewise.llm.latent import Passages, right_singular_vectors
 from platewise.llm.queries import benchmark_leaks
+from platewise.llm.shortlisting import Shortlist
 from tests.comparing import rows_of
 from tests.llm.texts import edited, odd_rows, prose
 
@@ -78,6 +79,43 @@ def test_copies_and_rewordings_are_found_and_clean_texts_are_not(docs_of, items_
     assert rows_of(find_leaks(docs_of(rows), items_of(items), block_bytes=6000), "doc_id", "item_id") == expected
 
 
+def test_short_leaks_are_found_among_ten_thousand_items(docs_of, items_of):
+    # Items and documents are made up for the test, of numbered words.
+    random = np.random.default_rng(0)
+
+    def words(count: int) -> list[str]:
+        return [f"w{number}" for number in random.integers(50_000, size=count)]
+
+    items = [words(8 if number % 4 == 0 else 32) for number in range(10_000)]
+
+    def leak(number: int) -> list[str]:
+        item = items[number]
+        copied = [word if place % 4 else "other" for place, word in enumerate(item)]
+        return [item, item[9:22], copied, [*item[::2], *words(70), f"answer{number}"]][number % 4]
+
+    docs = docs_of([(number, " ".join([*words(40 + number % 17), *leak(number), *words(40)])) for number in range(200)])
+    benchmark = items_of([(number, " ".join(item), f"answer{number}") for number, item in enumerate(items)])
+    assert rows_of(find_leaks(docs, benchmark), "doc_id", "item_id") == [(number, number) for number in range(200)]
+
+
+@pytest.mark.parametrize(("min_weight", "run_words"), [(0.4, 13), (0.9, 2), (0, 40)])
+def test_the_shortlist_holds_all_that_aligning_every_pair_finds(min_weight, run_words, monkeypatch):
+    monkeypatch.setattr("platewise.llm.shortlisting._CELLS_AT_ONCE", 1)
+    random = np.random.default_rng(0)
+    texts = [" ".join(f"w{word}" for word in random.integers(150, size=size)) for size in range(120)]
+    items, passages = Passages(pa.array(texts[:60]), 64), Passages(pa.array(texts), 64)
+    patterns = np.hstack([items.words[items.rows + step] for step in (0, 1)])
+    contexts = np.hstack([passages.words[passages.rows + step] for step in (-1, 0, 1, 2)])
+    weights = (patterns > 0) * (patterns % 9 + 1.0)
+    weights /= weights.sum(axis=1, keepdims=True)
+
+    found, sought = np.divmod(np.arange(len(contexts) * len(patterns)), len(patterns))
+    alignment = Alignment(patterns[sought], contexts[found])
+    wanted = alignment.have_run(run_words) | ((weights[sought] * alignment.occurring()).sum(axis=1) >= min_weight)
+    lots = Shortlist(patterns, weights, min_weight, run_words).pairs(passages)
+    assert wanted.any() and set(zip(found[wanted], sought[wanted])) <= {pair for lot in lots for pair in zip(*lot)}
+
+
 def test_only_the_rows_with_a_leak_go(docs_of, items_of):
     item = prose("item", 30)
     docs = docs_of([(1, item), (1, item), (1, prose(1, 30)), (2, None), (None, prose(2, 30))])
