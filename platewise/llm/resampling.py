@@ -145,9 +145,9 @@ def _recurring_stems(texts: ArrowColumn, among: np.ndarray | None = None) -> Ite
 
 
 def _barred_cues(labelled: DataFrame) -> np.ndarray:
-    """Words and recurring stems that are in one in a hundred toxic documents, and twenty times as many as others.
+    """Words and recurring stems in too many toxic documents for chance, and in twenty times as many as others.
 
-    The first condition bounds their number by a hundred times the cues of an average toxic document.
+    Only labelled documents are read, so the bound on the labels also bounds the number of cues.
     """
     toxic, every = labelled.agg(F.count_if("is_toxic"), F.count("*")).first()
     if not 0 < toxic < every:
@@ -164,9 +164,9 @@ def _barred_cues(labelled: DataFrame) -> np.ndarray:
 
     counts = labelled.mapInArrow(count_documents, "cue long, toxic long, every long")
     counts = counts.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("every").alias("every"))
-    enough = max(toxic / 100, math.log(BARRING_CHANCE) / math.log(toxic / every))
+    enough = math.log(BARRING_CHANCE) / math.log(toxic / every)
     barred = counts.where((F.col("toxic") >= enough) & (F.col("toxic") >= 20 * (F.col("every") - F.col("toxic"))))
-    return np.array([row.cue for row in barred.collect()], np.int64).view(np.uint64)
+    return numbers(barred.select("cue").toArrow()["cue"]).view(np.uint64)
 
 
 def _score(batches: Iterable[pa.RecordBatch], log_ratios: np.ndarray, barred: np.ndarray) -> Iterator[pa.RecordBatch]:

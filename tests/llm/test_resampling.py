@@ -46,6 +46,15 @@ def test_an_insult_is_caught_in_forms_that_no_labelled_text_has(docs_of, labels_
     assert rows_of(rejected, "doc_id") == [(number,) for number in range(0, 600, 10)]
 
 
+def test_an_insult_of_a_small_group_is_barred_however_many_other_texts_are_toxic(docs_of, labels_of):
+    # Both insults are made up for the test. The rare one is in 15 of 2,000 labelled toxic texts.
+    insults = dict.fromkeys(range(2000), "blorp") | dict.fromkeys([*range(15), 10_000], "zork")
+    rows = [(number, f"some plain words {insults.get(number, '')}") for number in range(10_002)]
+    labels = labels_of([(number, 1, int(number < 2000)) for number in range(10_000)])
+    barred = resample_by_importance(docs_of(rows), labels, buckets=1024).where("log_weight IS NULL AND NOT kept")
+    assert rows_of(barred, "doc_id") == [(number,) for number in sorted(insults)]
+
+
 def test_a_small_sample_favours_texts_in_proportion_to_their_weights(docs_of, labels_of):
     common, rare = "a b " * 200, "a b " * 200 + "a c"
     docs = docs_of([(number, (common, rare)[number % 2]) for number in range(6000)])
