@@ -4,8 +4,8 @@ Spark writes the rows of each change into a new folder, ``<table>/<random name>`
 have succeeded, one small file under ``_releases`` records which folders make up each table. Readers
 follow the newest release, so a job that stops midway leaves no trace in any table.
 
-New rows are written as they come. Changing or removing rows replaces the whole partitions that hold
-them, days or blocks of ids, and leaves all others alone.
+A table's first rows are written as they come. After that, adding, changing or removing rows replaces
+the whole partitions that hold them, days or blocks of ids, and leaves all others alone.
 """
 
 from __future__ import annotations
@@ -31,9 +31,6 @@ from platewise.sources.partitioning import (
 )
 from platewise.sources.schema import ORDER_ARCHIVE, TABLES
 
-# After so many appends, their rows are sorted into the table's partitions.
-MAX_LOOSE_FOLDERS = 24
-
 _PARTITION = "partition_number"
 
 
@@ -288,8 +285,8 @@ class Warehouse:
         """Write a change, and return the table's layout after it."""
         table, layout = change.table, self._layout_for(change)
         if isinstance(change, Replace | Append):
-            layout = replace(layout, loose=[*layout.loose, *self._staged(change).folders])
-            return layout if len(layout.loose) <= MAX_LOOSE_FOLDERS else self._rewritten(table, layout)
+            extended = replace(layout, loose=[*layout.loose, *self._staged(change).folders])
+            return self._rewritten(table, extended) if layout.folders else extended
 
         layout = replace(layout, key=list(change.key))
         if isinstance(change, Delete) and layout.extends_base:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from platewise import Warehouse
 from platewise.session import clearing_spools, materialize, run_together, shared_folder, spool
-from platewise.sources import warehouse as warehouses
 from platewise.sources.partitioning import IDS_PER_PARTITION
 from platewise.sources.warehouse import Append, Delete, Mark, Replace, Upsert
 from tests.building import later
@@ -39,8 +38,7 @@ def test_a_job_that_was_overtaken_cannot_publish(spark, tmp_path):
     assert Warehouse(spark, tmp_path).marks == {"batch": 1}
 
 
-def test_many_small_changes_end_up_in_few_folders(spark, tmp_path, settings, monkeypatch):
-    monkeypatch.setattr(warehouses, "MAX_LOOSE_FOLDERS", 2)
+def test_many_small_changes_end_up_in_few_folders(spark, tmp_path, settings):
     settings({IDS_PER_PARTITION: "3"})
     latest = {}
     for step in range(15):
@@ -59,6 +57,19 @@ def test_many_small_changes_end_up_in_few_folders(spark, tmp_path, settings, mon
     assert rows_of(spark.read.parquet(*warehouse.paths("state"))) == sorted(latest.items())
 
 
+def test_an_append_replaces_only_the_partition_that_it_adds_to(spark, tmp_path, settings):
+    settings({IDS_PER_PARTITION: "10"})
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.publish(Append("log", numbers(spark, 0, 14)))
+    warehouse.publish(Append("log", numbers(spark, 15, 24)))
+    before = set(warehouse.paths("log"))
+    warehouse.publish(Append("log", numbers(spark, 25, 26)))
+    warehouse.publish(Append("log", numbers(spark, 0, 0).limit(0)))
+    after = set(warehouse.paths("log"))
+    assert (len(before), len(after), len(before & after)) == (3, 3, 2)
+    assert rows_of(warehouse.read("log"), "id") == [(number,) for number in range(27)]
+
+
 def test_a_change_and_a_lookup_touch_only_their_partitions_and_old_folders_can_go(spark, tmp_path, settings):
     settings({IDS_PER_PARTITION: "10"})
     warehouse = Warehouse(spark, tmp_path)
