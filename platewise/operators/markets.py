@@ -15,7 +15,6 @@ TOWN_GAP_METRES = 30_000
 
 # A market that runs short takes in neighbours until it has enough drivers, or this many times its own.
 GROWTH = 2
-MOST_OF_THE_FLEET = 0.75
 
 _TOLERANCE_METRES = 0.01
 
@@ -71,9 +70,6 @@ class Markets:
             members |= self._market == neighbour
             if self._drivers[members].sum() >= min(enough, self._requests[members].sum()):
                 break
-        # Beside a market that has most of the fleet and is still short, little is left to be served side by side.
-        if self._requests[members].sum() > self._drivers[members].sum() > self._drivers.sum() * MOST_OF_THE_FLEET:
-            members[:] = True
         self._market[members], self._resume[members] = self._market[cell], self._resume[members].min()
         self._clearance[members] = [self._gaps_to_foreign_drivers(each).min() for each in np.flatnonzero(members)]
         return members

@@ -133,6 +133,17 @@ def test_one_dry_town_sends_only_its_neighbours_back_to_work(spark):
     assert later and all(batch.where("location.lon > -80").isEmpty() for batch in later)
 
 
+def test_a_shortage_in_most_of_the_fleet_leaves_a_far_town_alone(spark):
+    dice, towns = random.Random(5), [(0.0, 45.0), (5.0, 45.0), (10.0, 45.0), (100.0, 45.0)]
+    drivers = [spot for town, count in zip(towns, (40, 40, 10, 10)) for spot in scattered(dice, count, [town])]
+    sites = scattered(dice, 85, towns[:1]) + scattered(dice, 5, towns[-1:])
+    with patch.object(matching, "_taken_drivers", wraps=matching._taken_drivers) as step:
+        matches = matching.match_in_turn(located(spark, "turn", sites), located(spark, "driver_id", drivers))
+    assert rows_of(matches, "turn", "driver_id") == one_at_a_time(sites, drivers)
+    _, *later = (call.args[0] for call in step.call_args_list)
+    assert later and all(batch.where("location.lon > 50").isEmpty() for batch in later)
+
+
 def test_dispatch_books_each_driver_once_across_runs(warehouse_of, stop_before_release):
     address = {"location": "POINT(0.5 0.5)", "instructions": None}
     warehouse = warehouse_of(
