@@ -1,15 +1,16 @@
 """Finding benchmark items in a corpus, word for word or reworded.
 
-A document passage that shares enough words with a benchmark passage is a candidate, and is then checked by
-their longest common subsequence and, if they agree only in part, by whether the document gives the item's
-answer. Matches are scored by their cosine in one latent space. That cosine rules out no candidate, because
-a short quotation can leave a passage far from the item that it quotes.
+Passages of both are mapped into one latent space. A document passage that lies close to a benchmark
+passage is a candidate, and is then checked on its words: by their longest common subsequence and, if
+they agree only in part, by whether the document gives the item's answer. A short quotation can leave a
+passage far from the item that it quotes, so distant pairs are checked too if they share enough words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -20,9 +21,8 @@ from pyspark.sql import functions as F
 
 from platewise.llm.arrays import in_portions, numbers
 from platewise.llm.corpus import matching_rows, stage, text_hash, texts_of, whole_text
-from platewise.llm.latent import STRIDE, Passages, fit_term_vectors
+from platewise.llm.latent import PORTION_BYTES, STRIDE, Passages, fit_term_vectors
 from platewise.llm.shortlisting import Shortlist
-from platewise.llm.summing import PORTION_BYTES
 from platewise.llm.words import Words
 
 # Taken for the answer of an item that states none: its last words.
@@ -32,7 +32,9 @@ MATCH_SCHEMA = (
     "doc_id long, text_hash long, item_id long, start long, cosine double, overlap double, has_answer boolean"
 )
 
-_PAIRS_AT_ONCE = 4096
+_COSINES_AT_ONCE = 1 << 18
+_PAIRS_AT_ONCE = 2048
+_ROUNDING = 1e-3
 
 
 class Criteria(NamedTuple):
@@ -42,12 +44,17 @@ class Criteria(NamedTuple):
     common subsequence, and of its IDF weight that is present at all. An overlap of ``copied`` is a match, and
     one of ``reworded`` is if the document also holds the answer. So is any unbroken run of ``quoted_words``.
     Fewer than ``min_words`` in common never are.
+
+    The latent search retrieves the pairs with a cosine of ``min_cosine`` or more. ``check_distant`` adds those
+    below it that could still match, so that none is missed.
     """
 
     copied: float = 0.6
     reworded: float = 0.4
     quoted_words: int = 13
     min_words: int = 8
+    min_cosine: float = 0.5
+    check_distant: bool = True
 
 
 def find_leaks(
@@ -103,8 +110,13 @@ class Alignment:
     """
 
     def __init__(self, patterns: np.ndarray, contexts: np.ndarray):
-        are_equal = np.where(contexts > 0, contexts, 1)[:, :, None] == patterns[:, None, :]
-        self._masks = np.packbits(are_equal.ravel(), bitorder="little").view("<u4").reshape(contexts.shape).T.copy()
+        contexts, patterns = np.maximum(contexts, 1).T.copy(), patterns.T.copy()
+        octets = np.zeros((4, *contexts.shape), np.uint8)
+        for place in reversed(range(32)):
+            octet = octets[place // 8]
+            octet += octet
+            octet += (contexts == patterns[place]).view(np.uint8)
+        self._masks = np.stack(octets, axis=-1).view("<u4")[..., 0]
 
     def subsequence_lengths(self) -> np.ndarray:
         state = np.full(self._masks.shape[1], 0xFFFFFFFF, np.uint32)
@@ -118,9 +130,10 @@ class Alignment:
 
     def have_run(self, words: int) -> np.ndarray:
         """Whether so many words follow each other in both."""
-        runs = self._masks
-        for _ in range(words - 1):
-            runs = runs[:-1] & runs[1:] >> 1
+        runs, length = self._masks, 1
+        while length < words:
+            more = min(length, words - length)
+            runs, length = runs[:-more] & runs[more:] >> more, length + more
         return runs.any(axis=0)
 
 
@@ -150,23 +163,49 @@ def _search(
     )
     for portion in in_portions(batches, "text", PORTION_BYTES):
         passages = Passages(portion["text"], len(idf))
-        for found, sought in _in_lots(shortlist.pairs(passages)):
+        vectors = _unit_rows(passages.project(term_vectors))
+        candidates = _close_pairs(vectors, queries.vectors, criteria.min_cosine)
+        if criteria.check_distant:
+            distant = _distant_pairs(_in_lots(shortlist.pairs(passages)), vectors, queries.vectors, criteria.min_cosine)
+            candidates = chain(candidates, distant)
+        for found, sought in _in_lots(candidates):
             matches = _check(passages, found, queries, sought, criteria)
             chosen = numbers(matches["candidate"])
-            vectors = _unit_rows(passages.project_some(term_vectors, found[chosen]))
             rows = portion.select(["doc_id", "text_hash"]).take(passages.owners[found[chosen]])
             columns = {
                 "doc_id": rows["doc_id"],
                 "text_hash": rows["text_hash"],
                 "item_id": items.value["item_id"].take(queries.owners[sought[chosen]]),
                 "start": passages.starts[found[chosen]],
-                "cosine": np.einsum("ij,ij->i", vectors, queries.vectors[sought[chosen]]).astype(np.float64),
+                "cosine": np.vecdot(vectors[found[chosen]], queries.vectors[sought[chosen]]).astype(np.float64),
                 "overlap": matches["overlap"],
                 "has_answer": matches["has_answer"],
             }
             yield from pa.table(columns).to_batches()
 
 
+def _close_pairs(
+    vectors: np.ndarray, queries: np.ndarray, min_cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The latent search: every passage and query whose unit vectors have at least ``min_cosine``."""
+    if not len(queries):
+        return
+    step = max(_COSINES_AT_ONCE // len(queries), STRIDE)
+    for first in range(0, len(vectors), step):
+        is_close = vectors[first : first + step] @ queries.T >= min_cosine
+        found, sought = np.divmod(np.flatnonzero(is_close), len(queries))
+        yield first + found, sought
+
+
+def _distant_pairs(
+    lots: Iterable[np.ndarray], vectors: np.ndarray, queries: np.ndarray, min_cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs among ``lots`` that the latent search leaves out, or may by rounding."""
+    for found, sought in lots:
+        is_distant = np.vecdot(vectors[found], queries[sought]) < min_cosine + _ROUNDING
+        yield found[is_distant], sought[is_distant]
+
+
 def _check(
     passages: Passages, found: np.ndarray, queries: _Queries, sought: np.ndarray, criteria: Criteria
 ) -> pa.Table:
@@ -201,11 +240,13 @@ def _in_lots(pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndar
 
 
 def _spans(rows: np.ndarray, firsts: np.ndarray, strides: int) -> np.ndarray:
-    return rows[firsts[:, None] + np.arange(strides)].reshape(len(firsts), strides * STRIDE)
+    return rows.take(firsts[:, None] + np.arange(strides), axis=0).reshape(len(firsts), strides * STRIDE)
 
 
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-20)[:, None]
+    """Scale the rows to unit length, in place."""
+    vectors /= np.maximum(np.sqrt(np.vecdot(vectors, vectors)), 1e-20)[:, None]
+    return vectors
 
 
 def _spelled(words: Words, text: int) -> bytes:

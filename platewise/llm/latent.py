@@ -21,8 +21,11 @@ from platewise.llm.words import WITHOUT_MARKS, split_words
 STRIDE = 16
 OVERSAMPLING = 8
 
+# The vectors of so much text stay in the processor's cache from one step to the next.
+PORTION_BYTES = 1 << 18
+
 _WORDS_PER_TASK = 1 << 25
-_ROWS_IN_CACHE = 256
+_VECTORS_IN_CACHE = 1024
 
 
 class Passages:
@@ -38,9 +41,10 @@ class Passages:
         strides = -(-found.counts // STRIDE)
         first_rows = bounds_of(strides + 2) + 1
         self.words = np.zeros((first_rows[-1], STRIDE), np.uint32)
-        self.words.ravel()[ranges(STRIDE * first_rows[:-1], found.counts)] = found.hashes | np.uint64(1 << 31)
-        self.terms = np.where(self.words > 0, self.words % np.uint32(term_count - 1) + 1, 0)
-        self.terms = self.terms.astype(np.min_scalar_type(term_count - 1))
+        self.words.ravel()[ranges(STRIDE * first_rows[:-1], found.counts)] = found.hashes.astype(np.uint32) | 1 << 31
+        # NumPy divides by a constant several times as fast as it takes the remainder.
+        remainders = self.words - self.words // (term_count - 1) * (term_count - 1)
+        self.terms = (remainders + (self.words > 0)).astype(np.min_scalar_type(term_count - 1))
 
         counts = np.maximum(strides - 1, strides > 0)
         self.owners, self.rows = owners_of(bounds_of(counts)), ranges(first_rows[:-1], counts)
@@ -49,18 +53,13 @@ class Passages:
     def project(self, term_vectors: np.ndarray) -> np.ndarray:
         """For each passage, the sum of the vectors of its terms. Term 0 must have the zero vector."""
         sums = _sum_rows(term_vectors, self.terms)
-        return sums[self.rows] + sums[self.rows + 1]
-
-    def project_some(self, term_vectors: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-        """``project`` for only the ``chosen`` passages."""
-        rows = self.rows[chosen]
-        return _sum_rows(term_vectors, self.terms[rows]) + _sum_rows(term_vectors, self.terms[rows + 1])
+        return _sum_rows(sums, self.rows[:, None] + np.arange(2))
 
     def add_to_terms(self, passage_vectors: np.ndarray, term_vectors: np.ndarray) -> None:
         """The transpose of ``project``: add each passage's vector to each of its terms."""
-        by_row = np.zeros((len(self.terms), passage_vectors.shape[1]), np.float32)
-        by_row[self.rows] = passage_vectors
-        by_row[self.rows + 1] += passage_vectors
+        by_row = np.zeros((len(self.terms) + 1, passage_vectors.shape[1]), np.float32)
+        by_row[self.rows + 1] = passage_vectors
+        by_row = by_row[:-1] + by_row[1:]
         counts = np.bincount(self.terms.ravel(), minlength=len(term_vectors))
         sources = np.argsort(self.terms.ravel(), kind="stable")[counts[0] :] // STRIDE
         terms = np.flatnonzero(counts[1:]) + 1
@@ -93,7 +92,7 @@ def fit_term_vectors(texts: DataFrame, rank: int, term_count: int, seed: int) ->
         counts[:term_count] += np.bincount(terms.ravel(), minlength=term_count)
         counts[term_count:] += np.bincount(numbers(portion["is_focus"])[passages.owners], minlength=2)
 
-    counts = sum_arrays(texts, "text", count, (term_count + 2,), np.int64)
+    counts = sum_arrays(texts, "text", count, (term_count + 2,), np.int64, PORTION_BYTES)
     ordinary, focused = counts[term_count:].tolist()
     idf = np.log1p((ordinary + focused + 1) / (counts[:term_count] + 1)).astype(np.float32)
     idf[0] = 0
@@ -106,11 +105,12 @@ def fit_term_vectors(texts: DataFrame, rank: int, term_count: int, seed: int) ->
         passages = Passages(portion["text"], term_count)
         images = passages.project(cache["directions"])
         weights = row_weights[numbers(portion["is_focus"])[passages.owners].astype(np.int64)]
-        passages.add_to_terms(images * (weights / np.einsum("ij,ij->i", images, images))[:, None], total)
+        images *= (weights / np.vecdot(images, images))[:, None]
+        passages.add_to_terms(images, total)
 
     # Every task hands on a whole sketch, so tasks are made long enough to be worth one.
     tasks = task_count(texts.sparkSession, (ordinary + focused) * STRIDE, _WORDS_PER_TASK)
-    total = sum_arrays(texts.coalesce(tasks), "text", sketch, shape, np.float32) * idf[:, None]
+    total = sum_arrays(texts.coalesce(tasks), "text", sketch, shape, np.float32, PORTION_BYTES) * idf[:, None]
     return idf, right_singular_vectors(_random_directions(shape, seed), total, rank) * idf[:, None]
 
 
@@ -135,11 +135,10 @@ def _random_directions(shape: tuple[int, int], seed: int) -> np.ndarray:
 def _sum_rows(vectors: np.ndarray, members: np.ndarray) -> np.ndarray:
     """``vectors[members].sum(axis=1)``, a few rows at a time so that the sums stay in the cache."""
     sums = np.empty((len(members), vectors.shape[1]), np.float32)
-    for first in range(0, len(members), _ROWS_IN_CACHE):
-        some = slice(first, first + _ROWS_IN_CACHE)
-        sums[some] = vectors.take(members[some, 0], axis=0)
-        for column in members[some, 1:].T:
-            sums[some] += vectors.take(column, axis=0)
+    ones, step = np.ones(members.shape[1], np.float32), _VECTORS_IN_CACHE // members.shape[1]
+    for first in range(0, len(members), step):
+        some = slice(first, first + step)
+        np.matmul(ones, vectors.take(members[some].T, axis=0).reshape(len(ones), -1), out=sums[some].ravel())
     return sums
 
 

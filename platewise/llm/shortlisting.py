@@ -45,8 +45,8 @@ class Shortlist:
             rows = passages.words[top : top + step + 3]
             hits = self._words.find(rows.ravel()), self._runs.find(_run_hashes(rows.ravel(), self._run_words))
             places, patterns, weights = map(np.concatenate, zip(*hits))
-            by_row = np.bincount(places // STRIDE * width + patterns, weights, len(rows) * width)
-            by_row = by_row.astype(np.float32).reshape(len(rows), width)
+            by_row = np.zeros((len(rows), width), np.float32)
+            np.add.at(by_row.ravel(), places // STRIDE * width + patterns, weights)
             by_two = by_row[:-1] + by_row[1:]
             is_enough = by_two[:-2] + by_two[2:] >= self._needed
             found, sought = np.divmod(np.flatnonzero(is_enough[passages.rows[first:end] - 1 - top]), width)

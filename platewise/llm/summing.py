@@ -21,7 +21,12 @@ _SLICE_SCHEMA = "start long, values binary"
 
 
 def sum_arrays(
-    rows: DataFrame, column: str, add: Callable[[pa.Table, np.ndarray], None], shape: tuple[int, ...], dtype
+    rows: DataFrame,
+    column: str,
+    add: Callable[[pa.Table, np.ndarray], None],
+    shape: tuple[int, ...],
+    dtype,
+    portion_bytes: int = PORTION_BYTES,
 ) -> np.ndarray:
     """Call ``add(portion, array)`` on all rows, in portions measured by ``column``, and total the arrays.
 
@@ -31,7 +36,7 @@ def sum_arrays(
 
     def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         array = np.zeros(shape, dtype)
-        for portion in in_portions(batches, column, PORTION_BYTES):
+        for portion in in_portions(batches, column, portion_bytes):
             add(portion, array)
         if array.any():
             starts = np.arange(0, array.size, SLICE_LENGTH)

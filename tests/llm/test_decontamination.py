@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from platewise.llm.decontamination import Alignment, decontaminate, find_leaks
+from platewise.llm.decontamination import Alignment, Criteria, decontaminate, find_leaks
 from platewise.llm.latent import Passages, right_singular_vectors
 from platewise.llm.queries import benchmark_leaks
 from platewise.llm.shortlisting import Shortlist
@@ -79,6 +79,22 @@ def test_copies_and_rewordings_are_found_and_clean_texts_are_not(docs_of, items_
     assert rows_of(find_leaks(docs_of(rows), items_of(items), block_bytes=6000), "doc_id", "item_id") == expected
 
 
+def test_the_latent_search_retrieves_copies_and_edits_on_its_own(docs_of, items_of):
+    # Items and documents are made up for the test.
+    items = [(number, prose(f"item {number}", 40)) for number in range(20)]
+    leaks = [edited(text, number, 4) if number % 2 else text for number, text in items]
+    rows = [(number, f"{prose(number, 30 + number)} {leak} {prose(-number, 60)}") for number, leak in enumerate(leaks)]
+    docs = docs_of([*rows, *((number, prose(number, 300)) for number in range(100, 150))])
+
+    def found(**criteria) -> list[tuple]:
+        return rows_of(find_leaks(docs, items_of(items), Criteria(**criteria)), "doc_id", "item_id")
+
+    expected = [(number, number) for number in range(20)]
+    assert found(check_distant=False) == expected
+    assert found(check_distant=False, min_cosine=1.1) == []
+    assert found(min_cosine=1.1) == expected
+
+
 def test_short_leaks_are_found_among_ten_thousand_items(docs_of, items_of):
     # Items and documents are made up for the test, of numbered words.
     random = np.random.default_rng(0)
