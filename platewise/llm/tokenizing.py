@@ -6,16 +6,18 @@ import os
 import string
 from collections.abc import Iterable, Iterator
 from functools import cached_property
-from itertools import chain
+from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
-from platewise.llm.arrays import ArrowColumn, bounds_of, in_portions, pack, ranges
+from platewise.llm.arrays import ArrowColumn, bounds_of, in_portions, numbers, pack, ranges
 from platewise.llm.corpus import texts_of
-from platewise.llm.words import hash_slices, locate_words
+from platewise.llm.words import Slices, hash_slices, locate_words
 
 PORTION_BYTES = 2 << 20
 REMEMBERED_WORDS = 2_000_000
@@ -24,12 +26,22 @@ REMEMBERED_WORDS = 2_000_000
 _WORDS_PER_CALL = 32
 _DIVIDER = " ~ "
 
+# A plain word consists of the small letters of ASCII and Latin-1.
+_PLAIN_LETTERS = string.ascii_lowercase + "".join(filter(str.isalpha, map(chr, range(0xDF, 0x100))))
+_CLOSING_MARKS = ".,;:!?"
+_IS_CAPITAL, _IS_SMALL, _IS_CLOSING = (
+    np.isin(np.arange(256), list(characters.encode()))
+    for characters in (string.ascii_uppercase, string.ascii_lowercase, _CLOSING_MARKS)
+)
+
 
 class Encoder:
     """Encodes whole texts, adding no special tokens and ignoring the file's truncation and padding.
 
     A tokenizer that drops blanks gives a word the same ids wherever it stands. It is then asked only
     about words that this worker has not met yet. The memory starts afresh at ``REMEMBERED_WORDS``.
+    If it also folds case and sets marks apart, "Word," is remembered as "word" and ",", and plain words
+    reach its model without the normalizing and pattern matching that would leave them as they are.
     """
 
     def __init__(self, definition: str):
@@ -58,35 +70,78 @@ class Encoder:
         alike = (self._ids_of(f"{blank}of{blank}the{blank}") == apart for blank in string.whitespace)
         return all(alike) and len(self._ids_of(_DIVIDER)) == 1
 
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        """For each id, whether its token bears the model's suffix for the end of a word."""
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends_word[[each for token, each in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        return ends_word
+
+    @cached_property
+    def _plain_tokenizer(self) -> Tokenizer | None:
+        """The same model with only the steps that plain words need, if that gives the same ids."""
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        if any(edge.isalpha() or edge in _CLOSING_MARKS for token in added for edge in (token[0], token[-1])):
+            return None
+        plain = Tokenizer(self._tokenizer.model)
+        plain.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        written = [("".join(chain(*product(_PLAIN_LETTERS, repeat=2))), "")]
+        written += product((f"{capital}a{capital.lower()}" for capital in string.ascii_uppercase), _CLOSING_MARKS)
+        words = [part for word, mark in written for part in (word.lower(), mark) if part]
+        ids = plain.encode(" ".join(words), add_special_tokens=False).ids
+        is_alike = ids == self._ids_of(" ".join(map("".join, written)))
+        return plain if is_alike and self._ends_word[ids].sum() == len(words) else None
+
     def _ids_of(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode_by_word(self, texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
         if len(self._hashes) > REMEMBERED_WORDS:
             self._forget()
-        data, starts, ends, bounds = locate_words(texts)
-        hashes, kinds = np.unique(hash_slices(data, starts, ends), return_inverse=True)
+        words = locate_words(texts)
+        data, starts, ends, bounds = _simplified(words) if self._plain_tokenizer else words
+        hashes, kinds = _distinct(hash_slices(data, starts, ends))
         examples = np.empty(len(hashes), np.int64)
         examples[kinds] = np.arange(len(kinds))
-        is_new = np.searchsorted(self._hashes, hashes) == np.searchsorted(self._hashes, hashes, "right")
-        spans = zip(starts[examples[is_new]].tolist(), ends[examples[is_new]].tolist())
-        self._remember(hashes[is_new], [data[start:end].decode() for start, end in spans])
-
-        entries = np.searchsorted(self._hashes, hashes)
-        firsts, counts = self._firsts[entries][kinds], self._counts[entries][kinds]
-        return self._ids[ranges(firsts, counts)], bounds_of(counts)[bounds]
-
-    def _remember(self, hashes: np.ndarray, words: list[str]) -> None:
-        [divider] = self._ids_of(_DIVIDER)
-        lots = (words[first : first + _WORDS_PER_CALL] for first in range(0, len(words), _WORDS_PER_CALL))
-        marked = np.fromiter(chain.from_iterable(self._divided_ids(lot, divider) for lot in lots), np.int64)
-        counts = np.diff(np.flatnonzero(marked == divider), prepend=-1) - 1
-        ids = marked[marked != divider]
         places = np.searchsorted(self._hashes, hashes)
+        is_new = self._hashes.take(places, mode="clip") != hashes if len(self._hashes) else np.ones(len(hashes), bool)
+        starts, ends = starts[examples[is_new]], ends[examples[is_new]]
+        new_words = pack(np.frombuffer(data, np.uint8)[ranges(starts, ends - starts)], bounds_of(ends - starts))
+        self._remember(places[is_new], hashes[is_new], new_words.cast(pa.string()))
+
+        entries = places + bounds_of(is_new)[:-1]
+        firsts, counts = self._firsts[entries].take(kinds), self._counts[entries].take(kinds)
+        return self._ids.take(ranges(firsts, counts)), bounds_of(counts)[bounds]
+
+    def _remember(self, places: np.ndarray, hashes: np.ndarray, words: pa.Array) -> None:
+        is_plain = numbers(pc.match_substring_regex(words, f"^[{_PLAIN_LETTERS}]+$")) & bool(self._plain_tokenizer)
+        firsts, counts = np.empty((2, len(words)), np.int32)
+        parts = [self._ids]
+        for chosen, encode in ((is_plain, self._encode_plain_words), (~is_plain, self._encode_any_words)):
+            ids, counts[chosen] = encode(words.filter(chosen).to_numpy(zero_copy_only=False).tolist())
+            firsts[chosen] = sum(map(len, parts)) + bounds_of(counts[chosen])[:-1]
+            parts.append(ids)
         self._hashes = np.insert(self._hashes, places, hashes)
-        self._firsts = np.insert(self._firsts, places, len(self._ids) + bounds_of(counts)[:-1])
+        self._firsts = np.insert(self._firsts, places, firsts)
         self._counts = np.insert(self._counts, places, counts)
-        self._ids = np.concatenate([self._ids, np.where(ids < 0, divider, ids).astype(np.uint32)])
+        self._ids = np.concatenate(parts)
+
+    def _encode_plain_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_encode_any_words``, but the ids themselves show where each word ends."""
+        texts = (" ".join(lot) for lot in _in_lots(words))
+        encoded = (self._plain_tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        ids = np.fromiter(chain.from_iterable(each.ids for each in encoded), np.uint32)
+        counts = np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
+        return (ids, counts) if len(counts) == len(words) else self._encode_any_words(words)
+
+    def _encode_any_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each has."""
+        [divider] = self._ids_of(_DIVIDER)
+        marked = np.fromiter(chain.from_iterable(self._divided_ids(lot, divider) for lot in _in_lots(words)), np.int64)
+        counts = np.diff(np.flatnonzero(marked == divider), prepend=-1) - 1
+        ids = marked[marked != divider]
+        return np.where(ids < 0, divider, ids).astype(np.uint32), counts
 
     def _divided_ids(self, words: list[str], divider: int) -> list[int]:
         """Each word's ids and then ``divider``. Where a word has that id of its own, it is given as -1."""
@@ -101,6 +156,31 @@ class Encoder:
         self._firsts, self._counts = np.empty(0, np.int32), np.empty(0, np.int32)
 
 
+def _simplified(words: Slices) -> Slices:
+    """Lower a word's first letter and set its closing mark apart, each only where one of a-z stands beside it.
+
+    No accent can then combine with the letter, and the mark belongs to no longer run of marks.
+    """
+    data, starts, ends = np.frombuffer(words.data, np.uint8).copy(), words.starts, words.ends
+    capitals = starts[_IS_CAPITAL.take(data.take(starts))]
+    data[capitals[_IS_SMALL[data[capitals + 1]]]] += ord("a") - ord("A")
+    closed = np.flatnonzero(_IS_CLOSING.take(data.take(ends - 1)))
+    closed = closed[_IS_SMALL[data[ends[closed] - 2]]]
+    marks, bounds = ends[closed] - 1, words.bounds + np.searchsorted(closed, words.bounds)
+    return Slices(data.tobytes(), np.insert(starts, closed + 1, marks), np.insert(ends, closed, marks), bounds)
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and the place of each value among them. Only the distinct ones are sorted."""
+    encoded = pc.dictionary_encode(pa.array(values))
+    distinct, places = np.unique(numbers(encoded.dictionary), return_inverse=True)
+    return distinct, places.take(numbers(encoded.indices))
+
+
+def _in_lots(words: list[str]) -> Iterator[list[str]]:
+    return (words[first : first + _WORDS_PER_CALL] for first in range(0, len(words), _WORDS_PER_CALL))
+
+
 def vocabulary_size(definition: str) -> int:
     """One more than the highest id of a tokenizer."""
     return max(Tokenizer.from_str(definition).get_vocab().values()) + 1

@@ -12,6 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.normalizers import NFC
 
 from platewise.llm.arrays import bounds_of
 from platewise.llm.huffman import Encoded, HuffmanCode, code_lengths
@@ -82,6 +83,34 @@ def test_remembered_words_give_the_ids_of_whole_texts(encoders, texts):
     assert found == [encoders[1].encode(text, add_special_tokens=False).ids for text in texts]
 
 
+PIECES = [*"aJsxéßÿ.,!?' \n\u030c\u0301", "Word", "'ll", "<|endoftext|>", "<|Endoftext|>"]
+
+
+@settings(deadline=None, max_examples=300)
+@given(texts=st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), max_size=5))
+def test_capitals_marks_and_accents_give_the_ids_of_whole_texts(encoders, texts):
+    ids, bounds = encoders[0].encode(pa.array(texts, pa.string()))
+    found = [ids[start:end].tolist() for start, end in zip(bounds, bounds[1:])]
+    assert found == [encoders[1].encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_a_word_is_tokenized_once_whatever_its_first_letter_and_closing_mark():
+    encoder, text = Encoder(Path(tokenizer_path()).read_text(encoding="utf-8")), "Soup, soup. soup Soup soup, Soup."
+    ids, _ = encoder.encode(pa.array([text]))
+    assert [np.append(ids, 1).astype("<u4").tobytes()] == plain_ids([text])
+    assert len(encoder._hashes) == len(["soup", ",", "."])
+
+
+@pytest.mark.parametrize("added, keeps_case", [(["Soup"], False), (["up."], False), ([], True)])
+def test_a_tokenizer_that_tells_spellings_apart_gets_words_as_written(added, keeps_case):
+    tokenizer, text = Tokenizer.from_file(tokenizer_path()), "Soup, soup. soup Soup"
+    tokenizer.add_special_tokens(added)
+    if keeps_case:
+        tokenizer.normalizer = NFC()
+    ids, _ = Encoder(tokenizer.to_str()).encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("name, end_id", [(TOKENIZER_FILE, 1), ("byte_bpe_50k.json", 70_000)])
 def test_files_give_back_the_tokenizers_ids_in_id_order(spark, docs_of, tmp_path, name, end_id):
     rows = [*odd_rows(), *((number, prose(number, 10 * number)) for number in range(30))]
