@@ -11,6 +11,7 @@ from platewise.functions import documents
 from platewise.functions.business import needs_reorder, reorder_quantity, tidy_label
 from platewise.functions.dates import instant, utc_week
 from platewise.functions.numbers import WIDE_TOTAL, or_zero, ratio, rounded_quotient, total, total_where
+from platewise.operators.joins import spread_by
 from platewise.operators.stock import (
     ITEM,
     cooked_lines,
@@ -28,12 +29,16 @@ _STOCK_VALUE = "decimal(31,4)"
 
 
 def ingredient_usage(chain: Chain) -> DataFrame:
-    """Units, orders and cost at today's prices per stock item and week of use."""
+    """Units, orders and cost at today's prices per stock item and week of use.
+
+    Counting orders takes an entry per order and ingredient, so whole orders are first dealt to small tasks.
+    """
+    lines = cooked_lines(chain, chain.orders).withColumn("week_start", utc_week("order_time"))
     return (
-        per_ingredient(with_recipes(chain, cooked_lines(chain, chain.orders)))
-        .groupBy(*ITEM, utc_week("order_time").alias("week_start"))
+        per_ingredient(spread_by(with_recipes(chain, lines), "order_id", chain.row_count("order_items")))
+        .groupBy(*ITEM, "week_start")
         .agg(F.sum("quantity").alias("units_used"), F.count_distinct("order_id").alias("order_count"))
-        .join(stock_items(chain), ITEM)
+        .join(chain.lookup("inventory_items", stock_items(chain)), ITEM)
         .select(
             "inventory_item_id",
             "week_start",

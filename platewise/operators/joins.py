@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -11,10 +12,18 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewise.session import rows_per_task
+
 # Keys are broadcast only if, by ``key_bytes``, they take up no more than this.
 BROADCAST_BYTES = 32 * 2**20
 BYTES_PER_ENTRY = 32
 
+# So many narrow rows, of some 128 bytes each in a hash table, take up that room.
+BROADCAST_ROWS = BROADCAST_BYTES // 128
+
+# A task that groups rows gets about this many times ``rows_per_task`` of them.
+GROUPING_FACTOR = 5
+
 # Wanted ids are summed up in so many stretches, which are then joined into so many ranges for a scan.
 ID_STRETCHES = 4096
 MAX_RANGES = 32
@@ -30,6 +39,26 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def as_lookup(rows: DataFrame, row_count: int) -> DataFrame:
+    """Ready at most ``row_count`` rows, with few to a key, for being the right side of a join.
+
+    Spark judges a few columns of a wide table by their share of its compressed files, and so would send
+    millions of keys through the driver. Beyond ``BROADCAST_ROWS``, each task hashes its own share of them
+    instead. The left side streams past unsorted, so even its hot keys take no memory.
+    """
+    return rows if row_count <= BROADCAST_ROWS else rows.hint("shuffle_hash")
+
+
+def spread_by(rows: DataFrame, key: str, row_count: int) -> DataFrame:
+    """Deal at most ``row_count`` rows by ``key`` to tasks that grow in number with them, not in size.
+
+    Grouping by columns that include ``key`` then needs no further shuffle, and its hash tables stay small.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(row_count / (GROUPING_FACTOR * rows_per_task(spark)))
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), key)
+
+
 def join_on_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join per-key results back onto the rows of each key. As in ``groupBy``, null is a key too.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.business import has_status, needs_reorder, reorder_quantity, stock_status
 from platewise.functions.numbers import TOTAL, or_zero
-from platewise.operators.joins import flag_known, join_on_groups, union_all
+from platewise.operators.joins import as_lookup, flag_known, join_on_groups, union_all
 from platewise.operators.running import Sliced
 from platewise.operators.updates import apply_updates
 from platewise.operators.versions import REQUEST_ORDER
@@ -36,7 +36,7 @@ def dish_recipes(chain: Chain) -> DataFrame:
 
 def with_recipes(chain: Chain, lines: DataFrame) -> DataFrame:
     """The lines of known dishes, each with its ``recipe``."""
-    return lines.join(dish_recipes(chain).drop("restaurant_id"), "menu_item_id")
+    return lines.join(chain.lookup("menu_items", dish_recipes(chain).drop("restaurant_id")), "menu_item_id")
 
 
 def per_ingredient(lines: DataFrame) -> DataFrame:
@@ -52,7 +52,8 @@ def cooked_lines(chain: Chain, orders: DataFrame) -> DataFrame:
     """The lines of the given orders with their site and ``order_time``, leaving out anything cancelled."""
     is_cooked = ~has_status("cancelled")
     lines = chain.order_items.where(is_cooked).select("order_id", "menu_item_id", "quantity")
-    return lines.join(order_headers(orders.where(is_cooked), "order_time"), "order_id")
+    headers = order_headers(orders.where(is_cooked), "order_time")
+    return lines.join(as_lookup(headers, orders.count()), "order_id")
 
 
 def units_used(chain: Chain, orders: DataFrame, *periods: Column) -> DataFrame:

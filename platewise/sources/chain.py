@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.business import has_status
+from platewise.operators.joins import as_lookup
 from platewise.session import apply_defaults
 from platewise.sources.schema import ORDER_ARCHIVE, TABLES
 
@@ -41,6 +42,7 @@ class Chain:
         self.spark = apply_defaults(spark)
         self.has_archive = has_archive
         self._read, self._reading = cache(read), threading.Lock()
+        self._count = cache(lambda name: self.table(name).count())
         self._reopen = reopen or (lambda: Chain(spark, read, has_archive))
 
     @classmethod
@@ -52,6 +54,13 @@ class Chain:
         with self._reading:
             return self._read(name)
 
+    def row_count(self, name: str) -> int:
+        return self._count(name)
+
+    def lookup(self, name: str, rows: DataFrame) -> DataFrame:
+        """``as_lookup`` for ``rows`` that are about as many as those of the named table, or fewer."""
+        return as_lookup(rows, self.row_count(name))
+
     def reopened(self) -> Chain:
         """A new view of the same tables, with the files and releases that have arrived since."""
         return self._reopen()
