@@ -8,11 +8,13 @@ and the branches of one large basket spread over many tasks.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.numbers import ratio
-from platewise.operators.joins import join_on_groups, union_all
+from platewise.operators.joins import as_lookup, join_on_groups, spread_by, union_all
 from platewise.session import materialize, spool
 from platewise.sources.chain import Chain, order_headers
 
@@ -76,17 +78,18 @@ def _single_dishes(chain: Chain, needed: Column) -> tuple[DataFrame, DataFrame]:
     """The dishes that are frequent on their own, and the branches that start from them.
 
     A basket is gathered only after pruning, so it never holds more than the site's frequent dishes.
+    The steps that take an entry per order or line run in small tasks, to which whole orders are dealt.
     """
-    contents = materialize(
-        chain.order_items.select("order_id", F.col("menu_item_id").alias("dish"))
-        .join(order_headers(chain.delivered_orders), "order_id")
-        .distinct()
-    )
-    sites = contents.groupBy("restaurant_id").agg(F.count_distinct("order_id").alias("site_baskets"))
+    by_order = partial(spread_by, key="order_id", row_count=chain.row_count("order_items"))
+    lines = chain.order_items.select("order_id", F.col("menu_item_id").alias("dish"))
+    headers = as_lookup(order_headers(chain.delivered_orders), chain.orders.count())
+    contents = materialize(by_order(lines.join(headers, "order_id")).distinct())
+    orders = by_order(contents.drop("dish"))
+    sites = orders.groupBy("restaurant_id").agg(F.count_distinct("order_id").alias("site_baskets"))
     dishes = contents.groupBy("restaurant_id", "dish").agg(F.count("*").alias("baskets"))
     singles = materialize(join_on_groups(dishes, sites, ["restaurant_id"]).where(F.col("baskets") >= needed))
     whole_baskets = (
-        contents.join(singles.drop("baskets"), ["restaurant_id", "dish"])
+        by_order(contents.join(as_lookup(singles.drop("baskets"), singles.count()), ["restaurant_id", "dish"]))
         .groupBy(*_SITE, "order_id")
         .agg(F.sort_array(F.collect_list("dish")).alias("rest"))
         .withColumns({"dishes": F.array().cast("array<string>"), "baskets": F.lit(1)})

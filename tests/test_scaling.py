@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from platewise.dashboards import combinations
 from platewise.dashboards.stock import ingredient_usage
 from platewise.session import ROWS_PER_TASK
 from tests.comparing import rows_of
@@ -25,3 +26,19 @@ def test_orders_are_counted_per_ingredient_in_more_tasks_as_lines_grow(chain_of,
     assert f", {tasks}), REPARTITION_BY_NUM" in plan_of(usage, capsys)
     found = rows_of(usage, "inventory_item_id", "week_start", "units_used", "order_count")
     assert found == [("1", monday, 500, 250), ("2", monday, 250, 250)]
+
+
+def test_baskets_are_gathered_in_more_tasks_as_lines_grow(chain_of, settings, monkeypatch, capsys):
+    settings({ROWS_PER_TASK: "3"})
+    lines = [{"order_id": order, "menu_item_id": dish} for order in range(1, 151) for dish in "abca"]
+    chain, plans, materialize = chain_of(food_orders=[{}] * 150, order_items=lines), [], combinations.materialize
+
+    def recording(rows):
+        plans.append(plan_of(rows, capsys))
+        return materialize(rows)
+
+    monkeypatch.setattr(combinations, "materialize", recording)
+    assert rows_of(combinations.frequent_dish_sets(chain)) == [(1, "a,b,c", 3, 150, 1.0)]
+    contents, _, baskets, *_ = plans
+    dealt = f", {max(40, chain.spark.sparkContext.defaultParallelism)}), REPARTITION_BY_NUM"
+    assert dealt in contents and dealt in baskets
