@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from platewise.operators.joins import BROADCAST_BYTES, key_bytes, union_all
+from platewise.operators.joins import BROADCAST_BYTES, as_lookup, key_bytes, union_all
 from platewise.operators.validation import breaches, breaks_any, column_rules
-from platewise.session import materialize
+from platewise.session import materialize, run_together, spool
 from platewise.sources.chain import Chain
 from platewise.sources.schema import BUSINESS_TABLES, KITCHENS, Field, Table
 
@@ -64,25 +64,27 @@ def check_unique(chain: Chain) -> DataFrame:
 
 
 def check_references(chain: Chain) -> DataFrame:
-    """Every foreign key value that no parent row has as its id. Archived orders count as parents."""
+    """Every foreign key value that no parent row has as its id. Archived orders count as parents.
+
+    The missing values are found first, from the keys alone, so that a value counts once however many rows
+    hold it. Only these are then looked up among the children.
+    """
 
     def dangling(table: Table, field: Field) -> DataFrame:
         value = F.explode(field.name) if isinstance(field.dtype, ArrayType) else F.col(field.name)
-        return (
-            _all_rows(chain, table.name)
-            .select("id", value.alias("missing_id"))
-            .where(F.col("missing_id").isNotNull())
-            .join(_all_rows(chain, field.parent).select(F.col("id").alias("missing_id")), "missing_id", "left_anti")
-            .select(
-                F.lit(table.name).alias("table_name"),
-                F.col("id").cast("string").alias("row_id"),
-                F.lit(field.name).alias("column_name"),
-                F.col("missing_id").cast("string"),
-            )
+        children = _all_rows(chain, table.name).select("id", value.alias("missing_id"))
+        parents = _all_rows(chain, field.parent).select(F.col("id").alias("missing_id"), F.lit(True).alias("is_known"))
+        keys = parents.union(children.select("missing_id", F.lit(False))).where(F.col("missing_id").isNotNull())
+        missing = spool(keys.groupBy("missing_id").agg(F.bool_or("is_known").alias("is_known")).where("NOT is_known"))
+        return children.join(as_lookup(missing, missing.count()), "missing_id", "left_semi").select(
+            F.lit(table.name).alias("table_name"),
+            F.col("id").cast("string").alias("row_id"),
+            F.lit(field.name).alias("column_name"),
+            F.col("missing_id").cast("string"),
         )
 
-    orphans = (dangling(table, field) for table in BUSINESS_TABLES for field in table.fields if field.parent)
-    return union_all(orphans).distinct()
+    references = [(table, field) for table in BUSINESS_TABLES for field in table.fields if field.parent]
+    return union_all(run_together(chain.spark, lambda reference: dangling(*reference), references)).distinct()
 
 
 def _all_rows(chain: Chain, table: str) -> DataFrame:

@@ -4,6 +4,7 @@ from datetime import date
 
 from platewise.dashboards import combinations
 from platewise.dashboards.stock import ingredient_usage
+from platewise.quality.constraints import check_references
 from platewise.session import ROWS_PER_TASK
 from tests.comparing import rows_of
 
@@ -42,3 +43,21 @@ def test_baskets_are_gathered_in_more_tasks_as_lines_grow(chain_of, settings, mo
     contents, _, baskets, *_ = plans
     dealt = f", {max(40, chain.spark.sparkContext.defaultParallelism)}), REPARTITION_BY_NUM"
     assert dealt in contents and dealt in baskets
+
+
+def test_few_orphans_of_a_large_parent_are_found_without_sorting_the_children(chain_of, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    chain = chain_of(
+        restaurants=[{}],
+        customers=[{}],
+        menu_items=[{"ingredient_ids": ["gone", None, "gone"]}],
+        food_orders=[{}] * 20_000,
+        order_items=[{"order_id": order} for order in (1, 20_000, 20_001, 20_001, None)],
+    )
+    orphans = check_references(chain)
+    assert "SortMergeJoin" not in plan_of(orphans, capsys)
+    assert rows_of(orphans) == [
+        ("menu_items", "1", "ingredient_ids", "gone"),
+        ("order_items", "3", "order_id", "20001"),
+        ("order_items", "4", "order_id", "20001"),
+    ]
