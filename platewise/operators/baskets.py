@@ -61,7 +61,7 @@ def judge_baskets(chain: Chain, requests: DataFrame, price_changes: DataFrame |
         )
         .select("request.*", "is_basket", "lines", "has_unknown_dish", "has_bad_quantity", "amount")
     )
-    baskets = flag_known(baskets, "customer_id", chain.customers, "is_known_customer")
+    baskets = flag_known(baskets, "customer_id", chain.lookup("customers", chain.customers), "is_known_customer")
     baskets = flag_known(baskets, "restaurant_id", chain.restaurants, "is_known_site")
     outcome = (
         F.when(~F.col("is_basket"), "bad_basket")
@@ -161,7 +161,7 @@ def _priced_elements(chain: Chain, requests: DataFrame, price_changes: DataFrame
     prices = chain.menu_items.select(
         F.col("id").alias("menu_item_id"), "restaurant_id", F.col("price").alias("unit_price")
     )
-    priced = elements.join(prices, ["menu_item_id", "restaurant_id"], "left")
+    priced = elements.join(chain.lookup("menu_items", prices), ["menu_item_id", "restaurant_id"], "left")
     if price_changes is None:
         return priced
     events = Sliced(union_all([priced, price_changes]), ["menu_item_id"], [*REQUEST_ORDER, "line_no"])

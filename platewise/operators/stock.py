@@ -28,6 +28,11 @@ def stock_items(chain: Chain) -> DataFrame:
     return chain.inventory_items.withColumnRenamed("id", "inventory_item_id")
 
 
+def only_stocked(chain: Chain, rows: DataFrame) -> DataFrame:
+    """The rows whose ``ITEM`` is in the stock table."""
+    return rows.join(chain.lookup("inventory_items", stock_items(chain)), ITEM, "left_semi")
+
+
 def dish_recipes(chain: Chain) -> DataFrame:
     """Each dish with its site and the distinct entries of its ``recipe``."""
     recipe = F.array_distinct("ingredient_ids").alias("recipe")
@@ -81,8 +86,7 @@ def consumption(chain: Chain, basket_lines: DataFrame) -> DataFrame:
 def draws_per_request(chain: Chain, basket_lines: DataFrame) -> DataFrame:
     """The ``units`` that each request takes from each stock item of its site."""
     return (
-        per_ingredient(with_recipes(chain, basket_lines))
-        .join(stock_items(chain), ITEM, "left_semi")
+        only_stocked(chain, per_ingredient(with_recipes(chain, basket_lines)))
         .groupBy(*ITEM, *REQUEST_ORDER)
         .agg(F.sum("quantity").alias("units"))
     )
@@ -90,8 +94,8 @@ def draws_per_request(chain: Chain, basket_lines: DataFrame) -> DataFrame:
 
 def units_per_basket(chain: Chain, accepted: DataFrame) -> DataFrame:
     """The ``stock_units`` that each accepted basket takes in all. Recipes are expanded once per dish."""
-    stocked = per_ingredient(dish_recipes(chain)).join(stock_items(chain), ITEM, "left_semi")
-    portions = stocked.groupBy("menu_item_id").count()
+    stocked = only_stocked(chain, per_ingredient(dish_recipes(chain)))
+    portions = chain.lookup("menu_items", stocked.groupBy("menu_item_id").count())
     return (
         join_on_groups(accepted.select("request_id", F.inline_outer("lines")), portions, ["menu_item_id"], "left")
         .groupBy("request_id")
@@ -135,7 +139,7 @@ def purchase_orders(chain: Chain, reorders: DataFrame, movements: DataFrame | No
     """
     causes = {"request_id": "long", "business_date": "date"}
     absent = {name: F.lit(None).cast(dtype) for name, dtype in causes.items() if name not in reorders.columns}
-    levels = stock_items(chain).select(*ITEM, "quantity", "reorder_level")
+    levels = chain.lookup("inventory_items", stock_items(chain).select(*ITEM, "quantity", "reorder_level"))
     items = reorders.withColumns(absent).join(levels, "restaurant_id")
     if movements is not None:
         events = union_all([items, movements.join(reorders, "restaurant_id", "left_semi")])

@@ -191,7 +191,7 @@ def stock_changes(chain: Chain, *moves: StockMove) -> list[Change]:
 
 def _stock_move(chain: Chain, log: str, movements: DataFrame, units: Column, *records: Change) -> StockMove:
     """Only the movements that reach a stock item count, and are logged."""
-    movements = materialize(movements.join(stock.stock_items(chain), stock.ITEM, "left_semi"))
+    movements = materialize(stock.only_stocked(chain, movements))
     signed = movements.select(*stock.ITEM, units.alias("units"), "changed_at")
     return StockMove(signed, [Append(log, movements), *records])
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from platewise.operators.joins import in_range_of, join_on_groups, rows_with
+from platewise.operators.joins import as_lookup, in_range_of, join_on_groups, rows_with
 from platewise.session import apply_defaults, fresh_folder, run_together, spool
 from platewise.sources.chain import Chain
 from platewise.sources.files import Folder
@@ -145,6 +145,7 @@ class Warehouse:
         self._releases = Folder(spark, f"{self.folder}/_releases")
         self.release = _newest_release(self._releases)
         self._layouts, self.marks = self._recorded(self.release)
+        self._hidden_counts: dict[str, tuple[list[str], int]] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, data_dir: str | None = None) -> Warehouse:
@@ -261,8 +262,17 @@ class Warehouse:
             return own
         if not layout.key:
             return base.table(table).unionByName(own)
-        hidden = self._scan([*layout.folders, *layout.deleted], layout.columns).select(*layout.key)
-        return join_on_groups(base.table(table), hidden, layout.key, "left_anti").unionByName(own)
+        return join_on_groups(base.table(table), self._hidden(table, layout), layout.key, "left_anti").unionByName(own)
+
+    def _hidden(self, table: str, layout: _Layout) -> DataFrame:
+        """The keys whose base rows give way. They are counted again only when their folders differ."""
+        folders = [*layout.folders, *layout.deleted]
+        keys = self._scan(folders, layout.columns).select(*layout.key)
+        counted, count = self._hidden_counts.get(table, ([], 0))
+        if counted != folders:
+            count = keys.count()
+            self._hidden_counts[table] = folders, count
+        return as_lookup(keys, count)
 
     def _read_around(self, table: str, wanted: DataFrame) -> DataFrame:
         """At least those rows of a table that agree with some row of ``wanted``."""
@@ -324,7 +334,7 @@ class Warehouse:
         touched = layout.around(table, loose if going is None else loose.unionByName(going))
         rows = self._scan(touched.folders, layout.columns)
         if going is not None:
-            rows = join_on_groups(rows, going.select(*layout.key), layout.key, "left_anti")
+            rows = join_on_groups(rows, as_lookup(going.select(*layout.key), going.count()), layout.key, "left_anti")
         rows = (rows if coming is None else rows.unionByName(coming)).withColumn(_PARTITION, layout.number(table))
         written = self._write_by(table, rows.hint("rebalance", _PARTITION), _PARTITION)
         untouched = {name: folder for name, folder in layout.partitions.items() if name not in touched.partitions}

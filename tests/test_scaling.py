@@ -2,10 +2,14 @@
 
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from platewise.dashboards import combinations
 from platewise.dashboards.stock import ingredient_usage
+from platewise.operators.stock import draws_per_request
 from platewise.quality.constraints import check_references
 from platewise.session import ROWS_PER_TASK
+from platewise.sources.warehouse import Upsert
 from tests.comparing import rows_of
 
 
@@ -61,3 +65,27 @@ def test_few_orphans_of_a_large_parent_are_found_without_sorting_the_children(ch
         ("order_items", "3", "order_id", "20001"),
         ("order_items", "4", "order_id", "20001"),
     ]
+
+
+def test_changed_keys_are_broadcast_only_while_they_are_few(warehouse_of, monkeypatch, capsys):
+    monkeypatch.setattr("platewise.operators.joins.BROADCAST_ROWS", 2)
+    warehouse = warehouse_of(order_items=[{}] * 4)
+    doubled = warehouse.base.order_items.withColumn("quantity", F.lit(2))
+    warehouse.publish(Upsert("order_items", doubled.where("id <= 2"), ["id"]))
+    assert "Broadcast" in plan_of(warehouse.read("order_items"), capsys)
+    warehouse.publish(Upsert("order_items", doubled.where("id <= 3"), ["id"]))
+    assert "Broadcast" not in plan_of(warehouse.read("order_items"), capsys)
+    assert rows_of(warehouse.read("order_items"), "id", "quantity") == [(1, 2), (2, 2), (3, 2), (4, 1)]
+
+
+def test_many_recipes_and_stock_items_are_not_broadcast(chain_of, monkeypatch, capsys):
+    monkeypatch.setattr("platewise.operators.joins.BROADCAST_ROWS", 2)
+    chain = chain_of(
+        inventory_items=[{}, {"restaurant_id": 2}, {}],
+        menu_items=[{"ingredient_ids": ["1", "2", "9"]}] * 3,
+        requests=[{"restaurant_id": 1, "payload": "1"}],
+    )
+    lines = chain.requests.withColumns({"menu_item_id": F.col("payload"), "quantity": F.lit(5)})
+    draws = draws_per_request(chain, lines)
+    assert "Broadcast" not in plan_of(draws, capsys)
+    assert rows_of(draws, "inventory_item_id", "units") == [("1", 5)]
