@@ -11,7 +11,12 @@ from platewise.operators.joins import join_on_groups
 FINISHED = ("delivered", "cancelled")
 
 
-def finished_orders(orders: DataFrame, closed: DataFrame) -> DataFrame:
-    """The finished orders of what is ``closed``: values of ``restaurant_id``, alone or with ``business_date``."""
-    dated = orders.where(has_status(*FINISHED)).withColumn("business_date", utc_date("order_time"))
+def closed_orders(orders: DataFrame, closed: DataFrame) -> DataFrame:
+    """The orders of what is ``closed``: values of ``restaurant_id``, alone or with ``business_date``."""
+    dated = orders.withColumn("business_date", utc_date("order_time"))
     return join_on_groups(dated, closed, closed.columns, "left_semi").drop("business_date")
+
+
+def finished_orders(orders: DataFrame, closed: DataFrame) -> DataFrame:
+    """The ``closed_orders`` that are finished."""
+    return closed_orders(orders.where(has_status(*FINISHED)), closed)

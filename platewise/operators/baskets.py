@@ -15,7 +15,7 @@ from platewise.functions.numbers import PRICE, WIDE_TOTAL, or_zero, total
 from platewise.operators.joins import flag_known, union_all
 from platewise.operators.running import Sliced
 from platewise.operators.versions import REQUEST_ORDER, requests_of
-from platewise.session import materialize
+from platewise.session import spool
 from platewise.sources.chain import Chain
 from platewise.sources.schema import FOOD_ORDERS, ORDER_ITEMS
 
@@ -92,7 +92,8 @@ def accepted_lines(verdicts: DataFrame) -> DataFrame:
 def number_orders(verdicts: DataFrame, last_order_id: int, last_line_id: int) -> DataFrame:
     """Give the accepted baskets their new ``order_id``, and the ``line_id_base`` that their lines follow.
 
-    Ids count up without gaps in the order of the requests, so a rerun hands out the same ones.
+    Ids count up without gaps in the order of the requests, so a rerun hands out the same ones. The result is
+    spooled, since orders, lines and outcomes are all written from it.
     """
     queue = verdicts.where(is_accepted()).select(*REQUEST_ORDER, F.size("lines").alias("size"))
     counted = Sliced(queue, [], REQUEST_ORDER).sums({"orders_before": F.lit(1), "lines_before": F.col("size")})
@@ -101,7 +102,7 @@ def number_orders(verdicts: DataFrame, last_order_id: int, last_line_id: int) ->
         (F.col("orders_before") + (last_order_id + 1)).alias("order_id"),
         (F.col("lines_before") + last_line_id).alias("line_id_base"),
     )
-    return verdicts.join(materialize(ids), "request_id", "left")
+    return spool(verdicts.join(ids, "request_id", "left"))
 
 
 def new_orders(numbered: DataFrame) -> DataFrame:

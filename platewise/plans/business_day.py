@@ -22,7 +22,7 @@ from platewise.operators.versions import REQUEST_ORDER
 from platewise.plans import master_data, ordering, purchasing
 from platewise.plans.closing import close_chain
 from platewise.plans.ledger import set_aside, unserved
-from platewise.session import run_together, spool
+from platewise.session import materialize, run_together, spool
 from platewise.sources.chain import Chain, order_headers
 from platewise.sources.warehouse import Append, Change, Mark, Upsert, Warehouse
 
@@ -66,11 +66,11 @@ def serve_in_time_order(warehouse: Warehouse, requests: DataFrame) -> None:
             lambda: master_data.customer_changes(warehouse, requests),
         ],
     )
-    drawn = stock.draws_per_request(chain, baskets.accepted_lines(placed))
-    returned = stock.draws_per_request(chain, lifecycle.lines_of(cancellations, chain.order_items))
-    movements = drawn.withColumn("units", -F.col("units")).unionByName(returned)
-    moves = ordering.deduction(warehouse, chain, placed), ordering.restocking(warehouse, chain, cancellations)
-    purchases = purchasing.reorder_changes(warehouse, requests, movements)
+    undone = materialize(lifecycle.lines_of(cancellations, chain.order_items))
+    drawn = baskets.accepted_lines(placed).withColumn("quantity", -F.col("quantity"))
+    movements = stock.draws_per_request(chain, union_all([drawn, undone]))
+    moves = ordering.deduction(warehouse, chain, placed), ordering.restocking(warehouse, chain, cancellations, undone)
+    purchases = purchasing.reorder_changes(warehouse, chain, requests, movements)
     warehouse.publish(*_combined([*sales, *progress, *accounts, *purchases, *ordering.stock_changes(chain, *moves)]))
 
 
@@ -84,17 +84,19 @@ def _sell(warehouse: Warehouse, chain: Chain, requests: DataFrame) -> tuple[Data
 
 def _move_orders(warehouse: Warehouse, chain: Chain, requests: DataFrame) -> tuple[DataFrame, list[Change]]:
     """The accepted cancellations, and what dispatches and status changes write."""
-    orders = spool(parents_of(requests.where(F.col("kind").isin("status", "dispatch")), "order_id", chain.food_orders))
+    requests = requests.where(F.col("kind").isin("status", "dispatch"))
+    requests = spool(requests.select("kind", *REQUEST_ORDER, "order_id", "new_status", "payload"))
+    orders = spool(parents_of(requests, "order_id", chain.food_orders))
     assignments, bookings = ordering.dispatch_changes(warehouse, chain.with_tables(food_orders=orders), requests)
     dispatched = assignments.where(dispatch.is_assigned()).select("order_id", *REQUEST_ORDER)
-    fresh = spool(unserved(warehouse, ordering.STATUS_OUTCOMES, lifecycle.status_requests(requests)))
+    fresh = unserved(warehouse, ordering.STATUS_OUTCOMES, lifecycle.status_requests(requests))
     verdicts = spool(lifecycle.verdicts_beside_dispatches(orders, fresh, dispatched))
 
     accepted = verdicts.where(F.col("outcome") == "accepted").select("order_id", *REQUEST_ORDER, "new_status")
     steps = accepted.unionByName(dispatched.withColumn("new_status", F.lit("in_delivery"))).groupBy("order_id")
     last = F.max_by("new_status", F.struct(*REQUEST_ORDER)).alias("new_status")
     cancellations = accepted.where(F.col("new_status") == "cancelled").join(order_headers(orders), "order_id")
-    return cancellations.withColumn("changed_at", F.col("requested_at")), [
+    return materialize(cancellations.withColumn("changed_at", F.col("requested_at"))), [
         *bookings,
         ordering.new_statuses(orders, steps.agg(last, F.max("requested_at").alias("changed_at"))),
         Append(ordering.STATUS_OUTCOMES, verdicts.drop("requested_at")),

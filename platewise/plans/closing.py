@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.dates import each_day, in_utc, instant, utc_date
 from platewise.functions.numbers import or_zero
-from platewise.operators.archive import finished_orders
+from platewise.operators.archive import closed_orders, finished_orders
 from platewise.operators.joins import union_all
 from platewise.plans.purchasing import PURCHASE_ORDERS, purchase_changes
 from platewise.plans.reporting import PERFORMANCE_REPORTS, filed_reports
@@ -40,17 +40,23 @@ def close_days(warehouse: Warehouse, site_days: DataFrame, as_of: datetime) -> D
     """
     chain = warehouse.chain()
     site_days = materialize(site_days.select(*SITE_DAY).dropna().distinct())
-    due, scope = warehouse.missing_from(CLOSED_DAYS, site_days, SITE_DAY), Scope(site_days, "business_date")
+    asked = Scope(site_days, "business_date")
+    due, scope = site_days, asked
+    if warehouse.has(CLOSED_DAYS):
+        due = materialize(warehouse.missing_from(CLOSED_DAYS, site_days, SITE_DAY))
+        scope = Scope(due, "business_date")
+    # The report, the summary and the archive share one read of the days' orders.
+    narrowed = chain.with_tables(food_orders=materialize(closed_orders(scope.of_orders(chain.food_orders), due)))
     day = F.col("business_date")
     periods = due.select("restaurant_id", day.alias("start_date"), day.alias("end_date"))
     warehouse.publish(
-        lambda: [filed_reports(chain, periods, CLOSING_RUN, as_of)],
-        lambda: [Upsert(DAILY_SUMMARIES, revenue_for_days(chain, due), SITE_DAY)],
-        lambda: _archiving(warehouse, chain, due, scope),
-        *purchase_changes(chain, due.withColumn("ordered_on", utc_date(instant(as_of)))),
+        lambda: [filed_reports(chain, periods, CLOSING_RUN, as_of, scope, narrowed)],
+        lambda: [Upsert(DAILY_SUMMARIES, revenue_for_days(narrowed, due, scope), SITE_DAY)],
+        lambda: _archiving(warehouse, narrowed, due, scope),
+        lambda: purchase_changes(warehouse, chain, due.withColumn("ordered_on", utc_date(instant(as_of)))),
         Append(CLOSED_DAYS, due),
     )
-    return _closing_record(warehouse, site_days, scope)
+    return _closing_record(warehouse, site_days, asked)
 
 
 def close_chain(warehouse: Warehouse, as_of: datetime) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,12 +34,14 @@ def set_aside(kind: str, requests: DataFrame, verdicts: DataFrame, rejected: Col
     return Append(REJECTED_REQUESTS, rows)
 
 
-def highest_id(warehouse: Warehouse, kind: str, *ids: DataFrame) -> Mark:
-    """The highest value in any of the one-column DataFrames, and at least 0. New ids start above it.
+def highest_id(warehouse: Warehouse, *ids: DataFrame) -> list[Mark]:
+    """The highest id of each kind, and at least 0, in one pass. The columns of ``ids`` are named after their kind.
 
-    Publishing the mark lets the next search skip the files that hold only lower ids.
+    New ids start above it. Publishing the marks lets the next search skip the files that hold only lower ids.
     """
-    name = f"highest {kind} id"
-    known = warehouse.marks.get(name, 0)
-    higher = union_all(each.toDF("id") for each in ids).where(F.col("id") > known)
-    return Mark(name, higher.agg(F.max("id")).first()[0] or known)
+    every = union_all(ids)
+    names = {kind: f"highest {kind} id" for kind in every.columns}
+    known = {kind: warehouse.marks.get(name, 0) for kind, name in names.items()}
+    higher = every.where(reduce(operator.or_, (F.col(kind) > known[kind] for kind in names)))
+    highest = higher.agg(*(F.greatest(F.max(kind), F.lit(known[kind])) for kind in names)).first()
+    return [Mark(name, value) for name, value in zip(names.values(), highest)]

@@ -9,6 +9,7 @@ from platewise.functions.dates import utc_date
 from platewise.operators import baskets, lifecycle, stock
 from platewise.operators.versions import requests_of
 from platewise.plans.ledger import unserved
+from platewise.session import materialize
 from platewise.sources.chain import Chain
 from platewise.sources.warehouse import Append, Change, Warehouse
 
@@ -22,20 +23,26 @@ def reorder_inventory(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
 
     Returns all purchase orders that requests have raised so far.
     """
-    warehouse.publish(*reorder_changes(warehouse, requests))
+    warehouse.publish(*reorder_changes(warehouse, warehouse.chain(), requests))
     return warehouse.read(PURCHASE_ORDERS).where(F.col("request_id").isNotNull()).drop("business_date")
 
 
-def reorder_changes(warehouse: Warehouse, requests: DataFrame, movements: DataFrame | None = None) -> list[Change]:
+def reorder_changes(
+    warehouse: Warehouse, chain: Chain, requests: DataFrame, movements: DataFrame | None = None
+) -> list[Change]:
     """What the unserved reorder requests write. For ``movements``, see ``stock.purchase_orders``."""
     fresh = unserved(warehouse, SERVED_REORDERS, requests_of(requests, "reorder", "restaurant_id"))
-    reorders = fresh.withColumn("ordered_on", utc_date("requested_at"))
-    return [*purchase_changes(warehouse.chain(), reorders, movements), Append(SERVED_REORDERS, reorders)]
+    reorders = materialize(fresh.withColumn("ordered_on", utc_date("requested_at")))
+    return [*purchase_changes(warehouse, chain, reorders, movements), Append(SERVED_REORDERS, reorders)]
 
 
-def purchase_changes(chain: Chain, reorders: DataFrame, movements: DataFrame | None = None) -> list[Change]:
-    purchases = stock.purchase_orders(chain, reorders, movements)
-    return [Append(PURCHASE_ORDERS, purchases), Append(INVENTORY_LOGS, stock.reorder_log(purchases))]
+def purchase_changes(
+    warehouse: Warehouse, chain: Chain, reorders: DataFrame, movements: DataFrame | None = None
+) -> list[Change]:
+    """The purchase orders are worked out once, and logged from their written rows."""
+    purchases = warehouse.stage(PURCHASE_ORDERS, stock.purchase_orders(chain, reorders, movements))
+    log = stock.reorder_log(warehouse.read_staged(purchases))
+    return [Append(PURCHASE_ORDERS, purchases), Append(INVENTORY_LOGS, log)]
 
 
 def trading_day_stock(chain: Chain, requests: DataFrame) -> DataFrame:

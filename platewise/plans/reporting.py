@@ -15,6 +15,7 @@ from platewise.plans.ledger import unserved
 from platewise.plans.ordering import ORDER_OUTCOMES
 from platewise.reports.pending import pending_figures
 from platewise.reports.periods import PERIOD, performance_reports, with_headlines
+from platewise.reports.scope import Scope
 from platewise.session import materialize, spool
 from platewise.sources.chain import Chain
 from platewise.sources.warehouse import Append, Replace, Warehouse
@@ -64,7 +65,15 @@ def answer_report_requests(warehouse: Warehouse, requests: DataFrame) -> DataFra
     return with_headlines(numbered.withColumn("version", F.col("version") + 1))
 
 
-def filed_reports(chain: Chain, periods: DataFrame, run_id: str, as_of: datetime) -> Append:
-    """A new report on each of the distinct ``periods``."""
+def filed_reports(
+    chain: Chain,
+    periods: DataFrame,
+    run_id: str,
+    as_of: datetime,
+    scope: Scope | None = None,
+    narrowed: Chain | None = None,
+) -> Append:
+    """A new report on each of the distinct ``periods``. For ``scope`` and ``narrowed``, see ``performance_reports``."""
     origin = {"request_id": F.lit(None).cast("long"), "run_id": F.lit(run_id), "generated_at": instant(as_of)}
-    return Append(PERFORMANCE_REPORTS, performance_reports(chain, periods).withColumns(origin).select(*_STORED))
+    reports = performance_reports(chain, periods, scope=scope, narrowed=narrowed)
+    return Append(PERFORMANCE_REPORTS, reports.withColumns(origin).select(*_STORED))

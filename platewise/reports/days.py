@@ -32,9 +32,9 @@ def requested_shifts(requests: DataFrame) -> DataFrame:
     return asked.select("staff_id", F.col("start_date").alias("work_date")).dropna().distinct()
 
 
-def revenue_for_days(chain: Chain, site_days: DataFrame) -> DataFrame:
+def revenue_for_days(chain: Chain, site_days: DataFrame, scope: Scope | None = None) -> DataFrame:
     """Delivered revenue, orders and mean order value in cents for each site and day; 0 without sales."""
-    orders = Scope(site_days, "business_date").of_orders(chain.delivered_orders)
+    orders = (scope or Scope(site_days, "business_date")).of_orders(chain.delivered_orders)
     sales = daily_sales(orders).withColumnRenamed("order_date", "business_date")
     return site_days.join(sales, SITE_DAY, "left").select(
         *SITE_DAY,

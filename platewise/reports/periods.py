@@ -164,14 +164,23 @@ def report_section(chain: Chain, periods: DataFrame, section: Callable[[Chain, S
     return _measured(_summed(periods, [part]), PERIOD, [part])
 
 
-def performance_reports(chain: Chain, periods: DataFrame, additions: DataFrame | None = None) -> DataFrame:
+def performance_reports(
+    chain: Chain,
+    periods: DataFrame,
+    additions: DataFrame | None = None,
+    scope: Scope | None = None,
+    narrowed: Chain | None = None,
+) -> DataFrame:
     """Each row of ``periods`` with its full report as JSON text in ``report_data``, an object per section.
 
     With ``additions``, rows have a ``request_id`` and may repeat a period. The figures that ``additions``
-    gives for a request are added to the stored ones.
+    gives for a request are added to the stored ones. A caller that has them at hand may give the periods'
+    ``scope``, and the chain ``narrowed`` to the orders placed in them.
     """
-    scope = Scope(periods, "start_date", "end_date")
-    sections = run_together(chain.spark, lambda section: section(chain, scope), SECTIONS.values())
+    scope = scope or Scope(periods, "start_date", "end_date")
+    # A review may be of an order from before the period.
+    sources = dict.fromkeys(SECTIONS.values(), narrowed or chain) | {satisfaction_section: chain}
+    sections = run_together(chain.spark, lambda section: section(sources[section], scope), SECTIONS.values())
     objects = {"period": ["start_date", "end_date"]}
     objects |= {name: list(section.measures) for name, section in zip(SECTIONS, sections)}
     margin = percent(F.col("total_revenue") - F.col("total_expenses"), "total_revenue")

@@ -73,6 +73,34 @@ def warehouse_of(spark, chain_of, tmp_path_factory):
     return lambda **tables: Warehouse(spark, tmp_path_factory.mktemp("warehouse"), chain_of(**tables))
 
 
+@pytest.fixture
+def tallied(spark):
+    """Give rows that lie in one file back with an accumulator, which counts the passes over them."""
+
+    def tally(rows):
+        passes = spark.sparkContext.accumulator(0)
+
+        def counting(batches):
+            passes.add(1)
+            yield from batches
+
+        return rows.mapInArrow(counting, rows.schema), passes
+
+    return tally
+
+
+@pytest.fixture
+def passes_over(tallied):
+    """Count from now on the passes over some base tables of a warehouse. Calling the result gives them by table."""
+
+    def watch(warehouse: Warehouse, *tables: str):
+        watched = {name: tallied(warehouse.base.table(name)) for name in tables}
+        warehouse.base = warehouse.base.with_tables(**{name: rows for name, (rows, _) in watched.items()})
+        return lambda: {name: passes.value for name, (_, passes) in watched.items()}
+
+    return watch
+
+
 @pytest.fixture
 def stop_before_release(monkeypatch):
     """A context in which a job is killed just before it publishes, once ``after`` releases went through."""

@@ -7,7 +7,8 @@ import pytest
 
 from platewise.catalog import QUERIES
 from platewise.plans import ordering, reporting
-from platewise.plans.business_day import run_business_day
+from platewise.plans.business_day import run_business_day, serve_in_time_order
+from platewise.plans.closing import close_chain
 from platewise.plans.ledger import REJECTED_REQUESTS
 from tests.building import NOW, YESTERDAY, basket, later
 from tests.comparing import STATEMENTS, assert_same_rows, rows_of, run_sql
@@ -58,6 +59,53 @@ def test_a_day_runs_in_time_order_and_a_restart_repeats_nothing(warehouse_of, st
     assert rows_of(warehouse.read("food_orders"), "id", "status") == [(2, "cancelled"), (4, "pending"), (5, "pending")]
 
 
+def test_a_close_and_the_requests_after_it_make_few_passes_over_their_input(warehouse_of, passes_over):
+    warehouse = warehouse_of(
+        **ONE_SITE,
+        food_orders=[{}, {"status": "pending"}, {"order_time": later(days=-3)}],
+        order_items=[{}, {"order_id": 2}],
+        reviews=[{"order_id": 3, "rating": 2}],
+        requests=in_turn(
+            basket(("1", 1)),
+            {"kind": "status", "order_id": 2, "new_status": "cancelled"},
+            {"kind": "customer", "customer_id": 1, "payload": "{}"},
+            {"kind": "reorder", "restaurant_id": 1},
+        ),
+    )
+    passes = passes_over(warehouse, "food_orders", "inventory_items")
+    close_chain(warehouse, NOW)
+    assert passes() == {"food_orders": 2, "inventory_items": 3}
+    [(report,)] = rows_of(warehouse.read(reporting.PERFORMANCE_REPORTS), "report_data")
+    assert json.loads(report)["customer_satisfaction"]["avg_rating"] == 2
+
+    passes = passes_over(warehouse, "order_items", "requests")
+    serve_in_time_order(warehouse, warehouse.base.requests)
+    assert passes() == {"order_items": 2, "requests": 5}
+
+
+def test_copies_null_keys_and_orders_restocked_earlier_move_stock_once(warehouse_of):
+    cancel = {"kind": "status", "new_status": "cancelled"}
+    warehouse = warehouse_of(
+        **ONE_SITE,
+        food_orders=[{"status": "pending"}, {"status": "pending"}],
+        order_items=[{}, *[{"id": 2, "order_id": 2, "quantity": 10}] * 2, {"order_id": 7}, {"id": 9, "order_id": None}],
+        requests=[
+            *(cancel | {"order_id": order} for order in (1, 2, None)),
+            *[basket(("1", 30), request_id=4)] * 2,
+            *({"kind": "reorder", "restaurant_id": site} for site in (1, None)),
+            {"kind": None},
+        ],
+    )
+    ordering.restock_cancellations(warehouse, warehouse.base.requests.where("request_id = 1"))
+    serve_in_time_order(warehouse, warehouse.base.requests)
+
+    assert rows_of(warehouse.read("inventory_items"), "quantity") == [(12 + 1 + 20 - 30,)]
+    assert rows_of(warehouse.read(ordering.RESTOCKED_ORDERS), "order_id") == [(1,), (2,)]
+    assert rows_of(warehouse.read("order_items").where("quantity = 30"), "id", "order_id") == [(10, 8)]
+    for table in ("purchase_orders", "inventory_logs"):
+        assert rows_of(warehouse.read(table), "request_id", "inventory_item_id") == [(6, "1")]
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_each_report_has_the_measures_of_its_moment(spark, request, folder):
     folder = request.getfixturevalue(folder)
