@@ -110,6 +110,17 @@ def spool(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(write_spool(rows))
 
 
+def spool_by(rows: DataFrame, *columns: str, key: str) -> DataFrame:
+    """A ``spool`` with a folder for each of the few values of ``columns``. A filter on them reads only its rows.
+
+    Writing folders takes a sort, so the rows are first dealt by ``key`` to tasks of bounded size that do nothing else.
+    """
+    folder = fresh_folder(rows.sparkSession, "spool")
+    rows.hint("rebalance", key).write.partitionBy(*columns).parquet(folder)
+    _spools_made.get([]).append(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+
+
 def write_spool(rows: DataFrame) -> str:
     """Write intermediate rows to a new folder, and return its path."""
     folder = fresh_folder(rows.sparkSession, "spool")

@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from platewise import Chain, Warehouse
-from platewise.plans import editing
+from platewise.operators import edits
+from platewise.plans import closing, editing
 from platewise.sources.schema import BUSINESS_TABLES, EDIT_KEYS, ORDER_ITEMS, Field
 from tests.building import NOON, NOW, later
 from tests.comparing import rows_of
@@ -138,3 +139,53 @@ def test_addresses_are_handed_on_kitchens_move_and_nothing_is_applied_twice(ware
     assert rows_of(warehouse.read("staff"), "restaurant_id", "phone", "updated_at") == [(2, None, later(5, start=NOW))]
     sites = warehouse.read("restaurants").selectExpr("id", "updated_at", "kitchens.updated_at AS stamps")
     assert rows_of(sites) == [(1, NOON, []), (2, NOON, [later(4, start=NOW)])]
+
+
+def test_one_pass_over_a_table_finds_its_edited_and_its_referenced_rows(warehouse_of, passes_over):
+    updates = [edit(1, "food_orders", 1, status="ready"), edit(2, "order_items", 1, order_id=2, menu_item_id="1")]
+    warehouse = warehouse_of(food_orders=[{}, {}], menu_items=[{}], order_items=[{}], row_updates=updates)
+    passes = passes_over(warehouse, "food_orders", "menu_items")
+    assert rows_of(editing.update_rows(warehouse, warehouse.base.row_updates), "outcome") == [("accepted",)] * 2
+    assert passes() == {"food_orders": 1, "menu_items": 1}
+    assert rows_of(warehouse.read("food_orders"), "id", "updated_at") == [(1, later(1, start=NOW)), (2, NOON)]
+
+
+def test_the_edits_of_a_table_lie_in_files_of_their_own(chain_of):
+    updates = [edit(1, "staff", 1, phone="1"), edit(2, "customers", 1, phone="2"), edit(3, "staff", 2, phone="3")]
+    fresh = edits.sorted_out(chain_of(row_updates=updates).row_updates)
+    own = edits.edits_of(fresh, TABLE_NAMED["staff"])
+    files = rows_of(own.selectExpr("input_file_name()").distinct())
+    assert sum(pq.read_metadata(file).num_rows for (file,) in files) == own.count() == 2
+
+
+def test_odd_edits_get_one_outcome_each_and_archived_orders_can_only_be_referred_to(warehouse_of):
+    warehouse = warehouse_of(
+        restaurants=[{}],
+        food_orders=[{}],
+        deliveries=[{"order_id": 5}],
+        row_updates=[
+            *[edit(1, "deliveries", 1, order_id=1) | {"update_id": 1}] * 2,
+            edit(2, "food_orders", 1, status="ready"),
+            edit(3, "deliveries", None, order_id=1),
+            edit(4, "deliveries", 1, order_id=None),
+            edit(5, "deliveries", 1, order_id=9),
+            edit(6, "deliveries", 1, restaurant_id=9),
+            edit(7, "deliveries", 1) | {"set_columns": None},
+            edit(8, "deliveries", 1) | {"set_columns": [None]},
+            *(edit(9, "deliveries", 1, order_id=1) | {"table_name": name} for name in (None, "", "Deliveries")),
+        ],
+    )
+    closing.close_chain(warehouse, NOW)
+    outcomes = rows_of(editing.update_rows(warehouse, warehouse.base.row_updates), "update_id", "table_name", "outcome")
+    assert outcomes == [
+        (1, "deliveries", "accepted"),
+        (3, "food_orders", "unknown_row"),
+        (4, "deliveries", "unknown_row"),
+        (5, "deliveries", "bad_value"),
+        (6, "deliveries", "unknown_reference"),
+        *((update, "deliveries", "bad_columns") for update in (7, 8, 9)),
+        (10, None, "unknown_row"),
+        (11, "", "unknown_row"),
+        (12, "Deliveries", "unknown_row"),
+    ]
+    assert rows_of(warehouse.read(editing.REJECTED_EDITS), "update_id", "table_name", "reason") == outcomes[1:]
