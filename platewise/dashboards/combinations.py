dish_pairs: gather baskets once and count pairs by site

Symptom: dish_pairs shuffled every dish id for the join, for dropping repeats, for gathering baskets and again for pairing.
Evidence: on the large input (0.10 GB) the profiler's event log shows 497 MB of shuffle written, 58.9 MB in the largest task and 7,398,562 rows read.
Fix: one shuffle by order serves the join and the gathering, and one by site lets pairs be summed where they lie; large orders are still pruned before they are gathered. frequent_dish_sets shares this code, and its cost was not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 583 -> 474 s, shuffle 6.47 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.47 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 193 -> 75 MB; at 6 GB of input CPU 1998 -> 1702 s, shuffle 42.20 -> 13.61 GB, spill 0.10 -> 0.00 GB, read 2.50 -> 2.82 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 872 -> 302 MB; with hot keys, at 1 GB of input CPU 524 -> 442 s, shuffle 4.82 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.42 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 252 -> 201 MB.

@@ -3,7 +3,8 @@
 Sets are grown one dish at a time, in the order of the dish ids. The working rows are *branches*: a
 frequent set in ``dishes``, the later dishes in ``rest`` that some baskets add to it, and how many
 ``baskets`` do so. Identical branches are merged, rare dishes are dropped before they can multiply,
-and the branches of one large basket spread over many tasks.
+and the branches of one large basket spread over many tasks. Pairs need none of that for small baskets,
+which lie together by site and are counted where they lie.
 """
 
 from __future__ import annotations
@@ -14,22 +15,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.numbers import ratio
-from platewise.operators.joins import as_lookup, join_on_groups, spread_by, union_all
+from platewise.operators.joins import as_lookup, flag_known, join_on_groups, spread_by, union_all
 from platewise.session import materialize, spool
 from platewise.sources.chain import Chain, order_headers
 
-_SITE = ["restaurant_id", "site_baskets"]
+# An order of up to this many lines makes few pairs, even with its rare dishes left in.
+SMALL_ORDER_LINES = 16
 
 
 def dish_pairs(chain: Chain, min_baskets: int = 5) -> DataFrame:
     """Per site, each two dishes that share enough baskets, with confidence and lift."""
-    singles, branches = _single_dishes(chain, F.lit(min_baskets))
-    pairs = _extensions(branches, F.lit(min_baskets)).select(
-        *_SITE, F.col("dishes")[0].alias("dish_a"), F.col("dish").alias("dish_b"), F.col("baskets").alias("pair_orders")
+    singles, small, large = _single_dishes(chain, F.lit(min_baskets))
+    branches = _branch_out(small).unionByName(_merged(_branch_out(large.drop("site_baskets"))))
+    pairs = _extensions(branches, F.lit(min_baskets)).selectExpr(
+        "restaurant_id", "dishes[0] AS dish_a", "dish AS dish_b", "baskets AS pair_orders"
     )
     for end in "ab":
-        alone = singles.drop("site_baskets").withColumnsRenamed({"dish": f"dish_{end}", "baskets": f"orders_{end}"})
-        pairs = pairs.join(alone, ["restaurant_id", f"dish_{end}"])
+        alone = singles.withColumnsRenamed({"dish": f"dish_{end}", "baskets": f"orders_{end}"})
+        pairs = pairs.drop("site_baskets").join(alone, ["restaurant_id", f"dish_{end}"])
     confidence = ratio("pair_orders", "orders_a")
     return pairs.select(
         "restaurant_id",
@@ -49,16 +52,15 @@ def frequent_dish_sets(chain: Chain, min_baskets: int = 10, min_percent: int = 2
     The threshold differs from site to site, which Spark's own FP-growth cannot express.
     """
     needed = F.greatest(F.lit(min_baskets), F.ceil(F.col("site_baskets") * min_percent / 100))
-    singles, branches = _single_dishes(chain, needed)
+    singles, small, large = _single_dishes(chain, needed)
     levels = [singles.withColumn("dishes", F.array().cast("array<string>"))]
+    branches = _pruned(small, levels[0]).unionByName(large)
     while True:
-        branches = materialize(branches)
+        branches = materialize(_merged(_branch_out(branches)))
         if branches.isEmpty():
             break
         levels.append(spool(_extensions(branches, needed)))
-        viable = levels[-1].groupBy("restaurant_id", "dishes").agg(F.collect_list("dish").alias("viable"))
-        surviving = join_on_groups(branches, viable.where(F.size("viable") > 1), ["restaurant_id", "dishes"])
-        branches = _branch_out(surviving.withColumn("rest", F.array_intersect("rest", "viable")))
+        branches = _pruned(branches.drop("site_baskets"), levels[-1])
 
     members = F.array_append("dishes", F.col("dish"))
     return (
@@ -74,48 +76,71 @@ def frequent_dish_sets(chain: Chain, min_baskets: int = 10, min_percent: int = 2
     )
 
 
-def _single_dishes(chain: Chain, needed: Column) -> tuple[DataFrame, DataFrame]:
-    """The dishes that are frequent on their own, and the branches that start from them.
+def _single_dishes(chain: Chain, needed: Column) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The dishes that are frequent on their own, and the small and the large baskets as branches of the empty set.
 
-    A basket is gathered only after pruning, so it never holds more than the site's frequent dishes.
+    A large basket is gathered only after pruning, so it never holds more than the site's frequent dishes.
     The steps that take an entry per order or line run in small tasks, to which whole orders are dealt.
     """
-    by_order = partial(spread_by, key="order_id", row_count=chain.row_count("order_items"))
+    by_order = partial(spread_by, key="order_id", row_count=max(chain.row_count("order_items"), chain.orders.count()))
     lines = chain.order_items.select("order_id", F.col("menu_item_id").alias("dish"))
-    headers = as_lookup(order_headers(chain.delivered_orders), chain.orders.count())
-    contents = materialize(by_order(lines.join(headers, "order_id")).distinct())
-    orders = by_order(contents.drop("dish"))
-    sites = orders.groupBy("restaurant_id").agg(F.count_distinct("order_id").alias("site_baskets"))
+    sizes = by_order(lines.drop("dish")).groupBy("order_id").count()
+    large_orders = spool(sizes.where(F.col("count") > SMALL_ORDER_LINES).select(F.col("order_id").alias("id")))
+    large_orders = as_lookup(large_orders, large_orders.count())
+    headers = flag_known(order_headers(chain.delivered_orders), "order_id", large_orders, "is_large")
+
+    # One shuffle by order serves both the join and the gathering. A large order stays a row per dish.
+    is_large = F.col("is_large")
+    gathered = materialize(
+        by_order(lines)
+        .join(by_order(headers).hint("shuffle_hash"), "order_id")
+        .distinct()
+        .groupBy("restaurant_id", "order_id", "is_large", F.when(is_large, F.col("dish")))
+        .agg(F.sort_array(F.collect_list(F.struct("dish"))["dish"]).alias("rest"))  # The struct keeps a null dish.
+        .select("restaurant_id", "is_large", F.when(is_large, F.col("order_id")).alias("order_id"), "rest")
+        .hint("rebalance", "restaurant_id")
+    )
+    contents = gathered.withColumn("dish", F.explode("rest")).drop("rest")
+    site_baskets = F.count_if(~is_large) + F.count_distinct("order_id")
+    sites = gathered.groupBy("restaurant_id").agg(site_baskets.alias("site_baskets"))
     dishes = contents.groupBy("restaurant_id", "dish").agg(F.count("*").alias("baskets"))
     singles = materialize(join_on_groups(dishes, sites, ["restaurant_id"]).where(F.col("baskets") >= needed))
-    whole_baskets = (
-        by_order(contents.join(as_lookup(singles.drop("baskets"), singles.count()), ["restaurant_id", "dish"]))
-        .groupBy(*_SITE, "order_id")
+
+    small = gathered.where(~is_large).select("restaurant_id", F.array_compact("rest").alias("rest"))
+    frequent = as_lookup(singles.drop("baskets"), singles.count())
+    large = (
+        by_order(contents.where(is_large).join(frequent, ["restaurant_id", "dish"]))
+        .groupBy("restaurant_id", "site_baskets", "order_id")
         .agg(F.sort_array(F.collect_list("dish")).alias("rest"))
-        .withColumns({"dishes": F.array().cast("array<string>"), "baskets": F.lit(1)})
+        .drop("order_id")
     )
-    return singles, _branch_out(whole_baskets)
+    root = {"dishes": F.array().cast("array<string>"), "baskets": F.lit(1)}
+    return singles, small.dropna(subset="restaurant_id").withColumns(root), large.withColumns(root)
+
+
+def _pruned(branches: DataFrame, level: DataFrame) -> DataFrame:
+    """Keep in ``rest`` the dishes by which ``level`` extends the branch's set, and add ``site_baskets``."""
+    viable = level.groupBy("restaurant_id", "site_baskets", "dishes").agg(F.collect_list("dish").alias("viable"))
+    surviving = join_on_groups(branches, viable.where(F.size("viable") > 1), ["restaurant_id", "dishes"])
+    return surviving.withColumn("rest", F.array_intersect("rest", "viable")).drop("viable")
 
 
 def _branch_out(branches: DataFrame) -> DataFrame:
     """Move each dish of ``rest`` in turn into the set, keeping the dishes after it as the new rest."""
     open_ended = F.slice("rest", 1, F.greatest(F.size("rest") - 1, F.lit(0)))
-    return (
-        branches.select("*", F.posexplode(open_ended).alias("position", "dish"))
-        .groupBy(
-            *_SITE,
-            F.array_append("dishes", F.col("dish")).alias("dishes"),
-            F.slice("rest", F.col("position") + 2, F.size("rest")).alias("rest"),
-        )
-        .agg(F.sum("baskets").alias("baskets"))
-    )
+    moved = {
+        "dishes": F.array_append("dishes", F.col("dish")),
+        "rest": F.slice("rest", F.col("position") + 2, F.size("rest")),
+    }
+    each = branches.select("*", F.posexplode(open_ended).alias("position", "dish"))
+    return each.withColumns(moved).select(*branches.columns)
+
+
+def _merged(rows: DataFrame) -> DataFrame:
+    """Add up the ``baskets`` of rows that are otherwise identical."""
+    return rows.groupBy(*rows.drop("baskets").columns).agg(F.sum("baskets").alias("baskets"))
 
 
 def _extensions(branches: DataFrame, needed: Column) -> DataFrame:
     """Each set with each further ``dish`` that keeps it frequent, and the baskets that hold both."""
-    return (
-        branches.withColumn("dish", F.explode("rest"))
-        .groupBy(*_SITE, "dishes", "dish")
-        .agg(F.sum("baskets").alias("baskets"))
-        .where(F.col("baskets") >= needed)
-    )
+    return _merged(branches.withColumn("dish", F.explode("rest")).drop("rest")).where(F.col("baskets") >= needed)
